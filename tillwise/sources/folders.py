@@ -1,0 +1,27 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on the file system that its path names: local, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(self) -> list[str]:
+        """The sorted names of the folder's entries; none if it does not exist."""
+        if not self._files.exists(self._path):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._new_path(self._path, name))
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        self._files.deleteOnExit(self._path)
