@@ -39,8 +39,8 @@ def load_files(files: DataFrame, write: Callable[[str, DataFrame], DataFrame]) -
     with temporary_table(explode_records(inspect_files(files)), "target_table") as records:
 
         def load(table: str) -> DataFrame:
-            rows = records.where(F.col("target_table") == table).select(table_columns(table))
-            return write(f"raw.{table}", rows)
+            rows = records.where((F.col("target_table") == table) & F.isnotnull("position"))
+            return write(f"raw.{table}", rows.select(table_columns(table)))
 
         run_together(files.sparkSession, {table: partial(load, table) for table in RAW_COLUMNS})
         return write(LOAD_HISTORY, _history(records))

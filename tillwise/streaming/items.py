@@ -31,12 +31,12 @@ def _first_sightings(items: DataFrame) -> DataFrame:
     """
     digest = F.unhex(F.sha2(F.to_json(F.array(*items.columns)), 224))
     as_item = F.struct(digest.alias("digest"), "price")
-    batch_time = F.current_timestamp()
     return (
         usable_rows(items)
         .select("order_id", F.inline(F.array(as_item, F.lit(None))))
+        .withColumn("batch_time", F.current_timestamp())
         .groupBy("order_id", "digest", "price")
-        .agg(F.min(batch_time).alias("first_seen"), F.max(batch_time).alias("last_seen"))
+        .agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
         .where("first_seen = last_seen")
         .select("order_id", amount("price").alias("price"))
     )
