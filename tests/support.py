@@ -1,6 +1,8 @@
 """Building source folders, running the plain SQL on them, and comparing results."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -10,6 +12,7 @@ import pyarrow.parquet as pq
 from tillwise.plain_sql import plain_sql
 from tillwise.sources.schemas import SCHEMAS
 from tillwise.sources.tables import file_name
+from tillwise.sources.warehouse import Warehouse
 
 _ARROW_TYPES = {"string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
 
@@ -66,3 +69,36 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_matches_plain_sql(job, result, folder: Path) -> None:
     assert_same_rows(result.toArrow(), run_sql(folder, plain_sql(job)))
+
+
+def plan_of(rows) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+class StoppingWarehouse(Warehouse):
+    """The same tables, but a job stops just before or after writing one of them.
+
+    The first ``spared`` writes to that table pass.
+    """
+
+    def __init__(self, warehouse, before=None, after=None, spared=0):
+        super().__init__(warehouse.spark, warehouse.root, warehouse.name)
+        self.before, self.after, self.spared = before, after, spared
+
+    def _stop_at(self, table, chosen):
+        if table == chosen:
+            self.spared -= 1
+            if self.spared < 0:
+                raise Stopped(table)
+
+    def _write(self, table, *details):
+        self._stop_at(table, self.before)
+        stored = super()._write(table, *details)
+        self._stop_at(table, self.after)
+        return stored

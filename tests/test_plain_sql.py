@@ -1,17 +1,35 @@
 """Every job that SQL can state returns what its plain statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_plain_sql
+from tests.support import assert_same_rows, run_sql
 from tillwise.jobs import all_jobs
 from tillwise.plain_sql import plain_sql
 
 STATED_JOBS = {name: job for name, job in all_jobs().items() if plain_sql(job)}
 
 
-@pytest.mark.parametrize("tables", ["medium", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["medium", "awkward", "empty"])
+def folder(request):
+    return request.getfixturevalue(f"{request.param}_folder")
+
+
+@pytest.fixture(scope="module")
+def results(spark, request, folder):
+    """The selected jobs run side by side, since on small tables one alone leaves the cores idle."""
+    tests = (test for test in request.session.items if test.module is request.module)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+
+    def run(name):
+        return STATED_JOBS[name](spark, folder).toArrow()
+
+    with ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_plain_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(f"{tables}_folder")
-    job = STATED_JOBS[name]
-    assert_matches_plain_sql(job, job(spark, folder), folder)
+def test_job_matches_its_plain_sql(results, folder, name):
+    assert_same_rows(results[name].result(), run_sql(folder, plain_sql(STATED_JOBS[name])))

@@ -1,4 +1,4 @@
-"""Display text for chart data."""
+"""Display text for chart data. The label of null is null."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +24,11 @@ def _magnitude(value: Column) -> Column:
     return F.abs(value).cast("decimal(27,2)")
 
 
+def price_label(value: Column) -> Column:
+    """An amount like ``R$ 1,234.50``."""
+    return _money(value, F.format_number(_magnitude(value), 2))
+
+
 def whole_money_label(value: Column) -> Column:
     """An amount like ``R$ 1.234``: no cents, halves to even, dots between thousands."""
     digits = F.bround(_magnitude(value), 0).cast("string")
@@ -36,6 +41,16 @@ def millions_label(value: Column) -> Column:
     return _money(value, F.concat(digits, F.lit("M")))
 
 
+def count_label(count: Column) -> Column:
+    """A count like ``12,345``."""
+    return F.format_number(count, 0)
+
+
+def percent_label(percentage: Column) -> Column:
+    """A percentage like ``12.5%``."""
+    return F.concat(F.format_number(percentage, 1), F.lit("%"))
+
+
 def month_label(month: Column | str) -> Column:
     """A date's month like ``Jan/2024``."""
     return F.concat(F.monthname(month), F.lit("/"), F.lpad(F.year(month).cast("string"), 4, "0"))

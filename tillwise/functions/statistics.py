@@ -58,7 +58,7 @@ def weighted_stddev(value: str, weight: str) -> Column:
 
 
 def deviation_bounds(value: str, weight: str) -> list[Column]:
-    """``stddev``, and ``lower_bound`` and ``upper_bound`` two of them from the mean, as decimals."""
+    """Decimal ``stddev``, and ``lower_bound`` and ``upper_bound`` two of them from the mean."""
     mean, stddev = weighted_mean(value, weight), weighted_stddev(value, weight)
 
     def bound(deviations: int) -> Column:

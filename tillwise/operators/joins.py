@@ -1,20 +1,38 @@
-"""Joins whose hot keys adaptive execution can split across tasks."""
+"""Inner and left joins that stay balanced when one key holds much of the left side."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.skew import HotKeys, hot_keys, is_hot, is_small
+from tillwise.session import shuffle_partitions
 
-def balanced_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Equi-join on a text key of which one value may hold much of the left side.
+# Salts are hashed to partitions. With only one each, chance would put several in the same.
+_SALTS_PER_PARTITION = 4
 
-    Adaptive execution splits an oversized join partition only if both sides come straight from a
-    shuffle and nothing downstream relies on their partitioning. A side that was just grouped by
-    the key, as every deduplicated dimension is, has no shuffle of its own, and the hot key then
-    stays in one task. Joining on the key's bytes gives the join shuffles that belong to it alone.
 
-    There is no broadcast hint: Spark broadcasts a side only if its size is under the session's
-    threshold, and shuffles it otherwise.
+def salted_join(
+    left: DataFrame, right: DataFrame, key: str, hot: HotKeys, how: str = "inner"
+) -> DataFrame:
+    """Equi-join that spreads the left rows of the hot keys over all shuffle partitions.
+
+    Only the right rows of those keys are replicated. The salt is the number of a row's partition:
+    unlike a hash it also spreads identical rows, and unlike a random number it is the same when a
+    lost task runs again. Without hot keys this is a plain join, which reuses any partitioning.
+    """
+    if not hot:
+        return left.join(right, key, how)
+    many = _SALTS_PER_PARTITION * shuffle_partitions(left.sparkSession)
+    salts = F.when(is_hot(key, hot), many).otherwise(1)
+    salted = left.withColumn("salt", F.spark_partition_id() % salts)
+    replicated = right.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(replicated, [key, "salt"], how).drop("salt")
+
+
+def lookup_join(rows: DataFrame, figures: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a stored table that is usually small, such as one row of figures per category.
+
+    Nothing guarantees that it is, so it is broadcast only if its files are, and salted otherwise.
     """
-    as_bytes = F.col(key).cast("binary")
-    joined = left.withColumn(key, as_bytes).join(right.withColumn(key, as_bytes), key, how)
-    return joined.withColumn(key, F.col(key).cast("string"))
+    if is_small(figures):
+        return rows.join(F.broadcast(figures), key, how)
+    return salted_join(rows, figures, key, hot_keys(rows, key), how)

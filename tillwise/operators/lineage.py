@@ -1,8 +1,8 @@
 """Intermediate results written to the shared scratch folder.
 
 A written table survives the loss of any executor and is computed once however often it is read.
-It also has a true size, so Spark can decide to broadcast it before shuffling the other side of a
-join, which it cannot do from the estimate of a long plan.
+It also has a true size, so a broadcast can be decided on before the other side of a join is
+shuffled, which is not possible from the estimate of a long plan.
 """
 
 from collections.abc import Iterator
@@ -11,14 +11,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from tillwise.session import scratch_path
-from tillwise.sources.folders import Folder
+from tillwise.sources.paths import StoragePath
 
 
-def _write_scratch(rows: DataFrame, *partition_by: str) -> tuple[DataFrame, Folder]:
+def _write_scratch(rows: DataFrame, *partition_by: str) -> tuple[DataFrame, StoragePath]:
     spark = rows.sparkSession
     path = scratch_path(spark, "intermediate")
     rows.write.partitionBy(*partition_by).parquet(path, mode="errorifexists")
-    return spark.read.schema(rows.schema).parquet(path), Folder(spark, path)
+    return spark.read.schema(rows.schema).parquet(path), StoragePath(spark, path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

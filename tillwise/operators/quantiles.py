@@ -68,25 +68,34 @@ def values_at(
     )
 
 
+def position_of(fraction: float, size: Column) -> Column:
+    """Where a quantile lies among ``size`` sorted values, from zero, as an exact decimal."""
+    return (size - 1) * Decimal(str(fraction))
+
+
 def quantiles(
     counted: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
 ) -> DataFrame:
-    """Per group, the named quantiles, interpolated linearly at position ``fraction * (n - 1)``."""
-    exact = {name: F.lit(Decimal(str(fraction))) for name, fraction in fractions.items()}
+    """Per group, the named quantiles, interpolated linearly between the two nearest values."""
 
     def neighbours(size: Column) -> dict[str, Column]:
         return {
-            f"{name}_{side}": to_whole((size - 1) * fraction).cast("long")
-            for name, fraction in exact.items()
+            f"{name}_{side}": to_whole(position_of(fraction, size)).cast("long")
+            for name, fraction in fractions.items()
             for side, to_whole in (("below", F.floor), ("above", F.ceil))
         }
 
     def interpolated(name: str) -> Column:
         below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
-        weight = (F.col("size") - 1) * exact[name] % 1
+        weight = position_of(fractions[name], F.col("size")) % 1
         return (below + (above - below) * weight).cast(_QUANTILE_TYPE).alias(name)
 
-    return values_at(counted, keys, value, neighbours).select(*keys, *map(interpolated, exact))
+    return values_at(counted, keys, value, neighbours).select(*keys, *map(interpolated, fractions))
+
+
+def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group, the ``median`` of rows that have not been counted yet."""
+    return quantiles(count_copies(rows, *keys, value), keys, value, {"median": 0.5})
 
 
 def quantile(counted: DataFrame, value: str, fraction: float) -> Column:

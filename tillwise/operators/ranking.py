@@ -1,4 +1,4 @@
-"""Running totals over groups too large to sort in one task.
+"""Running totals and ranks over groups too large to sort in one task.
 
 The sort order is cut into consecutive blocks. Each block is summed, the few sums of a group are
 accumulated, and every block then continues from its own offset in a task of its own.
@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.lineage import materialize
+from tillwise.operators.rows import count_copies
+from tillwise.operators.skew import HotKeys, is_hot
 
 BLOCK = "block"
 
@@ -53,11 +55,15 @@ def block_offsets(rows: DataFrame, keys: Sequence[str], measures: Sequence[str])
     return sums.withColumns(offsets).drop(*measures)
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    renamed = {name: f"right_{name}" for name in keys}
+    same_keys = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), same_keys).drop(*renamed.values())
+
+
 def join_offsets(rows: DataFrame, offsets: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows whose block is among the offsets, and add these. Null is a key as any other."""
-    renamed = {name: f"offset_{name}" for name in (*keys, BLOCK)}
-    same_block = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return rows.join(offsets.withColumnsRenamed(renamed), same_block).drop(*renamed.values())
+    return _join_null_safe(rows, offsets, [*keys, BLOCK])
 
 
 def running_sum(measure: str, keys: Sequence[str], order: Sequence[Column | str]) -> Column:
@@ -80,3 +86,36 @@ def running_totals(
         *(running_sum(name, keys, order).alias(f"{name}_running") for name in measures),
         *(f"{name}_total" for name in measures),
     )
+
+
+def _rank_in_one_task(rows: DataFrame, key: str, value: str) -> DataFrame:
+    ascending = Window.partitionBy(key).orderBy(value)
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns(
+        {
+            "rank": F.rank().over(ascending).cast("long"),
+            "group_size": F.count("*").over(whole),
+            "group_min": F.min(value).over(whole),
+        }
+    )
+
+
+def _rank_in_blocks(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Rank the distinct values, which keeps even a group of nothing but ties out of one task."""
+    levels = count_copies(rows, key, value, name="tied")
+    ranks = running_totals(magnitude_blocks(levels, value), [key], [value], ["tied"]).selectExpr(
+        key, value, "tied_running - tied + 1 AS rank", "tied_total AS group_size"
+    )
+    minima = rows.groupBy(key).agg(F.min(value).alias("group_min"))
+    return _join_null_safe(rows, materialize(_join_null_safe(ranks, minima, [key])), [key, value])
+
+
+def rank_within(rows: DataFrame, key: str, value: str, hot: HotKeys) -> DataFrame:
+    """Add each row's ascending ``rank`` by a number, and its ``group_size`` and ``group_min``.
+
+    Equal numbers share a rank. The groups of the hot keys are ranked in blocks.
+    """
+    if not hot:
+        return _rank_in_one_task(rows, key, value)
+    ordinary = _rank_in_one_task(rows.where(~is_hot(key, hot)), key, value)
+    return ordinary.unionByName(_rank_in_blocks(rows.where(is_hot(key, hot)), key, value))

@@ -22,12 +22,18 @@ def greatest_row(rows: DataFrame, key: str, first: Sequence[str] = ()) -> DataFr
     choice therefore never depends on how the input is ordered or split.
     """
     order = [*first, *(name for name in rows.columns if name != key and name not in first)]
-    chosen = (
+    columns = (key if name == key else f"chosen.{name}" for name in rows.columns)
+    return (
         rows.where(F.isnotnull(key))
         .groupBy(key)
         .agg(F.max(F.struct(*order)).alias("chosen"), F.count("*").alias(COPIES))
+        .select(*columns, COPIES)
     )
-    return chosen.select(*(key if name == key else f"chosen.{name}" for name in rows.columns), COPIES)
+
+
+def greatest_value(rows: DataFrame, key: str, column: str) -> DataFrame:
+    """One row per non-null key with the greatest value that any of its rows has in a column."""
+    return rows.where(F.isnotnull(key)).groupBy(key).agg(F.max(column).alias(column))
 
 
 def leader(name: str, measure: str, *carried: str) -> Column:

@@ -9,10 +9,13 @@ from collections.abc import Callable
 from importlib.resources import files
 
 
+def with_definitions(statement: str) -> str:
+    """A statement preceded by the shared definitions."""
+    shared = (files("tillwise.plans") / "shared_definitions.sql").read_text(encoding="utf-8")
+    return f"{shared}SELECT * FROM (\n{statement}\n)"
+
+
 def plain_sql(job: Callable) -> str | None:
     """The complete statement for a job; None if SQL cannot state its result, as for a model."""
-    statement = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
-    if not statement.is_file():
-        return None
-    shared = (files("tillwise.plans") / "shared_definitions.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    file = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    return with_definitions(file.read_text(encoding="utf-8")) if file.is_file() else None

@@ -9,30 +9,39 @@ from tillwise.functions.exact import double, ratio
 from tillwise.functions.parsing import amount, number
 from tillwise.functions.statistics import weighted_count, weighted_stddev, weighted_sum
 from tillwise.operators.lineage import materialize
-from tillwise.operators.quantiles import count_amounts, fence_side, quantile, quartile_fences
+from tillwise.operators.quantiles import (
+    count_amounts,
+    fence_side,
+    position_of,
+    quantile,
+    quartile_fences,
+    values_at,
+)
 from tillwise.operators.rows import COPIES, constant_rows
+from tillwise.sources.schemas import ITEM_AMOUNTS
 from tillwise.sources.tables import Source, open_tables
 
 # Charts leave out the prices above this quantile, which would squeeze the rest into a corner.
 CHART_CUTOFF = 0.95
 HISTOGRAM_BINS = 50
 
-_BOX_MEASURES = ["price", "freight_value"]
 
+def count_prices(items: DataFrame) -> DataFrame:
+    """The raw items' prices, each with its number of ``copies``. All price charts start here."""
+    return count_amounts(items, [], "price")
 
-def price_cutoff(items: DataFrame) -> Column:
-    """The exact 95th percentile of the raw items' prices, as a scalar subquery."""
-    return quantile(count_amounts(items, [], "price"), "price", CHART_CUTOFF)
+
+def price_cutoff(prices: DataFrame) -> Column:
+    """The exact 95th percentile of counted prices, as a scalar subquery."""
+    return quantile(prices, "price", CHART_CUTOFF)
 
 
 def _mean(value: str) -> Column:
     return ratio(weighted_sum(value, COPIES), weighted_count(value, COPIES))
 
 
-def price_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the descriptive statistics of all item prices, with an exact median."""
-    items = open_tables(spark, source)["order_items"]
-    prices = count_amounts(items, [], "price")
+def describe_prices(items: DataFrame, prices: DataFrame) -> DataFrame:
+    """One row of statistics on raw items and their counted prices."""
     freight_mean = count_amounts(items, [], "freight_value").agg(_mean("freight_value")).scalar()
     return prices.agg(
         F.coalesce(F.sum(COPIES), F.lit(0)).alias("total_items"),
@@ -45,35 +54,24 @@ def price_summary(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def price_p95_trim(spark: SparkSession, source: Source) -> DataFrame:
-    """Keep the items priced up to the 95th percentile, ties included."""
-    items = open_tables(spark, source)["order_items"]
-    cutoff = price_cutoff(items)
-    return items.where(amount("price") <= cutoff).select(
-        "order_id",
-        "order_item_id",
-        number("price").alias("price"),
-        number("freight_value").alias("freight_value"),
-        double(cutoff).alias("price_p95"),
-    )
-
-
-def price_histogram(spark: SparkSession, source: Source, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Count the prices up to the 95th percentile in bins of equal width, empty bins included.
+def bin_prices(prices: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """The histogram of the counted prices up to the cutoff.
 
     Bins are found by integer division, so a price on an edge always falls in the upper bin.
     """
-    counts = materialize(count_amounts(open_tables(spark, source)["order_items"], [], "price"))
-    kept = counts.where(F.col("price") <= quantile(counts, "price", CHART_CUTOFF))
-    least, greatest = kept.agg(F.min("price"), F.max("price")).first()
+
+    def ends(size: Column) -> dict[str, Column]:
+        return {"least": F.lit(0), "greatest": F.floor(position_of(CHART_CUTOFF, size))}
+
+    _, least, greatest = values_at(prices, [], "price", ends).first()
     margin = Decimal("0.5") if least == greatest else 0
     low, high = F.lit(least) - margin, F.lit(greatest) + margin
 
     whole_widths = F.call_function("div", (F.col("price") - low) * bins, high - low)
-    binned = counts.where(F.col("price") <= greatest).select(
+    binned = prices.where(F.col("price") <= greatest).select(
         F.least(whole_widths + 1, F.lit(bins)).alias("bin"), COPIES
     )
-    every_bin = spark.range(1, bins + 1, numPartitions=1).withColumn(COPIES, F.lit(0))
+    every_bin = prices.sparkSession.range(1, bins + 1, numPartitions=1).withColumn(COPIES, F.lit(0))
 
     def edge(number_of_widths: Column) -> Column:
         return ratio(low * bins + (high - low) * number_of_widths, F.lit(bins))
@@ -92,18 +90,17 @@ def price_histogram(spark: SparkSession, source: Source, bins: int = HISTOGRAM_B
     )
 
 
-def price_freight_boxplot(spark: SparkSession, source: Source) -> DataFrame:
-    """Give box plot statistics of price and freight for items priced up to the 95th percentile."""
-    items = open_tables(spark, source)["order_items"]
-    values = items.where(amount("price") <= price_cutoff(items)).unpivot(
-        [], _BOX_MEASURES, "tipo", "value"
-    )
+def box_statistics(items: DataFrame, prices: DataFrame) -> DataFrame:
+    """One box for the price and one for the freight of the raw items up to the cutoff."""
+    kept = items.where(amount("price") <= price_cutoff(prices))
+    values = kept.unpivot([], list(ITEM_AMOUNTS), "tipo", "value")
     counts = materialize(count_amounts(values, ["tipo"], "value"))
+    two_boxes = F.broadcast(quartile_fences(counts, ["tipo"], "value"))
     value = F.col("value")
     lowest_inside = F.min(F.when(value >= F.col("lower_fence"), value))
     highest_inside = F.max(F.when(value <= F.col("upper_fence"), value))
     boxes = (
-        counts.join(quartile_fences(counts, ["tipo"], "value"), "tipo")
+        counts.join(two_boxes, "tipo")
         .groupBy("tipo")
         .agg(
             weighted_count(value, COPIES).alias("total"),
@@ -113,5 +110,36 @@ def price_freight_boxplot(spark: SparkSession, source: Source) -> DataFrame:
             weighted_count(fence_side("value"), COPIES).alias("outliers"),
         )
     )
-    both = constant_rows(spark, ({"tipo": name} for name in _BOX_MEASURES), "tipo string")
-    return both.join(boxes, "tipo", "left").fillna(0, ["total", "outliers"])
+    names = ({"tipo": name} for name in ITEM_AMOUNTS)
+    both = constant_rows(items.sparkSession, names, "tipo string")
+    return both.join(F.broadcast(boxes), "tipo", "left").fillna(0, ["total", "outliers"])
+
+
+def price_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """Give the descriptive statistics of all item prices, with an exact median."""
+    items = open_tables(spark, source)["order_items"]
+    return describe_prices(items, count_prices(items))
+
+
+def price_p95_trim(spark: SparkSession, source: Source) -> DataFrame:
+    """Keep the items priced up to the 95th percentile, ties included."""
+    items = open_tables(spark, source)["order_items"]
+    cutoff = price_cutoff(count_prices(items))
+    return items.where(amount("price") <= cutoff).select(
+        "order_id",
+        "order_item_id",
+        number("price").alias("price"),
+        number("freight_value").alias("freight_value"),
+        double(cutoff).alias("price_p95"),
+    )
+
+
+def price_histogram(spark: SparkSession, source: Source, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """Count the prices up to the 95th percentile in bins of equal width, empty bins included."""
+    return bin_prices(materialize(count_prices(open_tables(spark, source)["order_items"])), bins)
+
+
+def price_freight_boxplot(spark: SparkSession, source: Source) -> DataFrame:
+    """Give box plot statistics of price and freight for items priced up to the 95th percentile."""
+    items = open_tables(spark, source)["order_items"]
+    return box_statistics(items, count_prices(items))

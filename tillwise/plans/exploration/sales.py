@@ -21,8 +21,8 @@ from tillwise.plans.profiling.sales import (
     freight_ranking,
     outliers_beyond,
     revenue_ranking,
+    seller_ranking,
     top_categories,
-    top_sellers,
 )
 from tillwise.plans.profiling.shares import order_status_share, payment_shares, with_share
 from tillwise.plans.thresholds import FREIGHT_ADJUST_PCT, FREIGHT_FLAG_PCT, FREIGHT_WATCH_PCT
@@ -56,10 +56,11 @@ def freight_chart(totals: DataFrame) -> DataFrame:
 def month_totals(raw: Tables) -> DataFrame:
     """Exact counts and revenue of the delivered raw orders per purchase ``month``."""
     month = month_of(timestamp("order_purchase_timestamp")).alias("month")
-    orders = count_copies(raw["orders"].where(F.col("order_status") == DELIVERED), "order_id", month)
+    delivered = raw["orders"].where(F.col("order_status") == DELIVERED)
     copies = F.col(COPIES)
     return (
-        orders.where(F.isnotnull("month"))
+        count_copies(delivered, "order_id", month)
+        .where(F.isnotnull("month"))
         .join(item_totals(raw["order_items"], "order_id"), "order_id", "left")
         .groupBy("month")
         .agg(
@@ -114,9 +115,9 @@ def monthly_sales(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def minor_status_share(spark: SparkSession, source: Source) -> DataFrame:
-    """Break down the orders that are stuck or cancelled, against all orders and among themselves."""
-    status = F.col("order_status")
-    shown = order_status_share(spark, source).where(status.isNull() | ~status.isin(*HIDDEN_STATUSES))
+    """Break down the stuck and cancelled orders, against all orders and among themselves."""
+    is_minor = F.isnull("order_status") | ~F.col("order_status").isin(*HIDDEN_STATUSES)
+    shown = order_status_share(spark, source).where(is_minor)
     return with_share(shown.drop("is_delivered"), "slice_pct")
 
 
@@ -135,13 +136,15 @@ def payment_ticket_report(spark: SparkSession, source: Source) -> DataFrame:
 def top_seller_tickets(spark: SparkSession, source: Source, top: int = CHART_SELLERS) -> DataFrame:
     """Label the top sellers by place and mark those whose mean price is above the group's."""
     label = F.concat(title_case("seller_city"), F.lit("/"), "seller_state")
-    chart = top_sellers(spark, source, top).select(
+    chart = seller_ranking(open_tables(spark, source), top).select(
         *SELLER, label.alias("seller_label"), "total_revenue", "avg_price", "revenue_share_pct"
     )
     return _with_mean_avg_price(chart)
 
 
-def price_outliers_iqr(spark: SparkSession, source: Source, top: int = CHART_CATEGORIES) -> DataFrame:
+def price_outliers_iqr(
+    spark: SparkSession, source: Source, top: int = CHART_CATEGORIES
+) -> DataFrame:
     """Find the named categories with the most prices above their upper quartile fence."""
     counts = materialize(category_price_counts(open_tables(spark, source), named_only=True))
     bounds = quartile_fences(counts, [CATEGORY], "price").select(

@@ -12,9 +12,10 @@ from tillwise.functions.statistics import (
     weighted_slope,
     weighted_sum,
 )
-from tillwise.operators.joins import balanced_join
-from tillwise.operators.rows import COPIES, count_copies
+from tillwise.operators.joins import salted_join
+from tillwise.operators.rows import COPIES, count_copies, decimals_as_doubles
 from tillwise.operators.sampling import repeatable_sample
+from tillwise.operators.skew import hot_keys
 from tillwise.plans.exploration.prices import CHART_CUTOFF
 from tillwise.plans.profiling.item_totals import CATEGORY, items_with_category
 from tillwise.plans.thresholds import FAIR_SCORE, GOOD_SCORE
@@ -50,13 +51,17 @@ def _scores(raw: Tables) -> DataFrame:
     return scores.dropna()
 
 
+def _join_items(items: DataFrame, raw: Tables, others: DataFrame, key: str) -> DataFrame:
+    return salted_join(items, others, key, hot_keys(raw["order_items"], key))
+
+
 def scored_items(raw: Tables) -> DataFrame:
-    """The rows of ``price_score_rows``, with ``copies`` in place of repeats of reviews and products.
+    """The rows of ``price_score_rows``, with ``copies`` for the repeats of reviews and products.
 
     An order with many items and many reviews thus gives one row per item and distinct score.
     """
     scores = count_copies(_scores(raw), "order_id", "review_score", name="reviews")
-    joined = balanced_join(items_with_category(raw, named_only=True), scores, "order_id")
+    joined = _join_items(items_with_category(raw, named_only=True), raw, scores, "order_id")
     return _chart_columns(joined.withColumn(COPIES, F.col(COPIES) * F.col("reviews")), COPIES)
 
 
@@ -98,7 +103,7 @@ def grade_bands(scored: DataFrame) -> DataFrame:
 
 def draw_sample(scored: DataFrame, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
     """A sample of the scored items, with its own 95th percentile of price for the axis."""
-    sample = repeatable_sample(scored.withColumn("review_score", double("review_score")), size, seed)
+    sample = repeatable_sample(decimals_as_doubles(scored), size, seed)
     axis_limit = F.percentile("price", CHART_CUTOFF).over(Window.partitionBy())
     return sample.withColumn("price_p95", axis_limit)
 
@@ -129,13 +134,17 @@ def fit_trend_line(scored: DataFrame) -> DataFrame:
     )
 
 
+def fit_sample_line(sample: DataFrame) -> DataFrame:
+    """The trend line of the points that a scatter plot shows."""
+    return fit_trend_line(sample.withColumn(COPIES, F.lit(1)))
+
+
 def price_score_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Pair every item of a named category with each numeric review score of its order."""
     raw = open_tables(spark, source)
     products = raw["products"].select("product_id", CATEGORY).dropna()
-    scores = _scores(raw).withColumn("review_score", double("review_score"))
-    items = balanced_join(raw["order_items"], products, "product_id")
-    return _chart_columns(balanced_join(items, scores, "order_id"))
+    items = _join_items(raw["order_items"], raw, products, "product_id")
+    return _chart_columns(_join_items(items, raw, decimals_as_doubles(_scores(raw)), "order_id"))
 
 
 def price_score_correlation(spark: SparkSession, source: Source) -> DataFrame:
@@ -155,6 +164,13 @@ def price_score_sample(
     return draw_sample(scored_items(open_tables(spark, source)), size, seed)
 
 
+def price_score_sample_trend(
+    spark: SparkSession, source: Source, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED
+) -> DataFrame:
+    """Fit review score on price over the scatter plot's sample and give 100 points of the line."""
+    return fit_sample_line(price_score_sample(spark, source, size, seed))
+
+
 def price_score_trend_line(spark: SparkSession, source: Source) -> DataFrame:
     """Fit review score on price over all rows and give 100 points along the line."""
     return fit_trend_line(scored_items(open_tables(spark, source)))

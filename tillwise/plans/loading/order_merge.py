@@ -23,20 +23,23 @@ def newest_versions(versions: DataFrame) -> DataFrame:
 def merge_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
     """The current orders after a batch of updates.
 
-    The winner is a maximum, so neither the order of batches nor a repeated batch matters. Only
-    updated orders are compared; the others pass through, unshuffled if the batch is small.
+    The winner is a maximum, so neither the order of batches nor a repeated batch matters. Both
+    sides of the join have one row per order, however often one order was exported.
     """
-    updates = updates.where(F.isnotnull("order_id")).withColumn("change", F.lit("inserted"))
-    updated_ids = updates.select("order_id").distinct()
-    change = F.when(F.bool_and(F.col("change") == "inserted"), "inserted").otherwise("updated")
-    winners = (
-        current.join(updated_ids, "order_id", "semi")
-        .unionByName(updates)
-        .groupBy("order_id")
-        .agg(F.max(F.struct(*VERSION_ORDER)).alias("version"), change.alias("change"))
-        .select("order_id", "version.*", "change")
+    version = F.struct(*VERSION_ORDER)
+    held = current.select("order_id", version.alias("held"), "change")
+    offered = newest_versions(updates).select("order_id", version.alias("offered"))
+    change = (
+        F.when(F.isnull("held"), "inserted")
+        .when(F.isnotnull("offered") & (F.col("change") == "unchanged"), "updated")
+        .otherwise(F.col("change"))
+    )
+    return (
+        held.join(offered, "order_id", "full")
+        .select("order_id", F.greatest("held", "offered").alias("winner"), change.alias("change"))
+        .select("order_id", "winner.*", "change")
+        .select(current.columns)
     )
-    return current.join(updated_ids, "order_id", "anti").unionByName(winners)
 
 
 def order_upsert(

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from tillwise.operators.lineage import temporary_table
 from tillwise.operators.rows import stack
 from tillwise.session import run_together
-from tillwise.sources.csv_files import VERDICT_COLUMNS, explode_records, inspect_files, table_columns
+from tillwise.sources import catalog
+from tillwise.sources.csv_files import (
+    VERDICT_COLUMNS,
+    explode_records,
+    exports_by_table,
+    inspect_files,
+    read_exports,
+    table_columns,
+)
 from tillwise.sources.schemas import RAW_COLUMNS
 from tillwise.sources.tables import Source, open_tables
 from tillwise.sources.warehouse import Warehouse, or_scratch
@@ -83,15 +91,15 @@ def raw_layer_load(
     back, does not have as many rows as its files had records.
     """
     warehouse = or_scratch(spark, warehouse)
-    warehouse.set_up()
+    catalog.create_layers(warehouse)
     history = load_files(open_tables(spark, source)["stage_files"], warehouse.replace)
-    log.info("tables by namespace: %s", warehouse.catalog_listing())
+    catalog.publish(warehouse)
+    log.info("tables by namespace: %s", catalog.listing(warehouse))
 
     offered = load_totals(history, "target_table").withColumnRenamed("target_table", "table_name")
     stored = stack(_contents(warehouse, table) for table in RAW_COLUMNS)
-    summary = warehouse.replace(
-        "audit.load_summary", stored.join(offered.drop("null_cells"), "table_name", "left").fillna(0)
-    )
+    compared = stored.join(offered.drop("null_cells"), "table_name", "left").fillna(0)
+    summary = warehouse.replace("audit.load_summary", compared)
     if mismatches := summary.where("row_count != rows_loaded").collect():
         raise RuntimeError(f"raw tables do not hold the records of their files: {mismatches}")
     return summary.select(
@@ -99,6 +107,20 @@ def raw_layer_load(
     )
 
 
+def load_large_exports(folder: str, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Replace the raw tables that a folder has CSV exports for, however large a single file is.
+
+    Records are streamed instead of checked file by file, so a bad one fails the load of its table,
+    which then stays as it was.
+    """
+    return warehouse.replace_all(
+        {
+            f"raw.{table}": partial(read_exports, warehouse.spark, paths, table)
+            for table, paths in exports_by_table(warehouse.spark, folder).items()
+        }
+    )
+
+
 def csv_review_load(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:

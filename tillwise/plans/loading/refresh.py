@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.exact import double, percent
-from tillwise.operators.joins import balanced_join
+from tillwise.operators.joins import salted_join
+from tillwise.operators.skew import hot_keys
 from tillwise.plans.loading.raw_layer import LOAD_HISTORY, load_files
 from tillwise.plans.profiling.run import LOAD_CHECKS
 from tillwise.plans.sold_items import with_category
-from tillwise.plans.staging.build import stage_tables
+from tillwise.plans.staging.build import staging_builders
+from tillwise.sources import catalog
 from tillwise.sources.schemas import RAW_COLUMNS
-from tillwise.sources.tables import Source, open_tables
+from tillwise.sources.tables import Source, Tables, open_tables
 from tillwise.sources.warehouse import Warehouse, or_scratch
 
 CATEGORY_MART = "marts.category_sales"
@@ -25,12 +27,12 @@ def _stage_label(files: DataFrame) -> str:
     return f"stage-{count}-{digest or 0}"
 
 
-def _category_sales(warehouse: Warehouse) -> DataFrame:
-    orders = warehouse.read("staging.orders").select("order_id")
-    categories = warehouse.read("staging.products").select("product_id", "category")
-    sold = balanced_join(warehouse.read("staging.order_items"), orders, "order_id")
+def _category_sales(staged: Tables) -> DataFrame:
+    items = staged["order_items"]
+    delivered = staged["orders"].select("order_id")
+    sold = salted_join(items, delivered, "order_id", hot_keys(items, "order_id"))
     return (
-        with_category(sold, categories)
+        with_category(sold, staged, staged["products"].select("product_id", "category"))
         .groupBy("category")
         .agg(
             F.count_distinct("order_id").alias("total_orders"),
@@ -47,18 +49,21 @@ def warehouse_refresh(
     """Set up, load, check, stage and build the category mart from the staged files.
 
     Each table is labelled with the set of files it was built from. After a stop, a rerun skips the
-    tables that were finished; once the files change, it rebuilds them all.
+    tables that were finished; once the files change, it rebuilds them all. The catalog moves to the
+    new tables only when all of them are there.
     """
     warehouse = or_scratch(spark, warehouse)
     files = open_tables(spark, source)["stage_files"]
     label = _stage_label(files)
 
-    warehouse.set_up()
+    catalog.create_layers(warehouse)
     loaded = [LOAD_HISTORY, *(f"raw.{table}" for table in RAW_COLUMNS)]
     if not all(warehouse.holds(table, label) for table in loaded):
         load_files(files, partial(warehouse.replace, label=label))
     raw = warehouse.layer("raw")
     checks = {f"audit.{check.__name__}": partial(check, spark, raw) for check in LOAD_CHECKS}
     warehouse.replace_all(checks, label)
-    stage_tables(raw, RAW_COLUMNS, warehouse, label)
-    return warehouse.replace(CATEGORY_MART, _category_sales(warehouse), label)
+    warehouse.replace_all(staging_builders(raw, RAW_COLUMNS), label)
+    mart = warehouse.replace(CATEGORY_MART, _category_sales(warehouse.layer("staging")), label)
+    catalog.publish(warehouse)
+    return mart

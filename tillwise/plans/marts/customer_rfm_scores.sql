@@ -1,22 +1,7 @@
-WITH people AS (
-    SELECT
-        customer_unique_id,
-        (DATE '2025-01-01' - max(purchased_at)::DATE)::INT AS recency_days,
-        count(DISTINCT order_id) AS frequency,
-        sum(price) AS spent
-    FROM sold
-    JOIN (
-        SELECT customer_id, max(customer_unique_id) AS customer_unique_id
-        FROM raw_customers
-        GROUP BY ALL
-    ) USING (customer_id)
-    WHERE customer_unique_id IS NOT NULL AND purchased_at < '2025-01-01'
-    GROUP BY ALL
-)
 SELECT
-    * EXCLUDE (spent),
+    customer_unique_id,
+    recency_days,
+    frequency,
     spent::DOUBLE AS monetary,
-    (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT AS r_score,
-    (1 + 5 * (rank() OVER (ORDER BY frequency) - 1) // count(*) OVER ())::INT AS f_score,
-    (1 + 5 * (rank() OVER (ORDER BY spent) - 1) // count(*) OVER ())::INT AS m_score
-FROM people
+    COLUMNS('_score$')::INT
+FROM scored_people

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.parsing import timestamp
-from tillwise.operators.joins import balanced_join
+from tillwise.operators.joins import salted_join
 from tillwise.operators.rows import leader, stack
+from tillwise.operators.skew import hot_keys
 from tillwise.plans.staging.rules import clean_rows
 from tillwise.sources.tables import Source, Tables, open_tables
 from tillwise.sources.warehouse import Warehouse, or_scratch
@@ -54,8 +55,9 @@ def customer_dimension(
         .where(F.isnotnull("order_id"))
         .select("order_id", "customer_id", timestamp("order_purchase_timestamp").alias("purchase"))
     )
+    placed = salted_join(orders, records, "customer_id", hot_keys(raw["orders"], "customer_id"))
     # Records without orders come in by a union: an outer join could not split a hot customer.
-    history = stack([balanced_join(orders, records, "customer_id"), records])
+    history = stack([placed, records])
     address = {name: F.col(f"customer_{name}") for name in ("zip_code_prefix", "city", "state")}
     latest = F.max(F.struct("purchase", "customer_id", *address.values()))
     people = history.groupBy("customer_unique_id").agg(

@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.exact import double
 from tillwise.functions.parsing import amount, month_of
-from tillwise.operators.joins import balanced_join
-from tillwise.operators.rows import decimals_as_doubles
+from tillwise.operators.rows import decimals_as_doubles, greatest_value
+from tillwise.operators.skew import distinct_by
 from tillwise.plans.sold_items import (
     categorized_sales,
     delivered_orders,
-    greatest_per_id,
     order_totals,
     sales_totals,
+    with_parent,
 )
-from tillwise.plans.staging.rules import clean_rows
+from tillwise.plans.staging.rules import clean_rows_by_order
 from tillwise.sources.tables import Source, open_tables
 from tillwise.sources.warehouse import Warehouse, or_scratch
 
@@ -24,7 +24,9 @@ from tillwise.sources.warehouse import Warehouse, or_scratch
 PAYMENT_TOLERANCE = Decimal("0.01")
 
 
-def order_fact(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
+def order_fact(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Total the items, payments and reviews of each delivered order.
 
     Each is summed per order on its own first. None multiplies another, no join has a hot key, and
@@ -38,12 +40,12 @@ def order_fact(spark: SparkSession, source: Source, warehouse: Warehouse | None
         double("freight").alias("freight_total"),
     )
     payments = (
-        clean_rows(raw, "order_payments")
+        clean_rows_by_order(raw, "order_payments")
         .groupBy("order_id")
         .agg(F.count("*").alias("payments"), double(F.sum("payment_value")).alias("paid_total"))
     )
     reviews = (
-        clean_rows(raw, "order_reviews")
+        clean_rows_by_order(raw, "order_reviews")
         .groupBy("order_id")
         .agg(F.count("*").alias("reviews"), F.avg("review_score").alias("avg_score"))
     )
@@ -63,7 +65,7 @@ def _order_sum(rows: DataFrame, name: str, *columns: str) -> DataFrame:
     def total(column: str) -> Column:
         return F.coalesce(F.sum(amount(column)), F.lit(0))
 
-    distinct = rows.where(F.isnotnull("order_id")).distinct()
+    distinct = distinct_by(rows, "order_id").where(F.isnotnull("order_id"))
     return distinct.groupBy("order_id").agg(sum(map(total, columns)).alias(name))
 
 
@@ -86,7 +88,9 @@ def payment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def sales_cube(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
+def sales_cube(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Total the sales by every subset of month, category and seller state.
 
     ``rolled_up`` adds 4 if the month is left out, 2 for the category and 1 for the state, which
@@ -94,8 +98,8 @@ def sales_cube(spark: SparkSession, source: Source, warehouse: Warehouse | None
     adds up over months: only four of the eight subsets have to be computed from the items.
     """
     raw = open_tables(spark, source)
-    states = greatest_per_id(raw["sellers"], "seller_id", "seller_state")
-    sales = balanced_join(categorized_sales(raw), states, "seller_id", "left")
+    states = greatest_value(raw["sellers"], "seller_id", "seller_state")
+    sales = with_parent(categorized_sales(raw), raw, states, "seller_id")
     by = ["category", "seller_state"]
     monthly = (
         sales.withColumn("month", month_of(F.col("purchased_at")))

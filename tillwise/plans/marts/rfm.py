@@ -2,29 +2,36 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.exact import double, percent, ratio
 from tillwise.functions.parsing import local_time
-from tillwise.operators.joins import balanced_join
+from tillwise.operators.joins import salted_join
 from tillwise.operators.lineage import temporary_table
 from tillwise.operators.quantiles import values_at
-from tillwise.operators.rows import count_copies, decimals_as_doubles
-from tillwise.plans.sold_items import greatest_per_id, order_buyers, order_totals
+from tillwise.operators.rows import count_copies, decimals_as_doubles, greatest_value
+from tillwise.operators.skew import hot_keys
+from tillwise.plans.sold_items import order_buyers, order_totals
 from tillwise.plans.thresholds import AS_OF
 from tillwise.sources.tables import Source, Tables, open_tables
 from tillwise.sources.warehouse import Warehouse, or_scratch
 
 TOP_SCORE = 5
 
+# The least recency score of an active person, and the least monetary score of a big spender.
+ACTIVE_SCORE = 3
+BIG_SPENDER_SCORE = 4
+
 
 def customer_rfm(raw: Tables, as_of: datetime) -> DataFrame:
     """Per person with a sale before ``as_of``: ``recency_days``, ``frequency`` and ``monetary``."""
     now = local_time(as_of)
-    orders = order_buyers(raw).where(F.col("purchased_at") < now).join(order_totals(raw), "order_id")
-    people = greatest_per_id(raw["customers"], "customer_id", "customer_unique_id").dropna()
+    earlier = order_buyers(raw).where(F.col("purchased_at") < now)
+    orders = earlier.join(order_totals(raw), "order_id")
+    people = greatest_value(raw["customers"], "customer_id", "customer_unique_id").dropna()
     return (
-        balanced_join(orders, people, "customer_id")
+        salted_join(orders, people, "customer_id", hot_keys(raw["orders"], "customer_id"))
         .groupBy("customer_unique_id")
         .agg(
             F.datediff(now, F.max("purchased_at")).alias("recency_days"),
@@ -42,29 +49,78 @@ def _score_limits(people: Column) -> dict[str, Column]:
     }
 
 
-def customer_rfm_scores(
-    spark: SparkSession,
-    source: Source,
-    warehouse: Warehouse | None = None,
-    as_of: datetime = AS_OF,
-) -> DataFrame:
-    """Score each person from 1 to 5 by how many fifths of all people they strictly beat.
+def _with_scores(people: DataFrame) -> DataFrame:
+    """Score stored people by how many fifths of them they strictly beat.
 
     Beating a fifth is beating its last member, so twelve limits decide every score and the people
-    never have to be ranked. Equal values get equal scores.
+    never have to be ranked.
     """
     merits = {
         "r_score": -F.col("recency_days"),
         "f_score": F.col("frequency"),
         "m_score": F.col("monetary"),
     }
-    with temporary_table(customer_rfm(open_tables(spark, source), as_of)) as people:
-        values = people.withColumns(merits).unpivot([], list(merits), "score", "merit")
-        found = values_at(count_copies(values, "score", "merit"), ["score"], "merit", _score_limits)
-        limits = {score: rest for score, *rest in found.drop("size").collect()}
-        scores = {
+    values = people.withColumns(merits).unpivot([], list(merits), "score", "merit")
+    found = values_at(count_copies(values, "score", "merit"), ["score"], "merit", _score_limits)
+    limits = {score: rest for score, *rest in found.drop("size").collect()}
+    return people.withColumns(
+        {
             name: sum(((merit > limit).cast("int") for limit in limits.get(name, ())), F.lit(1))
             for name, merit in merits.items()
         }
-        segments = decimals_as_doubles(people.withColumns(scores))
-        return or_scratch(spark, warehouse).replace("marts.customer_rfm_scores", segments)
+    )
+
+
+def customer_rfm_scores(
+    spark: SparkSession,
+    source: Source,
+    warehouse: Warehouse | None = None,
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """Score each person's recency, frequency and spending from 1 to 5; equal values score alike."""
+    with temporary_table(customer_rfm(open_tables(spark, source), as_of)) as people:
+        scores = decimals_as_doubles(_with_scores(people))
+        return or_scratch(spark, warehouse).replace("marts.customer_rfm_scores", scores)
+
+
+def _segment() -> Column:
+    kind = (
+        F.when(F.col("frequency") > 1, "loyal")
+        .when(F.col("m_score") >= BIG_SPENDER_SCORE, "big_spender")
+        .otherwise("occasional")
+    )
+    return F.concat_ws("_", F.when(F.col("r_score") < ACTIVE_SCORE, "lapsed"), kind)
+
+
+def customer_segment_summary(
+    spark: SparkSession,
+    source: Source,
+    warehouse: Warehouse | None = None,
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """Total the people in six named segments that a campaign can address.
+
+    People who came back are loyal; the others are big spenders or occasional buyers. Each kind is
+    either active or lapsed.
+    """
+    six_segments = Window.partitionBy()
+    with temporary_table(customer_rfm(open_tables(spark, source), as_of)) as people:
+        segments = (
+            _with_scores(people)
+            .groupBy(_segment().alias("segment"))
+            .agg(
+                F.count("*").alias("people"),
+                *(F.sum(name).alias(name) for name in ("recency_days", "frequency", "monetary")),
+            )
+            .select(
+                "segment",
+                "people",
+                percent("people", F.sum("people").over(six_segments)).alias("people_pct"),
+                double("monetary").alias("revenue"),
+                percent("monetary", F.sum("monetary").over(six_segments)).alias("revenue_pct"),
+                ratio("recency_days", "people").alias("avg_recency_days"),
+                ratio("frequency", "people").alias("avg_frequency"),
+                ratio("monetary", "frequency").alias("avg_order_value"),
+            )
+        )
+        return or_scratch(spark, warehouse).replace("marts.customer_segment_summary", segments)

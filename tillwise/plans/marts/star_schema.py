@@ -1,4 +1,4 @@
-"""The star schema: a fact table of sold items with customer, product, seller and date dimensions."""
+"""The star schema: a fact of sold items with customer, product, seller and date dimensions."""
 
 from functools import partial
 
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tillwise.functions.exact import double
 from tillwise.functions.labels import month_label
 from tillwise.functions.parsing import month_of, timestamp
-from tillwise.operators.joins import balanced_join
+from tillwise.operators.joins import salted_join
 from tillwise.operators.rows import COPIES, greatest_row, stack
+from tillwise.operators.skew import hot_keys
 from tillwise.plans.sold_items import delivered_rows, order_buyers, sold_items, with_english_name
 from tillwise.sources.schemas import UNCATEGORIZED, first_column
 from tillwise.sources.tables import Source, Tables, open_tables, typed
@@ -29,7 +30,8 @@ def _members(raw: Tables, table: str) -> DataFrame:
 
 
 def _products(raw: Tables) -> DataFrame:
-    products = typed(_members(raw, "products")).withColumnRenamed("product_category_name", "category")
+    members = typed(_members(raw, "products"))
+    products = members.withColumnRenamed("product_category_name", "category")
     return with_english_name(products.fillna({"category": UNCATEGORIZED}), raw).select(
         *products.columns, "category_english"
     )
@@ -58,12 +60,11 @@ def _calendar(raw: Tables) -> DataFrame:
 
 
 def _fact(raw: Tables) -> DataFrame:
-    """The sold items, clustered by day so that a filter on the date can skip most of the files."""
+    """The sold items, each file sorted by day so that a filter on the date can skip most of it."""
     return (
         sold_items(raw, order_buyers(raw))
         .withColumn("purchase_date", F.col("purchased_at").cast("date"))
         .select("order_id", "order_item_id", *DIMENSION_KEYS.values(), "price", "freight_value")
-        .hint("rebalance", "purchase_date")
         .sortWithinPartitions("purchase_date")
     )
 
@@ -117,7 +118,8 @@ def star_schema_build(
 
     items = stored[FACT]
     for dimension in ("marts.dim_customer", "marts.dim_seller", "marts.dim_product"):
-        items = balanced_join(items, stored[dimension], DIMENSION_KEYS[dimension], "left")
+        key = DIMENSION_KEYS[dimension]
+        items = salted_join(items, stored[dimension], key, hot_keys(stored[FACT], key), "left")
     stand_in = raw["category_translation"].where(F.col("product_category_name") == UNCATEGORIZED)
     stand_in_english = stand_in.agg(F.max("product_category_name_english")).scalar()
     return items.select(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.parsing import amount
-from tillwise.operators.joins import balanced_join
+from tillwise.operators.joins import lookup_join
 from tillwise.operators.lineage import materialize
 from tillwise.operators.rows import COPIES, count_copies, leader
 from tillwise.plans.models.training import PREDICTION_DECIMALS, product_attributes, with_held_out
@@ -45,7 +45,7 @@ def _products(raw: Tables) -> DataFrame:
 
 def _shared_covariance(training: DataFrame, classes: DataFrame) -> np.ndarray:
     """The covariance of the features around their category's means."""
-    deviations = balanced_join(training, classes, "category").selectExpr(
+    deviations = lookup_join(training, classes, "category").selectExpr(
         *(f"{name} - mean_{name} AS {name}" for name in FEATURES)
     )
     cells = deviations.selectExpr(
@@ -126,7 +126,8 @@ def product_recategorization(
     """
     warehouse = or_scratch(spark, warehouse)
     labelled = F.isnotnull("category")
-    products = with_held_out(materialize(_products(open_tables(spark, source))), "product_id", labelled)
+    described = materialize(_products(open_tables(spark, source)))
+    products = with_held_out(described, "product_id", labelled)
     predictions = warehouse.replace(
         "marts.category_predictions",
         products.withColumn("guess", _fit(products.where(labelled & ~F.col("held_out")))).select(

@@ -1,13 +1,13 @@
 """Customer groups by k-means on recency, frequency and spending.
 
-Spark first sums the people into a grid of fixed size. Several starts are tried on that summary,
-which is cheap, and Lloyd's algorithm then continues from the best on all the people. It typically
-needs two or three passes over them, where a cold start needs dozens and may end in a poor optimum.
+K-means needs dozens of passes. They run on a fine grid into which the people are summed first, so
+their cost does not grow with the people, who are then assigned to the centers in one pass.
 """
 
 from datetime import datetime
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +15,7 @@ from tillwise.functions.statistics import varies
 from tillwise.operators.lineage import temporary_table
 from tillwise.operators.rows import decimals_as_doubles
 from tillwise.plans.marts.rfm import customer_rfm
+from tillwise.plans.models.training import PREDICTION_DECIMALS
 from tillwise.plans.thresholds import AS_OF
 from tillwise.sources.tables import Source, open_tables
 from tillwise.sources.warehouse import Warehouse, or_scratch
@@ -22,14 +23,13 @@ from tillwise.sources.warehouse import Warehouse, or_scratch
 CLUSTERS = 4
 AXES = ("recency_z", "frequency_z", "monetary_z")
 
-# The passes end once no more than this share of the people would change their cluster.
-SETTLED_SHARE = 0.002
-MAX_PASSES = 50
-
-# Eight cells per standard deviation up to four either way: at most 65**3 cells.
-_CELLS_PER_UNIT = 8
+# Cells are a twelfth of a standard deviation wide, up to four either way: under a million cells.
+_CELLS_PER_UNIT = 12
 _GRID_REACH = 4
-_STARTS = 10
+
+# The passes end once no center moves by more than this many standard deviations.
+_TOLERANCE = 0.003
+_MAX_PASSES = 200
 _SEED = 42
 
 
@@ -46,80 +46,47 @@ def _standardized(people: DataFrame) -> DataFrame:
     )
 
 
-def _grid(points: DataFrame) -> np.ndarray:
-    """Per occupied cell, the mean position of its people and their number."""
+def _grid(points: DataFrame) -> DataFrame:
+    """Per occupied cell, the mean ``position`` of its ``people``.
+
+    The cells come in one sorted partition, because the seeded start depends on their order.
+    """
     cell = (
         F.expr(f"floor(least(greatest({axis}, -{_GRID_REACH}), {_GRID_REACH}) * {_CELLS_PER_UNIT})")
         for axis in AXES
     )
-    cells = points.groupBy(*cell).agg(*map(F.avg, AXES), F.count("*"))
-    return np.array([row[len(AXES) :] for row in sorted(cells.collect())])
-
-
-def _starting_centers(grid: np.ndarray, clusters: int) -> np.ndarray:
-    """The best of several weighted k-means++ runs on the grid."""
-    positions, weights = grid[:, :-1], grid[:, -1]
-    random = np.random.default_rng(_SEED)
-
-    def distances(centers: list | np.ndarray) -> np.ndarray:
-        return ((positions[:, None] - np.array(centers)) ** 2).sum(axis=2)
-
-    def run() -> np.ndarray:
-        centers, chances = [], weights
-        while len(centers) < clusters and chances.any():
-            centers.append(random.choice(positions, p=chances / chances.sum()))
-            chances = weights * distances(centers).min(axis=1)
-        previous = None
-        for _ in range(MAX_PASSES):
-            nearest = distances(centers).argmin(axis=1)
-            if np.array_equal(nearest, previous):
-                break
-            previous = nearest
-            centers = [
-                np.average(positions, axis=0, weights=weights * (nearest == cluster))
-                for cluster in np.unique(nearest)
-            ]
-        return np.array(centers)
-
-    runs = (run() for _ in range(_STARTS))
-    return min(runs, key=lambda centers: weights @ distances(centers).min(axis=1))
-
-
-def _nearest(centers: np.ndarray) -> Column:
-    """The position, from 1, of the center nearest to a person."""
-
-    def distance(center: list[float]) -> str:
-        return " + ".join(f"pow({axis} - ({at}D), 2)" for axis, at in zip(AXES, center, strict=True))
-
-    distances = F.expr(f"array({', '.join(map(distance, centers.tolist()))})")
-    return F.array_position(distances, F.array_min(distances))
+    position = F.array(*(F.round(F.avg(axis), PREDICTION_DECIMALS) for axis in AXES))
+    return (
+        points.groupBy(*cell)
+        .agg(position.alias("position"), F.count("*").alias("people"))
+        .select("position", "people")
+        .repartition(1)
+        .sortWithinPartitions("position")
+    )
 
 
 def _fit(points: DataFrame, clusters: int) -> Column:
-    """Each person's cluster, numbered from 1 by ascending mean spending."""
-    grid = _grid(points)
-    if not grid.size:
-        return F.lit(1)
-    proposed = _nearest(_starting_centers(grid, clusters))
-    assignment, groups = F.lit(0), []
-    for _ in range(MAX_PASSES):
-        regrouped = (
-            points.groupBy(proposed.alias("group"))
-            .agg(
-                F.avg("monetary").alias("spending"),
-                F.array(*map(F.avg, AXES)).alias("center"),
-                F.count("*").alias("people"),
-                F.count_if(proposed != assignment).alias("moved"),
-            )
-            .collect()
+    """The number of the center nearest to a person."""
+    with temporary_table(_grid(points)) as cells:
+        if cells.isEmpty():
+            return F.lit(1)
+        learner = KMeans(
+            k=clusters, weightCol="people", tol=_TOLERANCE, maxIter=_MAX_PASSES, seed=_SEED
         )
-        moved, people = (sum(row[name] for row in regrouped) for name in ("moved", "people"))
-        if moved <= SETTLED_SHARE * people:
-            break
-        assignment, groups = proposed, sorted(regrouped)
-        proposed = _nearest(np.array([row.center for row in groups]))
-    by_spending = [row.group for row in sorted(groups, key=lambda row: row.spending)]
-    return F.array_position(F.lit(by_spending), assignment).cast("int")
+        model = learner.fit(cells.withColumn("features", array_to_vector(F.col("position"))))
+    distances = F.array(
+        *(
+            sum(F.pow(F.col(axis) - float(at), 2) for axis, at in zip(AXES, center, strict=True))
+            for center in model.clusterCenters()
+        )
+    )
+    return F.array_position(distances, F.array_min(distances))
+
+
+def _numbered_by_spending(points: DataFrame, nearest: Column) -> Column:
+    spending = points.groupBy(nearest).agg(F.avg("monetary")).collect()
+    ascending = [center for center, _ in sorted(spending, key=lambda row: (row[1], row[0]))]
+    return F.array_position(F.lit(ascending).cast("array<long>"), nearest).cast("int")
 
 
 def customer_rfm_clusters(
@@ -131,13 +98,15 @@ def customer_rfm_clusters(
 ) -> DataFrame:
     """Cluster people by standardized recency, log frequency and log spending.
 
-    The size and the means of each cluster go to ``marts.customer_cluster_centers``.
+    Clusters are numbered from 1 by ascending mean spending. The size and the means of each go to
+    ``marts.customer_cluster_centers``.
     """
     warehouse = or_scratch(spark, warehouse)
     rfm = decimals_as_doubles(customer_rfm(open_tables(spark, source), as_of))
     with temporary_table(rfm) as people:
         points = _standardized(people)
-        assigned = points.withColumn("cluster", _fit(points, clusters))
+        cluster = _numbered_by_spending(points, _fit(points, clusters))
+        assigned = points.withColumn("cluster", cluster)
         centers = assigned.groupBy("cluster").agg(
             F.count("*").alias("people"), *(F.avg(name).alias(name) for name in points.columns[1:])
         )

@@ -43,6 +43,18 @@ def _yearly_growth(market: dict[int, int]) -> float:
     return min(max(median(ratios or [1.0]), lowest), highest)
 
 
+def _market_seasons(market: dict[int, int], growth: float) -> tuple[list[float], list[int]]:
+    """Per season, the marketplace's index and the number of years in which it had sales.
+
+    Season 0 is the month of the year that follows the history.
+    """
+    seasons = [[] for _ in range(_YEAR)]
+    for age, items in sorted(market.items()):
+        seasons[-age % _YEAR].append(items * growth ** (age / _YEAR))
+    usual = fmean([fmean(years) for years in seasons if years] or [1.0])
+    return [fmean(years) / usual if years else 1.0 for years in seasons], list(map(len, seasons))
+
+
 def demand_outlook(monthly: DataFrame, start: date, months: int) -> DataFrame:
     """``season_index`` and ``expected_items`` per category for some months from ``start`` on.
 
@@ -54,20 +66,13 @@ def demand_outlook(monthly: DataFrame, start: date, months: int) -> DataFrame:
     recent = F.col("age") <= HISTORY_MONTHS
     market = dict(history.where(recent).groupBy("age").sum("items").collect())
     growth = _yearly_growth(market)
-
-    # Season 0 is the month of the year that ``start`` lies in. The lists have one entry per year.
-    seasons = [
-        [items * growth ** (age / _YEAR) for age, items in sorted(market.items()) if -age % _YEAR == at]
-        for at in range(_YEAR)
-    ]
-    market_means = [fmean(years) for years in seasons if years] or [1.0]
-    market_index = F.lit([fmean(years) / fmean(market_means) if years else 1.0 for years in seasons])
-    years_seen = F.lit([len(years) for years in seasons])
+    market_index, years_seen = map(F.lit, _market_seasons(market, growth))
+    seasons_seen = len({age % _YEAR for age in market}) or 1
 
     season = F.pmod(-F.col("age"), F.lit(_YEAR))
     at_present_size = F.when(recent, F.col("items") * F.pow(F.lit(growth), F.col("age") / _YEAR))
     by_season = (F.expr(f"ifnull(sum(if(season = {at}, sized, 0)), 0)") for at in range(_YEAR))
-    level = F.sum(F.try_divide("sized", F.get(years_seen, "season"))) / len(market_means)
+    level = F.sum(F.try_divide("sized", F.get(years_seen, "season"))) / seasons_seen
     categories = (
         history.withColumns({"season": season, "sized": at_present_size})
         .groupBy("category")

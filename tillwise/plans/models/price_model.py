@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.exact import double
 from tillwise.functions.statistics import clamp
-from tillwise.operators.joins import balanced_join
+from tillwise.operators.joins import lookup_join
 from tillwise.operators.lineage import materialize
-from tillwise.operators.quantiles import quantiles
-from tillwise.operators.rows import count_copies
+from tillwise.operators.quantiles import medians
 from tillwise.plans.models.training import linear_score, product_attributes, with_held_out
 from tillwise.plans.sold_items import delivered_orders, order_scores, sold_items
 from tillwise.plans.thresholds import LOWEST_PRICE
@@ -29,13 +28,12 @@ _CENTERED = (*FEATURES, "log_price")
 
 def _products(raw: Tables) -> DataFrame:
     """The listed products with sales: features, ``actual_price`` and its logarithm."""
-    orders = delivered_orders(raw).join(order_scores(raw), "order_id", "left")
+    orders = delivered_orders(raw, order_scores(raw))
     sales = materialize(sold_items(raw, orders).select("product_id", "price", "score"))
-    prices = count_copies(sales, "product_id", "price")
     return (
         product_attributes(raw)
         .fillna({"category": UNCATEGORIZED})
-        .join(quantiles(prices, ["product_id"], "price", {"median": 0.5}), "product_id")
+        .join(medians(sales, ["product_id"], "price"), "product_id")
         .join(sales.groupBy("product_id").agg(F.avg("score").alias("score")), "product_id")
         .withColumns({"actual_price": double("median"), "log_price": F.log("median")})
     )
@@ -51,7 +49,7 @@ def _with_category_figures(products: DataFrame, figures: DataFrame) -> DataFrame
     figures = materialize(figures)
     overall = figures.where(F.isnull("category")).drop("category").first()
     defaults = overall.asDict() if overall else {}
-    joined = balanced_join(products, figures, "category", "left")
+    joined = lookup_join(products, figures, "category", "left")
     return joined.fillna({name: defaults.get(name) or 0.0 for name in figures.columns[1:]})
 
 
@@ -71,7 +69,8 @@ def _fit_deviation(training: DataFrame) -> Column:
     if training.isEmpty():
         return F.lit(0.0)
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training)
-    model = LinearRegression(labelCol="log_price", regParam=RIDGE_PENALTY, solver="normal").fit(vectors)
+    learner = LinearRegression(labelCol="log_price", regParam=RIDGE_PENALTY, solver="normal")
+    model = learner.fit(vectors)
     deviation = linear_score(FEATURES, model.coefficients, model.intercept)
     return clamp(deviation, -_MAX_LOG_DEVIATION, _MAX_LOG_DEVIATION)
 
@@ -79,14 +78,13 @@ def _fit_deviation(training: DataFrame) -> Column:
 def _held_out_errors(recommendations: DataFrame) -> DataFrame:
     """The mean absolute log error of the model and of always asking the category's median."""
     training = _and_overall(recommendations.where("NOT held_out"))
-    prices = count_copies(training, "category", "actual_price")
-    medians = quantiles(prices, ["category"], "actual_price", {"median": 0.5})
+    usual = medians(training, ["category"], "actual_price").withColumn("median", double("median"))
 
     def error(price: str) -> Column:
         return F.avg(F.abs(F.log(F.col(price) / F.col("actual_price"))))
 
     held_out = recommendations.where("held_out")
-    return _with_category_figures(held_out, medians.withColumn("median", double("median"))).agg(
+    return _with_category_figures(held_out, usual).agg(
         F.count("*").alias("held_out_products"),
         error("recommended_price").alias("model_error"),
         error("median").alias("baseline_error"),

@@ -1,19 +1,19 @@
 """A proposed price for every product and coming month."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.exact import percent, ratio
 from tillwise.functions.statistics import clamp
-from tillwise.operators.joins import balanced_join
+from tillwise.operators.joins import lookup_join
 from tillwise.operators.lineage import materialize, temporary_table
 from tillwise.plans.models.demand import demand_outlook
 from tillwise.plans.models.training import PREDICTION_DECIMALS
 from tillwise.plans.pricing.trends import category_elasticities
-from tillwise.plans.sold_items import categorized_sales, delivered_orders, order_scores, product_months
+from tillwise.plans.sold_items import categorized_sales, order_scores, product_months
 from tillwise.plans.thresholds import AS_OF, FAIR_SCORE, FREIGHT_FLAG_PCT, GOOD_SCORE, LOWEST_PRICE
 from tillwise.sources.tables import Source, open_tables
 from tillwise.sources.warehouse import Warehouse, or_scratch
@@ -65,13 +65,13 @@ def _product_signals(cells: DataFrame) -> DataFrame:
     )
 
 
-def _category_signals(cells: DataFrame, as_of: datetime, months: int) -> DataFrame:
+def _category_signals(cells: DataFrame, start: date, months: int) -> DataFrame:
     """Per category and planned month: the season index and the elasticity."""
     monthly = cells.groupBy("category", "month").agg(F.sum("items").alias("items"))
     trust = F.col("cells") / (F.col("cells") + _ELASTICITY_PRIOR_CELLS)
     shift = F.coalesce(trust * (F.col("elasticity") - NEUTRAL_ELASTICITY), F.lit(0.0))
     return (
-        demand_outlook(monthly, as_of.date().replace(day=1), months)
+        demand_outlook(monthly, start, months)
         .join(category_elasticities(cells), "category", "left")
         .select(
             "category",
@@ -111,8 +111,8 @@ def dynamic_price_plan(
     change that it caused are shown, so that a buyer can see why.
     """
     raw = open_tables(spark, source)
-    orders = delivered_orders(raw).where(F.col("purchased_at") < as_of.date().replace(day=1))
-    sales = categorized_sales(raw, orders.join(order_scores(raw), "order_id", "left"))
+    start = as_of.date().replace(day=1)
+    sales = categorized_sales(raw, order_scores(raw)).where(F.col("purchased_at") < start)
     scores = F.sum("score").alias("score_points"), F.count("score").alias("scored_items")
 
     signals = ["season_index", "elasticity", "freight_ratio_pct", "review_score"]
@@ -125,9 +125,9 @@ def dynamic_price_plan(
         return F.greatest(F.round(price, 2), F.lit(LOWEST_PRICE))
 
     with temporary_table(product_months(sales, *scores)) as cells:
-        categories = materialize(_category_signals(cells, as_of, months))
+        categories = materialize(_category_signals(cells, start, months))
         plan = (
-            balanced_join(_product_signals(cells), categories, "category")
+            lookup_join(_product_signals(cells), categories, "category")
             .select(
                 "product_id",
                 "category",

@@ -14,7 +14,7 @@ from tillwise.functions.statistics import clamp
 from tillwise.operators.lineage import materialize, temporary_table
 from tillwise.operators.rows import COPIES, count_copies
 from tillwise.plans.models.training import PREDICTION_DECIMALS, linear_score
-from tillwise.plans.sold_items import delivered_orders, one_star_flags, order_totals
+from tillwise.plans.sold_items import delivered_rows, one_star_flags, order_totals
 from tillwise.plans.thresholds import HOLDOUT_START
 from tillwise.sources.tables import Source, Tables, open_tables
 from tillwise.sources.warehouse import Warehouse, or_scratch
@@ -34,14 +34,19 @@ _PROFILE = ("wait_days", "delay_days", "log_revenue", "freight_share")
 
 def _orders(raw: Tables, holdout_start: datetime) -> DataFrame:
     """The reviewed orders with sold items: the outcome, the split and the profile."""
-    orders = delivered_orders(
-        raw,
-        F.max(timestamp("order_delivered_customer_date")).alias("delivered_at"),
-        F.max(timestamp("order_estimated_delivery_date")).alias("promised_for"),
+    orders = (
+        delivered_rows(raw)
+        .groupBy("order_id")
+        .agg(
+            F.max(timestamp("order_purchase_timestamp")).alias("purchased_at"),
+            F.max(timestamp("order_delivered_customer_date")).alias("delivered_at"),
+            F.max(timestamp("order_estimated_delivery_date")).alias("promised_for"),
+        )
     )
     wait = F.datediff("delivered_at", "purchased_at")
     delay = F.datediff("delivered_at", "promised_for")
     plausible = wait.between(0, _LONGEST_WAIT_DAYS)
+    freight_share = ratio("freight", F.col("revenue") + F.col("freight"))
     return (
         orders.where(F.isnotnull("purchased_at"))
         .join(order_totals(raw), "order_id")
@@ -53,7 +58,7 @@ def _orders(raw: Tables, holdout_start: datetime) -> DataFrame:
             F.when(plausible, clamp(wait, WAIT_KNOTS[0], WAIT_KNOTS[-1])).alias("wait_days"),
             F.when(plausible, clamp(delay, DELAY_KNOTS[0], DELAY_KNOTS[-1])).alias("delay_days"),
             (F.round(F.log("revenue") * 2) / 2).alias("log_revenue"),
-            F.round(ratio("freight", F.col("revenue") + F.col("freight")), 1).alias("freight_share"),
+            F.round(freight_share, 1).alias("freight_share"),
         )
     )
 
@@ -118,9 +123,9 @@ def low_score_risk_model(
     features = _features()
     with temporary_table(_orders(open_tables(spark, source), holdout_start)) as orders:
         risk = F.round(_fit(orders.where("NOT held_out"), features), PREDICTION_DECIMALS)
+        scored = orders.withColumns(features).withColumn("risk", risk)
         risks = warehouse.replace(
-            "marts.low_score_risk",
-            orders.withColumns(features).select("order_id", "is_low", "held_out", risk.alias("risk")),
+            "marts.low_score_risk", scored.select("order_id", "is_low", "held_out", "risk")
         )
     warehouse.replace("audit.risk_model_quality", _held_out_quality(risks))
     return risks

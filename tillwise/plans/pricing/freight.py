@@ -5,17 +5,20 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.exact import double, percent, ratio
 from tillwise.functions.geo import great_circle_km
-from tillwise.operators.joins import balanced_join
+from tillwise.operators.joins import lookup_join, salted_join
+from tillwise.operators.lineage import materialize
+from tillwise.operators.rows import greatest_value
+from tillwise.operators.skew import hot_keys
 from tillwise.plans.marts.dimensions import valid_points
 from tillwise.plans.sold_items import (
     categorized_sales,
     delivered_rows,
-    greatest_per_id,
     sales_totals,
     sold_items,
+    with_parent,
 )
 from tillwise.plans.thresholds import FREIGHT_ADJUST_PCT, FREIGHT_FLAG_PCT
-from tillwise.sources.tables import Source, open_tables
+from tillwise.sources.tables import Source, Tables, open_tables
 from tillwise.sources.warehouse import Warehouse, or_scratch
 
 DISTANCE_BAND_KM = 250
@@ -50,6 +53,23 @@ def category_freight_margin(
     return or_scratch(spark, warehouse).replace("marts.category_freight_margin", margins)
 
 
+def _shipments(raw: Tables) -> DataFrame:
+    """The sold items with ``seller_place`` and ``customer_place``, null where unknown."""
+    position = F.struct(F.avg("lat").alias("lat"), F.avg("lng").alias("lng")).alias("place")
+    prefixes = materialize(valid_points(raw).groupBy("zip_code_prefix").agg(position))
+
+    def places(role: str) -> DataFrame:
+        key = f"{role}_id"
+        addresses = greatest_value(raw[f"{role}s"], key, f"{role}_zip_code_prefix")
+        located = lookup_join(addresses.toDF(key, "zip_code_prefix"), prefixes, "zip_code_prefix")
+        return located.select(key, F.col("place").alias(f"{role}_place"))
+
+    buyers = greatest_value(delivered_rows(raw), "order_id", "customer_id")
+    hot_customers = hot_keys(raw["orders"], "customer_id")
+    orders = salted_join(buyers, places("customer"), "customer_id", hot_customers, "left")
+    return with_parent(sold_items(raw, orders), raw, places("seller"), "seller_id")
+
+
 def freight_by_distance(
     spark: SparkSession, source: Source, band_km: int = DISTANCE_BAND_KM
 ) -> DataFrame:
@@ -57,22 +77,10 @@ def freight_by_distance(
 
     Both stand at the mean position of their zip prefix. If either is unknown, ``from_km`` is null.
     """
-    raw = open_tables(spark, source)
-    position = F.struct(F.avg("lat").alias("lat"), F.avg("lng").alias("lng"))
-    prefixes = valid_points(raw).groupBy("zip_code_prefix").agg(position.alias("place"))
-
-    def places(role: str) -> DataFrame:
-        key = f"{role}_id"
-        addresses = greatest_per_id(raw[f"{role}s"], key, f"{role}_zip_code_prefix")
-        located = balanced_join(addresses.toDF(key, "zip_code_prefix"), prefixes, "zip_code_prefix")
-        return located.select(key, F.col("place").alias(f"{role}_place"))
-
-    buyers = greatest_per_id(delivered_rows(raw), "order_id", "customer_id")
-    orders = balanced_join(buyers, places("customer"), "customer_id", "left")
-    sales = balanced_join(sold_items(raw, orders), places("seller"), "seller_id", "left")
     distance = great_circle_km(F.col("seller_place"), F.col("customer_place"))
     return (
-        sales.groupBy((F.floor(distance / band_km) * band_km).cast("int").alias("from_km"))
+        _shipments(open_tables(spark, source))
+        .groupBy((F.floor(distance / band_km) * band_km).cast("int").alias("from_km"))
         .agg(*sales_totals())
         .select(
             "from_km",

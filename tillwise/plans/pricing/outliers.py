@@ -1,23 +1,35 @@
-"""Prices that are out of line with their category."""
+"""Prices that are out of line with their category or with their own product."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.exact import double, ratio
 from tillwise.functions.parsing import number
-from tillwise.functions.statistics import deviation_bounds, weighted_count, weighted_sum
-from tillwise.operators.joins import balanced_join
+from tillwise.operators.joins import lookup_join
 from tillwise.operators.lineage import materialize, temporary_table
-from tillwise.operators.quantiles import QUARTILES, fence_side, quartile_fences, with_fences
-from tillwise.operators.rows import COPIES, count_copies, decimals_as_doubles
-from tillwise.plans.sold_items import categorized_sales, product_categories, with_category
+from tillwise.operators.quantiles import (
+    QUARTILES,
+    fence_side,
+    medians,
+    quartile_fences,
+    with_fences,
+)
+from tillwise.operators.rows import count_copies, decimals_as_doubles
+from tillwise.plans.sold_items import categorized_sales, sold_items, with_category
 from tillwise.sources.tables import Source, open_tables
 from tillwise.sources.warehouse import Warehouse, or_scratch
 
 # Estimated quantiles are off by at most 1 / SKETCH_ACCURACY in rank.
 SKETCH_ACCURACY = 2000
 
-CLIPPING_ROUNDS = 10
+# No promotion or markup moves a price this far from what the product usually sells for.
+MISTYPED_FACTOR = 5
+
+# With fewer sales than this, a product has no usual price to compare with.
+MIN_COMPARABLE_ITEMS = 3
+
+_FLAGGED_COLUMNS = ["order_id", "order_item_id", "product_id", "category", "price"]
+_MISTYPED_COLUMNS = ["order_id", "order_item_id", "product_id", "seller_id", "price"]
 
 
 def category_fences(sales: DataFrame) -> DataFrame:
@@ -25,23 +37,21 @@ def category_fences(sales: DataFrame) -> DataFrame:
     return quartile_fences(count_copies(sales, "category", "price"), ["category"], "price")
 
 
-def with_category_fences(sales: DataFrame) -> DataFrame:
-    """Add the fences of their category to items. They are read twice, so write them out first."""
-    fences = category_fences(sales).select("category", "lower_fence", "upper_fence")
-    return balanced_join(sales, materialize(fences), "category")
+def price_flags(sales: DataFrame, fences: DataFrame) -> DataFrame:
+    """The sold items with their category's stored fences and their side of these."""
+    flag = F.coalesce(fence_side("price"), F.lit("within")).alias("flag")
+    fenced = lookup_join(sales, fences, "category")
+    return decimals_as_doubles(fenced.select(*_FLAGGED_COLUMNS, "lower_fence", "upper_fence", flag))
 
 
 def item_price_outlier_flags(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Flag every sold item as above, below or within its category's quartile fences."""
-    columns = ["order_id", "order_item_id", "product_id", "category", "price"]
-    flag = F.coalesce(fence_side("price"), F.lit("within")).alias("flag")
-    with temporary_table(categorized_sales(open_tables(spark, source)).select(columns)) as sales:
-        flagged = with_category_fences(sales).select(*columns, "lower_fence", "upper_fence", flag)
-        return or_scratch(spark, warehouse).replace(
-            "marts.item_price_flags", decimals_as_doubles(flagged)
-        )
+    items = categorized_sales(open_tables(spark, source)).select(_FLAGGED_COLUMNS)
+    with temporary_table(items) as sales, temporary_table(category_fences(sales)) as fences:
+        flags = price_flags(sales, fences)
+        return or_scratch(spark, warehouse).replace("marts.item_price_outlier_flags", flags)
 
 
 def approx_category_fences(spark: SparkSession, source: Source) -> DataFrame:
@@ -51,14 +61,14 @@ def approx_category_fences(spark: SparkSession, source: Source) -> DataFrame:
     """
     raw = open_tables(spark, source)
     items = raw["order_items"].select("product_id", number("price").alias("price"))
-    prices = materialize(with_category(items, product_categories(raw)).drop("product_id")).dropna()
+    prices = materialize(with_category(items, raw).drop("product_id")).dropna()
     estimates = F.percentile_approx("price", list(QUARTILES.values()), SKETCH_ACCURACY)
-    quartiles = prices.groupBy("category").agg(
-        F.count("*").alias("items"), *(estimates[at].alias(name) for at, name in enumerate(QUARTILES))
+    quartiles = (estimates[at].alias(name) for at, name in enumerate(QUARTILES))
+    fences = materialize(
+        with_fences(prices.groupBy("category").agg(F.count("*").alias("items"), *quartiles))
     )
-    fences = materialize(with_fences(quartiles))
     return (
-        balanced_join(prices, fences, "category")
+        lookup_join(prices, fences, "category")
         .groupBy(*fences.columns)
         .agg(
             F.count_if(F.col("price") < F.col("lower_fence")).alias("outliers_below"),
@@ -67,55 +77,43 @@ def approx_category_fences(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _clipped_ranges(prices: DataFrame, max_rounds: int) -> DataFrame:
-    """Per category, the range ``low`` to ``high`` that clipping leaves, and the ``rounds`` taken.
+def far_from_usual(sales: DataFrame, factor: int = MISTYPED_FACTOR) -> DataFrame:
+    """The stored sales priced at least ``factor`` times above or below their product's median.
 
-    What remains of a category is always one range of prices, so a round passes on just its ends.
+    Only a product whose prices span that factor can have any, so few need an exact median.
     """
-    extremes = F.min("price").alias("least"), F.max("price").alias("greatest")
-    figures = *extremes, *deviation_bounds("price", COPIES), F.max("rounds").alias("rounds")
-    narrowed = (
-        "category",
-        "greatest(least, lower_bound) AS low",
-        "least(greatest, upper_bound) AS high",
-        "rounds + if(least < lower_bound OR greatest > upper_bound, 1, 0) AS rounds",
+    price, median = F.col("price"), F.col("median")
+    suspect_products = materialize(
+        sales.groupBy("product_id")
+        .agg(F.count("*").alias("items"), (F.max(price) >= F.min(price) * factor).alias("spans"))
+        .where(F.col("spans") & (F.col("items") >= MIN_COMPARABLE_ITEMS))
+        .select("product_id")
+    )
+    suspects = materialize(
+        lookup_join(sales.select(_MISTYPED_COLUMNS), suspect_products, "product_id")
+    )
+    usual = materialize(medians(suspects, ["product_id"], "price"))
+    direction = F.when(price >= median * factor, "above").when(price * factor <= median, "below")
+    return (
+        lookup_join(suspects, usual, "product_id")
+        .select(
+            *_MISTYPED_COLUMNS,
+            double(median).alias("median_price"),
+            ratio(price, median).alias("price_factor"),
+            direction.alias("direction"),
+        )
+        .where(F.isnotnull("direction"))
+        .withColumn("price", double(price))
     )
-    remaining = prices.withColumn("rounds", F.lit(0))
-    for _ in range(max_rounds):
-        ranges = materialize(remaining.groupBy("category").agg(*figures).selectExpr(*narrowed))
-        remaining = prices.join(ranges, "category").where("price BETWEEN low AND high")
-    return ranges
 
 
-def price_clipping_rounds(
-    spark: SparkSession, source: Source, max_rounds: int = CLIPPING_ROUNDS
+def mistyped_prices(
+    spark: SparkSession, source: Source, factor: int = MISTYPED_FACTOR
 ) -> DataFrame:
-    """Remove the prices beyond two standard deviations from their category's mean, repeatedly.
+    """List the sold items priced far above or below what the same product usually sells for.
 
-    A few extreme prices inflate the deviation and hide milder outliers, above all the low ones.
-    The items are read once; the rounds work on the counts of distinct prices.
+    A category's lower fence is mostly negative, so only this view finds underpriced items.
     """
-    if max_rounds < 1:
-        raise ValueError("max_rounds must be at least 1")
-    sales = categorized_sales(open_tables(spark, source))
-    prices = materialize(count_copies(sales, "category", "price"))
-    price = F.col("price")
-    kept = F.when(price.between(F.col("low"), F.col("high")), price)
-
-    def items_where(condition: Column) -> Column:
-        return weighted_count(F.when(condition, price), COPIES)
-
-    return (
-        prices.join(_clipped_ranges(prices, max_rounds), "category")
-        .groupBy("category")
-        .agg(
-            F.sum(COPIES).alias("items"),
-            F.max("rounds").alias("rounds"),
-            items_where(price < F.col("low")).alias("removed_below"),
-            items_where(price > F.col("high")).alias("removed_above"),
-            weighted_count(kept, COPIES).alias("kept"),
-            ratio(weighted_sum(kept, COPIES), weighted_count(kept, COPIES)).alias("mean_price"),
-            double(F.min(kept)).alias("min_price"),
-            double(F.max(kept)).alias("max_price"),
-        )
-    )
+    items = sold_items(open_tables(spark, source)).select(_MISTYPED_COLUMNS)
+    with temporary_table(items) as sales:
+        return far_from_usual(sales, factor)

@@ -4,42 +4,77 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.exact import double, ratio
-from tillwise.operators.joins import balanced_join
+from tillwise.operators.joins import lookup_join
 from tillwise.operators.lineage import temporary_table
 from tillwise.plans.pricing.freight import freight_margins
-from tillwise.plans.pricing.outliers import category_fences, with_category_fences
-from tillwise.plans.sold_items import categorized_sales, delivered_orders, one_star_flags
-from tillwise.sources.tables import Source, Tables, open_tables
+from tillwise.plans.pricing.outliers import category_fences
+from tillwise.plans.sold_items import categorized_sales, one_star_flags
+from tillwise.sources.tables import Source, open_tables
 from tillwise.sources.warehouse import Warehouse, or_scratch
 
+CATEGORY_LIMITS = "marts.pricing_review_category"
+PRODUCT_REVIEW = "marts.pricing_review_product"
 
-def _reviewed_sales(raw: Tables) -> DataFrame:
-    """Sold items with their category and ``one_star``, which is null if there is no review."""
-    return categorized_sales(raw, delivered_orders(raw).join(one_star_flags(raw), "order_id", "left"))
+
+def category_limits(sales: DataFrame) -> DataFrame:
+    """Per category, the quartile fences and the freight ratio that its products are held to."""
+    freight = freight_margins(sales).select(
+        "category", "freight_ratio_pct", F.col("flagged").alias("high_freight")
+    )
+    return category_fences(sales).join(freight, "category")
+
+
+def review_products(sales: DataFrame, limits: DataFrame) -> DataFrame:
+    """Per product, how its sales with ``one_star`` stand against the stored category limits."""
+    overpriced = F.col("price") > F.col("upper_fence")
+    return (
+        lookup_join(sales, limits, "category")
+        .where(F.isnotnull("product_id"))
+        .groupBy("product_id", "category")
+        .agg(
+            F.count("*").alias("items"),
+            double(F.sum("price")).alias("revenue"),
+            ratio(F.sum("price"), F.count("*")).alias("avg_price"),
+            F.first(double("upper_fence")).alias("upper_fence"),
+            F.count_if(overpriced).alias("overpriced_items"),
+            F.count_if(overpriced & F.col("one_star")).alias("overpriced_score1_items"),
+            F.first("freight_ratio_pct").alias("freight_ratio_pct"),
+            F.first("high_freight").alias("high_freight"),
+        )
+        .withColumn("needs_review", F.col("high_freight") | (F.col("overpriced_items") > 0))
+    )
+
+
+def resented_products(sales: DataFrame, fences: DataFrame) -> DataFrame:
+    """The products with a sale above the stored fences that has ``one_star``."""
+    flagged = F.col("one_star") & (F.col("price") > F.col("upper_fence"))
+    return (
+        lookup_join(sales, fences, "category")
+        .where(F.isnotnull("product_id"))
+        .groupBy("product_id", "category", double("upper_fence").alias("upper_fence"))
+        .agg(
+            F.count("*").alias("sold_items"),
+            F.count_if(flagged).alias("flagged_items"),
+            F.count_distinct(F.when(flagged, F.col("order_id"))).alias("flagged_orders"),
+            F.max(F.when(flagged, double("price"))).alias("max_flagged_price"),
+        )
+        .where("flagged_items > 0")
+    )
 
 
 def high_price_low_score_products(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """List the products that got one star on an order where they cost more than the upper fence."""
-    sales = _reviewed_sales(open_tables(spark, source)).select(
-        "product_id", "category", "price", F.when(F.col("one_star"), F.col("order_id")).alias("upset")
+    raw = open_tables(spark, source)
+    # Only orders with one star are counted, so the other ids need not be written out.
+    counted_order = F.when(F.col("one_star"), F.col("order_id")).alias("order_id")
+    items = categorized_sales(raw, one_star_flags(raw)).select(
+        "product_id", "category", "price", "one_star", counted_order
     )
-    flagged = F.isnotnull("upset") & (F.col("price") > F.col("upper_fence"))
-    with temporary_table(sales) as stored_sales:
-        products = (
-            with_category_fences(stored_sales)
-            .where(F.isnotnull("product_id"))
-            .groupBy("product_id", "category", double("upper_fence").alias("upper_fence"))
-            .agg(
-                F.count("*").alias("sold_items"),
-                F.count_if(flagged).alias("flagged_items"),
-                F.count_distinct(F.when(flagged, F.col("upset"))).alias("flagged_orders"),
-                F.max(F.when(flagged, double("price"))).alias("max_flagged_price"),
-            )
-            .where("flagged_items > 0")
-        )
-        return or_scratch(spark, warehouse).replace("marts.high_price_low_score", products)
+    with temporary_table(items) as sales, temporary_table(category_fences(sales)) as fences:
+        products = resented_products(sales, fences)
+        return or_scratch(spark, warehouse).replace("marts.high_price_low_score_products", products)
 
 
 def pricing_review_mart(
@@ -50,28 +85,10 @@ def pricing_review_mart(
     The fences and freight ratios that it goes by are stored as ``marts.pricing_review_category``.
     """
     warehouse = or_scratch(spark, warehouse)
-    columns = ["product_id", "category", "price", "freight_value", "one_star"]
-    with temporary_table(_reviewed_sales(open_tables(spark, source)).select(columns)) as sales:
-        freight = freight_margins(sales).select(
-            "category", "freight_ratio_pct", F.col("flagged").alias("high_freight")
-        )
-        categories = warehouse.replace(
-            "marts.pricing_review_category", category_fences(sales).join(freight, "category")
-        )
-        overpriced = F.col("price") > F.col("upper_fence")
-        products = (
-            balanced_join(sales.where(F.isnotnull("product_id")), categories, "category")
-            .groupBy("product_id", "category")
-            .agg(
-                F.count("*").alias("items"),
-                double(F.sum("price")).alias("revenue"),
-                ratio(F.sum("price"), F.count("*")).alias("avg_price"),
-                double(F.first("upper_fence")).alias("upper_fence"),
-                F.count_if(overpriced).alias("overpriced_items"),
-                F.count_if(overpriced & F.col("one_star")).alias("overpriced_score1_items"),
-                F.first("freight_ratio_pct").alias("freight_ratio_pct"),
-                F.first("high_freight").alias("high_freight"),
-            )
-            .withColumn("needs_review", F.col("high_freight") | (F.col("overpriced_items") > 0))
-        )
-        return warehouse.replace("marts.pricing_review_product", products)
+    raw = open_tables(spark, source)
+    items = categorized_sales(raw, one_star_flags(raw)).select(
+        "product_id", "category", "price", "freight_value", "one_star"
+    )
+    with temporary_table(items) as sales:
+        limits = warehouse.replace(CATEGORY_LIMITS, category_limits(sales))
+        return warehouse.replace(PRODUCT_REVIEW, review_products(sales, limits))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillwise.functions.exact import double, percent, ratio
 from tillwise.functions.statistics import correlation, weighted_count, weighted_sum
 from tillwise.operators.rows import COPIES, count_copies
-from tillwise.plans.sold_items import categorized_sales, delivered_orders, order_scores, order_totals
+from tillwise.operators.skew import distinct_by
+from tillwise.plans.sold_items import categorized_sales, order_scores, order_totals
 from tillwise.sources.schemas import REVIEW_SCORES
 from tillwise.sources.tables import Source, open_tables
 
@@ -17,14 +18,11 @@ _TO_WHOLE = 1_000_000
 def review_grain_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Show the five scores with each review counted once per order, beside the mean order value."""
     raw = open_tables(spark, source)
-    reviews = (
-        raw["order_reviews"]
-        .where(F.isnotnull("review_id") & F.col("review_score").isin(*REVIEW_SCORES))
-        .select("review_id", "order_id", F.col("review_score").cast("int"))
-        .distinct()
-    )
+    verdicts = raw["order_reviews"].select("review_id", "order_id", "review_score")
+    is_valid = F.isnotnull("review_id") & F.col("review_score").isin(*REVIEW_SCORES)
+    five_scores = Window.partitionBy()
     return (
-        count_copies(reviews, "order_id", "review_score")
+        count_copies(distinct_by(verdicts, "order_id").where(is_valid), "order_id", "review_score")
         .join(order_totals(raw), "order_id", "left")
         .groupBy("review_score")
         .agg(
@@ -34,9 +32,9 @@ def review_grain_scores(spark: SparkSession, source: Source) -> DataFrame:
             weighted_sum("freight", COPIES).alias("freight"),
         )
         .select(
-            "review_score",
+            F.col("review_score").cast("int"),
             "reviews",
-            percent("reviews", F.sum("reviews").over(Window.partitionBy())).alias("share_pct"),
+            percent("reviews", F.sum("reviews").over(five_scores)).alias("share_pct"),
             "reviews_with_items",
             ratio("revenue", "reviews_with_items").alias("avg_order_value"),
             ratio("freight", "reviews_with_items").alias("avg_order_freight"),
@@ -44,9 +42,8 @@ def review_grain_scores(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def category_score_drivers(spark: SparkSession, source: Source) -> DataFrame:
-    """Correlate the score with price, freight and their ratio in each category."""
-    raw = open_tables(spark, source)
+def score_correlations(sales: DataFrame) -> DataFrame:
+    """Per category, how the sales' ``score`` correlates with price, freight and their ratio."""
     price, freight = F.col("price"), F.col("freight_value")
     factors = {
         "price": double(price),
@@ -54,7 +51,7 @@ def category_score_drivers(spark: SparkSession, source: Source) -> DataFrame:
         "freight_ratio": ratio(freight * _TO_WHOLE, price * _TO_WHOLE),
     }
     return (
-        categorized_sales(raw, delivered_orders(raw).join(order_scores(raw), "order_id"))
+        sales.where(F.isnotnull("score"))
         .withColumns(factors)
         .groupBy("category")
         .agg(
@@ -63,3 +60,9 @@ def category_score_drivers(spark: SparkSession, source: Source) -> DataFrame:
             *(F.round(correlation(name, "score"), 6).alias(f"{name}_corr") for name in factors),
         )
     )
+
+
+def category_score_drivers(spark: SparkSession, source: Source) -> DataFrame:
+    """Correlate the review score with price, freight and their ratio in each category."""
+    raw = open_tables(spark, source)
+    return score_correlations(categorized_sales(raw, order_scores(raw)))

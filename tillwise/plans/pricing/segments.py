@@ -1,24 +1,20 @@
-"""Price levels by category and by the way orders are paid."""
+"""The level and the dispersion of prices by category."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.exact import double, percent, ratio
+from tillwise.functions.exact import ratio
 from tillwise.functions.statistics import varies
 from tillwise.operators.lineage import materialize
-from tillwise.operators.quantiles import QUARTILES, quantiles
-from tillwise.operators.rows import count_copies, decimals_as_doubles, leader
-from tillwise.plans.sold_items import categorized_sales, delivered_orders, with_english_name
-from tillwise.plans.staging.rules import clean_rows
+from tillwise.operators.quantiles import QUARTILES
+from tillwise.operators.rows import decimals_as_doubles
+from tillwise.plans.pricing.outliers import category_fences
+from tillwise.plans.sold_items import categorized_sales, with_english_name
 from tillwise.sources.tables import Source, Tables, open_tables
 
-UNKNOWN_SEGMENT = "unknown"
 
-
-def category_price_segments(spark: SparkSession, source: Source) -> DataFrame:
-    """Describe the level and the dispersion of every category's prices."""
-    raw = open_tables(spark, source)
-    sales = materialize(categorized_sales(raw).select("category", "product_id", "price"))
+def price_levels(sales: DataFrame, quartiles: DataFrame, raw: Tables) -> DataFrame:
+    """Per category, its English name, the statistics of its sold prices and their quartiles."""
     items = F.count("*")
     figures = sales.groupBy("category").agg(
         items.alias("items"),
@@ -28,47 +24,14 @@ def category_price_segments(spark: SparkSession, source: Source) -> DataFrame:
         ratio(F.sum("price"), items).alias("avg_price"),
         F.when(varies("price"), F.stddev_samp("price")).when(items > 1, 0.0).alias("stddev_price"),
     )
-    quartiles = quantiles(count_copies(sales, "category", "price"), ["category"], "price", QUARTILES)
-    segments = with_english_name(figures.join(quartiles, "category"), raw)
+    levels = with_english_name(figures.join(quartiles, "category"), raw)
     return decimals_as_doubles(
-        segments.select("category", "category_english", *figures.columns[1:], *QUARTILES)
-    )
-
-
-def main_payment_types(raw: Tables) -> DataFrame:
-    """Per order with a defined payment, its ``segment``: the type that paid the most."""
-    return (
-        clean_rows(raw, "order_payments")
-        .groupBy("order_id", "payment_type")
-        .agg(F.sum("payment_value").alias("paid"))
-        .groupBy("order_id")
-        .agg(leader("payment_type", "paid")["payment_type"].alias("segment"))
+        levels.select("category", "category_english", *figures.columns[1:], *QUARTILES)
     )
 
 
-def payment_segment_pricing(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare prices within each category by the way the order was mainly paid."""
+def category_price_segments(spark: SparkSession, source: Source) -> DataFrame:
+    """Describe the level and the dispersion of every category's prices."""
     raw = open_tables(spark, source)
-    keys = ["category", "segment"]
-    orders = delivered_orders(raw).join(main_payment_types(raw), "order_id", "left")
-    sales = materialize(
-        categorized_sales(raw, orders.fillna({"segment": UNKNOWN_SEGMENT})).select(
-            *keys, "order_id", "price"
-        )
-    )
-    totals = sales.groupBy(*keys).agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.count("*").alias("items"),
-        F.sum("price").alias("revenue"),
-    )
-    medians = quantiles(count_copies(sales, *keys, "price"), keys, "price", {"median": 0.5})
-    category_revenue = F.sum("revenue").over(Window.partitionBy("category"))
-    return totals.join(medians, keys).select(
-        *keys,
-        "orders",
-        "items",
-        double("revenue").alias("revenue"),
-        ratio("revenue", "items").alias("avg_price"),
-        double("median").alias("median_price"),
-        percent("revenue", category_revenue).alias("revenue_share_pct"),
-    )
+    sales = materialize(categorized_sales(raw).select("category", "product_id", "price"))
+    return price_levels(sales, category_fences(sales), raw)

@@ -5,24 +5,24 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.exact import comparable_mean, double, percent, ratio
 from tillwise.operators.lineage import materialize
-from tillwise.operators.ranking import magnitude_blocks, range_blocks, running_totals
-from tillwise.operators.rows import count_copies, leader
-from tillwise.operators.joins import balanced_join
+from tillwise.operators.ranking import range_blocks, rank_within, running_totals
+from tillwise.operators.rows import grand_total, greatest_value, leader
+from tillwise.operators.skew import hot_keys
 from tillwise.plans.sold_items import categorized_sales, sales_totals, sold_items
-from tillwise.sources.tables import Source, open_tables
+from tillwise.sources.tables import Source, Tables, open_tables
 
 
 def _seller_totals(sales: DataFrame, *keys: str) -> DataFrame:
     known = sales.dropna(subset=[*keys, "seller_id"])
-    return known.groupBy(*keys, "seller_id").agg(*sales_totals()).drop("freight")
+    return known.groupBy(*keys, "seller_id").agg(*sales_totals())
 
 
-def seller_concentration(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank all sellers by revenue with their cumulative share, without sorting them in one task."""
+def rank_sellers(sales: DataFrame) -> DataFrame:
+    """All sellers by revenue with their cumulative share, without sorting them in one task."""
     order = [F.desc("revenue"), F.asc("seller_id")]
-    sellers = range_blocks(_seller_totals(sold_items(open_tables(spark, source))), order)
-    ranked = running_totals(sellers.withColumn("seller", F.lit(1)), [], order, ["seller", "revenue"])
-    return ranked.select(
+    sellers = range_blocks(_seller_totals(sales).drop("freight"), order)
+    counted = sellers.withColumn("seller", F.lit(1))
+    return running_totals(counted, [], order, ["seller", "revenue"]).select(
         "seller_id",
         "items",
         double("revenue").alias("revenue"),
@@ -33,12 +33,18 @@ def seller_concentration(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def category_seller_concentration(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each category's Herfindahl-Hirschman index and set its top seller against the rest."""
-    sellers = _seller_totals(categorized_sales(open_tables(spark, source)), "category")
+def seller_concentration(spark: SparkSession, source: Source) -> DataFrame:
+    """Rank all sellers by revenue with their cumulative share."""
+    return rank_sellers(sold_items(open_tables(spark, source)))
+
+
+def concentration_by_category(sales: DataFrame) -> DataFrame:
+    """Each category's Herfindahl-Hirschman index, and its top seller against the rest."""
     revenue, top = F.col("revenue"), F.col("top")
+    others_mean = ratio(revenue - top["revenue"], F.col("items") - top["items"])
     return (
-        sellers.groupBy("category")
+        _seller_totals(sales, "category")
+        .groupBy("category")
         .agg(
             F.count("*").alias("sellers"),
             F.sum("items").alias("items"),
@@ -54,42 +60,67 @@ def category_seller_concentration(spark: SparkSession, source: Source) -> DataFr
             top["seller_id"].alias("top_seller_id"),
             percent(top["revenue"], revenue).alias("top_share_pct"),
             ratio(top["revenue"], top["items"]).alias("top_avg_price"),
-            ratio(revenue - top["revenue"], F.col("items") - top["items"]).alias("others_avg_price"),
+            others_mean.alias("others_avg_price"),
         )
     )
 
 
-def seller_price_position(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank the sellers of each product that has several by the mean price that they charged.
+def category_seller_concentration(spark: SparkSession, source: Source) -> DataFrame:
+    """Measure seller concentration in each category and set its top seller against the rest."""
+    return concentration_by_category(categorized_sales(open_tables(spark, source)))
 
-    Sellers with equal means are counted as one price level and the levels are ranked in blocks,
-    so a product that every seller offers does not end up in one task.
-    """
-    sales = sold_items(open_tables(spark, source))
+
+def concentration_by_state(sales: DataFrame, raw: Tables) -> DataFrame:
+    """The sellers and their sales per state, which is null for sellers without a known one."""
+    states = materialize(
+        _seller_totals(sales)
+        .join(greatest_value(raw["sellers"], "seller_id", "seller_state"), "seller_id", "left")
+        .groupBy("seller_state")
+        .agg(
+            F.count("*").alias("sellers"),
+            *(F.sum(name).alias(name) for name in ("items", "revenue", "freight")),
+        )
+    )
+    return states.select(
+        "seller_state",
+        "sellers",
+        "items",
+        double("revenue").alias("revenue"),
+        percent("revenue", grand_total(states, "revenue")).alias("revenue_share_pct"),
+        ratio("revenue", "items").alias("avg_price"),
+        percent("freight", "revenue").alias("freight_ratio_pct"),
+    )
+
+
+def seller_state_concentration(spark: SparkSession, source: Source) -> DataFrame:
+    """Show how much the marketplace depends on the sellers of each state, and how they price."""
+    raw = open_tables(spark, source)
+    return concentration_by_state(sold_items(raw), raw)
+
+
+def rank_offers(sales: DataFrame) -> DataFrame:
+    """The sellers of each product that has several, ranked by the mean price that they charged."""
     offers = materialize(
         _seller_totals(sales, "product_id").select(
             "product_id", "seller_id", "items", comparable_mean("revenue", "items").alias("mean")
         )
     )
-    contested = (
-        offers.groupBy("product_id")
-        .agg(F.count("*").alias("sellers"), F.min("mean").alias("lowest"))
-        .where("sellers > 1")
-    )
-    level = ["product_id", "mean"]
-    levels = count_copies(
-        balanced_join(offers, contested, "product_id"), *level, "sellers", "lowest", name="tied"
-    )
-    ranks = materialize(
-        running_totals(magnitude_blocks(levels, "mean"), ["product_id"], ["mean"], ["tied"])
-    )
-    return offers.join(ranks, level).select(
-        "product_id",
-        "seller_id",
-        "items",
-        double("mean").alias("avg_price"),
-        "sellers",
-        double("lowest").alias("lowest_avg_price"),
-        ratio("mean", "lowest").alias("price_index"),
-        (F.col("tied_running") - F.col("tied") + 1).alias("price_rank"),
+    return (
+        rank_within(offers, "product_id", "mean", hot_keys(offers, "product_id"))
+        .where("group_size > 1")
+        .select(
+            "product_id",
+            "seller_id",
+            "items",
+            double("mean").alias("avg_price"),
+            F.col("group_size").alias("sellers"),
+            double("group_min").alias("lowest_avg_price"),
+            ratio("mean", "group_min").alias("price_index"),
+            F.col("rank").alias("price_rank"),
+        )
     )
+
+
+def seller_price_position(spark: SparkSession, source: Source) -> DataFrame:
+    """Compare the prices that competing sellers charged for the same product."""
+    return rank_offers(sold_items(open_tables(spark, source)))

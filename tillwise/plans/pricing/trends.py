@@ -19,13 +19,8 @@ def _change_on_last_month(*keys: str) -> Column:
     return F.when(follows, mean / F.lag(mean).over(by_month))
 
 
-def category_price_trend(spark: SparkSession, source: Source) -> DataFrame:
-    """Track each category's prices from month to month.
-
-    ``price_ratio`` also moves when the mix of products does. ``like_for_like_ratio`` is the Jevons
-    index of the products sold in both months, and moves only with their prices.
-    """
-    cells = product_months(categorized_sales(open_tables(spark, source)))
+def price_changes(cells: DataFrame) -> DataFrame:
+    """Per category and month, the change in price, from the totals of its products' months."""
     change = F.when(F.isnotnull("product_id"), _change_on_last_month("product_id"))
     return (
         cells.withColumn("change", change)
@@ -48,12 +43,21 @@ def category_price_trend(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def category_seasonality(spark: SparkSession, source: Source) -> DataFrame:
-    """Index each category's revenue by month of the year, all years pooled, and mark the peak."""
-    sales = categorized_sales(open_tables(spark, source)).where(F.isnotnull("purchased_at"))
+def category_price_trend(spark: SparkSession, source: Source) -> DataFrame:
+    """Track each category's prices from month to month.
+
+    ``price_ratio`` also moves when the mix of products does. ``like_for_like_ratio`` is the Jevons
+    index of the products sold in both months, and moves only with their prices.
+    """
+    return price_changes(product_months(categorized_sales(open_tables(spark, source))))
+
+
+def season_indexes(sales: DataFrame) -> DataFrame:
+    """Twelve rows per category: its sales in each month of the year against an average month."""
     entry = F.struct("month_of_year", F.struct("items", "revenue"))
     categories = (
-        sales.groupBy("category", F.month("purchased_at").alias("month_of_year"))
+        sales.where(F.isnotnull("purchased_at"))
+        .groupBy("category", F.month("purchased_at").alias("month_of_year"))
         .agg(*sales_totals())
         .groupBy("category")
         .agg(
@@ -76,6 +80,11 @@ def category_seasonality(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def category_seasonality(spark: SparkSession, source: Source) -> DataFrame:
+    """Index each category's revenue by month of the year, all years pooled, and mark the peak."""
+    return season_indexes(categorized_sales(open_tables(spark, source)))
+
+
 def category_elasticities(cells: DataFrame) -> DataFrame:
     """Per category, the slope of log units on log price within its products' months.
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tillwise.functions.exact import times
 from tillwise.functions.parsing import amount
 from tillwise.functions.statistics import weighted_count, weighted_sum
-from tillwise.operators.joins import balanced_join
+from tillwise.operators.joins import salted_join
 from tillwise.operators.rows import COPIES, count_copies
+from tillwise.operators.skew import hot_keys
 from tillwise.sources.tables import Tables, with_amounts
 
 CATEGORY = "product_category_name"
@@ -20,14 +21,13 @@ SELLER = ("seller_id", "seller_city", "seller_state")
 
 
 def item_totals(items: DataFrame, key: str) -> DataFrame:
-    """Counts and sums of raw items per key. Spark computes only those that a report goes on to use."""
+    """Counts and exact sums of raw items per key."""
     return (
         with_amounts(items)
         .groupBy(key)
         .agg(
             F.count("*").alias("item_rows"),
             F.count("order_item_id").alias("total_items"),
-            F.count_distinct("order_id").alias("total_orders"),
             F.count("price").alias("prices"),
             F.sum("price").alias("revenue"),
             F.count("freight_value").alias("freights"),
@@ -41,10 +41,10 @@ def items_with_category(raw: Tables, named_only: bool) -> DataFrame:
 
     Unless ``named_only``, items of unknown or uncategorized products stay, with a null category.
     """
+    items = raw["order_items"]
     listings = count_copies(raw["products"], "product_id", CATEGORY)
-    if named_only:
-        return balanced_join(raw["order_items"], listings.where(F.isnotnull(CATEGORY)), "product_id")
-    return balanced_join(raw["order_items"], listings, "product_id", "left").fillna({COPIES: 1})
+    joined = salted_join(items, listings, "product_id", hot_keys(items, "product_id"), "left")
+    return joined.where(F.isnotnull(CATEGORY)) if named_only else joined.fillna({COPIES: 1})
 
 
 def category_totals(raw: Tables, named_only: bool) -> DataFrame:
@@ -77,15 +77,14 @@ def category_price_counts(raw: Tables, named_only: bool) -> DataFrame:
 
 def seller_totals(raw: Tables) -> DataFrame:
     """Exact counts and revenue per listed seller and place. Without sales the revenue is null."""
+    copies = F.col(COPIES)
     return (
         count_copies(raw["sellers"], *SELLER)
         .join(item_totals(raw["order_items"], "seller_id"), "seller_id", "left")
-        .fillna(0, ["total_orders", "total_items"])
         .select(
             *SELLER,
-            "total_orders",
-            (F.col("total_items") * F.col(COPIES)).alias("total_items"),
-            (F.col("prices") * F.col(COPIES)).alias("prices"),
-            times("revenue", COPIES).alias("revenue"),
+            F.coalesce(F.col("total_items") * copies, F.lit(0)).alias("total_items"),
+            (F.col("prices") * copies).alias("prices"),
+            times("revenue", copies).alias("revenue"),
         )
     )

@@ -45,7 +45,9 @@ def orphan_keys(spark: SparkSession, source: Source) -> DataFrame:
     )
     children = (
         raw[child].selectExpr(
-            f"{ENTITY_TABLES.index(parent)} AS parent_no", f"{key} AS key", f"{number} AS relation_no"
+            f"{ENTITY_TABLES.index(parent)} AS parent_no",
+            f"{key} AS key",
+            f"{number} AS relation_no",
         )
         for number, (child, parent, key) in enumerate(RELATIONS)
     )

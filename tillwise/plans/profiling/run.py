@@ -7,23 +7,24 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.rows import stack
 from tillwise.plans.profiling import completeness, keys, sales, shares, validity
-from tillwise.sources.tables import Source
+from tillwise.plans.profiling.item_totals import category_totals
+from tillwise.sources.tables import Source, open_tables
 from tillwise.sources.warehouse import Warehouse, or_scratch
 
 LOAD_CHECKS = (
-    completeness.record_counts,
-    completeness.null_profile,
-    keys.duplicate_keys,
     keys.orphan_counts,
+    keys.duplicate_keys,
+    completeness.null_profile,
+    completeness.record_counts,
 )
 
-REPORTS = (
+# The reports that are computed straight from the raw tables, the slowest first.
+_REPORTS = (
     sales.price_outliers_stddev,
     sales.top_sellers,
-    sales.category_revenue_top20,
-    sales.freight_ratio_top20,
-    sales.uncategorized_impact,
     shares.review_score_prices,
+    *LOAD_CHECKS,
+    sales.uncategorized_impact,
     shares.order_status_share,
     shares.payment_type_share,
     validity.cast_failure_profile,
@@ -31,9 +32,11 @@ REPORTS = (
     validity.order_date_checks,
     validity.geolocation_checks,
     validity.invalid_row_counts,
-    *LOAD_CHECKS,
 )
 
+_CATEGORY_TOTALS = "audit.category_totals"
+_SUMMARY = "audit.profile_summary"
+
 # What each stored report adds to the summary.
 _SUMMARY_PARTS = {
     "audit.record_counts": ("tabela AS table_name", "total_registros AS records"),
@@ -47,6 +50,12 @@ _SUMMARY_PARTS = {
 }
 
 
+def _summary(stored: dict[str, DataFrame]) -> DataFrame:
+    figures = stack(stored[table].selectExpr(*part) for table, part in _SUMMARY_PARTS.items())
+    sums = (F.sum(name).alias(name) for name in figures.columns if name != "table_name")
+    return figures.groupBy("table_name").agg(*sums)
+
+
 def raw_profile_run(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -55,11 +64,17 @@ def raw_profile_run(
     A figure is null for the tables that its check does not cover.
     """
     warehouse = or_scratch(spark, warehouse)
+    raw = open_tables(spark, source)
     stored = warehouse.replace_all(
-        {f"audit.{report.__name__}": partial(report, spark, source) for report in REPORTS}
-    )
-    figures = stack(stored[table].selectExpr(*part) for table, part in _SUMMARY_PARTS.items())
-    summary = figures.groupBy("table_name").agg(
-        *(F.sum(name).alias(name) for name in figures.columns[1:])
+        {
+            _CATEGORY_TOTALS: partial(category_totals, raw, named_only=False),
+            **{f"audit.{report.__name__}": partial(report, spark, raw) for report in _REPORTS},
+        }
     )
-    return warehouse.replace("audit.profile_summary", summary)
+    categories = stored[_CATEGORY_TOTALS]
+    derived = {
+        "audit.category_revenue_top20": partial(sales.revenue_ranking, categories),
+        "audit.freight_ratio_top20": partial(sales.freight_ranking, categories),
+        _SUMMARY: partial(_summary, stored),
+    }
+    return warehouse.replace_all(derived)[_SUMMARY]

@@ -15,7 +15,7 @@ from tillwise.plans.profiling.item_totals import (
     item_totals,
     seller_totals,
 )
-from tillwise.sources.tables import Source, open_tables
+from tillwise.sources.tables import Source, Tables, open_tables
 
 
 def top_categories(report: DataFrame, measure: str, top: int) -> DataFrame:
@@ -91,20 +91,41 @@ def freight_ratio_top20(spark: SparkSession, source: Source) -> DataFrame:
     return freight_ranking(category_totals(open_tables(spark, source), named_only=False))
 
 
+def _by_revenue() -> list[Column]:
+    return [F.desc_nulls_last("total_revenue"), *map(F.asc_nulls_last, SELLER)]
+
+
+def seller_ranking(raw: Tables, top: int) -> DataFrame:
+    """The listed sellers with the most revenue, with their share of all listed sellers' revenue."""
+    sellers = materialize(seller_totals(raw))
+    report = sellers.select(
+        *SELLER,
+        "total_items",
+        rounded("revenue").alias("total_revenue"),
+        rounded_ratio("revenue", "prices").alias("avg_price"),
+        rounded_percent("revenue", grand_total(sellers, "revenue")).alias("revenue_share_pct"),
+    )
+    return report.orderBy(_by_revenue()).limit(top)
+
+
 def top_sellers(spark: SparkSession, source: Source, top: int = 20) -> DataFrame:
-    """Rank the sellers with the most revenue, with their share of all listed sellers' revenue."""
-    sellers = materialize(seller_totals(open_tables(spark, source)))
+    """Rank the sellers with the most revenue, with their orders and their share of all revenue.
+
+    Distinct orders are counted only for the sellers shown, which spares shuffling all the others'.
+    """
+    raw = open_tables(spark, source)
+    leaders = seller_ranking(raw, top)
+    orders = (
+        raw["order_items"]
+        .join(F.broadcast(leaders), "seller_id", "semi")
+        .groupBy("seller_id")
+        .agg(F.count_distinct("order_id").alias("total_orders"))
+    )
     return (
-        sellers.select(
-            *SELLER,
-            "total_orders",
-            "total_items",
-            rounded("revenue").alias("total_revenue"),
-            rounded_ratio("revenue", "prices").alias("avg_price"),
-            rounded_percent("revenue", grand_total(sellers, "revenue")).alias("revenue_share_pct"),
-        )
-        .orderBy(F.desc_nulls_last("total_revenue"), *map(F.asc_nulls_last, SELLER))
-        .limit(top)
+        leaders.join(F.broadcast(orders), "seller_id", "left")
+        .select(*SELLER, "total_orders", *leaders.columns[len(SELLER) :])
+        .fillna({"total_orders": 0})
+        .orderBy(_by_revenue())
     )
 
 

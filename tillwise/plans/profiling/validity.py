@@ -123,7 +123,10 @@ def cast_failure_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Count the unreadable values of every number and time column and show the commonest."""
     raw = open_tables(spark, source)
     columns = [
-        (table, name) for table, names in RAW_COLUMNS.items() for name in names if name in _FORM_CHECKS
+        (table, name)
+        for table, names in RAW_COLUMNS.items()
+        for name in names
+        if name in _FORM_CHECKS
     ]
 
     def cells(table: str) -> DataFrame:

@@ -140,6 +140,24 @@ fences AS (
     FROM sold
     GROUP BY category
 ),
+scored_people AS (
+    SELECT
+        customer_unique_id,
+        (DATE '2025-01-01' - max(purchased_at)::DATE)::INT AS recency_days,
+        count(DISTINCT order_id) AS frequency,
+        sum(price) AS spent,
+        1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER () AS r_score,
+        1 + 5 * (rank() OVER (ORDER BY frequency) - 1) // count(*) OVER () AS f_score,
+        1 + 5 * (rank() OVER (ORDER BY spent) - 1) // count(*) OVER () AS m_score
+    FROM sold
+    JOIN (
+        SELECT customer_id, max(customer_unique_id) AS customer_unique_id
+        FROM raw_customers
+        GROUP BY customer_id
+    ) USING (customer_id)
+    WHERE customer_unique_id IS NOT NULL AND purchased_at < '2025-01-01'
+    GROUP BY customer_unique_id
+),
 valid_reviews AS (
     SELECT DISTINCT * FROM raw_order_reviews WHERE review_score IN ('1', '2', '3', '4', '5')
 ),

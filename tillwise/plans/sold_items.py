@@ -8,11 +8,12 @@ repeated or conflicting parent rows never multiply a sale.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.parsing import amount, month_of, timestamp
-from tillwise.operators.joins import balanced_join
-from tillwise.operators.rows import COPIES, greatest_row
-from tillwise.sources.schemas import DELIVERED, REVIEW_SCORES, UNCATEGORIZED
-from tillwise.sources.tables import Tables, with_amounts
+from tillwise.functions.parsing import AMOUNT_TYPE, amount, month_of, timestamp
+from tillwise.operators.joins import lookup_join, salted_join
+from tillwise.operators.rows import COPIES, greatest_row, greatest_value
+from tillwise.operators.skew import HotKeys, distinct_by, hot_keys
+from tillwise.sources.schemas import DELIVERED, ITEM_AMOUNTS, REVIEW_SCORES, UNCATEGORIZED
+from tillwise.sources.tables import Tables
 
 
 def delivered_rows(raw: Tables) -> DataFrame:
@@ -20,10 +21,17 @@ def delivered_rows(raw: Tables) -> DataFrame:
     return raw["orders"].where((F.col("order_status") == DELIVERED) & F.isnotnull("order_id"))
 
 
-def delivered_orders(raw: Tables, *figures: Column) -> DataFrame:
-    """One row per delivered order: its latest purchase time and any other aggregates of its rows."""
+def delivered_orders(raw: Tables, *facts: DataFrame) -> DataFrame:
+    """One row per delivered order: its latest purchase time, and the columns of any facts.
+
+    Facts have one row per ``order_id``. Joining them here rather than to the items, which are far
+    more, means that those are shuffled by order only once.
+    """
     purchased_at = F.max(timestamp("order_purchase_timestamp")).alias("purchased_at")
-    return delivered_rows(raw).groupBy("order_id").agg(purchased_at, *figures)
+    orders = delivered_rows(raw).groupBy("order_id").agg(purchased_at)
+    for fact in facts:
+        orders = orders.join(fact, "order_id", "left")
+    return orders
 
 
 def order_buyers(raw: Tables) -> DataFrame:
@@ -47,9 +55,8 @@ def one_star_flags(raw: Tables) -> DataFrame:
 def order_scores(raw: Tables) -> DataFrame:
     """One row per order with a valid review: the mean ``score`` of its distinct reviews."""
     return (
-        raw["order_reviews"]
+        distinct_by(raw["order_reviews"], "order_id")
         .where(F.col("review_score").isin(*REVIEW_SCORES))
-        .distinct()
         .groupBy("order_id")
         .agg(F.avg(F.col("review_score").cast("int")).alias("score"))
     )
@@ -62,9 +69,10 @@ def usable_rows(items: DataFrame) -> DataFrame:
     )
 
 
-def usable_items(raw: Tables) -> DataFrame:
-    """The distinct usable items with exact amounts, whatever became of their order."""
-    return with_amounts(usable_rows(raw["order_items"]).distinct())
+def _usable_items(raw: Tables, hot_orders: HotKeys | None = None) -> DataFrame:
+    """The distinct usable items. The filter has checked the form of their amounts."""
+    items = usable_rows(distinct_by(raw["order_items"], "order_id", hot_orders))
+    return items.withColumns({name: F.col(name).try_cast(AMOUNT_TYPE) for name in ITEM_AMOUNTS})
 
 
 def sales_totals() -> list[Column]:
@@ -77,48 +85,46 @@ def sales_totals() -> list[Column]:
 
 
 def order_totals(raw: Tables) -> DataFrame:
-    """The sales totals of each order with usable items."""
-    return usable_items(raw).groupBy("order_id").agg(*sales_totals())
+    """The sales totals of each order with usable items, whatever became of the order."""
+    return _usable_items(raw).groupBy("order_id").agg(*sales_totals())
 
 
 def sold_items(raw: Tables, orders: DataFrame | None = None) -> DataFrame:
-    """The sold items with the columns of their order.
-
-    Facts about orders are best joined to ``delivered_orders`` and passed as ``orders``: the items,
-    which are far more, are then shuffled by order only once.
-    """
+    """The sold items with exact amounts and the columns of their row in the delivered orders."""
     orders = delivered_orders(raw) if orders is None else orders
-    return balanced_join(usable_items(raw), orders, "order_id")
+    hot = hot_keys(raw["order_items"], "order_id")
+    return salted_join(_usable_items(raw, hot), orders, "order_id", hot)
 
 
-def greatest_per_id(rows: DataFrame, key: str, column: str) -> DataFrame:
-    """One row per id with the greatest non-null value that any of its rows has in a column."""
-    return rows.where(F.isnotnull(key)).groupBy(key).agg(F.max(column).alias(column))
+def with_parent(items: DataFrame, raw: Tables, parents: DataFrame, key: str) -> DataFrame:
+    """Add to rows that stem from the raw items the columns of their product or seller, if known."""
+    return salted_join(items, parents, key, hot_keys(raw["order_items"], key), "left")
 
 
 def product_categories(raw: Tables) -> DataFrame:
     """One row per listed product with its ``category``, which may be null."""
-    categories = greatest_per_id(raw["products"], "product_id", "product_category_name")
+    categories = greatest_value(raw["products"], "product_id", "product_category_name")
     return categories.withColumnRenamed("product_category_name", "category")
 
 
-def with_category(rows: DataFrame, categories: DataFrame) -> DataFrame:
-    """Add the ``category`` of each row's product, or a stand-in if it has none or is unknown."""
-    return balanced_join(rows, categories, "product_id", "left").fillna({"category": UNCATEGORIZED})
+def with_category(items: DataFrame, raw: Tables, categories: DataFrame | None = None) -> DataFrame:
+    """Add the ``category`` of each item's product, or a stand-in if it has none or is unknown."""
+    categories = product_categories(raw) if categories is None else categories
+    return with_parent(items, raw, categories, "product_id").fillna({"category": UNCATEGORIZED})
 
 
 def with_english_name(rows: DataFrame, raw: Tables) -> DataFrame:
     """Add ``category_english``: the translation of ``category``, or the category itself."""
-    names = greatest_per_id(
+    names = greatest_value(
         raw["category_translation"], "product_category_name", "product_category_name_english"
     ).toDF("category", "category_english")
-    translated = balanced_join(rows, names, "category", "left")
+    translated = lookup_join(rows, names, "category", "left")
     return translated.withColumn("category_english", F.coalesce("category_english", "category"))
 
 
-def categorized_sales(raw: Tables, orders: DataFrame | None = None) -> DataFrame:
-    """The sold items with their ``category``."""
-    return with_category(sold_items(raw, orders), product_categories(raw))
+def categorized_sales(raw: Tables, *order_facts: DataFrame) -> DataFrame:
+    """The sold items with ``purchased_at``, ``category`` and any facts about their order."""
+    return with_category(sold_items(raw, delivered_orders(raw, *order_facts)), raw)
 
 
 def product_months(sales: DataFrame, *figures: Column) -> DataFrame:

@@ -1,6 +1,6 @@
 """Jobs that write ``staging.<table>`` and its quarantine, ``audit.rejected_<table>``."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +15,14 @@ from tillwise.sources.warehouse import Warehouse, or_scratch
 _FATES = ("rows_in", "rejected", "filtered", "repeated", "rows_out")
 
 
-def stage_tables(
-    raw: Tables, tables: Iterable[str], warehouse: Warehouse, label: str | None = None
-) -> dict[str, DataFrame]:
-    """Replace the staging and quarantine tables of some raw tables and return them by name."""
+def staging_builders(raw: Tables, tables: Iterable[str]) -> dict[str, Callable[[], DataFrame]]:
+    """How to build the staging and quarantine tables of some raw tables, by their names."""
     builders = {}
     # Products take the most steps, so they start first.
     for table in sorted(tables, key=lambda name: name != "products"):
         builders[f"staging.{table}"] = partial(clean_rows, raw, table)
         builders[f"audit.rejected_{table}"] = partial(rejected_rows, raw, table)
-    return warehouse.replace_all(builders, label)
+    return builders
 
 
 def staging_layer_build(
@@ -37,7 +35,7 @@ def staging_layer_build(
     """
     warehouse = or_scratch(spark, warehouse)
     raw = open_tables(spark, source)
-    stored = stage_tables(raw, RAW_COLUMNS, warehouse)
+    stored = warehouse.replace_all(staging_builders(raw, RAW_COLUMNS))
 
     def fates(table: str) -> DataFrame:
         filtered = (~in_scope(table) & reject_reason(table).isNull()).cast("int")
@@ -48,9 +46,9 @@ def staging_layer_build(
         )
         return stack(parts).withColumn("table_name", F.lit(table))
 
-    names = constant_rows(spark, ({"table_name": name} for name in RAW_COLUMNS), "table_name string")
+    names = ({"table_name": table} for table in RAW_COLUMNS)
     summary = (
-        stack([*map(fates, RAW_COLUMNS), names])
+        stack([*map(fates, RAW_COLUMNS), constant_rows(spark, names, "table_name string")])
         .groupBy("table_name")
         .agg(*(F.sum(fate).alias(fate) for fate in _FATES))
         .fillna(0)
@@ -61,7 +59,8 @@ def staging_layer_build(
 def _stage_one(
     spark: SparkSession, source: Source, warehouse: Warehouse | None, table: str
 ) -> DataFrame:
-    stored = stage_tables(open_tables(spark, source), [table], or_scratch(spark, warehouse))
+    builders = staging_builders(open_tables(spark, source), [table])
+    stored = or_scratch(spark, warehouse).replace_all(builders)
     return decimals_as_doubles(stored[f"staging.{table}"].drop(COPIES))
 
 
@@ -104,6 +103,7 @@ def staged_order_items(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Stage the usable items, and return them together with the rejected ones and their reasons."""
-    stored = stage_tables(open_tables(spark, source), ["order_items"], or_scratch(spark, warehouse))
+    builders = staging_builders(open_tables(spark, source), ["order_items"])
+    stored = or_scratch(spark, warehouse).replace_all(builders)
     both = stack([stored["staging.order_items"], typed(stored["audit.rejected_order_items"])])
     return decimals_as_doubles(both.drop(COPIES))

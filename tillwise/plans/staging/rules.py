@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.geo import LATITUDE_LIMITS, LONGITUDE_LIMITS
 from tillwise.functions.parsing import amount, number
-from tillwise.operators.joins import balanced_join
+from tillwise.operators.joins import lookup_join
 from tillwise.operators.lineage import materialize
-from tillwise.operators.quantiles import quantiles
+from tillwise.operators.quantiles import medians
 from tillwise.operators.rows import COPIES, count_copies, greatest_row
+from tillwise.operators.skew import distinct_by
 from tillwise.plans.sold_items import with_english_name
 from tillwise.sources.schemas import (
     DELIVERED,
@@ -54,7 +55,8 @@ def reject_reason(table: str) -> Column:
     """Why a raw row is unusable; null if it is usable."""
     key = first_column(table)
     requirements = {f"no_{key}": F.isnotnull(key), **_requirements(table)}
-    return F.coalesce(*(F.when(met, None).otherwise(reason) for reason, met in requirements.items()))
+    failures = (F.when(met, None).otherwise(reason) for reason, met in requirements.items())
+    return F.coalesce(*failures)
 
 
 def in_scope(table: str) -> Column:
@@ -73,9 +75,18 @@ def rejected_rows(raw: Tables, table: str) -> DataFrame:
     return count_copies(judged.where(F.isnotnull("reject_reason")), *judged.columns)
 
 
+def _is_accepted(table: str) -> Column:
+    return reject_reason(table).isNull() & in_scope(table)
+
+
+def clean_rows_by_order(raw: Tables, table: str) -> DataFrame:
+    """The typed payments or reviews that would be staged, ready to be grouped by their order."""
+    return typed(distinct_by(raw[table], "order_id").where(_is_accepted(table)))
+
+
 def clean_rows(raw: Tables, table: str) -> DataFrame:
     """The typed rows to stage. ``copies`` is the number of raw rows that each one replaces."""
-    accepted = raw[table].where(reject_reason(table).isNull() & in_scope(table))
+    accepted = raw[table].where(_is_accepted(table))
     if table in ENTITY_TABLES:
         rows = greatest_row(typed(accepted), first_column(table), _DECIDING_COLUMNS.get(table, ()))
     else:
@@ -90,10 +101,9 @@ def clean_rows(raw: Tables, table: str) -> DataFrame:
 
 def _category_medians(products: DataFrame) -> DataFrame:
     """Per category, ``median_<measure>`` of the weight and the dimensions."""
-    keys = ["category", "measure"]
     values = products.unpivot("category", list(PRODUCT_MEASURES), "measure", "value")
-    medians = quantiles(count_copies(values, *keys, "value"), keys, "value", {"median": 0.5})
-    return medians.groupBy("category").agg(
+    by_measure = medians(values, ["category", "measure"], "value")
+    return by_measure.groupBy("category").agg(
         *(
             F.max(F.when(F.col("measure") == name, F.col("median"))).alias(f"median_{name}")
             for name in PRODUCT_MEASURES
@@ -109,7 +119,7 @@ def _complete_products(chosen: DataFrame, raw: Tables) -> DataFrame:
         )
     )
     categories = materialize(_category_medians(products))
-    joined = with_english_name(balanced_join(products, categories, "category", "left"), raw)
+    joined = with_english_name(lookup_join(products, categories, "category", "left"), raw)
     fills = [F.when(F.isnull(name), F.col(f"median_{name}")) for name in PRODUCT_MEASURES]
     return joined.select(
         "product_id",

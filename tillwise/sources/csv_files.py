@@ -6,6 +6,8 @@ in the JVM on the executors, one file per row.
 """
 
 import json
+from collections import defaultdict
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,17 +115,27 @@ def stage_folder(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_export(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
+def exports_by_table(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The paths of the ``*.csv`` files under a folder by their table. No content is read."""
+    paths = defaultdict(list)
+    for uri, table in stage_folder(spark, path).select("file_name", "target_table").collect():
+        if table is None:
+            raise ValueError(f"the name of {uri} mentions none of {list(RAW_COLUMNS)}")
+        paths[table].append(unquote(uri))
+    return paths
+
+
+def read_exports(spark: SparkSession, paths: list[str], table: str) -> DataFrame:
     """Read exports too large to be staged with Spark's own reader. A bad record fails the job.
 
-    Pass ``multi_line=False`` if no field holds a line break: Spark can then split a single file.
+    Only reviews may hold line breaks. The files of the other tables can be split among tasks.
     """
     return spark.read.csv(
-        path,
+        paths,
         schema=text_schema(table),
         header=True,
         escape='"',
-        multiLine=multi_line,
+        multiLine=table == "order_reviews",
         # Any marker but the empty text keeps a quoted empty field apart from a missing one.
         nullValue="\0",
         mode="FAILFAST",

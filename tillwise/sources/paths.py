@@ -3,16 +3,20 @@
 from pyspark.sql import SparkSession
 
 
-class Folder:
-    """A folder on the file system that its path names: local, HDFS or an object store."""
+class StoragePath:
+    """A file or folder on the file system that its path names: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def size(self) -> int:
+        """A file's length in bytes."""
+        return self._files.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if it does not exist."""
+        """The sorted names of a folder's entries; none if it does not exist."""
         if not self._files.exists(self._path):
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))

@@ -68,13 +68,14 @@ RAW_COLUMNS = {
     "category_translation": ("product_category_name", "product_category_name_english"),
 }
 
+ITEM_AMOUNTS = ("price", "freight_value")
 PRODUCT_COUNTS = RAW_COLUMNS["products"][2:5]
 PRODUCT_MEASURES = RAW_COLUMNS["products"][5:]
 ORDER_TIMES = RAW_COLUMNS["orders"][3:]
 
 # What the text of a raw column stands for. Columns that are not listed are plain text.
 COORDINATE_COLUMNS = ("geolocation_lat", "geolocation_lng")
-AMOUNT_COLUMNS = ("price", "freight_value", "payment_value", *PRODUCT_MEASURES)
+AMOUNT_COLUMNS = (*ITEM_AMOUNTS, "payment_value", *PRODUCT_MEASURES)
 INTEGER_COLUMNS = (
     "order_item_id",
     "payment_sequential",
@@ -95,6 +96,7 @@ ENTITY_TABLES = ("customers", "orders", "products", "sellers")
 # Codes with a meaning of their own.
 DELIVERED = "delivered"
 UNDEFINED_PAYMENT = "not_defined"
+VOUCHER = "voucher"
 UNCATEGORIZED = "uncategorized"
 REVIEW_SCORES = ("1", "2", "3", "4", "5")
 

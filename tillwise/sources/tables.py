@@ -10,6 +10,7 @@ from tillwise.sources.schemas import (
     AMOUNT_COLUMNS,
     COORDINATE_COLUMNS,
     INTEGER_COLUMNS,
+    ITEM_AMOUNTS,
     RAW_COLUMNS,
     SCHEMAS,
     TIME_COLUMNS,
@@ -55,9 +56,10 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
 
 def typed(rows: DataFrame) -> DataFrame:
     """Read all number and time columns of raw rows. Unreadable text becomes null."""
-    return rows.withColumns({name: _READERS[name](name) for name in rows.columns if name in _READERS})
+    readable = (name for name in rows.columns if name in _READERS)
+    return rows.withColumns({name: _READERS[name](name) for name in readable})
 
 
 def with_amounts(items: DataFrame) -> DataFrame:
     """Read the price and freight of raw items and leave their other columns as they are."""
-    return items.withColumns({"price": amount("price"), "freight_value": amount("freight_value")})
+    return items.withColumns({name: amount(name) for name in ITEM_AMOUNTS})

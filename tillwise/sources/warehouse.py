@@ -6,13 +6,15 @@ folder plus the complete ``more`` folders after it. Nothing is overwritten or re
 time may write to a table.
 """
 
+import os
 from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillwise.session import run_together, scratch_path
-from tillwise.sources.folders import Folder
+from tillwise.sources.paths import StoragePath
 
 LAYERS = {
     "raw": "Exports as loaded, every column text",
@@ -21,6 +23,8 @@ LAYERS = {
     "audit": "Load history, quarantined rows and quality reports",
 }
 
+DEFAULT_NAME = "tillwise"
+
 _FULL, _MORE = "full", "more"
 _NO_LABEL = "data"
 
@@ -32,12 +36,15 @@ class Warehouse:
     label is left as it is, which makes the write safe to repeat after a stop.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str = "tillwise") -> None:
+    def __init__(
+        self, spark: SparkSession, root: str | os.PathLike, name: str = DEFAULT_NAME
+    ) -> None:
+        if not name.isidentifier():
+            raise ValueError(f"{name!r} cannot name a warehouse in the catalog")
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = os.fspath(root).rstrip("/")
         self.name = name
-        self._in_catalog = False
-        self._known_schemas = {}
+        self._known_schemas: dict[str, StructType] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -46,6 +53,7 @@ class Warehouse:
         return cls(spark, root, name=root.rpartition("/")[2])
 
     def read(self, table: str) -> DataFrame:
+        """The table as it is now. Later writes do not change what the DataFrame reads."""
         folders = self.folders(table)
         if not folders:
             raise LookupError(f"{table} has not been written to {self.root}")
@@ -56,7 +64,7 @@ class Warehouse:
         return {table.partition(".")[2]: self.read(table) for table in self.tables(layer)}
 
     def tables(self, layer: str) -> list[str]:
-        names = Folder(self.spark, f"{self.root}/{layer}").names()
+        names = StoragePath(self.spark, f"{self.root}/{layer}").names()
         return [f"{layer}.{name}" for name in names if self.exists(f"{layer}.{name}")]
 
     def exists(self, table: str) -> bool:
@@ -68,7 +76,7 @@ class Warehouse:
 
     def folders(self, table: str) -> list[str]:
         """The folders that make up the table now. Any other under its path may be expired."""
-        home = Folder(self.spark, self._path(table))
+        home = StoragePath(self.spark, self._path(table))
         live = []
         for name in reversed(home.names()):
             if home.has(f"{name}/_SUCCESS"):
@@ -101,30 +109,6 @@ class Warehouse:
         """Where a stream keeps its progress: with the tables, since they only fit together."""
         return f"{self.root}/checkpoints/{stream}"
 
-    def set_up(self) -> None:
-        """Create a namespace ``<name>_<layer>`` per layer and keep the tables in it for SQL."""
-        for layer, comment in LAYERS.items():
-            self.spark.sql(
-                f"CREATE NAMESPACE IF NOT EXISTS `{self.name}_{layer}` COMMENT :comment "
-                "LOCATION :location",
-                args={"comment": comment, "location": f"{self.root}/{layer}"},
-            )
-            for table in self.tables(layer):
-                self._register(table)
-        self._in_catalog = True
-
-    def catalog_listing(self) -> dict[str, list[str]]:
-        """The warehouse's namespaces and their tables, as SQL sees them after set-up."""
-        shown = self.spark.sql(f"SHOW NAMESPACES LIKE '{self.name}_*'").collect()
-        return {
-            namespace: [
-                row.tableName
-                for row in self.spark.sql(f"SHOW TABLES IN {namespace}").collect()
-                if not row.isTemporary
-            ]
-            for (namespace,) in shown
-        }
-
     def _path(self, table: str) -> str:
         layer, _, name = table.partition(".")
         if layer not in LAYERS or not name.isidentifier():
@@ -142,29 +126,14 @@ class Warehouse:
     def _write(self, table: str, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
         if label and (written := self._labelled(table, label)):
             return self._open(written)
-        earlier = Folder(self.spark, self._path(table)).names()
+        earlier = StoragePath(self.spark, self._path(table)).names()
         number = int(earlier[-1].partition(".")[0]) + 1 if earlier else 1
         folder = f"{self._path(table)}/{number:010d}.{kind}.{label or _NO_LABEL}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(folder, mode="errorifexists")
         self._known_schemas[folder] = rows.schema
-        if self._in_catalog:
-            self._register(table)
         return self._open([folder])
 
-    def _register(self, table: str) -> None:
-        """Point the catalog's table of this name at the folders that make up the table now."""
-        catalog = self.spark.catalog
-        name = f"`{self.name}_{table.replace('.', '`.`')}`"
-        if catalog.tableExists(name):
-            if catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} is in the catalog but does not belong to this warehouse")
-            self.spark.sql(f"DROP TABLE {name}")
-        folders = self.folders(table)
-        names = ",".join(folder.rpartition("/")[2] for folder in folders)
-        location = folders[0] if len(folders) == 1 else f"{self._path(table)}/{{{names}}}"
-        catalog.createTable(name, location, "parquet", self._open(folders).schema)
-
 
 def or_scratch(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
     """The warehouse that a job was given, or a new one if it was given none."""

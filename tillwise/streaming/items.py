@@ -7,14 +7,26 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.exact import ratio
 from tillwise.functions.parsing import amount, month_of
-from tillwise.operators.joins import balanced_join
+from tillwise.operators.joins import lookup_join
 from tillwise.operators.lineage import temporary_table
 from tillwise.operators.quantiles import count_amounts, fence_side, quartile_fences
 from tillwise.operators.rows import decimals_as_doubles
-from tillwise.plans.sold_items import delivered_orders, product_categories, usable_rows, with_category
-from tillwise.sources.tables import open_tables
+from tillwise.plans.sold_items import (
+    delivered_orders,
+    product_categories,
+    usable_rows,
+    with_category,
+)
+from tillwise.sources.tables import open_tables, with_amounts
 from tillwise.sources.warehouse import Warehouse, or_scratch
-from tillwise.streaming.runner import CATCH_UP, Pace, accumulate, batch_label, run_stream, table_stream
+from tillwise.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    accumulate,
+    batch_label,
+    run_stream,
+    table_stream,
+)
 
 MONTHLY_SALES = "marts.monthly_sales"
 ALERT_CATEGORIES = "staging.alert_categories"
@@ -90,13 +102,14 @@ def stream_price_alerts(
     raw = open_tables(spark, source)
     categories = warehouse.replace(ALERT_CATEGORIES, product_categories(raw))
     if not warehouse.exists(ALERT_FENCES):
-        prices = count_amounts(with_category(raw["order_items"], categories), ["category"], "price")
+        known_items = with_category(raw["order_items"], raw, categories)
+        prices = count_amounts(known_items, ["category"], "price")
         warehouse.replace(ALERT_FENCES, quartile_fences(prices, ["category"], "price"))
     fences = warehouse.read(ALERT_FENCES)
 
     def alert(items: DataFrame, batch_id: int) -> None:
-        priced = with_category(items.withColumn("price", amount("price")), categories)
-        verdicts = balanced_join(priced, fences, "category").select(
+        priced = with_category(with_amounts(items), {"order_items": items}, categories)
+        verdicts = lookup_join(priced, fences, "category").select(
             "order_id",
             "order_item_id",
             "product_id",

@@ -14,7 +14,14 @@ from tillwise.plans.thresholds import AS_OF
 from tillwise.sources.schemas import DELIVERED
 from tillwise.sources.tables import typed
 from tillwise.sources.warehouse import Warehouse, or_scratch
-from tillwise.streaming.runner import CATCH_UP, Pace, accumulate, batch_label, run_stream, table_stream
+from tillwise.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    accumulate,
+    batch_label,
+    run_stream,
+    table_stream,
+)
 
 DAILY_QUALITY = "audit.daily_order_quality"
 
@@ -75,7 +82,10 @@ def _new_versions(updates: DataFrame, warehouse: Warehouse) -> DataFrame:
         .agg(F.max("offered").alias("offered"), F.max("held").alias("held"))
         .where("held IS NULL OR offered > held")
         .selectExpr(
-            "order_id", "offered.*", "held IS NULL AS is_new", "held.order_status AS replaced_status"
+            "order_id",
+            "offered.*",
+            "held IS NULL AS is_new",
+            "held.order_status AS replaced_status",
         )
     )
 

@@ -31,13 +31,15 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def table_stream(spark: SparkSession, folder: str | os.PathLike, table: str, pace: Pace) -> DataFrame:
+def table_stream(
+    spark: SparkSession, folder: str | os.PathLike, table: str, pace: Pace
+) -> DataFrame:
     """The rows of a source table as its files arrive."""
     # Streams want a folder. As a pattern, the name may also be that of a single file.
     path = f"{os.fspath(folder).rstrip('/')}/{{{file_name(table)}}}"
-    reader = spark.readStream.schema(SCHEMAS[table])
     # By default a file more than a week older than the newest would be skipped as too late.
-    return reader.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d").parquet(path)
+    reader = spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d")
+    return reader.schema(SCHEMAS[table]).parquet(path)
 
 
 def run_stream(
@@ -70,7 +72,7 @@ def batch_label(batch_id: int) -> str:
 def accumulate(
     warehouse: Warehouse, table: str, changes: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
-    """A small stored table's sums after adding the changes, whose other columns are all additive."""
+    """A small stored table's sums after adding the changes. All columns but the keys add up."""
     if warehouse.exists(table):
         changes = changes.unionByName(warehouse.read(table).select(changes.columns))
     sums = (F.sum(name).alias(name) for name in changes.columns if name not in keys)
