@@ -45,5 +45,10 @@ def test_a_job_without_any_input_says_what_it_needs(run):
         run("record_counts")
 
 
+def test_a_folder_without_exports_does_not_empty_the_raw_layer(run, tmp_path):
+    with pytest.raises(SystemExit, match="no .*csv file"):
+        run("load", tmp_path)
+
+
 def test_the_help_lists_every_job():
     assert set(all_jobs()) <= set(cli.build_parser().format_help().split())

@@ -106,6 +106,20 @@ def test_files_in_a_folder_go_to_the_table_that_their_name_mentions(spark, tmp_p
     assert {file.file_name.rpartition("/")[2]: file.target_table for file in files} == tables
 
 
+def test_a_refused_file_says_why(spark, tmp_path):
+    contents = {
+        "unknown_table.csv": b"header\ns1\n",
+        "not_utf8.sellers.csv": "header\ns1,01234,são tomé,SP\n".encode("latin-1"),
+        "broken_quoting.sellers.csv": b'header\ns1,01234,"vila,SP\n',
+        "wrong_field_count.sellers.csv": b"header\ns1,01234,vila\n",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    files = inspect_files(stage_folder(spark, str(tmp_path))).where("NOT loadable").collect()
+    reasons = {file.file_name.rpartition("/")[2]: file.refusal for file in files}
+    assert reasons == {name: name.partition(".")[0] for name in contents}
+
+
 @pytest.mark.parametrize("table", ["order_reviews", "sellers"])
 def test_large_exports_round_trip(warehouse, tmp_path, table):
     def is_readable(row):

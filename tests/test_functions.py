@@ -40,7 +40,7 @@ def test_times_must_exist_in_the_calendar_but_not_in_the_sessions_zone(spark):
 def test_rounded_ratio_rounds_true_halves_away_from_zero(spark):
     dice = random.Random(0)
     pairs = [(Decimal(dice.randint(-9999, 9999)) / 100, dice.randint(1, 8)) for _ in range(500)]
-    pairs.append((Decimal("4999999999.99"), 10**12))
+    pairs += [(Decimal("4999999999.99"), 10**12), (Decimal(10**20), 3)]
     rows = spark.createDataFrame(pairs, "total decimal(35,10), n long")
     for total, n, mean in rows.withColumn("mean", exact.rounded_ratio("total", "n")).collect():
         assert mean == float((total / n).quantize(Decimal("0.01"), ROUND_HALF_UP))

@@ -15,6 +15,7 @@ from tillwise.plans.loading.order_merge import CURRENT_ORDERS, UNIDENTIFIED_ORDE
 from tillwise.plans.loading.raw_layer import LOAD_HISTORY, csv_file_validation, raw_layer_load
 from tillwise.plans.loading.refresh import warehouse_refresh
 from tillwise.sources import catalog
+from tillwise.sources.csv_files import VERDICT_COLUMNS
 from tillwise.sources.schemas import RAW_COLUMNS
 from tillwise.sources.tables import open_tables
 
@@ -27,7 +28,7 @@ def test_a_load_that_stopped_can_be_run_again(spark, awkward_folder, warehouse):
 
     assert_matches_plain_sql(raw_layer_load, summary, awkward_folder)
     assert set(RAW_COLUMNS) <= set(catalog.listing(warehouse)["tillwise_raw"])
-    verdicts = warehouse.read(LOAD_HISTORY).drop("arrived_at", "rows_loaded", "null_cells")
+    verdicts = warehouse.read(LOAD_HISTORY).select("file_name", "target_table", *VERDICT_COLUMNS)
     assert_matches_plain_sql(csv_file_validation, verdicts, awkward_folder)
 
 

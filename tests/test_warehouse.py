@@ -69,6 +69,10 @@ def test_sql_sees_the_tables_as_last_published(spark, tmp_path):
     }
 
 
+def test_a_relative_root_is_made_absolute_for_the_catalog(spark):
+    assert Warehouse(spark, "here/").root.startswith("file:/")
+
+
 def test_publishing_never_drops_a_managed_table(spark, tmp_path):
     spark.sql("CREATE NAMESPACE taken_raw")
     spark.range(1).write.saveAsTable("taken_raw.numbers")

@@ -22,12 +22,15 @@ from tillwise.streaming.runner import CATCH_UP, Pace
 _OPTION_READERS = {int: int, float: float, datetime: datetime.fromisoformat}
 
 
+class _RawLayer(dict):
+    def __missing__(self, table: str) -> DataFrame:
+        raise SystemExit(f"the warehouse's raw layer has no {table}: load it, or give a --source")
+
+
 def _run_job(options: Namespace, warehouse: Warehouse) -> DataFrame:
     parameters = inspect.signature(options.job).parameters
     arguments = {name: value for name, value in vars(options).items() if name in parameters}
-    arguments["source"] = options.source or warehouse.layer("raw")
-    if not arguments["source"]:
-        raise SystemExit("give a --source, or a --warehouse whose raw layer has been loaded")
+    arguments["source"] = options.source or _RawLayer(warehouse.layer("raw"))
     if "warehouse" in parameters:
         arguments["warehouse"] = warehouse
     if "pace" in parameters:
@@ -36,12 +39,14 @@ def _run_job(options: Namespace, warehouse: Warehouse) -> DataFrame:
 
 
 def _load(options: Namespace, warehouse: Warehouse) -> DataFrame:
+    files = stage_folder(warehouse.spark, options.folder)
+    if not files.inputFiles():
+        raise SystemExit(f"there is no *.csv file under {options.folder}")
     if options.large:
         return stack(
             rows.selectExpr(f"'{table}' AS table_name", "count(*) AS row_count")
             for table, rows in load_large_exports(options.folder, warehouse).items()
         )
-    files = stage_folder(warehouse.spark, options.folder)
     return raw_layer_load(warehouse.spark, {"stage_files": files}, warehouse)
 
 

@@ -1,5 +1,7 @@
 """Arithmetic on decimals and counts whose rounding does not suffer from binary fractions."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,9 +36,9 @@ def rounded_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     Division would round once before the rounding that is asked for. Cutting the quotient off after
     the third place keeps exactly the digit that decides.
     """
-    denominator = _column(denominator)
-    thousandths = F.call_function("div", _column(numerator) * 1000, denominator)
-    return F.when(denominator != 0, rounded(thousandths.cast("decimal(19,0)") / 1000))
+    scaled, denominator = _column(numerator) * Decimal(1000), _column(denominator)
+    thousandths = F.try_divide(scaled - F.try_mod(scaled, denominator), denominator)
+    return rounded(thousandths / 1000)
 
 
 def rounded_percent(part: Column | str, whole: Column | str) -> Column:

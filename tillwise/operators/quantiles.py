@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.parsing import amount
+from tillwise.operators.lineage import materialize
 from tillwise.operators.ranking import block_offsets, join_offsets, magnitude_blocks, running_sum
 from tillwise.operators.rows import COPIES, count_copies
 
@@ -31,6 +32,11 @@ def count_amounts(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
     return count_copies(rows, *keys, text).withColumn(text, amount(text))
 
 
+def count_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Counted values of a number column, written out because finding positions reads them twice."""
+    return materialize(count_copies(rows, *keys, value))
+
+
 def values_at(
     counted: DataFrame,
     keys: Sequence[str],
@@ -95,7 +101,7 @@ def quantiles(
 
 def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group, the ``median`` of rows that have not been counted yet."""
-    return quantiles(count_copies(rows, *keys, value), keys, value, {"median": 0.5})
+    return quantiles(count_values(rows, keys, value), keys, value, {"median": 0.5})
 
 
 def quantile(counted: DataFrame, value: str, fraction: float) -> Column:

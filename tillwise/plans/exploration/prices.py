@@ -59,6 +59,8 @@ def bin_prices(prices: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
 
     Bins are found by integer division, so a price on an edge always falls in the upper bin.
     """
+    if bins < 1:
+        raise ValueError("bins must be at least 1")
 
     def ends(size: Column) -> dict[str, Column]:
         return {"least": F.lit(0), "greatest": F.floor(position_of(CHART_CUTOFF, size))}

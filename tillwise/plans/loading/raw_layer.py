@@ -31,7 +31,8 @@ LOAD_HISTORY = "audit.load_history"
 
 def _history(records: DataFrame) -> DataFrame:
     null_cells = F.array_size("fields") - F.array_size(F.array_remove("fields", ""))
-    return records.groupBy("file_name", "target_table", "arrived_at", *VERDICT_COLUMNS).agg(
+    file = ["file_name", "target_table", "arrived_at", *VERDICT_COLUMNS, "refusal"]
+    return records.groupBy(file).agg(
         F.count("position").alias("rows_loaded"),
         F.coalesce(F.sum(null_cells), F.lit(0)).alias("null_cells"),
     )
@@ -51,7 +52,10 @@ def load_files(files: DataFrame, write: Callable[[str, DataFrame], DataFrame]) -
             return write(f"raw.{table}", rows.select(table_columns(table)))
 
         run_together(files.sparkSession, {table: partial(load, table) for table in RAW_COLUMNS})
-        return write(LOAD_HISTORY, _history(records))
+        history = write(LOAD_HISTORY, _history(records))
+    if refused := dict(history.where("NOT loadable").groupBy("refusal").count().collect()):
+        log.warning("refused files, which %s lists: %s", LOAD_HISTORY, refused)
+    return history
 
 
 def load_totals(history: DataFrame, *keys: str) -> DataFrame:

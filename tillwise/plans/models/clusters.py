@@ -5,8 +5,9 @@ their cost does not grow with the people, who are then assigned to the centers i
 """
 
 from datetime import datetime
+from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tillwise.operators.rows import decimals_as_doubles
 from tillwise.plans.marts.rfm import customer_rfm
 from tillwise.plans.models.training import PREDICTION_DECIMALS
 from tillwise.plans.thresholds import AS_OF
+from tillwise.session import run_together
 from tillwise.sources.tables import Source, open_tables
 from tillwise.sources.warehouse import Warehouse, or_scratch
 
@@ -30,7 +32,9 @@ _GRID_REACH = 4
 # The passes end once no center moves by more than this many standard deviations.
 _TOLERANCE = 0.003
 _MAX_PASSES = 200
-_SEED = 42
+
+# About one start in three ends in a poor local optimum.
+_STARTS = 6
 
 
 def _standardized(people: DataFrame) -> DataFrame:
@@ -65,19 +69,27 @@ def _grid(points: DataFrame) -> DataFrame:
     )
 
 
-def _fit(points: DataFrame, clusters: int) -> Column:
-    """The number of the center nearest to a person."""
+def _best_model(cells: DataFrame, clusters: int) -> KMeansModel:
+    vectors = cells.withColumn("features", array_to_vector(F.col("position")))
+
+    def fit(seed: int) -> KMeansModel:
+        learner = KMeans(k=clusters, weightCol="people", tol=_TOLERANCE, maxIter=_MAX_PASSES)
+        return learner.setSeed(seed).fit(vectors)
+
+    starts = {f"seed {seed}": partial(fit, seed) for seed in range(_STARTS)}
+    models = run_together(cells.sparkSession, starts).values()
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
+def _nearest_center(points: DataFrame, clusters: int) -> Column:
     with temporary_table(_grid(points)) as cells:
         if cells.isEmpty():
             return F.lit(1)
-        learner = KMeans(
-            k=clusters, weightCol="people", tol=_TOLERANCE, maxIter=_MAX_PASSES, seed=_SEED
-        )
-        model = learner.fit(cells.withColumn("features", array_to_vector(F.col("position"))))
+        centers = _best_model(cells, clusters).clusterCenters()
     distances = F.array(
         *(
             sum(F.pow(F.col(axis) - float(at), 2) for axis, at in zip(AXES, center, strict=True))
-            for center in model.clusterCenters()
+            for center in centers
         )
     )
     return F.array_position(distances, F.array_min(distances))
@@ -105,7 +117,7 @@ def customer_rfm_clusters(
     rfm = decimals_as_doubles(customer_rfm(open_tables(spark, source), as_of))
     with temporary_table(rfm) as people:
         points = _standardized(people)
-        cluster = _numbered_by_spending(points, _fit(points, clusters))
+        cluster = _numbered_by_spending(points, _nearest_center(points, clusters))
         assigned = points.withColumn("cluster", cluster)
         centers = assigned.groupBy("cluster").agg(
             F.count("*").alias("people"), *(F.avg(name).alias(name) for name in points.columns[1:])

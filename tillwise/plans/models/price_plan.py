@@ -30,6 +30,9 @@ NEUTRAL_ELASTICITY = -1.0
 _ELASTICITY_PRIOR_CELLS = 200
 _SCORE_PRIOR_ITEMS = 3
 
+_SIGNALS = ("season_index", "elasticity", "freight_ratio_pct", "review_score")
+_CHANGES = ("season_change", "response_change", "freight_change", "review_change")
+
 
 @dataclass(frozen=True)
 class PricingPolicy:
@@ -46,53 +49,80 @@ class PricingPolicy:
 DEFAULT_POLICY = PricingPolicy()
 
 
-def _product_signals(cells: DataFrame) -> DataFrame:
-    """Per product: base price, freight ratio and score. A product has one cell per month."""
+def _in_cents(price: Column) -> Column:
+    return F.greatest(F.round(price, 2), F.lit(LOWEST_PRICE))
+
+
+def _with_changes(signals: DataFrame, policy: PricingPolicy, **changes: Column) -> DataFrame:
+    limit = policy.max_single_change
+    return signals.withColumns(
+        {name: F.round(clamp(change, -limit, limit), 4) for name, change in changes.items()}
+    )
+
+
+def _product_signals(cells: DataFrame, policy: PricingPolicy) -> DataFrame:
+    """Per product: base price, freight ratio and score, and the changes that these call for.
+
+    A product has one cell per month, so the list of its prices is short.
+    """
     monthly_price = F.struct("month", ratio("revenue", "items").alias("price"))
     latest = F.slice(F.sort_array(F.collect_list(monthly_price), asc=False), 1, BASE_MONTHS)
-    prices = F.col("latest_prices")
+    prices = F.sort_array(latest["price"])
+    # Of two middle prices the lower counts, since mistyped prices are mostly too high.
+    base_price = F.get(prices, ((F.size(prices) - 1) / 2).cast("int"))
+    freight_ratio = percent(F.sum("freight"), F.sum("revenue"))
     points = F.coalesce(F.sum("score_points"), F.lit(0)) + _SCORE_PRIOR_ITEMS * GOOD_SCORE
-    return (
+    score = points / (F.sum("scored_items") + _SCORE_PRIOR_ITEMS)
+    signals = (
         cells.where(F.isnotnull("product_id"))
         .groupBy("category", "product_id")
         .agg(
-            F.sort_array(latest["price"]).alias("latest_prices"),
-            percent(F.sum("freight"), F.sum("revenue")).alias("freight_ratio_pct"),
-            (points / (F.sum("scored_items") + _SCORE_PRIOR_ITEMS)).alias("review_score"),
+            _in_cents(base_price).alias("base_price"),
+            F.round(freight_ratio, PREDICTION_DECIMALS).alias("freight_ratio_pct"),
+            F.round(score, PREDICTION_DECIMALS).alias("review_score"),
         )
-        # Of two middle prices the lower counts, since mistyped prices are mostly too high.
-        .withColumn("base_price", F.get(prices, ((F.size(prices) - 1) / 2).cast("int")))
+    )
+    excess_freight = F.greatest(F.col("freight_ratio_pct") - FREIGHT_FLAG_PCT, F.lit(0)) / 100
+    missing_stars = F.greatest(FAIR_SCORE - F.col("review_score"), F.lit(0))
+    return _with_changes(
+        signals,
+        policy,
+        freight_change=policy.per_excess_freight * excess_freight,
+        review_change=-policy.per_missing_star * missing_stars,
     )
 
 
-def _category_signals(cells: DataFrame, start: date, months: int) -> DataFrame:
-    """Per category and planned month: the season index and the elasticity."""
-    monthly = cells.groupBy("category", "month").agg(F.sum("items").alias("items"))
+def _category_signals(
+    cells: DataFrame, policy: PricingPolicy, start: date, months: int
+) -> DataFrame:
+    """Per category and planned month: season index and elasticity, and their changes."""
+    monthly = materialize(cells.groupBy("category", "month").agg(F.sum("items").alias("items")))
     trust = F.col("cells") / (F.col("cells") + _ELASTICITY_PRIOR_CELLS)
     shift = F.coalesce(trust * (F.col("elasticity") - NEUTRAL_ELASTICITY), F.lit(0.0))
-    return (
+    elasticity = F.least(NEUTRAL_ELASTICITY + shift, F.lit(0.0))
+    signals = (
         demand_outlook(monthly, start, months)
         .join(category_elasticities(cells), "category", "left")
         .select(
             "category",
             "month",
-            "season_index",
-            F.least(NEUTRAL_ELASTICITY + shift, F.lit(0.0)).alias("elasticity"),
+            F.round("season_index", PREDICTION_DECIMALS).alias("season_index"),
+            F.round(elasticity, PREDICTION_DECIMALS).alias("elasticity"),
         )
     )
+    return _with_changes(
+        signals,
+        policy,
+        season_change=policy.per_season_index * (F.col("season_index") - 1),
+        response_change=policy.per_elasticity_unit * (F.col("elasticity") - NEUTRAL_ELASTICITY),
+    )
 
 
-def _changes(policy: PricingPolicy) -> dict[str, Column]:
-    excess_freight = F.greatest(F.col("freight_ratio_pct") - FREIGHT_FLAG_PCT, F.lit(0)) / 100
-    missing_stars = F.greatest(FAIR_SCORE - F.col("review_score"), F.lit(0))
-    changes = {
-        "season_change": policy.per_season_index * (F.col("season_index") - 1),
-        "response_change": policy.per_elasticity_unit * (F.col("elasticity") - NEUTRAL_ELASTICITY),
-        "freight_change": policy.per_excess_freight * excess_freight,
-        "review_change": -policy.per_missing_star * missing_stars,
-    }
-    limit = policy.max_single_change
-    return {name: F.round(clamp(change, -limit, limit), 4) for name, change in changes.items()}
+def _planned_price(policy: PricingPolicy) -> Column:
+    ceiling = F.when(F.col("review_score") < FAIR_SCORE, F.col("review_change"))
+    change = F.least(sum(map(F.col, _CHANGES)), ceiling)
+    limit = policy.max_total_change
+    return _in_cents(F.col("base_price") * (1 + clamp(change, -limit, limit)))
 
 
 def dynamic_price_plan(
@@ -114,28 +144,15 @@ def dynamic_price_plan(
     start = as_of.date().replace(day=1)
     sales = categorized_sales(raw, order_scores(raw)).where(F.col("purchased_at") < start)
     scores = F.sum("score").alias("score_points"), F.count("score").alias("scored_items")
-
-    signals = ["season_index", "elasticity", "freight_ratio_pct", "review_score"]
-    changes = _changes(policy)
-    ceiling = F.when(F.col("review_score") < FAIR_SCORE, F.col("review_change"))
-    total = F.least(sum(map(F.col, changes)), ceiling)
-    factor = 1 + clamp(total, -policy.max_total_change, policy.max_total_change)
-
-    def in_cents(price: Column) -> Column:
-        return F.greatest(F.round(price, 2), F.lit(LOWEST_PRICE))
-
     with temporary_table(product_months(sales, *scores)) as cells:
-        categories = materialize(_category_signals(cells, start, months))
-        plan = (
-            lookup_join(_product_signals(cells), categories, "category")
-            .select(
-                "product_id",
-                "category",
-                "month",
-                in_cents(F.col("base_price")).alias("base_price"),
-                *(F.round(name, PREDICTION_DECIMALS).alias(name) for name in signals),
-            )
-            .withColumns(changes)
-            .withColumn("planned_price", in_cents(F.col("base_price") * factor))
+        categories = materialize(_category_signals(cells, policy, start, months))
+        plan = lookup_join(_product_signals(cells, policy), categories, "category").select(
+            "product_id",
+            "category",
+            "month",
+            "base_price",
+            *_SIGNALS,
+            *_CHANGES,
+            _planned_price(policy).alias("planned_price"),
         )
         return or_scratch(spark, warehouse).replace("marts.price_plan", plan)

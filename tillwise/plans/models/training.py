@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.quantiles import values_at
-from tillwise.operators.rows import COPIES, count_copies, greatest_row
+from tillwise.operators.rows import count_copies
 from tillwise.sources.schemas import PRODUCT_COUNTS, PRODUCT_MEASURES
 from tillwise.sources.tables import Tables, typed
 
@@ -22,10 +22,17 @@ def product_attributes(raw: Tables) -> DataFrame:
     """One row per product: its ``category`` and the logarithms of its counts and measures.
 
     Sizes and prices vary by factors rather than by steps. Zero has no logarithm and is missing.
+    Each value is the greatest of the product's rows, so none depends on the category.
     """
-    products = greatest_row(typed(raw["products"]), "product_id").drop(COPIES)
-    logarithms = {name: F.log(name) for name in (*PRODUCT_COUNTS, *PRODUCT_MEASURES)}
-    return products.withColumns(logarithms).withColumnRenamed("product_category_name", "category")
+    names = (*PRODUCT_COUNTS, *PRODUCT_MEASURES)
+    return (
+        typed(raw["products"].where(F.isnotnull("product_id")))
+        .groupBy("product_id")
+        .agg(
+            F.max("product_category_name").alias("category"),
+            *(F.log(F.max(name)).alias(name) for name in names),
+        )
+    )
 
 
 def with_held_out(rows: DataFrame, key: str, eligible: Column) -> DataFrame:

@@ -9,12 +9,13 @@ from tillwise.operators.joins import lookup_join
 from tillwise.operators.lineage import materialize, temporary_table
 from tillwise.operators.quantiles import (
     QUARTILES,
+    count_values,
     fence_side,
     medians,
     quartile_fences,
     with_fences,
 )
-from tillwise.operators.rows import count_copies, decimals_as_doubles
+from tillwise.operators.rows import decimals_as_doubles
 from tillwise.plans.sold_items import categorized_sales, sold_items, with_category
 from tillwise.sources.tables import Source, open_tables
 from tillwise.sources.warehouse import Warehouse, or_scratch
@@ -34,7 +35,7 @@ _MISTYPED_COLUMNS = ["order_id", "order_item_id", "product_id", "seller_id", "pr
 
 def category_fences(sales: DataFrame) -> DataFrame:
     """The exact quartiles and fences of each category's prices."""
-    return quartile_fences(count_copies(sales, "category", "price"), ["category"], "price")
+    return quartile_fences(count_values(sales, ["category"], "price"), ["category"], "price")
 
 
 def price_flags(sales: DataFrame, fences: DataFrame) -> DataFrame:

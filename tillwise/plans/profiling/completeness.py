@@ -10,7 +10,7 @@ from tillwise.sources.schemas import RAW_COLUMNS
 from tillwise.sources.tables import Source, open_tables
 
 
-def column_list(spark: SparkSession, columns: Iterable[tuple[str, str]]) -> DataFrame:
+def _column_list(spark: SparkSession, columns: Iterable[tuple[str, str]]) -> DataFrame:
     """``table_name`` and ``column_name`` pairs, numbered by ``column_no`` for narrow shuffles."""
     rows = (
         {"column_no": number, "table_name": table, "column_name": column}
@@ -75,7 +75,7 @@ def column_value_profile(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     return (
-        column_list(spark, columns)
+        _column_list(spark, columns)
         .join(figures, "column_no", "left")
         .withColumns({"top_value": F.col("top.value"), "top_count": F.col("top")[COPIES]})
         .drop("column_no", "top")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.operators.joins import lookup_join
 from tillwise.operators.lineage import materialize
 from tillwise.operators.rows import COPIES, constant_rows, count_copies, stack
 from tillwise.sources.schemas import ENTITY_TABLES, RAW_COLUMNS, RELATIONS, first_column
@@ -103,13 +104,13 @@ def _name_if_differing(position: int) -> Column:
 def conflicting_keys(spark: SparkSession, source: Source) -> DataFrame:
     """List the keys that occur more than once and tell plain repeats from conflicting versions.
 
-    The repeated keys are found first, so that only their rows are compared column by column.
+    The ids with a repeated key are found first, and only their rows are compared column by column.
     """
     raw = open_tables(spark, source)
     key = ["table_name", "key_1", "key_2"]
     rows = stack(_keyed_rows(raw[table], table) for table in KEY_WIDTHS)
-    repeated = materialize(count_copies(rows, *key).where(F.col(COPIES) > 1).drop(COPIES))
-    suspects = rows.join(repeated, [rows[name].eqNullSafe(repeated[name]) for name in key], "semi")
+    repeated = count_copies(rows, *key).where(F.col(COPIES) > 1).select("key_1").distinct()
+    suspects = lookup_join(rows, materialize(repeated), "key_1")
     differing = map(_name_if_differing, range(len(rows.columns) - len(key)))
     return (
         count_copies(suspects, *rows.columns)
@@ -119,4 +120,5 @@ def conflicting_keys(spark: SparkSession, source: Source) -> DataFrame:
             F.count("*").alias("versions"),
             F.concat_ws(",", *differing).alias("differing_columns"),
         )
+        .where("row_count > 1")
     )

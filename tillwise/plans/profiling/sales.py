@@ -7,6 +7,7 @@ from tillwise.functions.exact import rounded, rounded_percent, rounded_ratio, ti
 from tillwise.functions.statistics import deviation_bounds, weighted_count, weighted_sum
 from tillwise.operators.lineage import materialize
 from tillwise.operators.rows import COPIES, count_copies, grand_total
+from tillwise.operators.skew import is_small
 from tillwise.plans.profiling.item_totals import (
     CATEGORY,
     SELLER,
@@ -59,6 +60,8 @@ def outliers_beyond(price_counts: DataFrame, bounds: DataFrame) -> DataFrame:
     """
     figures = [name for name in bounds.columns if name != CATEGORY]
     bounds = materialize(bounds).withColumnRenamed(CATEGORY, "bounded")
+    if is_small(bounds):
+        bounds = F.broadcast(bounds)
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col(COPIES)).otherwise(0))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillwise.functions.exact import double, rounded, rounded_ratio, settled
 from tillwise.functions.geo import LATITUDE_LIMITS, LONGITUDE_LIMITS, STATE_CODES
 from tillwise.functions.parsing import integer, local_time, number, timestamp
-from tillwise.operators.rows import COPIES, count_copies, leader, stack
-from tillwise.plans.profiling.completeness import column_list
+from tillwise.functions.statistics import weighted_count
+from tillwise.operators.rows import constant_rows, leader, stack
 from tillwise.plans.thresholds import AS_OF
 from tillwise.sources.schemas import (
     AMOUNT_COLUMNS,
@@ -20,11 +20,12 @@ from tillwise.sources.schemas import (
 )
 from tillwise.sources.tables import Source, open_tables, typed
 
-_FORM_CHECKS = {
-    **dict.fromkeys((*COORDINATE_COLUMNS, *AMOUNT_COLUMNS), number),
-    **dict.fromkeys(INTEGER_COLUMNS, integer),
-    **dict.fromkeys(TIME_COLUMNS, timestamp),
+_TARGET_TYPES = {
+    **dict.fromkeys((*COORDINATE_COLUMNS, *AMOUNT_COLUMNS), "number"),
+    **dict.fromkeys(INTEGER_COLUMNS, "integer"),
+    **dict.fromkeys(TIME_COLUMNS, "time"),
 }
+_READERS = {"number": number, "integer": integer, "time": timestamp}
 
 
 def _approved_early() -> Column:
@@ -119,48 +120,49 @@ def invalid_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _failure_counts(rows: DataFrame, table: str) -> DataFrame:
+    """Counts of filled cells by column and unreadable text, which is null for the readable ones.
+
+    Rows are grouped by all their unreadable texts at once, so the sound ones become a single row.
+    """
+    names = [name for name in RAW_COLUMNS[table] if name in _TARGET_TYPES]
+
+    def failure(name: str) -> Column:
+        value = _READERS[_TARGET_TYPES[name]](name)
+        return F.when(value.isNull(), F.col(name)).alias(f"{name}_failure")
+
+    lines = ", ".join(f"'{table}', '{name}', {name}_failure, {name}_cells" for name in names)
+    return (
+        rows.groupBy(*map(failure, names))
+        .agg(*(F.count(name).alias(f"{name}_cells") for name in names))
+        .selectExpr(f"stack({len(names)}, {lines}) AS (table_name, column_name, failure, cells)")
+    )
+
+
 def cast_failure_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Count the unreadable values of every number and time column and show the commonest."""
     raw = open_tables(spark, source)
-    columns = [
-        (table, name)
+    key = ["table_name", "column_name"]
+    checked = [
+        {"table_name": table, "column_name": name, "target_type": _TARGET_TYPES[name]}
         for table, names in RAW_COLUMNS.items()
         for name in names
-        if name in _FORM_CHECKS
+        if name in _TARGET_TYPES
     ]
-
-    def cells(table: str) -> DataFrame:
-        """Filled cells; readable ones lose their text, so that they shuffle as one row a task."""
-        checks = [
-            F.struct(
-                F.expr(f"nvl2({name}, {column_no}, NULL) AS column_no"),
-                F.when(_FORM_CHECKS[name](name).isNull(), F.col(name)).alias("failure"),
-            )
-            for column_no, (owner, name) in enumerate(columns)
-            if owner == table
-        ]
-        return raw[table].select(F.inline(F.array(checks))).where("column_no IS NOT NULL")
-
-    tables = dict.fromkeys(table for table, _ in columns)
+    tables = dict.fromkeys(column["table_name"] for column in checked)
     figures = (
-        count_copies(stack(map(cells, tables)), "column_no", "failure")
-        .groupBy("column_no")
+        stack(_failure_counts(raw[table], table) for table in tables)
+        .groupBy(*key, "failure")
+        .agg(F.sum("cells").alias("cells"))
+        .groupBy(key)
         .agg(
-            F.sum(COPIES).alias("filled"),
-            F.sum(F.when(F.isnotnull("failure"), F.col(COPIES))).alias("failures"),
-            leader("failure", COPIES)["failure"].alias("top_failure"),
+            F.sum("cells").alias("filled"),
+            weighted_count("failure", "cells").alias("failures"),
+            leader("failure", "cells")["failure"].alias("top_failure"),
         )
     )
-    name = F.col("column_name")
-    target_type = (
-        F.when(name.isin(*INTEGER_COLUMNS), "integer")
-        .when(name.isin(*TIME_COLUMNS), "time")
-        .otherwise("number")
-    )
     return (
-        column_list(spark, columns)
-        .withColumn("target_type", target_type)
-        .join(figures, "column_no", "left")
-        .drop("column_no")
+        constant_rows(spark, checked, "table_name string, column_name string, target_type string")
+        .join(figures, key, "left")
         .fillna(0, ["filled", "failures"])
     )

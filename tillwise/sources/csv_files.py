@@ -45,41 +45,45 @@ def _value(field: Column) -> Column:
     return F.when(field.startswith('"'), unquoted).when(field != "", field)
 
 
+def _refusal() -> Column:
+    return (
+        F.when(F.isnull("layout"), "unknown_table")
+        .when(~F.is_valid_utf8("content"), "not_utf8")
+        .when(~F.col("quoting_ok"), "broken_quoting")
+        .when(F.col("bad_records") > 0, "wrong_field_count")
+    )
+
+
 def inspect_files(files: DataFrame) -> DataFrame:
     """Replace each file's ``content`` by the verdict on it and ``data``, its split data records.
 
-    A file is loadable if its quoting is sound and all its data records have as many fields as its
-    target table has columns. Fields bind by position, so the header may say anything.
+    A file is loadable if it is UTF-8, its quoting is sound and all its data records have as many
+    fields as its target table has columns; otherwise ``refusal`` says why not. Fields bind by
+    position, so the header may say anything.
     """
-    content, lines, data = F.col("content"), F.col("lines"), F.col("data")
-    text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2)))
+    content, lines, misfits = F.col("content"), F.col("lines"), F.col("misfits")
+    layout, quoting_ok = F.col("layout"), F.col("quoting_ok")
     layouts = F.from_json(F.lit(json.dumps(RAW_COLUMNS)), "map<string, array<string>>")
-    layout = F.try_element_at(layouts, "target_table")
-    quoting_ok, misfits = ~F.array_contains(lines, ""), F.col("misfits")
+    unmarked = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2)))
+    data = F.transform(F.slice(lines, 2, F.size(lines)), _fields)
     header = F.transform(_fields(F.get(lines, 0)), _value)
-    first_misfit = F.array_position(misfits, True)
     return (
-        files.withColumns(
-            {
-                "lines": F.regexp_extract_all(text.otherwise(content), F.lit(_NEXT_RECORD), 1),
-                "width": F.coalesce(F.array_size(layout), F.lit(0)),
-            }
-        )
-        .withColumn(
-            "data", F.when(quoting_ok, F.transform(F.slice(lines, 2, F.size(lines)), _fields))
-        )
-        .withColumn("misfits", F.transform(data, lambda fields: F.size(fields) != F.col("width")))
+        files.withColumn("layout", F.try_element_at(layouts, "target_table"))
+        .withColumn("lines", F.regexp_extract_all(unmarked.otherwise(content), F.lit(_NEXT_RECORD)))
+        .withColumn("quoting_ok", ~F.array_contains(lines, ""))
+        .withColumn("data", F.when(quoting_ok, data))
+        .withColumn("misfits", F.transform("data", lambda fields: F.size(fields) != F.size(layout)))
         .withColumns(
             {
-                "quoting_ok": quoting_ok,
                 "header_matches": F.when(quoting_ok, F.coalesce(header == layout, F.lit(False))),
-                "records": F.array_size(data).cast("long"),
+                "records": F.array_size("data").cast("long"),
                 "bad_records": F.array_size(F.array_remove(misfits, False)).cast("long"),
-                "first_bad_record": F.when(first_misfit > 0, first_misfit),
-                "loadable": first_misfit.eqNullSafe(0) & (F.col("width") > 0),
+                "first_bad_record": F.nullif(F.array_position(misfits, True), F.lit(0)),
             }
         )
-        .drop("content", "lines", "width", "misfits")
+        .withColumn("refusal", _refusal())
+        .withColumn("loadable", F.isnull("refusal"))
+        .drop("content", "layout", "lines", "misfits")
     )
 
 

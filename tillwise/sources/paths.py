@@ -11,6 +11,10 @@ class StoragePath:
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The path with its file system, which means the same from any working directory."""
+        return self._files.makeQualified(self._path).toString()
+
     def size(self) -> int:
         """A file's length in bytes."""
         return self._files.getFileStatus(self._path).getLen()

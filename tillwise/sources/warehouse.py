@@ -42,7 +42,7 @@ class Warehouse:
         if not name.isidentifier():
             raise ValueError(f"{name!r} cannot name a warehouse in the catalog")
         self.spark = spark
-        self.root = os.fspath(root).rstrip("/")
+        self.root = StoragePath(spark, os.fspath(root)).absolute().rstrip("/")
         self.name = name
         self._known_schemas: dict[str, StructType] = {}
 

@@ -1,7 +1,8 @@
 """Reading a source table as a stream of its files, and running a stream on a warehouse."""
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,14 @@ from tillwise.sources.schemas import SCHEMAS
 from tillwise.sources.tables import file_name
 from tillwise.sources.warehouse import Warehouse
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that outgrows the heap goes to RocksDB, which then uploads only each batch's changes.
+_LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -42,22 +49,28 @@ def table_stream(
     return reader.schema(SCHEMAS[table]).parquet(path)
 
 
+@contextmanager
+def _as_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session has not made itself."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
 def run_stream(
     writer: DataStreamWriter, name: str, warehouse: Warehouse, pace: Pace, large_state: bool = False
 ) -> None:
     """Run a stream from where it last stopped. ``large_state`` keeps its state off the heap."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", warehouse.checkpoint_path(name))
-    settings = warehouse.spark.conf
-    choose_store = large_state and settings.get(_STATE_STORE, None) is None
     # A stream copies the session's settings when it starts, so they can be put back at once.
-    if choose_store:
-        settings.set(_STATE_STORE, _ROCKSDB)
-    try:
+    with _as_defaults(warehouse.spark, _LARGE_STATE_SETTINGS if large_state else {}):
         query = writer.start()
-    finally:
-        if choose_store:
-            settings.unset(_STATE_STORE)
     try:
         query.awaitTermination()
     finally:
