@@ -2,7 +2,7 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -73,7 +73,8 @@ def _add_job_options(command: ArgumentParser, job: Callable[..., DataFrame]) ->
     for name, parameter in parameters.items():
         if reader := _OPTION_READERS.get(parameter.annotation):
             flag = "--" + name.replace("_", "-")
-            command.add_argument(flag, type=reader, default=parameter.default, help="%(default)s")
+            note = "default: %(default)s"
+            command.add_argument(flag, type=reader, default=parameter.default, help=note)
     if is_stream:
         command.add_argument("--files-per-batch", type=int, default=CATCH_UP.files_per_batch)
         command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
@@ -99,6 +100,7 @@ def build_parser() -> ArgumentParser:
         text = inspect.getdoc(job)
         summary = text.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, parents=shared, help=summary, description=text)
+        command.formatter_class = RawDescriptionHelpFormatter
         _add_job_options(command, job)
     return parser
 

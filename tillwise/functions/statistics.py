@@ -77,8 +77,8 @@ def weighted_slope(y: str, x: str, weight: str) -> Column:
 
 
 def _pearson(x: str, y: str, covariance: Column, variances: Column) -> Column:
-    coefficient = clamp(F.try_divide(covariance, F.sqrt(variances)), -1.0, 1.0)
-    return F.when(varies(x) & varies(y) & (variances > 0), coefficient)
+    coefficient = F.try_divide(covariance, F.sqrt(variances))
+    return F.when(varies(x) & varies(y) & ~F.isnan(coefficient), clamp(coefficient, -1.0, 1.0))
 
 
 def weighted_correlation(x: str, y: str, weight: str) -> Column:

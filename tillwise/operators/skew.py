@@ -10,6 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.operators.rows import count_copies, grand_total
 from tillwise.session import shuffle_partitions
 from tillwise.sources.paths import StoragePath
 
@@ -41,14 +42,10 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """
     if is_small(rows):
         return []
-    sample = rows.select(key).sample(SAMPLE_SHARE, seed=0)
-    counts = sample.rollup(key).count().orderBy(F.desc("count"), F.grouping(key).desc())
-    found = counts.take(MAX_HOT_KEYS + 1)
-    if not found:
-        return []
-    (_, sample_size), *commonest = found
-    fair_share = sample_size / shuffle_partitions(rows.sparkSession)
-    return [value for value, hits in commonest if hits > max(fair_share, _MIN_HITS)]
+    counts = count_copies(rows.select(key).sample(SAMPLE_SHARE, seed=0), key, name="hits")
+    fair_share = grand_total(counts, "hits") / shuffle_partitions(rows.sparkSession)
+    overfull = counts.where(F.col("hits") > F.greatest(fair_share, F.lit(_MIN_HITS)))
+    return [value for value, _ in overfull.orderBy(F.desc("hits")).take(MAX_HOT_KEYS)]
 
 
 def is_hot(key: str, hot: HotKeys) -> Column:

@@ -118,13 +118,19 @@ def box_statistics(items: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def price_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the descriptive statistics of all item prices, with an exact median."""
+    """Give the descriptive statistics of all item prices, with an exact median.
+
+    One row. Zero and negative prices count, and ``total_items`` includes rows without a price.
+    """
     items = open_tables(spark, source)["order_items"]
     return describe_prices(items, count_prices(items))
 
 
 def price_p95_trim(spark: SparkSession, source: Source) -> DataFrame:
-    """Keep the items priced up to the 95th percentile, ties included."""
+    """Keep the items priced up to the 95th percentile, ties included.
+
+    These are the items behind the price charts, each with the cutoff in ``price_p95``.
+    """
     items = open_tables(spark, source)["order_items"]
     cutoff = price_cutoff(count_prices(items))
     return items.where(amount("price") <= cutoff).select(
@@ -137,11 +143,19 @@ def price_p95_trim(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def price_histogram(spark: SparkSession, source: Source, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Count the prices up to the 95th percentile in bins of equal width, empty bins included."""
+    """Count the prices up to the 95th percentile in bins of equal width, empty bins included.
+
+    The bins span the lowest to the highest price kept, or half a unit either way if these are
+    equal.
+    """
     return bin_prices(materialize(count_prices(open_tables(spark, source)["order_items"])), bins)
 
 
 def price_freight_boxplot(spark: SparkSession, source: Source) -> DataFrame:
-    """Give box plot statistics of price and freight for items priced up to the 95th percentile."""
+    """Give box plot statistics of price and freight for items priced up to the 95th percentile.
+
+    One row per measure, named in ``tipo``. Whiskers end at the last value within 1.5 times the
+    interquartile range of the box, and ``outliers`` counts the values beyond.
+    """
     items = open_tables(spark, source)["order_items"]
     return box_statistics(items, count_prices(items))

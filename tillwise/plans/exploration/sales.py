@@ -100,29 +100,46 @@ def month_chart(totals: DataFrame) -> DataFrame:
 
 
 def named_category_revenue_top15(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank the 15 named categories with the most revenue."""
+    """Rank the 15 named categories with the most revenue.
+
+    Items without a category are left out, since a chart cannot label them.
+    """
     return revenue_chart(category_totals(open_tables(spark, source), named_only=True))
 
 
 def freight_risk_bands(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank the 15 named categories with the highest freight ratio and grade their margin risk."""
+    """Rank the 15 named categories with the highest freight ratio and grade their margin risk.
+
+    The risk is high above 30% and medium above 20%. ``above_threshold`` marks ratios above 25%.
+    """
     return freight_chart(category_totals(open_tables(spark, source), named_only=True))
 
 
 def monthly_sales(spark: SparkSession, source: Source) -> DataFrame:
-    """Show delivered orders by purchase month, with the revenue peak and the mean price level."""
+    """Show delivered orders by purchase month, with the revenue peak and the mean price level.
+
+    ``mes`` is the start of the month. ``mean_avg_price`` weighs all months alike and is the line
+    against which a chart shows dear and cheap ones.
+    """
     return month_chart(month_totals(open_tables(spark, source)))
 
 
 def minor_status_share(spark: SparkSession, source: Source) -> DataFrame:
-    """Break down the stuck and cancelled orders, against all orders and among themselves."""
+    """Break down the stuck and cancelled orders, against all orders and among themselves.
+
+    Beside the delivered ones they would be invisible. ``percentual`` is the percentage of all
+    orders and ``slice_pct`` that of the orders shown.
+    """
     is_minor = F.isnull("order_status") | ~F.col("order_status").isin(*HIDDEN_STATUSES)
     shown = order_status_share(spark, source).where(is_minor)
     return with_share(shown.drop("is_delivered"), "slice_pct")
 
 
 def payment_ticket_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Report share, mean ticket and revenue of the defined payment types, with display labels."""
+    """Report share, mean ticket and revenue of the defined payment types, with display labels.
+
+    Undefined and missing types are dropped before the shares are taken.
+    """
     payments = open_tables(spark, source)["order_payments"]
     return (
         payment_shares(payments.where(F.col("payment_type") != UNDEFINED_PAYMENT))
@@ -134,7 +151,10 @@ def payment_ticket_report(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def top_seller_tickets(spark: SparkSession, source: Source, top: int = CHART_SELLERS) -> DataFrame:
-    """Label the top sellers by place and mark those whose mean price is above the group's."""
+    """Label the top sellers by place and mark those whose mean price is above the group's.
+
+    It tells sellers that lead by premium prices from those that lead by volume.
+    """
     label = F.concat(title_case("seller_city"), F.lit("/"), "seller_state")
     chart = seller_ranking(open_tables(spark, source), top).select(
         *SELLER, label.alias("seller_label"), "total_revenue", "avg_price", "revenue_share_pct"
@@ -145,7 +165,11 @@ def top_seller_tickets(spark: SparkSession, source: Source, top: int = CHART_SEL
 def price_outliers_iqr(
     spark: SparkSession, source: Source, top: int = CHART_CATEGORIES
 ) -> DataFrame:
-    """Find the named categories with the most prices above their upper quartile fence."""
+    """Find the named categories with the most prices above their upper quartile fence.
+
+    The fences lie 1.5 times the interquartile range beyond the quartiles. Unlike bounds from the
+    standard deviation, they do not move with the outliers that they are to find.
+    """
     counts = materialize(category_price_counts(open_tables(spark, source), named_only=True))
     bounds = quartile_fences(counts, [CATEGORY], "price").select(
         CATEGORY,

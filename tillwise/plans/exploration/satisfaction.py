@@ -140,7 +140,11 @@ def fit_sample_line(sample: DataFrame) -> DataFrame:
 
 
 def price_score_rows(spark: SparkSession, source: Source) -> DataFrame:
-    """Pair every item of a named category with each numeric review score of its order."""
+    """Pair every item of a named category with each numeric review score of its order.
+
+    Two reviews of an order with three items give six rows. The other jobs on price and score
+    summarize these rows.
+    """
     raw = open_tables(spark, source)
     products = raw["products"].select("product_id", CATEGORY).dropna()
     items = _join_items(raw["order_items"], raw, products, "product_id")
@@ -148,19 +152,30 @@ def price_score_rows(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def price_score_correlation(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure the linear correlation between item price and review score."""
+    """Measure the linear correlation between item price and review score.
+
+    One row: the scored items, the ``pairs`` among them that have a price, and Pearson's
+    coefficient, which is null if price or score never varies.
+    """
     return correlate(scored_items(open_tables(spark, source)))
 
 
 def price_band_satisfaction(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare mean review scores across six price bands and grade each band."""
+    """Compare mean review scores across six price bands and grade each band.
+
+    A band includes its upper limit. Prices of zero or less and above 10,000 are in no band.
+    """
     return grade_bands(scored_items(open_tables(spark, source)))
 
 
 def price_score_sample(
     spark: SparkSession, source: Source, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED
 ) -> DataFrame:
-    """Draw a repeatable random sample of price and score rows for a scatter plot."""
+    """Draw a repeatable random sample of price and score rows for a scatter plot.
+
+    Every row has the same chance, and the draw does not depend on how the input is ordered or
+    split. ``price_p95`` is the sample's own 95th percentile, for the end of the axis.
+    """
     return draw_sample(scored_items(open_tables(spark, source)), size, seed)
 
 
@@ -172,5 +187,9 @@ def price_score_sample_trend(
 
 
 def price_score_trend_line(spark: SparkSession, source: Source) -> DataFrame:
-    """Fit review score on price over all rows and give 100 points along the line."""
+    """Fit review score on price over all rows and give 100 points along the line.
+
+    The points run from the lowest price to the highest. Without two different prices there are
+    none.
+    """
     return fit_trend_line(scored_items(open_tables(spark, source)))

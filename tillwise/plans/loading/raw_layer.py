@@ -81,7 +81,12 @@ def _contents(warehouse: Warehouse, table: str) -> DataFrame:
 
 
 def csv_file_validation(spark: SparkSession, source: Source) -> DataFrame:
-    """Check every staged file against its table's layout and say where it first goes wrong."""
+    """Check every staged file against its table's layout and say where it first goes wrong.
+
+    One row per file, so that a sender can be told what to repair before anything is loaded.
+    Positions count data records from 1. If the quoting is broken, records cannot be told apart and
+    their figures are null.
+    """
     files = open_tables(spark, source)["stage_files"]
     return inspect_files(files).select("file_name", "target_table", *VERDICT_COLUMNS)
 
@@ -91,6 +96,8 @@ def raw_layer_load(
 ) -> DataFrame:
     """Set up the layers and replace the nine raw tables with the content of the staged files.
 
+    One row per raw table: the files loaded and refused, and the rows, nulls and characters stored.
+
     A broken file is refused whole and noted in the load history. The job fails if a table, read
     back, does not have as many rows as its files had records.
     """
@@ -128,7 +135,11 @@ def load_large_exports(folder: str, warehouse: Warehouse) -> dict[str, DataFrame
 def csv_review_load(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Load only the review files, keeping with each review the name of the file it came from."""
+    """Load only the review files, keeping with each review the name of the file it came from.
+
+    Comments hold commas, quotes and line breaks, and come back exactly as written. The rows go to
+    ``raw.reviews_by_file`` and the refused files to ``audit.refused_review_files``.
+    """
     warehouse = or_scratch(spark, warehouse)
     files = open_tables(spark, source)["stage_files"].where("target_table = 'order_reviews'")
     with temporary_table(explode_records(inspect_files(files))) as records:

@@ -48,6 +48,8 @@ def warehouse_refresh(
 ) -> DataFrame:
     """Set up, load, check, stage and build the category mart from the staged files.
 
+    One row per category with sold items: its orders, items, revenue and freight ratio.
+
     Each table is labelled with the set of files it was built from. After a stop, a rerun skips the
     tables that were finished; once the files change, it rebuilds them all. The catalog moves to the
     new tables only when all of them are there.

@@ -21,7 +21,10 @@ def valid_points(raw: Tables) -> DataFrame:
 def zip_dimension(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Reduce the points of each zip prefix to their mean position and commonest city and state."""
+    """Reduce the points of each zip prefix to their mean position and commonest city and state.
+
+    Customers and sellers can join ``marts.dim_location`` without being multiplied by the points.
+    """
     places = (
         valid_points(open_tables(spark, source))
         .groupBy("zip_code_prefix", "city", "state")
@@ -47,7 +50,11 @@ def zip_dimension(
 def customer_dimension(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Merge the per-order customer records of each person, with history and the latest address."""
+    """Merge the per-order customer records of each person, with history and the latest address.
+
+    The exports give a buyer a new ``customer_id`` with every order, so only ``marts.dim_person``
+    shows who came back.
+    """
     raw = open_tables(spark, source)
     records = clean_rows(raw, "customers").where(F.isnotnull("customer_unique_id"))
     orders = (

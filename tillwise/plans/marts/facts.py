@@ -70,7 +70,11 @@ def _order_sum(rows: DataFrame, name: str, *columns: str) -> DataFrame:
 
 
 def payment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the orders whose payments do not add up to their prices plus freight."""
+    """Find the orders whose payments do not add up to their prices plus freight.
+
+    One row per such order. ``issue`` is overpaid or underpaid for a gap of more than a cent, and
+    no_items or no_payment if one side is missing.
+    """
     raw = open_tables(spark, source)
     due = _order_sum(raw["order_items"], "due", "price", "freight_value")
     paid = _order_sum(raw["order_payments"], "paid", "payment_value")

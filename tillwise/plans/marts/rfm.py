@@ -77,7 +77,10 @@ def customer_rfm_scores(
     warehouse: Warehouse | None = None,
     as_of: datetime = AS_OF,
 ) -> DataFrame:
-    """Score each person's recency, frequency and spending from 1 to 5; equal values score alike."""
+    """Score each person's recency, frequency and spending from 1 to 5; equal values score alike.
+
+    A score of 5 means beating at least four fifths of all people, and 1 fewer than one fifth.
+    """
     with temporary_table(customer_rfm(open_tables(spark, source), as_of)) as people:
         scores = decimals_as_doubles(_with_scores(people))
         return or_scratch(spark, warehouse).replace("marts.customer_rfm_scores", scores)

@@ -48,7 +48,10 @@ def freight_margins(sales: DataFrame) -> DataFrame:
 def category_freight_margin(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Set freight against revenue in every category and flag those that call for a new price."""
+    """Set freight against revenue in every category and flag those that call for a new price.
+
+    Freight above 25% of revenue is ``flagged`` for review, and above 30% sets ``adjust_price``.
+    """
     margins = freight_margins(categorized_sales(open_tables(spark, source)))
     return or_scratch(spark, warehouse).replace("marts.category_freight_margin", margins)
 

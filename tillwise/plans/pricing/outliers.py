@@ -48,7 +48,10 @@ def price_flags(sales: DataFrame, fences: DataFrame) -> DataFrame:
 def item_price_outlier_flags(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Flag every sold item as above, below or within its category's quartile fences."""
+    """Flag every sold item as above, below or within its category's quartile fences.
+
+    One row per sold item. A price exactly on a fence is within.
+    """
     items = categorized_sales(open_tables(spark, source)).select(_FLAGGED_COLUMNS)
     with temporary_table(items) as sales, temporary_table(category_fences(sales)) as fences:
         flags = price_flags(sales, fences)

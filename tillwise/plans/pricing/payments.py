@@ -57,7 +57,11 @@ def segment_prices(sales: DataFrame) -> DataFrame:
 
 
 def payment_segment_pricing(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare prices within each category by the way the order was mainly paid."""
+    """Compare prices within each category by the way the order was mainly paid.
+
+    One row per category and segment: the payment type that paid most of an order, or unknown. Lower
+    prices in a segment point to buyers who are sensitive to price.
+    """
     raw = open_tables(spark, source)
     sales = categorized_sales(raw, payment_mix(raw))
     return segment_prices(materialize(sales.select("category", "segment", "order_id", "price")))

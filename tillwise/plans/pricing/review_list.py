@@ -65,7 +65,11 @@ def resented_products(sales: DataFrame, fences: DataFrame) -> DataFrame:
 def high_price_low_score_products(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """List the products that got one star on an order where they cost more than the upper fence."""
+    """List the products that got one star on an order where they cost more than the upper fence.
+
+    These are the cases where a high price may have cost goodwill. ``flagged_items`` counts them and
+    ``sold_items`` all of the product's sales.
+    """
     raw = open_tables(spark, source)
     # Only orders with one star are counted, so the other ids need not be written out.
     counted_order = F.when(F.col("one_star"), F.col("order_id")).alias("order_id")

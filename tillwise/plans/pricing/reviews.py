@@ -16,7 +16,10 @@ _TO_WHOLE = 1_000_000
 
 
 def review_grain_scores(spark: SparkSession, source: Source) -> DataFrame:
-    """Show the five scores with each review counted once per order, beside the mean order value."""
+    """Show the five scores with each review counted once per order, beside the mean order value.
+
+    ``review_score_prices`` counts a review once per item, which gives large orders too much weight.
+    """
     raw = open_tables(spark, source)
     verdicts = raw["order_reviews"].select("review_id", "order_id", "review_score")
     is_valid = F.isnotnull("review_id") & F.col("review_score").isin(*REVIEW_SCORES)
@@ -63,6 +66,10 @@ def score_correlations(sales: DataFrame) -> DataFrame:
 
 
 def category_score_drivers(spark: SparkSession, source: Source) -> DataFrame:
-    """Correlate the review score with price, freight and their ratio in each category."""
+    """Correlate the review score with price, freight and their ratio in each category.
+
+    It shows where buyers mind the price and where the freight. An item's score is the mean of its
+    order's reviews; items without one are left out.
+    """
     raw = open_tables(spark, source)
     return score_correlations(categorized_sales(raw, order_scores(raw)))

@@ -31,7 +31,10 @@ def price_levels(sales: DataFrame, quartiles: DataFrame, raw: Tables) -> DataFra
 
 
 def category_price_segments(spark: SparkSession, source: Source) -> DataFrame:
-    """Describe the level and the dispersion of every category's prices."""
+    """Describe the level and the dispersion of every category's prices.
+
+    Prices vary too much between categories to be judged together, so this is their yardstick.
+    """
     raw = open_tables(spark, source)
     sales = materialize(categorized_sales(raw).select("category", "product_id", "price"))
     return price_levels(sales, category_fences(sales), raw)

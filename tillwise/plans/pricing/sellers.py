@@ -34,7 +34,10 @@ def rank_sellers(sales: DataFrame) -> DataFrame:
 
 
 def seller_concentration(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank all sellers by revenue with their cumulative share."""
+    """Rank all sellers by revenue with their cumulative share.
+
+    It shows how few sellers bring in most of the revenue. Ties go by id, so no rank is repeated.
+    """
     return rank_sellers(sold_items(open_tables(spark, source)))
 
 
@@ -66,7 +69,11 @@ def concentration_by_category(sales: DataFrame) -> DataFrame:
 
 
 def category_seller_concentration(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure seller concentration in each category and set its top seller against the rest."""
+    """Measure seller concentration in each category and set its top seller against the rest.
+
+    ``hhi`` is the sum of the sellers' squared percentage shares: 10,000 if there is only one. A
+    leader that charges more than the others has pricing power.
+    """
     return concentration_by_category(categorized_sales(open_tables(spark, source)))
 
 
@@ -122,5 +129,9 @@ def rank_offers(sales: DataFrame) -> DataFrame:
 
 
 def seller_price_position(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare the prices that competing sellers charged for the same product."""
+    """Compare the prices that competing sellers charged for the same product.
+
+    One row per product and seller, for products with several. ``price_index`` is the seller's mean
+    price over the lowest one, and equal means share a rank.
+    """
     return rank_offers(sold_items(open_tables(spark, source)))

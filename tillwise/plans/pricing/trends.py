@@ -81,7 +81,11 @@ def season_indexes(sales: DataFrame) -> DataFrame:
 
 
 def category_seasonality(spark: SparkSession, source: Source) -> DataFrame:
-    """Index each category's revenue by month of the year, all years pooled, and mark the peak."""
+    """Index each category's revenue by month of the year, all years pooled, and mark the peak.
+
+    Twelve rows per category. A ``season_index`` of 1 is an average month; higher ones are the
+    months in which demand may bear a higher price.
+    """
     return season_indexes(categorized_sales(open_tables(spark, source)))
 
 
@@ -115,5 +119,9 @@ def category_elasticities(cells: DataFrame) -> DataFrame:
 
 
 def price_elasticity(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate per category how a product's monthly units respond to its own price."""
+    """Estimate per category how a product's monthly units respond to its own price.
+
+    An elasticity of -2 means 2% fewer units for a 1% higher price. Months without a sale have no
+    known price and are left out, which pulls the estimate towards zero.
+    """
     return category_elasticities(product_months(categorized_sales(open_tables(spark, source))))

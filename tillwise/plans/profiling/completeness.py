@@ -1,37 +1,43 @@
 """How much is in each raw table and column."""
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.rows import COPIES, constant_rows, count_copies, leader, stack
 from tillwise.sources.schemas import RAW_COLUMNS
 from tillwise.sources.tables import Source, open_tables
 
+_ALL_COLUMNS = [(table, column) for table, names in RAW_COLUMNS.items() for column in names]
+
 
-def _column_list(spark: SparkSession, columns: Iterable[tuple[str, str]]) -> DataFrame:
-    """``table_name`` and ``column_name`` pairs, numbered by ``column_no`` for narrow shuffles."""
+def column_list(spark: SparkSession) -> DataFrame:
+    """Every raw ``table_name`` and ``column_name``, with a ``column_no`` for narrow shuffles."""
     rows = (
         {"column_no": number, "table_name": table, "column_name": column}
-        for number, (table, column) in enumerate(columns)
+        for number, (table, column) in enumerate(_ALL_COLUMNS)
     )
     return constant_rows(spark, rows, "column_no int, table_name string, column_name string")
 
 
-def per_column(rows: DataFrame, table: str, **aggregates: str) -> DataFrame:
-    """One row per column of a table from a single scan; ``{0}`` in an aggregate is the column."""
+def per_column(rows: DataFrame, table: str, *groups: Column, **aggregates: str) -> DataFrame:
+    """One row per column of a table and group of its rows, from a single scan.
+
+    Aggregates are SQL in which ``{0}`` stands for the column.
+    """
 
-    def line(column: str) -> str:
+    def line(column: str) -> Column:
         figures = ", ".join(f"{sql.format(column)} AS {name}" for name, sql in aggregates.items())
-        return f"struct('{table}' AS table_name, '{column}' AS column_name, {figures})"
+        return F.expr(f"struct('{table}' AS table_name, '{column}' AS column_name, {figures})")
 
-    lines = ", ".join(map(line, RAW_COLUMNS[table]))
-    return rows.selectExpr(f"array({lines}) AS lines").selectExpr("inline(lines)")
+    lines = F.array(*map(line, RAW_COLUMNS[table]))
+    return rows.groupBy(*groups).agg(lines.alias("lines")).select(F.inline("lines"))
 
 
 def record_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the rows of the nine raw tables."""
+    """Count the rows of the nine raw tables.
+
+    The first check after a load. ``tabela`` is the table and ``total_registros`` its rows.
+    """
     raw = open_tables(spark, source)
     return stack(
         raw[table].selectExpr(f"'{table}' AS tabela", "count(*) AS total_registros")
@@ -40,7 +46,10 @@ def record_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the filled and the null values of every raw column. Empty text is filled."""
+    """Count the filled and the null values of every raw column. Empty text is filled.
+
+    One row per table and column. It shows which columns need a default before they can be used.
+    """
     raw = open_tables(spark, source)
     return stack(
         per_column(raw[table], table, total="count(*)", filled="count({0})")
@@ -49,16 +58,20 @@ def null_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def column_value_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Give every raw column's exact cardinality, blanks, text lengths and commonest value."""
+    """Give every raw column's exact cardinality, blanks, text lengths and commonest value.
+
+    It shows up codes, placeholders and padding that a count of nulls misses. Every distinct value
+    is shuffled once; ``approx_distinct_profile`` is the cheap alternative.
+    """
     raw = open_tables(spark, source)
-    columns = [(table, column) for table, names in RAW_COLUMNS.items() for column in names]
 
     def cells(table: str) -> DataFrame:
         names = RAW_COLUMNS[table]
+        first_no = _ALL_COLUMNS.index((table, names[0]))
         return (
             raw[table]
             .selectExpr(f"posexplode(array({', '.join(names)})) AS (position, value)")
-            .selectExpr(f"position + {columns.index((table, names[0]))} AS column_no", "value")
+            .selectExpr(f"position + {first_no} AS column_no", "value")
         )
 
     filled = stack(map(cells, RAW_COLUMNS)).where(F.isnotnull("value"))
@@ -75,7 +88,7 @@ def column_value_profile(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     return (
-        _column_list(spark, columns)
+        column_list(spark)
         .join(figures, "column_no", "left")
         .withColumns({"top_value": F.col("top.value"), "top_count": F.col("top")[COPIES]})
         .drop("column_no", "top")

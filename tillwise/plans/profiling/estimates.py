@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.rows import count_copies, stack
-from tillwise.plans.profiling.completeness import per_column
+from tillwise.plans.profiling.completeness import column_list, per_column
 from tillwise.session import run_together
 from tillwise.sources.schemas import RAW_COLUMNS
 from tillwise.sources.tables import Source, open_tables
@@ -14,6 +14,9 @@ from tillwise.sources.tables import Source, open_tables
 # 2**14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
 
+# Sketches are merged in two steps, since those of a million partitions are too many for one task.
+_MERGING_TASKS = 256
+
 SKEW_PRONE_COLUMNS = {
     "seller_id": "order_items",
     "product_id": "order_items",
@@ -23,16 +26,26 @@ SKEW_PRONE_COLUMNS = {
 
 
 def approx_distinct_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the cardinality of every raw column in one scan that shuffles only sketches."""
+    """Estimate the cardinality of every raw column in one scan that shuffles only sketches.
+
+    One row per table and column. ``filled`` is exact, and the estimate is usually within 2%.
+    """
     raw = open_tables(spark, source)
     # Values are hashed first because the sketch would skip empty text.
     sketch = f"hll_sketch_agg(nvl2({{0}}, xxhash64({{0}}), NULL), {SKETCH_BITS})"
+    share = F.spark_partition_id() % _MERGING_TASKS
     sketches = stack(
-        per_column(raw[table], table, filled="count({0})", sketch=sketch) for table in RAW_COLUMNS
+        per_column(raw[table], table, share, filled="count({0})", sketch=sketch)
+        for table in RAW_COLUMNS
+    )
+    key = ["table_name", "column_name"]
+    merged = F.hll_union_agg("sketch")
+    # Even a lone sketch goes through a union, whose estimate does not depend on the rows' order.
+    estimate = F.least(F.hll_sketch_estimate(F.hll_union(merged, merged)), F.sum("filled"))
+    figures = sketches.groupBy(key).agg(
+        F.sum("filled").alias("filled"), estimate.alias("approx_distinct")
     )
-    # A union estimates from the registers alone, which do not depend on the order of the rows.
-    estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
-    return sketches.withColumn("approx_distinct", F.least(estimate, "filled")).drop("sketch")
+    return column_list(spark).drop("column_no").join(figures, key, "left").fillna(0)
 
 
 def _candidate_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:

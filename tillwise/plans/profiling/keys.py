@@ -19,7 +19,11 @@ KEY_WIDTHS = {
 
 
 def duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the surplus rows per id in the entity tables. A row without an id is surplus too."""
+    """Count the surplus rows per id in the entity tables. A row without an id is surplus too.
+
+    One row for each of customers, orders, products and sellers, named in ``tabela``. Any
+    ``duplicatas`` mean that a join on the id multiplies rows.
+    """
     raw = open_tables(spark, source)
     return stack(
         raw[table].selectExpr(
@@ -68,7 +72,11 @@ def orphan_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def orphan_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the child rows without a parent in each of the six relations."""
+    """Count the child rows without a parent in each of the six relations.
+
+    ``relacionamento`` names the relation as ``child -> parent``, and ``registros_orfaos`` is the
+    number of rows that an inner join along it would lose.
+    """
     zeros = ({"relation": relation.label, "child_rows": 0} for relation in RELATIONS)
     return (
         constant_rows(spark, zeros, "relation string, child_rows bigint")
@@ -104,6 +112,9 @@ def _name_if_differing(position: int) -> Column:
 def conflicting_keys(spark: SparkSession, source: Source) -> DataFrame:
     """List the keys that occur more than once and tell plain repeats from conflicting versions.
 
+    One row per table and key. A single version is harmless; with more, ``differing_columns`` says
+    where they disagree.
+
     The ids with a repeated key are found first, and only their rows are compared column by column.
     """
     raw = open_tables(spark, source)

@@ -85,12 +85,20 @@ def outliers_beyond(price_counts: DataFrame, bounds: DataFrame) -> DataFrame:
 
 
 def category_revenue_top20(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank the 20 categories with the most revenue. Items without a category form one of them."""
+    """Rank the 20 categories with the most revenue. Items without a category form one of them.
+
+    Orders of every status count. The lowest and highest price beside the mean show how mixed a
+    category is.
+    """
     return revenue_ranking(category_totals(open_tables(spark, source), named_only=False))
 
 
 def freight_ratio_top20(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank the 20 categories where freight weighs most against price."""
+    """Rank the 20 categories where freight weighs most against price.
+
+    The ratio is mean freight as a percentage of mean price, so cheap items cannot inflate it as
+    they would a mean of ratios.
+    """
     return freight_ranking(category_totals(open_tables(spark, source), named_only=False))
 
 
@@ -170,7 +178,10 @@ def uncategorized_impact(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def price_outliers_stddev(spark: SparkSession, source: Source, top: int = 20) -> DataFrame:
-    """Find the categories with the most prices over two standard deviations above their mean."""
+    """Find the categories with the most prices over two standard deviations above their mean.
+
+    Prices are skewed, so the lower bound is mostly negative; ``price_outliers_iqr`` is more robust.
+    """
     counts = materialize(category_price_counts(open_tables(spark, source), named_only=False))
     bounds = counts.groupBy(CATEGORY).agg(*deviation_bounds("price", COPIES))
     report = outliers_beyond(counts, bounds).select(

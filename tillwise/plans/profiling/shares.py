@@ -38,7 +38,11 @@ def payment_shares(payments: DataFrame) -> DataFrame:
 
 
 def order_status_share(spark: SparkSession, source: Source) -> DataFrame:
-    """Show how orders divide among statuses."""
+    """Show how orders divide among statuses.
+
+    ``percentual`` is the percentage of all order rows. Case and padding make statuses of their own,
+    which shows what the filter on delivered orders leaves out.
+    """
     by_status = count_copies(open_tables(spark, source)["orders"], "order_status", name="total")
     return (
         with_share(by_status)
@@ -48,7 +52,10 @@ def order_status_share(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def payment_type_share(spark: SparkSession, source: Source) -> DataFrame:
-    """Show each payment type's share of payments, its mean value and its revenue."""
+    """Show each payment type's share of payments, its mean value and its revenue.
+
+    ``percentual`` is the percentage of all payment rows, undefined and missing types included.
+    """
     payments = open_tables(spark, source)["order_payments"]
     return payment_shares(payments).orderBy(F.desc("total"), "payment_type")
 

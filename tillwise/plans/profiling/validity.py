@@ -55,7 +55,11 @@ def _bad_longitude() -> Column:
 
 
 def price_range_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the range and spread of item prices and freight, and count impossible values."""
+    """Give the range and spread of item prices and freight, and count impossible values.
+
+    One row. ``price_zero_negativo`` counts prices of zero or less and ``freight_negativo`` negative
+    freight. Both stay in the statistics.
+    """
     return typed(open_tables(spark, source)["order_items"]).agg(
         F.count("*").alias("total"),
         double(F.min("price")).alias("price_min"),
@@ -71,7 +75,11 @@ def price_range_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def order_date_checks(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
-    """Give the range of purchase times and count future purchases and steps out of order."""
+    """Give the range of purchase times and count future purchases and steps out of order.
+
+    One row. A purchase is in the future if it comes after ``as_of``; a step is out of order if the
+    order was approved or delivered before it was purchased.
+    """
     return typed(open_tables(spark, source)["orders"]).agg(
         F.min("order_purchase_timestamp").alias("first_order"),
         F.max("order_purchase_timestamp").alias("last_order"),
@@ -105,7 +113,10 @@ def geolocation_checks(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def invalid_row_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the items, orders and points with at least one impossible value."""
+    """Count the items, orders and points with at least one impossible value.
+
+    Unlike the single checks, this counts a row once however many of them it fails.
+    """
     raw = open_tables(spark, source)
     rules = {
         "order_items": (F.col("price") <= 0) | (F.col("freight_value") < 0),
@@ -140,7 +151,10 @@ def _failure_counts(rows: DataFrame, table: str) -> DataFrame:
 
 
 def cast_failure_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the unreadable values of every number and time column and show the commonest."""
+    """Count the unreadable values of every number and time column and show the commonest.
+
+    All other jobs read these values as null, so this is where a change in an export's format shows.
+    """
     raw = open_tables(spark, source)
     key = ["table_name", "column_name"]
     checked = [

@@ -75,7 +75,7 @@ layouts AS (
 ),
 raw_columns AS (SELECT table_name, unnest(names) AS column_name FROM layouts),
 
--- One row per reference that has no parent.
+-- One row per child row that has no parent.
 orphans (relation, missing_key) AS (
     SELECT 'order_items -> orders', order_id
     FROM raw_order_items ANTI JOIN raw_orders USING (order_id)

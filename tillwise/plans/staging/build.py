@@ -67,21 +67,30 @@ def _stage_one(
 def staged_delivered_orders(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stage one typed row per delivered order, the one with the latest purchase time."""
+    """Stage one typed row per delivered order, the one with the latest purchase time.
+
+    Only these orders earned money, so pricing looks at no others.
+    """
     return _stage_one(spark, source, warehouse, "orders")
 
 
 def staged_products(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stage one row per product, with a category and with gaps filled by the category's median."""
+    """Stage one row per product, with a category and with gaps filled by the category's median.
+
+    ``imputed`` marks the products whose weight or a dimension was filled in.
+    """
     return _stage_one(spark, source, warehouse, "products")
 
 
 def staged_geolocation(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stage the distinct points that have a zip prefix and lie within the country."""
+    """Stage the distinct points that have a zip prefix and lie within the country.
+
+    Swapped or mis-signed coordinates would drag a prefix's mean position far away.
+    """
     return _stage_one(spark, source, warehouse, "geolocation")
 
 
@@ -102,7 +111,11 @@ def staged_payments(
 def staged_order_items(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stage the usable items, and return them together with the rejected ones and their reasons."""
+    """Stage the usable items, and return them together with the rejected ones and their reasons.
+
+    ``reject_reason`` is null for a staged row, and otherwise the first of ``no_order_id``,
+    ``bad_price`` and ``bad_freight`` that applies.
+    """
     builders = staging_builders(open_tables(spark, source), ["order_items"])
     stored = or_scratch(spark, warehouse).replace_all(builders)
     both = stack([stored["staging.order_items"], typed(stored["audit.rejected_order_items"])])

@@ -62,6 +62,8 @@ def stream_monthly_sales(
 ) -> DataFrame:
     """Keep the sales per purchase month current as items arrive, however late or often.
 
+    One row per month, stored in ``marts.monthly_sales``. Identical rows count once.
+
     An item counts if its order is known as delivered when the item first arrives.
     """
     warehouse = or_scratch(spark, warehouse)
@@ -95,6 +97,8 @@ def stream_price_alerts(
 ) -> DataFrame:
     """Raise an alert for each incoming item priced beyond its category's quartile fences.
 
+    One row per alert, appended to ``marts.price_alerts``. A category without fences raises none.
+
     The first run fixes the fences from the items that are there by then and stores them. Later runs
     keep them, so that an item's verdict does not depend on when the stream was restarted.
     """
