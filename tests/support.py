@@ -46,8 +46,11 @@ def run_sql(folder: Path, statement: str) -> pa.Table:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
+    """The rows in an order on which the last digits of doubles have the least say."""
+
     def key(row: tuple) -> list[str]:
-        return [f"{value + 0:.6g}" if isinstance(value, float) else repr(value) for value in row]
+        rough = (f"{value + 0:.6g}" if isinstance(value, float) else repr(value) for value in row)
+        return [*rough, *(f"{value + 0:.11e}" for value in row if isinstance(value, float))]
 
     return sorted(zip(*table.to_pydict().values(), strict=True), key=key)
 

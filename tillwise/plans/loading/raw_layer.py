@@ -143,15 +143,8 @@ def csv_review_load(
     warehouse = or_scratch(spark, warehouse)
     files = open_tables(spark, source)["stage_files"].where("target_table = 'order_reviews'")
     with temporary_table(explode_records(inspect_files(files))) as records:
-        reviews = records.where(F.isnotnull("position"))
-        stored = warehouse.replace_all(
-            {
-                "raw.reviews_by_file": partial(
-                    reviews.select, "file_name", *table_columns("order_reviews")
-                ),
-                "audit.refused_review_files": partial(
-                    records.where("NOT loadable").drop, "position", "fields"
-                ),
-            }
-        )
-    return stored["raw.reviews_by_file"]
+        refused = records.where("NOT loadable").drop("position", "fields")
+        warehouse.replace("audit.refused_review_files", refused)
+        columns = ["file_name", *table_columns("order_reviews")]
+        reviews = records.where(F.isnotnull("position")).select(columns)
+        return warehouse.replace("raw.reviews_by_file", reviews)

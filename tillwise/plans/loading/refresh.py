@@ -30,9 +30,10 @@ def _stage_label(files: DataFrame) -> str:
 def _category_sales(staged: Tables) -> DataFrame:
     items = staged["order_items"]
     delivered = staged["orders"].select("order_id")
+    categories = staged["products"].select("product_id", "category")
     sold = salted_join(items, delivered, "order_id", hot_keys(items, "order_id"))
     return (
-        with_category(sold, staged, staged["products"].select("product_id", "category"))
+        with_category(sold, categories, hot_keys(items, "product_id"))
         .groupBy("category")
         .agg(
             F.count_distinct("order_id").alias("total_orders"),

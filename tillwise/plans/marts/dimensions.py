@@ -7,7 +7,7 @@ from tillwise.functions.parsing import timestamp
 from tillwise.operators.joins import salted_join
 from tillwise.operators.rows import leader, stack
 from tillwise.operators.skew import hot_keys
-from tillwise.plans.staging.rules import clean_rows
+from tillwise.plans.staging.cleaning import clean_rows
 from tillwise.sources.tables import Source, Tables, open_tables
 from tillwise.sources.warehouse import Warehouse, or_scratch
 

@@ -14,9 +14,9 @@ from tillwise.plans.sold_items import (
     delivered_orders,
     order_totals,
     sales_totals,
-    with_parent,
+    with_seller,
 )
-from tillwise.plans.staging.rules import clean_rows_by_order
+from tillwise.plans.staging.cleaning import clean_rows_by_order
 from tillwise.sources.tables import Source, open_tables
 from tillwise.sources.warehouse import Warehouse, or_scratch
 
@@ -103,7 +103,7 @@ def sales_cube(
     """
     raw = open_tables(spark, source)
     states = greatest_value(raw["sellers"], "seller_id", "seller_state")
-    sales = with_parent(categorized_sales(raw), raw, states, "seller_id")
+    sales = with_seller(categorized_sales(raw), raw, states)
     by = ["category", "seller_state"]
     monthly = (
         sales.withColumn("month", month_of(F.col("purchased_at")))

@@ -15,7 +15,7 @@ from tillwise.plans.sold_items import (
     delivered_rows,
     sales_totals,
     sold_items,
-    with_parent,
+    with_seller,
 )
 from tillwise.plans.thresholds import FREIGHT_ADJUST_PCT, FREIGHT_FLAG_PCT
 from tillwise.sources.tables import Source, Tables, open_tables
@@ -70,7 +70,7 @@ def _shipments(raw: Tables) -> DataFrame:
     buyers = greatest_value(delivered_rows(raw), "order_id", "customer_id")
     hot_customers = hot_keys(raw["orders"], "customer_id")
     orders = salted_join(buyers, places("customer"), "customer_id", hot_customers, "left")
-    return with_parent(sold_items(raw, orders), raw, places("seller"), "seller_id")
+    return with_seller(sold_items(raw, orders), raw, places("seller"))
 
 
 def freight_by_distance(

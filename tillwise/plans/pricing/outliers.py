@@ -16,7 +16,12 @@ from tillwise.operators.quantiles import (
     with_fences,
 )
 from tillwise.operators.rows import decimals_as_doubles
-from tillwise.plans.sold_items import categorized_sales, sold_items, with_category
+from tillwise.plans.sold_items import (
+    categorized_sales,
+    product_categories,
+    sold_items,
+    with_category,
+)
 from tillwise.sources.tables import Source, open_tables
 from tillwise.sources.warehouse import Warehouse, or_scratch
 
@@ -65,7 +70,8 @@ def approx_category_fences(spark: SparkSession, source: Source) -> DataFrame:
     """
     raw = open_tables(spark, source)
     items = raw["order_items"].select("product_id", number("price").alias("price"))
-    prices = materialize(with_category(items, raw).drop("product_id")).dropna()
+    categorized = with_category(items, product_categories(raw))
+    prices = materialize(categorized.drop("product_id")).dropna()
     estimates = F.percentile_approx("price", list(QUARTILES.values()), SKETCH_ACCURACY)
     quartiles = (estimates[at].alias(name) for at, name in enumerate(QUARTILES))
     fences = materialize(

@@ -8,7 +8,7 @@ from tillwise.operators.lineage import materialize
 from tillwise.operators.quantiles import medians
 from tillwise.operators.rows import leader
 from tillwise.plans.sold_items import categorized_sales
-from tillwise.plans.staging.rules import clean_rows_by_order
+from tillwise.plans.staging.cleaning import clean_rows_by_order
 from tillwise.sources.schemas import VOUCHER
 from tillwise.sources.tables import Source, Tables, open_tables
 

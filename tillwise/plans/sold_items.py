@@ -8,17 +8,18 @@ repeated or conflicting parent rows never multiply a sale.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.parsing import AMOUNT_TYPE, amount, month_of, timestamp
+from tillwise.functions.parsing import AMOUNT_TYPE, month_of, timestamp
 from tillwise.operators.joins import lookup_join, salted_join
 from tillwise.operators.rows import COPIES, greatest_row, greatest_value
 from tillwise.operators.skew import HotKeys, distinct_by, hot_keys
-from tillwise.sources.schemas import DELIVERED, ITEM_AMOUNTS, REVIEW_SCORES, UNCATEGORIZED
+from tillwise.plans.staging.rules import is_accepted
+from tillwise.sources.schemas import ITEM_AMOUNTS, REVIEW_SCORES, UNCATEGORIZED
 from tillwise.sources.tables import Tables
 
 
 def delivered_rows(raw: Tables) -> DataFrame:
     """The raw order rows that have an id and say delivered."""
-    return raw["orders"].where((F.col("order_status") == DELIVERED) & F.isnotnull("order_id"))
+    return raw["orders"].where(is_accepted("orders"))
 
 
 def delivered_orders(raw: Tables, *facts: DataFrame) -> DataFrame:
@@ -62,17 +63,13 @@ def order_scores(raw: Tables) -> DataFrame:
     )
 
 
-def usable_rows(items: DataFrame) -> DataFrame:
-    """The raw item rows with an order, a positive price and a freight of at least zero."""
-    return items.where(
-        F.isnotnull("order_id") & (amount("price") > 0) & (amount("freight_value") >= 0)
-    )
-
-
 def _usable_items(raw: Tables, hot_orders: HotKeys | None = None) -> DataFrame:
     """The distinct usable items. The filter has checked the form of their amounts."""
-    items = usable_rows(distinct_by(raw["order_items"], "order_id", hot_orders))
-    return items.withColumns({name: F.col(name).try_cast(AMOUNT_TYPE) for name in ITEM_AMOUNTS})
+    return (
+        distinct_by(raw["order_items"], "order_id", hot_orders)
+        .where(is_accepted("order_items"))
+        .withColumns({name: F.col(name).try_cast(AMOUNT_TYPE) for name in ITEM_AMOUNTS})
+    )
 
 
 def sales_totals() -> list[Column]:
@@ -96,9 +93,10 @@ def sold_items(raw: Tables, orders: DataFrame | None = None) -> DataFrame:
     return salted_join(_usable_items(raw, hot), orders, "order_id", hot)
 
 
-def with_parent(items: DataFrame, raw: Tables, parents: DataFrame, key: str) -> DataFrame:
-    """Add to rows that stem from the raw items the columns of their product or seller, if known."""
-    return salted_join(items, parents, key, hot_keys(raw["order_items"], key), "left")
+def with_seller(sales: DataFrame, raw: Tables, sellers: DataFrame) -> DataFrame:
+    """Add to the sold items the columns of their row in ``sellers``, if there is one."""
+    hot = hot_keys(raw["order_items"], "seller_id")
+    return salted_join(sales, sellers, "seller_id", hot, "left")
 
 
 def product_categories(raw: Tables) -> DataFrame:
@@ -107,10 +105,17 @@ def product_categories(raw: Tables) -> DataFrame:
     return categories.withColumnRenamed("product_category_name", "category")
 
 
-def with_category(items: DataFrame, raw: Tables, categories: DataFrame | None = None) -> DataFrame:
-    """Add the ``category`` of each item's product, or a stand-in if it has none or is unknown."""
-    categories = product_categories(raw) if categories is None else categories
-    return with_parent(items, raw, categories, "product_id").fillna({"category": UNCATEGORIZED})
+def with_category(
+    items: DataFrame, categories: DataFrame, hot_products: HotKeys | None = None
+) -> DataFrame:
+    """Add the ``category`` of each item's product, or a stand-in if it has none or is unknown.
+
+    Unless the items are a stored table, pass the hot products of the table that they stem from.
+    """
+    if hot_products is None:
+        hot_products = hot_keys(items, "product_id")
+    categorized = salted_join(items, categories, "product_id", hot_products, "left")
+    return categorized.fillna({"category": UNCATEGORIZED})
 
 
 def with_english_name(rows: DataFrame, raw: Tables) -> DataFrame:
@@ -124,7 +129,8 @@ def with_english_name(rows: DataFrame, raw: Tables) -> DataFrame:
 
 def categorized_sales(raw: Tables, *order_facts: DataFrame) -> DataFrame:
     """The sold items with ``purchased_at``, ``category`` and any facts about their order."""
-    return with_category(sold_items(raw, delivered_orders(raw, *order_facts)), raw)
+    sales = sold_items(raw, delivered_orders(raw, *order_facts))
+    return with_category(sales, product_categories(raw), hot_keys(raw["order_items"], "product_id"))
 
 
 def product_months(sales: DataFrame, *figures: Column) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.rows import COPIES, constant_rows, decimals_as_doubles, stack
-from tillwise.plans.staging.rules import clean_rows, in_scope, reject_reason, rejected_rows
+from tillwise.plans.staging.cleaning import clean_rows, rejected_rows
+from tillwise.plans.staging.rules import in_scope, reject_reason
 from tillwise.sources.schemas import RAW_COLUMNS
 from tillwise.sources.tables import Source, Tables, open_tables, typed
 from tillwise.sources.warehouse import Warehouse, or_scratch

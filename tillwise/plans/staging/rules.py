@@ -1,61 +1,41 @@
-"""How each raw table is cleaned.
+"""Which raw rows the analysis uses.
 
 Every raw row meets one fate, the first that fits: it is *rejected* as unusable and goes to the
 quarantine, *filtered* as outside the analysis, dropped as a *repeat*, or staged.
 """
 
-from pyspark.sql import Column, DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillwise.functions.geo import LATITUDE_LIMITS, LONGITUDE_LIMITS
 from tillwise.functions.parsing import amount, number
-from tillwise.operators.joins import lookup_join
-from tillwise.operators.lineage import materialize
-from tillwise.operators.quantiles import medians
-from tillwise.operators.rows import COPIES, count_copies, greatest_row
-from tillwise.operators.skew import distinct_by
-from tillwise.plans.sold_items import with_english_name
-from tillwise.sources.schemas import (
-    DELIVERED,
-    ENTITY_TABLES,
-    PRODUCT_COUNTS,
-    PRODUCT_MEASURES,
-    RAW_COLUMNS,
-    REVIEW_SCORES,
-    UNCATEGORIZED,
-    UNDEFINED_PAYMENT,
-    first_column,
-)
-from tillwise.sources.tables import Tables, typed
-
-NO_COMMENT = "no comment"
-
-# Columns that decide before all others which of an id's rows is staged.
-_DECIDING_COLUMNS = {"orders": ["order_purchase_timestamp"]}
+from tillwise.sources.schemas import DELIVERED, REVIEW_SCORES, UNDEFINED_PAYMENT, first_column
 
 
 def _requirements(table: str) -> dict[str, Column]:
-    """What a row must meet besides having its first column, by the reason given if it does not."""
+    """What a usable row meets, by the reason that is given if it does not."""
+    key = first_column(table)
+    requirements = {f"no_{key}": F.isnotnull(key)}
     match table:
         case "order_items":
-            return {"bad_price": amount("price") > 0, "bad_freight": amount("freight_value") >= 0}
+            requirements["bad_price"] = amount("price") > 0
+            requirements["bad_freight"] = amount("freight_value") >= 0
         case "order_payments":
-            return {"bad_value": amount("payment_value").isNotNull()}
+            requirements["bad_value"] = amount("payment_value").isNotNull()
         case "order_reviews":
-            return {"bad_score": F.col("review_score").isin(*REVIEW_SCORES)}
+            requirements["bad_score"] = F.col("review_score").isin(*REVIEW_SCORES)
         case "geolocation":
-            return {
-                "bad_latitude": number("geolocation_lat").between(*LATITUDE_LIMITS),
-                "bad_longitude": number("geolocation_lng").between(*LONGITUDE_LIMITS),
-            }
-    return {}
+            requirements["bad_latitude"] = number("geolocation_lat").between(*LATITUDE_LIMITS)
+            requirements["bad_longitude"] = number("geolocation_lng").between(*LONGITUDE_LIMITS)
+    return requirements
 
 
 def reject_reason(table: str) -> Column:
     """Why a raw row is unusable; null if it is usable."""
-    key = first_column(table)
-    requirements = {f"no_{key}": F.isnotnull(key), **_requirements(table)}
-    failures = (F.when(met, None).otherwise(reason) for reason, met in requirements.items())
+    failures = (F.when(met, None).otherwise(reason) for reason, met in _requirements(table).items())
     return F.coalesce(*failures)
 
 
@@ -69,64 +49,6 @@ def in_scope(table: str) -> Column:
     return F.lit(True)
 
 
-def rejected_rows(raw: Tables, table: str) -> DataFrame:
-    """The distinct unusable rows as raw text, with ``reject_reason`` and ``copies``."""
-    judged = raw[table].withColumn("reject_reason", reject_reason(table))
-    return count_copies(judged.where(F.isnotnull("reject_reason")), *judged.columns)
-
-
-def _is_accepted(table: str) -> Column:
-    return reject_reason(table).isNull() & in_scope(table)
-
-
-def clean_rows_by_order(raw: Tables, table: str) -> DataFrame:
-    """The typed payments or reviews that would be staged, ready to be grouped by their order."""
-    return typed(distinct_by(raw[table], "order_id").where(_is_accepted(table)))
-
-
-def clean_rows(raw: Tables, table: str) -> DataFrame:
-    """The typed rows to stage. ``copies`` is the number of raw rows that each one replaces."""
-    accepted = raw[table].where(_is_accepted(table))
-    if table in ENTITY_TABLES:
-        rows = greatest_row(typed(accepted), first_column(table), _DECIDING_COLUMNS.get(table, ()))
-    else:
-        rows = typed(count_copies(accepted, *RAW_COLUMNS[table]))
-    match table:
-        case "products":
-            return _complete_products(rows, raw)
-        case "order_reviews":
-            return rows.fillna(NO_COMMENT, ["review_comment_title", "review_comment_message"])
-    return rows
-
-
-def _category_medians(products: DataFrame) -> DataFrame:
-    """Per category, ``median_<measure>`` of the weight and the dimensions."""
-    values = products.unpivot("category", list(PRODUCT_MEASURES), "measure", "value")
-    by_measure = medians(values, ["category", "measure"], "value")
-    return by_measure.groupBy("category").agg(
-        *(
-            F.max(F.when(F.col("measure") == name, F.col("median"))).alias(f"median_{name}")
-            for name in PRODUCT_MEASURES
-        )
-    )
-
-
-def _complete_products(chosen: DataFrame, raw: Tables) -> DataFrame:
-    """Give every product a category, its English name, and the median of any missing measure."""
-    products = materialize(
-        chosen.withColumnRenamed("product_category_name", "category").fillna(
-            {"category": UNCATEGORIZED}
-        )
-    )
-    categories = materialize(_category_medians(products))
-    joined = with_english_name(lookup_join(products, categories, "category", "left"), raw)
-    fills = [F.when(F.isnull(name), F.col(f"median_{name}")) for name in PRODUCT_MEASURES]
-    return joined.select(
-        "product_id",
-        "category",
-        "category_english",
-        *PRODUCT_COUNTS,
-        *(F.coalesce(name, f"median_{name}").alias(name) for name in PRODUCT_MEASURES),
-        F.coalesce(*fills).isNotNull().alias("imputed"),
-        COPIES,
-    )
+def is_accepted(table: str) -> Column:
+    """The filter for the raw rows that are usable and in scope."""
+    return reduce(operator.and_, _requirements(table).values(), in_scope(table))

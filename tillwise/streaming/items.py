@@ -11,12 +11,8 @@ from tillwise.operators.joins import lookup_join
 from tillwise.operators.lineage import temporary_table
 from tillwise.operators.quantiles import count_amounts, fence_side, quartile_fences
 from tillwise.operators.rows import decimals_as_doubles
-from tillwise.plans.sold_items import (
-    delivered_orders,
-    product_categories,
-    usable_rows,
-    with_category,
-)
+from tillwise.plans.sold_items import delivered_orders, product_categories, with_category
+from tillwise.plans.staging.rules import is_accepted
 from tillwise.sources.tables import open_tables, with_amounts
 from tillwise.sources.warehouse import Warehouse, or_scratch
 from tillwise.streaming.runner import (
@@ -44,7 +40,7 @@ def _first_sightings(items: DataFrame) -> DataFrame:
     digest = F.unhex(F.sha2(F.to_json(F.array(*items.columns)), 224))
     as_item = F.struct(digest.alias("digest"), "price")
     return (
-        usable_rows(items)
+        items.where(is_accepted("order_items"))
         .select("order_id", F.inline(F.array(as_item, F.lit(None))))
         .withColumn("batch_time", F.current_timestamp())
         .groupBy("order_id", "digest", "price")
@@ -106,13 +102,12 @@ def stream_price_alerts(
     raw = open_tables(spark, source)
     categories = warehouse.replace(ALERT_CATEGORIES, product_categories(raw))
     if not warehouse.exists(ALERT_FENCES):
-        known_items = with_category(raw["order_items"], raw, categories)
-        prices = count_amounts(known_items, ["category"], "price")
+        prices = count_amounts(with_category(raw["order_items"], categories), ["category"], "price")
         warehouse.replace(ALERT_FENCES, quartile_fences(prices, ["category"], "price"))
     fences = warehouse.read(ALERT_FENCES)
 
     def alert(items: DataFrame, batch_id: int) -> None:
-        priced = with_category(with_amounts(items), {"order_items": items}, categories)
+        priced = with_category(with_amounts(items), categories)
         verdicts = lookup_join(priced, fences, "category").select(
             "order_id",
             "order_item_id",
