@@ -91,6 +91,24 @@ def test_clusters_are_tight_settled_and_numbered_by_spending(spark, request, war
     assert stored[["recency_z", "frequency_z", "monetary_z"]].to_numpy() == pytest.approx(centers)
 
 
+@pytest.mark.parametrize("prices", [["10"], ["10", "90", "10"]])
+def test_fewer_kinds_of_people_than_clusters_get_one_cluster_each(spark, tmp_path, prices):
+    rows = [
+        {
+            **dict.fromkeys(("order_id", "customer_id", "customer_unique_id"), str(number)),
+            "order_status": "delivered",
+            "order_purchase_timestamp": "2024-05-01 12:00:00",
+            "price": price,
+            "freight_value": "0",
+        }
+        for number, price in enumerate(prices)
+    ]
+    source = write_tables(tmp_path, orders=rows, order_items=rows, customers=rows)
+    people = customer_rfm_clusters(spark, source).collect()
+    expected = [(float(price), 1 if price == "10" else 2) for price in prices]
+    assert [(person.monetary, person.cluster) for person in sorted(people)] == expected
+
+
 def test_recommended_prices_beat_the_category_median(spark, large_folder, warehouse):
     products = price_recommendation_model(spark, large_folder, warehouse).toPandas()
 

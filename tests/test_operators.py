@@ -1,4 +1,4 @@
-"""Quantiles, ranks, samples and row choices, against brute force."""
+"""Quantiles, ranks, samples, clusters and row choices, against brute force."""
 
 import random
 from collections import Counter
@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tillwise.operators.kmeans import cluster_of
 from tillwise.operators.lineage import temporary_table
 from tillwise.operators.quantiles import quantiles
 from tillwise.operators.ranking import range_blocks, rank_within, running_totals
@@ -102,6 +103,19 @@ def test_sample_depends_on_the_seed_but_not_on_order_or_splits(spark):
     assert drawn(counted, 100, seed=1) != sample
 
 
+def test_kmeans_finds_dense_groups_among_scattered_outliers(spark):
+    dice = np.random.default_rng(0)
+    centers = np.array([(-1, -1), (-1, 1), (1, -1), (1, 1)])
+    dense = centers.repeat(5000, axis=0) + dice.normal(scale=0.1, size=(20_000, 2))
+    rows = np.vstack([dense, dice.uniform(-6, 6, size=(400, 2))])
+    points = spark.createDataFrame(rows, ["x", "y"])
+
+    found = points.select(cluster_of(points, ["x", "y"], 4)).toArrow()[0].to_numpy()
+
+    by_group = found[:20_000].reshape(4, 5000)
+    assert sorted(map(set, by_group), key=min) == [{1}, {2}, {3}, {4}]
+
+
 def test_temporary_table_lives_in_the_shared_folder_until_its_block_ends(spark):
     with temporary_table(spark.range(3)) as stored:
         file = Path(urlparse(stored.inputFiles()[0]).path)

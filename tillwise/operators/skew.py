@@ -25,7 +25,7 @@ MAX_HOT_KEYS = 1000
 # Fewer hits in the sample are chance, or stand for too few rows to matter.
 _MIN_HITS = 10
 
-HotKeys = Sequence[str | None]
+HotKeys = Sequence[str | int | None]
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -1,41 +1,22 @@
-"""Customer groups by k-means on recency, frequency and spending.
-
-K-means needs dozens of passes. They run on a fine grid into which the people are summed first, so
-their cost does not grow with the people, who are then assigned to the centers in one pass.
-"""
+"""Customer groups by k-means on recency, frequency and spending."""
 
 from datetime import datetime
-from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.statistics import varies
+from tillwise.operators.kmeans import cluster_of
 from tillwise.operators.lineage import temporary_table
 from tillwise.operators.rows import decimals_as_doubles
 from tillwise.plans.marts.rfm import customer_rfm
-from tillwise.plans.models.training import PREDICTION_DECIMALS
 from tillwise.plans.thresholds import AS_OF
-from tillwise.session import run_together
 from tillwise.sources.tables import Source, open_tables
 from tillwise.sources.warehouse import Warehouse, or_scratch
 
 CLUSTERS = 4
 AXES = ("recency_z", "frequency_z", "monetary_z")
 
-# Cells are a twelfth of a standard deviation wide, up to four either way: under a million cells.
-_CELLS_PER_UNIT = 12
-_GRID_REACH = 4
-
-# The passes end once no center moves by more than this many standard deviations.
-_TOLERANCE = 0.003
-_MAX_PASSES = 200
-
-# About one start in three ends in a poor local optimum.
-_STARTS = 6
-
 
 def _standardized(people: DataFrame) -> DataFrame:
     values = (F.col("recency_days"), F.log("frequency"), F.log("monetary"))
@@ -50,51 +31,6 @@ def _standardized(people: DataFrame) -> DataFrame:
     )
 
 
-def _grid(points: DataFrame) -> DataFrame:
-    """Per occupied cell, the mean ``position`` of its ``people``.
-
-    The cells come in one sorted partition, because the seeded start depends on their order.
-    """
-    cell = (
-        F.expr(f"floor(least(greatest({axis}, -{_GRID_REACH}), {_GRID_REACH}) * {_CELLS_PER_UNIT})")
-        for axis in AXES
-    )
-    position = F.array(*(F.round(F.avg(axis), PREDICTION_DECIMALS) for axis in AXES))
-    return (
-        points.groupBy(*cell)
-        .agg(position.alias("position"), F.count("*").alias("people"))
-        .select("position", "people")
-        .repartition(1)
-        .sortWithinPartitions("position")
-    )
-
-
-def _best_model(cells: DataFrame, clusters: int) -> KMeansModel:
-    vectors = cells.withColumn("features", array_to_vector(F.col("position")))
-
-    def fit(seed: int) -> KMeansModel:
-        learner = KMeans(k=clusters, weightCol="people", tol=_TOLERANCE, maxIter=_MAX_PASSES)
-        return learner.setSeed(seed).fit(vectors)
-
-    starts = {f"seed {seed}": partial(fit, seed) for seed in range(_STARTS)}
-    models = run_together(cells.sparkSession, starts).values()
-    return min(models, key=lambda model: model.summary.trainingCost)
-
-
-def _nearest_center(points: DataFrame, clusters: int) -> Column:
-    with temporary_table(_grid(points)) as cells:
-        if cells.isEmpty():
-            return F.lit(1)
-        centers = _best_model(cells, clusters).clusterCenters()
-    distances = F.array(
-        *(
-            sum(F.pow(F.col(axis) - float(at), 2) for axis, at in zip(AXES, center, strict=True))
-            for center in centers
-        )
-    )
-    return F.array_position(distances, F.array_min(distances))
-
-
 def _numbered_by_spending(points: DataFrame, nearest: Column) -> Column:
     spending = points.groupBy(nearest).agg(F.avg("monetary")).collect()
     ascending = [center for center, _ in sorted(spending, key=lambda row: (row[1], row[0]))]
@@ -117,7 +53,7 @@ def customer_rfm_clusters(
     rfm = decimals_as_doubles(customer_rfm(open_tables(spark, source), as_of))
     with temporary_table(rfm) as people:
         points = _standardized(people)
-        cluster = _numbered_by_spending(points, _nearest_center(points, clusters))
+        cluster = _numbered_by_spending(points, cluster_of(points, AXES, clusters))
         assigned = points.withColumn("cluster", cluster)
         centers = assigned.groupBy("cluster").agg(
             F.count("*").alias("people"), *(F.avg(name).alias(name) for name in points.columns[1:])

@@ -115,13 +115,14 @@ def conflicting_keys(spark: SparkSession, source: Source) -> DataFrame:
     One row per table and key. A single version is harmless; with more, ``differing_columns`` says
     where they disagree.
 
-    The ids with a repeated key are found first, and only their rows are compared column by column.
+    A narrow pass over hashes of the keys finds the suspects, and only their rows are compared.
     """
     raw = open_tables(spark, source)
     key = ["table_name", "key_1", "key_2"]
     rows = stack(_keyed_rows(raw[table], table) for table in KEY_WIDTHS)
-    repeated = count_copies(rows, *key).where(F.col(COPIES) > 1).select("key_1").distinct()
-    suspects = lookup_join(rows, materialize(repeated), "key_1")
+    hashed = rows.withColumn("key_hash", F.xxhash64(*key))
+    repeated = count_copies(hashed, "key_hash").where(F.col(COPIES) > 1).drop(COPIES)
+    suspects = lookup_join(hashed, materialize(repeated), "key_hash")
     differing = map(_name_if_differing, range(len(rows.columns) - len(key)))
     return (
         count_copies(suspects, *rows.columns)

@@ -7,6 +7,7 @@ time may write to a table.
 """
 
 import os
+import re
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -27,6 +28,7 @@ DEFAULT_NAME = "tillwise"
 
 _FULL, _MORE = "full", "more"
 _NO_LABEL = "data"
+_VERSION = re.compile(rf"(?P<number>\d+)\.(?P<kind>{_FULL}|{_MORE})\.[\w-]+")
 
 
 class Warehouse:
@@ -44,7 +46,8 @@ class Warehouse:
         self.spark = spark
         self.root = StoragePath(spark, os.fspath(root)).absolute().rstrip("/")
         self.name = name
-        self._known_schemas: dict[str, StructType] = {}
+        # The folders that this object wrote need neither checking nor schema inference.
+        self._own_schemas: dict[str, StructType] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -76,14 +79,14 @@ class Warehouse:
 
     def folders(self, table: str) -> list[str]:
         """The folders that make up the table now. Any other under its path may be expired."""
-        home = StoragePath(self.spark, self._path(table))
         live = []
-        for name in reversed(home.names()):
-            if home.has(f"{name}/_SUCCESS"):
-                live.insert(0, f"{self._path(table)}/{name}")
-                if name.split(".")[1] == _FULL:
+        for version in reversed(self._versions(table)):
+            folder = f"{self._path(table)}/{version[0]}"
+            if folder in self._own_schemas or StoragePath(self.spark, folder).has("_SUCCESS"):
+                live.append(folder)
+                if version["kind"] == _FULL:
                     break
-        return live
+        return live[::-1]
 
     def replace(self, table: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
@@ -115,23 +118,30 @@ class Warehouse:
             raise ValueError(f"{table!r} is not <layer>.<table> with a layer of {list(LAYERS)}")
         return f"{self.root}/{layer}/{name}"
 
+    def _versions(self, table: str) -> list[re.Match]:
+        """The names of all writes to a table, complete or not, oldest first."""
+        names = StoragePath(self.spark, self._path(table)).names()
+        return list(filter(None, map(_VERSION.fullmatch, names)))
+
     def _labelled(self, table: str, label: str) -> list[str]:
         return [folder for folder in self.folders(table) if folder.endswith(f".{label}")]
 
     def _open(self, folders: list[str]) -> DataFrame:
-        schema = self._known_schemas.get(folders[-1])
+        schema = self._own_schemas.get(folders[-1])
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(*folders)
 
     def _write(self, table: str, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
         if label and (written := self._labelled(table, label)):
             return self._open(written)
-        earlier = StoragePath(self.spark, self._path(table)).names()
-        number = int(earlier[-1].partition(".")[0]) + 1 if earlier else 1
-        folder = f"{self._path(table)}/{number:010d}.{kind}.{label or _NO_LABEL}"
+        latest = max((int(version["number"]) for version in self._versions(table)), default=0)
+        name = f"{latest + 1:010d}.{kind}.{label or _NO_LABEL}"
+        if not _VERSION.fullmatch(name):
+            raise ValueError(f"the label {label!r} cannot be part of a folder's name")
+        folder = f"{self._path(table)}/{name}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(folder, mode="errorifexists")
-        self._known_schemas[folder] = rows.schema
+        self._own_schemas[folder] = rows.schema
         return self._open([folder])
 
 
