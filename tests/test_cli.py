@@ -45,7 +45,7 @@ def test_a_job_without_any_input_says_what_it_needs(run):
         run("record_counts")
 
 
-def test_a_folder_without_exports_does_not_empty_the_raw_layer(run, tmp_path):
+def test_a_folder_without_exports_is_an_error(run, tmp_path):
     with pytest.raises(SystemExit, match="no .*csv file"):
         run("load", tmp_path)
 

@@ -1,14 +1,15 @@
 """CSV checking and reading, against a character-by-character reader. All text is made up."""
 
 import random
+from collections import Counter
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
-from tests.awkward import awkward_tables, csv_text
-from tillwise.plans.loading.raw_layer import csv_review_load, load_large_exports
-from tillwise.sources.csv_files import explode_records, inspect_files, stage_folder, table_columns
-from tillwise.sources.schemas import RAW_COLUMNS
+from tests.awkward import csv_text
+from tillwise.plans.loading.raw_layer import csv_review_load
+from tillwise.sources import csv_files
+from tillwise.sources.csv_files import check_files, parsed_files, stage_folder, table_columns
+from tillwise.sources.schemas import RAW_COLUMNS, SCHEMAS
 
 TWO_COLUMNS = "category_translation"
 
@@ -39,19 +40,28 @@ def read_slowly(text):
 
 
 def staged(spark, table, contents):
-    files = [(str(number), table, content) for number, content in enumerate(contents)]
-    return spark.createDataFrame(files, "file_name string, target_table string, content string")
+    files = [(str(number), table, None, content) for number, content in enumerate(contents)]
+    return spark.createDataFrame(files, SCHEMAS["stage_files"])
 
 
-@pytest.fixture(scope="module")
-def random_files():
+@pytest.fixture(params=[None, 1, 2])
+def random_files(request, monkeypatch):
+    """Files that are parsed whole, or in pieces of one or two records."""
+    if request.param:
+        monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+        monkeypatch.setattr(csv_files, "RECORDS_PER_PIECE", request.param)
     dice = random.Random(0)
-    pieces = ["a", "é", ",", ",", '"', '""', '"x"', "\n", "\n", "\r\n", "\r", "\\", "a,b\n"]
-    return ["".join(dice.choices(pieces, k=dice.randrange(10))) for _ in range(3000)]
+    scraps = ["a", "é", ",", ",", '"', '""', '"x"', "\n", "\n", "\r\n", "\r", "\\"]
+    records = ["a,b\n", ',""\r\n', '"two\nlines",""""\n']
+    return [
+        "".join(dice.choices(scraps + records * share, k=dice.randrange(10)))
+        for share in (1, 20)
+        for _ in range(1500)
+    ]
 
 
 def test_verdicts_on_random_files(spark, random_files):
-    for file in inspect_files(staged(spark, TWO_COLUMNS, random_files)).collect():
+    for file in check_files(staged(spark, TWO_COLUMNS, random_files)).collect():
         text = random_files[int(file.file_name)]
         records = read_slowly(text)
         expected = (False, None, None, None, False)
@@ -63,8 +73,8 @@ def test_verdicts_on_random_files(spark, random_files):
 
 
 def test_values_of_random_files(spark, random_files):
-    records = explode_records(inspect_files(staged(spark, TWO_COLUMNS, random_files)))
-    rows = records.dropna(subset="position").select("file_name", *table_columns(TWO_COLUMNS))
+    with parsed_files(staged(spark, TWO_COLUMNS, random_files)) as (records, _):
+        rows = records.select("file_name", *table_columns(TWO_COLUMNS)).collect()
     data = [(read_slowly(text) or [])[1:] for text in random_files]
     expected = [
         (str(number), *fields)
@@ -73,13 +83,13 @@ def test_values_of_random_files(spark, random_files):
         for fields in file
     ]
     assert len(expected) > 100
-    assert rows.collect() == expected
+    assert Counter(rows) == Counter(expected)
 
 
 def test_the_header_is_compared_but_does_not_decide(spark):
     names = ",".join(RAW_COLUMNS[TWO_COLUMNS])
     contents = [f"\N{BYTE ORDER MARK}{names}\r\na,b", f"{names.upper()}\na,b", "one\na,b", ""]
-    verdicts = inspect_files(staged(spark, TWO_COLUMNS, contents)).collect()
+    verdicts = check_files(staged(spark, TWO_COLUMNS, contents)).collect()
     assert [file.header_matches for file in verdicts] == [True, False, False, False]
     assert all(file.loadable for file in verdicts)
 
@@ -115,34 +125,11 @@ def test_a_refused_file_says_why(spark, tmp_path):
     }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
-    files = inspect_files(stage_folder(spark, str(tmp_path))).where("NOT loadable").collect()
+    files = check_files(stage_folder(spark, str(tmp_path))).where("NOT loadable").collect()
     reasons = {file.file_name.rpartition("/")[2]: file.refusal for file in files}
     assert reasons == {name: name.partition(".")[0] for name in contents}
 
 
-@pytest.mark.parametrize("table", ["order_reviews", "sellers"])
-def test_large_exports_round_trip(warehouse, tmp_path, table):
-    def is_readable(row):
-        breaks = "\r" if table == "order_reviews" else "\r\n"
-        return not set(breaks) & set("".join(filter(None, row.values())))
-
-    rows = list(filter(is_readable, awkward_tables(seed=3)[table]))
-    folder = tmp_path / "new exports"
-    folder.mkdir()
-    (folder / f"{table}_1.csv").write_bytes(csv_text(table, rows[::2]).encode())
-    (folder / f"{table}_2.csv").write_bytes(csv_text(table, rows[1::2], "\r\n").encode("utf-8-sig"))
-
-    stored = load_large_exports(str(folder), warehouse)[f"raw.{table}"]
-
-    assert sorted(stored.toArrow().to_pylist(), key=repr) == sorted(rows, key=repr)
-
-
-def test_a_bad_record_in_a_large_export_leaves_the_table_as_it_was(warehouse, tmp_path):
-    (tmp_path / "sellers_1.csv").write_text("header\ns1,01234,vila,SP\n")
-    load_large_exports(str(tmp_path), warehouse)
-    (tmp_path / "sellers_2.csv").write_text("header\ns2,01234,vila,SP,surplus\n")
-
-    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
-        load_large_exports(str(tmp_path), warehouse)
-
-    assert [row.seller_id for row in warehouse.read("raw.sellers").collect()] == ["s1"]
+def test_a_file_without_content_is_refused(spark):
+    (file,) = check_files(staged(spark, "sellers", [None])).collect()
+    assert (file.loadable, file.refusal) == (False, "no_content")

@@ -45,7 +45,7 @@ def test_hot_keys_are_those_above_a_partitions_fair_share(lopsided):
     assert hot_keys(lopsided.limit(0), "key") == []
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "anti"])
 def test_salted_join_equals_a_plain_join_but_is_balanced(lopsided, as_if_large, how):
     parents = lopsided.select("key", F.length("key").alias("width")).distinct()
     plain = lopsided.join(parents, "key", how)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 import tillwise
 from tillwise.jobs import all_jobs
 from tillwise.operators.rows import stack
-from tillwise.plans.loading.raw_layer import load_large_exports, raw_layer_load
+from tillwise.plans.loading.exports import load_exports, load_large_exports
 from tillwise.session import build_session
 from tillwise.sources import catalog
 from tillwise.sources.csv_files import stage_folder
@@ -39,15 +39,14 @@ def _run_job(options: Namespace, warehouse: Warehouse) -> DataFrame:
 
 
 def _load(options: Namespace, warehouse: Warehouse) -> DataFrame:
-    files = stage_folder(warehouse.spark, options.folder)
-    if not files.inputFiles():
+    if not stage_folder(warehouse.spark, options.folder).inputFiles():
         raise SystemExit(f"there is no *.csv file under {options.folder}")
-    if options.large:
-        return stack(
-            rows.selectExpr(f"'{table}' AS table_name", "count(*) AS row_count")
-            for table, rows in load_large_exports(options.folder, warehouse).items()
-        )
-    return raw_layer_load(warehouse.spark, {"stage_files": files}, warehouse)
+    load = load_large_exports if options.large else load_exports
+    load(options.folder, warehouse)
+    return stack(
+        rows.selectExpr(f"'{table}' AS table_name", "count(*) AS row_count")
+        for table, rows in warehouse.layer("raw").items()
+    )
 
 
 def _sql(options: Namespace, warehouse: Warehouse) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Inner and left joins that stay balanced when one key holds much of the left side."""
+"""Inner, left and anti joins that stay balanced when one key holds much of the left side."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -7,18 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators.lineage import temporary_table
 from tillwise.operators.rows import stack
 from tillwise.session import run_together
 from tillwise.sources import catalog
-from tillwise.sources.csv_files import (
-    VERDICT_COLUMNS,
-    explode_records,
-    exports_by_table,
-    inspect_files,
-    read_exports,
-    table_columns,
-)
+from tillwise.sources.csv_files import VERDICT_COLUMNS, check_files, parsed_files, table_columns
 from tillwise.sources.schemas import RAW_COLUMNS
 from tillwise.sources.tables import Source, open_tables
 from tillwise.sources.warehouse import Warehouse, or_scratch
@@ -27,32 +19,27 @@ log = logging.getLogger(__name__)
 
 # One row per file that was offered, loaded or refused, with the verdict on it.
 LOAD_HISTORY = "audit.load_history"
-
-
-def _history(records: DataFrame) -> DataFrame:
-    null_cells = F.array_size("fields") - F.array_size(F.array_remove("fields", ""))
-    file = ["file_name", "target_table", "arrived_at", *VERDICT_COLUMNS, "refusal"]
-    return records.groupBy(file).agg(
-        F.count("position").alias("rows_loaded"),
-        F.coalesce(F.sum(null_cells), F.lit(0)).alias("null_cells"),
-    )
+HISTORY_SCHEMA = """
+    file_name string, target_table string, arrived_at timestamp_ntz, quoting_ok boolean,
+    header_matches boolean, records bigint, bad_records bigint, first_bad_record bigint,
+    loadable boolean, refusal string, rows_loaded bigint, null_cells bigint
+"""
 
 
 def load_files(files: DataFrame, write: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
     """Write the records of all loadable files to their raw tables and return the load history.
 
-    ``write`` is a warehouse's ``replace`` or ``append``. The files are parsed once, into a scratch
-    table of which each raw table reads only its own partition. The history is written last, so a
-    file that is in the history is in its table.
+    ``write`` is a warehouse's ``replace`` or ``append``. The history is written last, so a file
+    that is in the history is in its table.
     """
-    with temporary_table(explode_records(inspect_files(files)), "target_table") as records:
+    with parsed_files(files) as (records, verdicts):
 
         def load(table: str) -> DataFrame:
-            rows = records.where((F.col("target_table") == table) & F.isnotnull("position"))
-            return write(f"raw.{table}", rows.select(table_columns(table)))
+            rows = records.where(F.col("target_table") == table).select(table_columns(table))
+            return write(f"raw.{table}", rows)
 
         run_together(files.sparkSession, {table: partial(load, table) for table in RAW_COLUMNS})
-        history = write(LOAD_HISTORY, _history(records))
+        history = write(LOAD_HISTORY, verdicts)
     if refused := dict(history.where("NOT loadable").groupBy("refusal").count().collect()):
         log.warning("refused files, which %s lists: %s", LOAD_HISTORY, refused)
     return history
@@ -88,7 +75,7 @@ def csv_file_validation(spark: SparkSession, source: Source) -> DataFrame:
     their figures are null.
     """
     files = open_tables(spark, source)["stage_files"]
-    return inspect_files(files).select("file_name", "target_table", *VERDICT_COLUMNS)
+    return check_files(files).select("file_name", "target_table", *VERDICT_COLUMNS)
 
 
 def raw_layer_load(
@@ -118,20 +105,6 @@ def raw_layer_load(
     )
 
 
-def load_large_exports(folder: str, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Replace the raw tables that a folder has CSV exports for, however large a single file is.
-
-    Records are streamed instead of checked file by file, so a bad one fails the load of its table,
-    which then stays as it was.
-    """
-    return warehouse.replace_all(
-        {
-            f"raw.{table}": partial(read_exports, warehouse.spark, paths, table)
-            for table, paths in exports_by_table(warehouse.spark, folder).items()
-        }
-    )
-
-
 def csv_review_load(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -142,9 +115,7 @@ def csv_review_load(
     """
     warehouse = or_scratch(spark, warehouse)
     files = open_tables(spark, source)["stage_files"].where("target_table = 'order_reviews'")
-    with temporary_table(explode_records(inspect_files(files))) as records:
-        refused = records.where("NOT loadable").drop("position", "fields")
-        warehouse.replace("audit.refused_review_files", refused)
-        columns = ["file_name", *table_columns("order_reviews")]
-        reviews = records.where(F.isnotnull("position")).select(columns)
+    with parsed_files(files) as (records, verdicts):
+        warehouse.replace("audit.refused_review_files", verdicts.where("NOT loadable"))
+        reviews = records.select("file_name", *table_columns("order_reviews"))
         return warehouse.replace("raw.reviews_by_file", reviews)

@@ -1,29 +1,27 @@
 """CSV exports (RFC 4180): checking whole files and reading their records without altering a value.
 
 Spark's CSV reader cannot refuse one file and go on with the rest, accepts stray quotes, and
-rewrites line breaks inside quoted text. Staged files are therefore split by two patterns, evaluated
-in the JVM on the executors, one file per row.
+rewrites line breaks inside quoted text. Staged files are therefore split by patterns, evaluated in
+the JVM. Files are cut into pieces of whole records and these are shuffled, so that one large file
+is parsed by many tasks.
 """
 
 import json
+import re
 from collections import defaultdict
-from urllib.parse import unquote
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.operators.joins import lookup_join
+from tillwise.operators.lineage import temporary_table
 from tillwise.sources.schemas import RAW_COLUMNS, text_schema
 
-# All quantifiers are possessive, so matching takes linear time and no stack however long a field.
-_QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
-_BARE_FIELD = r'(?:[^",\r\n]++|\r(?!\n))*+'
-_FIELD = f"(?>{_QUOTED_FIELD}|{_BARE_FIELD})"
-
-# Group 1 is a record with its line end. Where none fits, the rest of the file gives one empty text.
-_NEXT_RECORD = rf"\G(?!\z)(?:({_FIELD}(?:,{_FIELD})*+(?:\r?\n|\z))|(?s:.++))"
-_NEXT_FIELD = rf"\G,({_FIELD})"
-
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# A file up to this size is one piece. A larger one is cut after every so many records.
+WHOLE_FILE_BYTES = 2**18
+RECORDS_PER_PIECE = 1000
 
 VERDICT_COLUMNS = (
     "quoting_ok",
@@ -34,6 +32,22 @@ VERDICT_COLUMNS = (
     "loadable",
 )
 
+# All quantifiers are possessive, so matching takes linear time and no stack however long a field.
+_QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
+_BARE_FIELD = r'(?:[^",\r\n]++|\r(?!\n))*+'
+_FIELD = f"(?>{_QUOTED_FIELD}|{_BARE_FIELD})"
+
+# Group 1 is a record with its line end. Where none fits, the rest of the text gives one empty one.
+_NEXT_RECORD = rf"\G(?!\z)(?:({_FIELD}(?:,{_FIELD})*+(?:\r?\n|\z))|(?s:.++))"
+_NEXT_FIELD = rf"\G,({_FIELD})"
+
+# Any text up to a line end outside quotes. Where the quoting is sound, that is one record.
+_UNCHECKED_RECORD = r'(?:[^"\n]++|"[^"]*+"?+)*+\n?+'
+
+_FILE_COLUMNS = ("file_name", "target_table", "arrived_at")
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_GLOB_CHARACTER = re.compile(r"[\\*?{}\[\]]")
+
 
 def _fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_FIELD), 1)
@@ -45,57 +59,112 @@ def _value(field: Column) -> Column:
     return F.when(field.startswith('"'), unquoted).when(field != "", field)
 
 
-def _refusal() -> Column:
+def _layout() -> Column:
+    """The column names of a file's target table; null if there is no such table."""
+    layouts = F.from_json(F.lit(json.dumps(RAW_COLUMNS)), "map<string, array<string>>")
+    return F.try_element_at(layouts, "target_table")
+
+
+def _pieces(files: DataFrame) -> DataFrame:
+    """Each file as at least one numbered piece of ``text``, with any ``defect`` of the whole."""
+    content = F.col("content")
+    defect = (
+        F.when(_layout().isNull(), "unknown_table")
+        .when(content.isNull(), "no_content")
+        .when(~F.is_valid_utf8(content), "not_utf8")
+    )
+    next_piece = rf"\G(?!\z)(?:{_UNCHECKED_RECORD}){{1,{RECORDS_PER_PIECE}}}+"
+    cut = F.regexp_extract_all(content, F.lit(next_piece), 0)
+    texts = F.when(F.octet_length(content) > WHOLE_FILE_BYTES, cut).otherwise(F.array(content))
     return (
-        F.when(F.isnull("layout"), "unknown_table")
-        .when(~F.is_valid_utf8("content"), "not_utf8")
-        .when(~F.col("quoting_ok"), "broken_quoting")
-        .when(F.col("bad_records") > 0, "wrong_field_count")
+        files.withColumn("defect", defect)
+        .select(*_FILE_COLUMNS, "defect", F.posexplode(texts).alias("piece", "text"))
+        .repartition("file_name", "piece")
     )
 
 
-def inspect_files(files: DataFrame) -> DataFrame:
-    """Replace each file's ``content`` by the verdict on it and ``data``, its split data records.
-
-    A file is loadable if it is UTF-8, its quoting is sound and all its data records have as many
-    fields as its target table has columns; otherwise ``refusal`` says why not. Fields bind by
-    position, so the header may say anything.
-    """
-    content, lines, misfits = F.col("content"), F.col("lines"), F.col("misfits")
-    layout, quoting_ok = F.col("layout"), F.col("quoting_ok")
-    layouts = F.from_json(F.lit(json.dumps(RAW_COLUMNS)), "map<string, array<string>>")
-    unmarked = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2)))
-    data = F.transform(F.slice(lines, 2, F.size(lines)), _fields)
+def _inspected_pieces(files: DataFrame) -> DataFrame:
+    """Figures on each piece, and in ``data`` its split data records if nothing is wrong with it."""
+    text, lines, misfits = F.col("text"), F.col("lines"), F.col("misfits")
+    has_header = F.col("piece") == 0
+    skipped = has_header.cast("int")
+    unmarked = F.when(has_header & text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2)))
     header = F.transform(_fields(F.get(lines, 0)), _value)
+    records_before = F.col("piece").cast("long") * RECORDS_PER_PIECE + skipped - 1
+    first_misfit = F.nullif(F.array_position(misfits, True), F.lit(0))
+    cells = F.flatten("data")
+    is_sound = F.isnull("defect") & F.col("quoting_ok") & (F.col("bad_records") == 0)
     return (
-        files.withColumn("layout", F.try_element_at(layouts, "target_table"))
-        .withColumn("lines", F.regexp_extract_all(unmarked.otherwise(content), F.lit(_NEXT_RECORD)))
-        .withColumn("quoting_ok", ~F.array_contains(lines, ""))
-        .withColumn("data", F.when(quoting_ok, data))
-        .withColumn("misfits", F.transform("data", lambda fields: F.size(fields) != F.size(layout)))
+        _pieces(files)
+        .withColumn("lines", F.regexp_extract_all(unmarked.otherwise(text), F.lit(_NEXT_RECORD), 1))
+        .withColumn("width", F.array_size(_layout()))
+        .withColumn("data", F.transform(F.slice(lines, 1 + skipped, F.size(lines)), _fields))
+        .withColumn("misfits", F.transform("data", lambda fields: F.size(fields) != F.col("width")))
         .withColumns(
             {
-                "header_matches": F.when(quoting_ok, F.coalesce(header == layout, F.lit(False))),
-                "records": F.array_size("data").cast("long"),
-                "bad_records": F.array_size(F.array_remove(misfits, False)).cast("long"),
-                "first_bad_record": F.nullif(F.array_position(misfits, True), F.lit(0)),
+                "quoting_ok": ~F.array_contains(lines, ""),
+                "header_matches": has_header & header.eqNullSafe(_layout()),
+                "records": F.array_size("data"),
+                "bad_records": F.array_size(F.array_remove(misfits, False)),
+                "first_bad_record": records_before + first_misfit,
+                "null_cells": F.array_size(cells) - F.array_size(F.array_remove(cells, "")),
             }
         )
-        .withColumn("refusal", _refusal())
-        .withColumn("loadable", F.isnull("refusal"))
-        .drop("content", "layout", "lines", "misfits")
+        .withColumn("data", F.when(is_sound, F.col("data")))
+        .drop("text", "lines", "width", "misfits")
     )
 
 
-def explode_records(inspected: DataFrame) -> DataFrame:
-    """One row per data record of each loadable file, with its ``position`` and ``fields``.
+def _verdicts(pieces: DataFrame) -> DataFrame:
+    defect, quoting_ok = F.max("defect"), F.bool_and("quoting_ok")
+    broken = F.when(~quoting_ok, "broken_quoting")
+    refusal = F.coalesce(defect, broken.when(F.sum("bad_records") > 0, "wrong_field_count"))
+    figures = {
+        "header_matches": F.bool_or("header_matches"),
+        "records": F.sum("records"),
+        "bad_records": F.sum("bad_records"),
+        "first_bad_record": F.min("first_bad_record"),
+    }
+    is_legible, loadable = defect.isNull() & quoting_ok, refusal.isNull()
+    return pieces.groupBy(*_FILE_COLUMNS).agg(
+        quoting_ok.alias("quoting_ok"),
+        *(F.when(is_legible, figure).alias(name) for name, figure in figures.items()),
+        loadable.alias("loadable"),
+        refusal.alias("refusal"),
+        F.when(loadable, F.sum("records")).otherwise(0).alias("rows_loaded"),
+        F.when(loadable, F.sum("null_cells")).otherwise(0).alias("null_cells"),
+    )
+
+
+def check_files(files: DataFrame) -> DataFrame:
+    """The verdict on each staged file.
+
+    A file is ``loadable`` if it is UTF-8, its quoting is sound and all its data records have as
+    many fields as its target table has columns; otherwise ``refusal`` says why not. Fields bind by
+    position, so the header may say anything.
+    """
+    return _verdicts(_inspected_pieces(files))
+
+
+@contextmanager
+def parsed_files(files: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Parse staged files once, and give the records of the loadable ones and the verdicts on all.
 
-    A refused or empty file keeps one row with both null, so that one pass yields the records and
-    the load history.
+    A record has its ``file_name``, ``target_table`` and ``fields``. The records lie in a scratch
+    table, of which a filter on the target table reads only its own partition.
     """
-    records = F.posexplode_outer(F.when(F.col("loadable"), F.col("data")))
-    kept = (name for name in inspected.columns if name != "data")
-    return inspected.select(*kept, records.alias("position", "fields"))
+    # A piece without records keeps one row, so that the verdicts can be read from the same table.
+    numbered = F.posexplode_outer("data").alias("position", "fields")
+    exploded = _inspected_pieces(files).select("*", numbered).drop("data")
+    with temporary_table(exploded, "target_table") as rows:
+        pieces = rows.where("position IS NULL OR position = 0")
+        verdicts = _verdicts(pieces)
+        # Only a refused file that was cut can have sound pieces, whose records must go as well.
+        cut_files = pieces.where("piece = 1").select("file_name")
+        spoiled = cut_files.join(verdicts.where("NOT loadable"), "file_name", "semi")
+        with temporary_table(spoiled) as refused:
+            records = lookup_join(rows.where(F.isnotnull("position")), refused, "file_name", "anti")
+            yield records.select("file_name", "target_table", "fields"), verdicts
 
 
 def table_columns(table: str) -> list[Column]:
@@ -122,10 +191,10 @@ def stage_folder(spark: SparkSession, path: str) -> DataFrame:
 def exports_by_table(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """The paths of the ``*.csv`` files under a folder by their table. No content is read."""
     paths = defaultdict(list)
-    for uri, table in stage_folder(spark, path).select("file_name", "target_table").collect():
+    for file, table in stage_folder(spark, path).select("file_name", "target_table").collect():
         if table is None:
-            raise ValueError(f"the name of {uri} mentions none of {list(RAW_COLUMNS)}")
-        paths[table].append(unquote(uri))
+            raise ValueError(f"the name of {file} mentions none of {list(RAW_COLUMNS)}")
+        paths[table].append(file)
     return paths
 
 
@@ -135,7 +204,7 @@ def read_exports(spark: SparkSession, paths: list[str], table: str) -> DataFrame
     Only reviews may hold line breaks. The files of the other tables can be split among tasks.
     """
     return spark.read.csv(
-        paths,
+        [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths],
         schema=text_schema(table),
         header=True,
         escape='"',
