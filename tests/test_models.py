@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, run_sql, write_tables
 from tillwise.plain_sql import with_definitions
 from tillwise.plans.models.category_model import product_recategorization
 from tillwise.plans.models.clusters import customer_rfm_clusters
-from tillwise.plans.models.demand import category_demand_forecast
+from tillwise.plans.models.demand import category_demand_forecast, demand_outlook
 from tillwise.plans.models.price_model import price_recommendation_model
 from tillwise.plans.models.price_plan import dynamic_price_plan
 from tillwise.plans.models.risk_model import low_score_risk_model
@@ -173,6 +173,17 @@ def test_the_forecast_beats_last_years_mean(spark, large_folder, warehouse):
     assert reported[1:] == pytest.approx((forecast_error, baseline_error))
 
 
+def test_the_months_before_a_category_was_launched_are_no_low_season(spark):
+    history = [date(2023 + at // 12, at % 12 + 1, 1) for at in range(21)]
+    rows = [("old", month, 100_000) for month in history]
+    rows += [("new", month, 1000) for month in history[-3:]]
+    monthly = spark.createDataFrame(rows, "category string, month date, items long")
+
+    outlook = demand_outlook(monthly, date(2024, 10, 1), 12).where("category = 'new'").collect()
+
+    assert [row.expected_items for row in outlook] == pytest.approx([1000] * 12, rel=0.02)
+
+
 def test_later_sales_do_not_reach_the_forecast(spark, awkward_folder):
     raw = open_tables(spark, awkward_folder)
     later = with_definitions("SELECT order_id FROM delivered WHERE month >= '2024-10-01'")

@@ -52,7 +52,7 @@ def test_running_totals_continue_across_blocks(spark, settings):
     assert {row.amount_total for row in found} == {found[-1].amount_running}
 
 
-@pytest.mark.parametrize("hot", [[], ["a", None]])
+@pytest.mark.parametrize("hot", [{}, {"a": 2, None: 2}])
 def test_ranks_are_the_same_whichever_groups_are_split(spark, hot):
     dice = random.Random(0)
     rows = [(dice.choice(["a", "b", None]), dice.randint(-20, 2000) // 7) for _ in range(300)]

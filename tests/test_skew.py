@@ -40,9 +40,9 @@ def largest_task_share(rows):
 
 
 def test_hot_keys_are_those_above_a_partitions_fair_share(lopsided):
-    assert set(hot_keys(lopsided, "key")) == {"hot", None}
-    assert hot_keys(lopsided.where("key != 'hot'"), "key") == []
-    assert hot_keys(lopsided.limit(0), "key") == []
+    assert hot_keys(lopsided, "key") == pytest.approx({"hot": 8 / 3, None: 8 / 3}, rel=0.2)
+    assert hot_keys(lopsided.where("key != 'hot'"), "key") == {}
+    assert hot_keys(lopsided.limit(0), "key") == {}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "anti"])
@@ -55,7 +55,7 @@ def test_salted_join_equals_a_plain_join_but_is_balanced(lopsided, as_if_large,
     assert largest_task_share(salted) < 0.25 < 1 / 3 < largest_task_share(plain)
 
 
-@pytest.mark.parametrize("hot", [[], ["hot"]])
+@pytest.mark.parametrize("hot", [{}, {"hot": 2}])
 def test_distinct_by_equals_distinct(lopsided, hot):
     assert_same_rows(distinct_by(lopsided, "key", hot).toArrow(), lopsided.distinct().toArrow())
 
@@ -98,7 +98,7 @@ def lopsided_folder(tmp_path_factory):
         for row in tables[table]:
             for name in columns:
                 row[name] = dice.choices([f"{name[0]}1", None, row[name]], [5, 3, 7])[0]
-    tables["orders"].append({"order_id": "o1", "order_status": "delivered"})
+    tables["orders"] += [{"order_id": "o1", "order_status": "delivered"}] * 200
     return write_tables(tmp_path_factory.mktemp("lopsided"), **tables)
 
 
@@ -106,6 +106,7 @@ def lopsided_folder(tmp_path_factory):
     "name",
     [
         "category_revenue_top20",
+        "conflicting_keys",
         "price_score_rows",
         "price_score_correlation",
         "order_fact",

@@ -8,6 +8,8 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward import awkward_tables
 from tests.support import StoppingWarehouse, add_file, assert_matches_plain_sql, write_tables
 from tillwise.plans.loading.raw_layer import LOAD_HISTORY
+from tillwise.sources.tables import file_name
+from tillwise.streaming import orders
 from tillwise.streaming.files import stream_file_ingest
 from tillwise.streaming.items import (
     MONTHLY_SALES,
@@ -25,8 +27,7 @@ from tillwise.streaming.runner import Pace
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
-
-@pytest.mark.parametrize(
+each_stream = pytest.mark.parametrize(
     ("job", "table", "last_written"),
     [
         (stream_file_ingest, "stage_files", LOAD_HISTORY),
@@ -36,9 +37,13 @@ FILE_BY_FILE = Pace(files_per_batch=1)
         (stream_order_status, "order_updates", STATUS_COUNTS),
     ],
 )
+
+
+@each_stream
 def test_a_stream_survives_stops_on_either_side_of_its_last_write(
-    spark, tmp_path, warehouse, job, table, last_written
+    spark, tmp_path, warehouse, monkeypatch, job, table, last_written
 ):
+    monkeypatch.setattr(orders, "BATCHES_PER_COMPACTION", 1)
     tables = awkward_tables(seed=5)
     rows = tables[table]
     source = write_tables(tmp_path / "source", **{**tables, table: rows[0::3]})
@@ -55,6 +60,32 @@ def test_a_stream_survives_stops_on_either_side_of_its_last_write(
     assert_matches_plain_sql(job, job(spark, source, warehouse, FILE_BY_FILE), source)
 
 
+@each_stream
+def test_a_stream_may_start_before_its_first_file(
+    spark, tmp_path, warehouse, job, table, last_written
+):
+    tables = awkward_tables(seed=5, scale=0.5)
+    source = tmp_path / "source"
+    (source / file_name(table)).mkdir(parents=True)
+    for other in tables.keys() - {table}:
+        add_file(source, other, tables[other])
+    assert job(spark, source, warehouse).isEmpty()
+    assert warehouse.exists(last_written)
+
+    add_file(source, table, tables[table])
+
+    assert_matches_plain_sql(job, job(spark, source, warehouse), source)
+
+
+def test_a_stream_does_not_go_on_without_its_checkpoint(
+    spark, awkward_folder, tmp_path, warehouse, monkeypatch
+):
+    stream_order_status(spark, awkward_folder, warehouse)
+    monkeypatch.setattr(warehouse, "checkpoint_path", lambda table: str(tmp_path / "lost"))
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        stream_order_status(spark, awkward_folder, warehouse)
+
+
 def test_items_count_once_however_late_they_come_again(spark, tmp_path, warehouse):
     tables = awkward_tables(seed=6)
     items = tables["order_items"]

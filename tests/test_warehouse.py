@@ -36,7 +36,7 @@ def test_each_label_is_appended_once(spark, warehouse):
 
     warehouse.replace("raw.numbers", spark.range(5, 6))
     assert ids(warehouse.read("raw.numbers")) == [5]
-    assert not warehouse.holds("raw.numbers", "a")
+    assert "a" not in warehouse.labels("raw.numbers")
 
 
 @pytest.mark.parametrize("table", ["numbers", "gold.numbers", "raw.../elsewhere"])

@@ -57,9 +57,9 @@ def comparable_mean(total: Column | str, count: Column | str) -> Column:
 
 
 def settled(value: Column) -> Column:
-    """A computed double as a decimal of nine places, without the noise in its last bits.
+    """A computed double as a decimal of ten places, without the noise in its last bits.
 
     Square roots cannot be kept exact. Settling one puts a bound that is truly 10.005 back on that
     value, so that a price on it is not beyond it and it rounds up.
     """
-    return value.cast("decimal(28,9)")
+    return value.cast("decimal(29,10)")

@@ -1,28 +1,40 @@
 """Inner, left and anti joins that stay balanced when one key holds much of the left side."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.skew import HotKeys, hot_keys, is_hot, is_small
-from tillwise.session import shuffle_partitions
+from tillwise.operators.skew import HotKeys, hot_keys, is_small
 
 # Salts are hashed to partitions. With only one each, chance would put several in the same.
-_SALTS_PER_PARTITION = 4
+_SALTS_PER_PARTITION = 16
+
+
+def _number_of_salts(key: str, hot: HotKeys) -> Column:
+    salts = {value: math.ceil(size * _SALTS_PER_PARTITION) for value, size in hot.items()}
+    number = F.when(F.isnull(key), salts.pop(None, 1))
+    if salts:
+        by_key = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
+        number = number.when(F.col(key).isin(*salts), by_key[F.col(key)])
+    return number.otherwise(1)
 
 
 def salted_join(
     left: DataFrame, right: DataFrame, key: str, hot: HotKeys, how: str = "inner"
 ) -> DataFrame:
-    """Equi-join that spreads the left rows of the hot keys over all shuffle partitions.
+    """Equi-join that spreads the left rows of each hot key over as many tasks as they would fill.
+
+    Only the right rows of those keys are replicated, in proportion to the key's size, so the copies
+    of a table with unique keys are bounded by the number of partitions. Without hot keys this is a
+    plain join, which reuses any partitioning.
 
-    Only the right rows of those keys are replicated. The salt is the number of a row's partition:
-    unlike a hash it also spreads identical rows, and unlike a random number it is the same when a
-    lost task runs again. Without hot keys this is a plain join, which reuses any partitioning.
+    The salt is the number of a row's partition: unlike a hash it also spreads identical rows, and
+    unlike a random number it is the same when a lost task runs again.
     """
     if not hot:
         return left.join(right, key, how)
-    many = _SALTS_PER_PARTITION * shuffle_partitions(left.sparkSession)
-    salts = F.when(is_hot(key, hot), many).otherwise(1)
+    salts = _number_of_salts(key, hot)
     salted = left.withColumn("salt", F.spark_partition_id() % salts)
     replicated = right.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(replicated, [key, "salt"], how).drop("salt")

@@ -3,7 +3,7 @@
 Everything here changes only how rows are spread over tasks, never which rows come out.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -25,7 +25,8 @@ MAX_HOT_KEYS = 1000
 # Fewer hits in the sample are chance, or stand for too few rows to matter.
 _MIN_HITS = 10
 
-HotKeys = Sequence[str | int | None]
+# Each hot key with the number of average shuffle partitions that its rows would fill.
+HotKeys = Mapping[str | int | None, float]
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -41,11 +42,15 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     They are estimated from a sample of the one column, so pass a stored table, not a long plan.
     """
     if is_small(rows):
-        return []
+        return {}
     counts = count_copies(rows.select(key).sample(SAMPLE_SHARE, seed=0), key, name="hits")
     fair_share = grand_total(counts, "hits") / shuffle_partitions(rows.sparkSession)
-    overfull = counts.where(F.col("hits") > F.greatest(fair_share, F.lit(_MIN_HITS)))
-    return [value for value, _ in overfull.orderBy(F.desc("hits")).take(MAX_HOT_KEYS)]
+    overfull = (
+        counts.where(F.col("hits") > _MIN_HITS)
+        .select(key, (F.col("hits") / fair_share).alias("partitions"))
+        .where("partitions > 1")
+    )
+    return dict(overfull.orderBy(F.desc("partitions")).take(MAX_HOT_KEYS))
 
 
 def is_hot(key: str, hot: HotKeys) -> Column:

@@ -61,7 +61,7 @@ def warehouse_refresh(
 
     catalog.create_layers(warehouse)
     loaded = [LOAD_HISTORY, *(f"raw.{table}" for table in RAW_COLUMNS)]
-    if not all(warehouse.holds(table, label) for table in loaded):
+    if not all(label in warehouse.labels(table) for table in loaded):
         load_files(files, partial(warehouse.replace, label=label))
     raw = warehouse.layer("raw")
     checks = {f"audit.{check.__name__}": partial(check, spark, raw) for check in LOAD_CHECKS}

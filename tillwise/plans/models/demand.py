@@ -43,50 +43,61 @@ def _yearly_growth(market: dict[int, int]) -> float:
     return min(max(median(ratios or [1.0]), lowest), highest)
 
 
-def _market_seasons(market: dict[int, int], growth: float) -> tuple[list[float], list[int]]:
-    """Per season, the marketplace's index and the number of years in which it had sales.
+def _season(age: Column) -> Column:
+    """The month of the year, counted from 0 for the one that follows the history."""
+    return F.pmod(-age, F.lit(_YEAR))
 
-    Season 0 is the month of the year that follows the history.
-    """
+
+def _market_indexes(market: dict[int, int], growth: float) -> list[float]:
+    """Per season, the marketplace's sales against an average month; 1 if it has not seen any."""
     seasons = [[] for _ in range(_YEAR)]
     for age, items in sorted(market.items()):
         seasons[-age % _YEAR].append(items * growth ** (age / _YEAR))
     usual = fmean([fmean(years) for years in seasons if years] or [1.0])
-    return [fmean(years) / usual if years else 1.0 for years in seasons], list(map(len, seasons))
+    return [fmean(years) / usual if years else 1.0 for years in seasons]
 
 
 def demand_outlook(monthly: DataFrame, start: date, months: int) -> DataFrame:
     """``season_index`` and ``expected_items`` per category for some months from ``start`` on.
 
     Only the rows of ``monthly`` (category, month, items) before ``start`` are used. Growth is taken
-    out of them first, so that late months of a year do not pass for a season. A category with few
-    sales leans on the pattern of the whole marketplace.
+    out of them first, so that late months of a year do not pass for a season. A category is judged
+    by the months since its first sale, and with few sales it leans on the marketplace's pattern.
     """
     history = monthly.withColumn("age", _age(start)).where("age > 0")
-    recent = F.col("age") <= HISTORY_MONTHS
-    market = dict(history.where(recent).groupBy("age").sum("items").collect())
+    age = F.col("age")
+    market = dict(history.where(age <= HISTORY_MONTHS).groupBy("age").sum("items").collect())
     growth = _yearly_growth(market)
-    market_index, years_seen = map(F.lit, _market_seasons(market, growth))
-    seasons_seen = len({age % _YEAR for age in market}) or 1
-
-    season = F.pmod(-F.col("age"), F.lit(_YEAR))
-    at_present_size = F.when(recent, F.col("items") * F.pow(F.lit(growth), F.col("age") / _YEAR))
-    by_season = (F.expr(f"ifnull(sum(if(season = {at}, sized, 0)), 0)") for at in range(_YEAR))
-    level = F.sum(F.try_divide("sized", F.get(years_seen, "season"))) / seasons_seen
+    market_index = F.lit(_market_indexes(market, growth))
+    market_ages = F.lit(sorted(market)).cast("array<int>")
+
+    at_present_size = F.col("items") * F.pow(F.lit(growth), age / _YEAR)
+    sized = F.when(age <= HISTORY_MONTHS, at_present_size).otherwise(0)
+    by_season = (F.expr(f"sum(if(season = {at}, sized, 0))") for at in range(_YEAR))
+    seasons_open = F.transform(F.filter(market_ages, lambda at: at <= F.col("launch")), _season)
+    exposure = F.aggregate("seasons_open", F.lit(0.0), lambda total, at: total + market_index[at])
     categories = (
-        history.withColumns({"season": season, "sized": at_present_size})
+        history.withColumns({"season": _season(age), "sized": sized})
         .groupBy("category")
-        .agg(F.array(*by_season).alias("seen"), F.coalesce(level, F.lit(0.0)).alias("level"))
+        .agg(
+            F.max(age).alias("launch"),
+            F.sum("sized").alias("sold"),
+            F.array(*by_season).alias("sold_by_season"),
+        )
+        .withColumn("seasons_open", seasons_open)
+        .withColumn("level", F.coalesce(F.try_divide("sold", exposure), F.lit(0.0)))
     )
 
-    ahead = F.col("ahead")
-    seen, usual, years = (F.get(each, ahead % _YEAR) for each in ("seen", market_index, years_seen))
-    index = (seen + SEASON_PRIOR_ITEMS * usual) / (F.col("level") * years + SEASON_PRIOR_ITEMS)
+    ahead, level = F.col("ahead"), F.col("level")
+    season = ahead % _YEAR
+    years_open = F.size(F.filter("seasons_open", lambda at: at == season))
+    seen = F.col("sold_by_season")[season] + SEASON_PRIOR_ITEMS * market_index[season]
+    index = seen / (level * years_open + SEASON_PRIOR_ITEMS)
     return categories.withColumn("ahead", F.explode(F.lit(list(range(months))))).select(
         "category",
         F.add_months(F.lit(start), ahead).alias("month"),
         index.alias("season_index"),
-        (F.col("level") * index * F.pow(F.lit(growth), ahead / _YEAR)).alias("expected_items"),
+        (level * index * F.pow(F.lit(growth), ahead / _YEAR)).alias("expected_items"),
     )
 
 

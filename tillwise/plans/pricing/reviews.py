@@ -12,7 +12,7 @@ from tillwise.sources.schemas import REVIEW_SCORES
 from tillwise.sources.tables import Source, open_tables
 
 # Amounts times this are whole numbers. Dividing those gives equal doubles for equal ratios.
-_TO_WHOLE = 1_000_000
+_TO_WHOLE = 10**10
 
 
 def review_grain_scores(spark: SparkSession, source: Source) -> DataFrame:

@@ -46,8 +46,9 @@ class Warehouse:
         self.spark = spark
         self.root = StoragePath(spark, os.fspath(root)).absolute().rstrip("/")
         self.name = name
-        # The folders that this object wrote need neither checking nor schema inference.
-        self._own_schemas: dict[str, StructType] = {}
+        # A complete folder never changes, so what is known about it stays true.
+        self._complete: set[str] = set()
+        self._schemas: dict[str, StructType] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -73,16 +74,17 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return bool(self.folders(table))
 
-    def holds(self, table: str, label: str) -> bool:
-        """Whether a write with this label is part of the table."""
-        return bool(self._labelled(table, label))
+    def labels(self, table: str) -> list[str]:
+        """The labels of the writes that are part of the table."""
+        return [folder.rpartition(".")[2] for folder in self.folders(table)]
 
     def folders(self, table: str) -> list[str]:
         """The folders that make up the table now. Any other under its path may be expired."""
         live = []
         for version in reversed(self._versions(table)):
             folder = f"{self._path(table)}/{version[0]}"
-            if folder in self._own_schemas or StoragePath(self.spark, folder).has("_SUCCESS"):
+            if folder in self._complete or StoragePath(self.spark, folder).has("_SUCCESS"):
+                self._complete.add(folder)
                 live.append(folder)
                 if version["kind"] == _FULL:
                     break
@@ -102,15 +104,15 @@ class Warehouse:
         """Build and replace independent tables side by side, but none that holds the label."""
 
         def build(table: str) -> DataFrame:
-            if label and self.holds(table, label):
+            if label and label in self.labels(table):
                 return self.read(table)
             return self.replace(table, builders[table](), label)
 
         return run_together(self.spark, {table: partial(build, table) for table in builders})
 
-    def checkpoint_path(self, stream: str) -> str:
-        """Where a stream keeps its progress: with the tables, since they only fit together."""
-        return f"{self.root}/checkpoints/{stream}"
+    def checkpoint_path(self, table: str) -> str:
+        """Where the stream that fills a table keeps its progress. The two only fit together."""
+        return f"{self.root}/checkpoints/{table}"
 
     def _path(self, table: str) -> str:
         layer, _, name = table.partition(".")
@@ -127,7 +129,7 @@ class Warehouse:
         return [folder for folder in self.folders(table) if folder.endswith(f".{label}")]
 
     def _open(self, folders: list[str]) -> DataFrame:
-        schema = self._own_schemas.get(folders[-1])
+        schema = self._schemas.get(folders[-1])
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(*folders)
 
@@ -141,7 +143,7 @@ class Warehouse:
         folder = f"{self._path(table)}/{name}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(folder, mode="errorifexists")
-        self._own_schemas[folder] = rows.schema
+        self._schemas[folder] = rows.schema
         return self._open([folder])
 
 

@@ -29,6 +29,6 @@ def stream_file_ingest(
         load_files(files, partial(warehouse.append, label=batch_label(batch_id)))
 
     arrivals = table_stream(spark, source, "stage_files", pace)
-    run_stream(arrivals.writeStream.foreachBatch(load), "file_ingest", warehouse, pace)
-    history = warehouse.read(LOAD_HISTORY).withColumn("arrival_date", F.to_date("arrived_at"))
-    return load_totals(history, "target_table", "arrival_date")
+    history = run_stream(arrivals, load, LOAD_HISTORY, warehouse, pace)
+    by_day = history.withColumn("arrival_date", F.to_date("arrived_at"))
+    return load_totals(by_day, "target_table", "arrival_date")

@@ -60,7 +60,8 @@ def stream_monthly_sales(
 
     One row per month, stored in ``marts.monthly_sales``. Identical rows count once.
 
-    An item counts if its order is known as delivered when the item first arrives.
+    Orders are taken as settled. One that turns delivered after its first item has arrived is not
+    counted, nor are those earlier items.
     """
     warehouse = or_scratch(spark, warehouse)
 
@@ -80,9 +81,9 @@ def stream_monthly_sales(
             warehouse.replace(MONTHLY_SALES, with_mean, batch_label(batch_id))
 
     sightings = _first_sightings(table_stream(spark, source, "order_items", pace))
-    writer = sightings.writeStream.outputMode("update").foreachBatch(apply)
-    run_stream(writer, "monthly_sales", warehouse, pace, large_state=True)
-    return decimals_as_doubles(warehouse.read(MONTHLY_SALES))
+    return decimals_as_doubles(
+        run_stream(sightings, apply, MONTHLY_SALES, warehouse, pace, "update", large_state=True)
+    )
 
 
 def stream_price_alerts(
@@ -95,13 +96,13 @@ def stream_price_alerts(
 
     One row per alert, appended to ``marts.price_alerts``. A category without fences raises none.
 
-    The first run fixes the fences from the items that are there by then and stores them. Later runs
-    keep them, so that an item's verdict does not depend on when the stream was restarted.
+    The first run that finds any prices fixes the fences from them, and later runs keep these. The
+    products' categories are read anew at every start.
     """
     warehouse = or_scratch(spark, warehouse)
     raw = open_tables(spark, source)
     categories = warehouse.replace(ALERT_CATEGORIES, product_categories(raw))
-    if not warehouse.exists(ALERT_FENCES):
+    if not warehouse.exists(ALERT_FENCES) or warehouse.read(ALERT_FENCES).isEmpty():
         prices = count_amounts(with_category(raw["order_items"], categories), ["category"], "price")
         warehouse.replace(ALERT_FENCES, quartile_fences(prices, ["category"], "price"))
     fences = warehouse.read(ALERT_FENCES)
@@ -123,5 +124,4 @@ def stream_price_alerts(
         warehouse.append(PRICE_ALERTS, alerts, batch_label(batch_id))
 
     items = table_stream(spark, source, "order_items", pace)
-    run_stream(items.writeStream.foreachBatch(alert), "price_alerts", warehouse, pace)
-    return warehouse.read(PRICE_ALERTS)
+    return run_stream(items, alert, PRICE_ALERTS, warehouse, pace)

@@ -24,10 +24,12 @@ from tillwise.streaming.runner import (
 )
 
 DAILY_QUALITY = "audit.daily_order_quality"
+STATUS_COUNTS = "marts.order_status_counts"
 
-# Every version that was current for an order at some time, with the status that it replaced.
+# The versions that became current for an order, each with the status that it replaced. After every
+# so many batches, those that are no longer current are dropped.
 STATUS_LOG = "staging.order_status_log"
-STATUS_COUNTS = "marts.order_status_counts"
+BATCHES_PER_COMPACTION = 100
 
 
 def stream_order_quality(
@@ -57,9 +59,7 @@ def stream_order_quality(
     def store(all_days: DataFrame, _batch_id: int) -> None:
         warehouse.replace(DAILY_QUALITY, all_days)
 
-    writer = days.writeStream.outputMode("complete").foreachBatch(store)
-    run_stream(writer, "order_quality", warehouse, pace)
-    return warehouse.read(DAILY_QUALITY)
+    return run_stream(days, store, DAILY_QUALITY, warehouse, pace, "complete")
 
 
 def current_statuses(warehouse: Warehouse, orders: DataFrame | None = None) -> DataFrame:
@@ -105,6 +105,9 @@ def stream_order_status(
 
     def apply(updates: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
+        if batch_id > 0 and batch_id % BATCHES_PER_COMPACTION == 0:
+            current = newest_versions(warehouse.read(STATUS_LOG))
+            warehouse.replace(STATUS_LOG, current, f"before-{label}")
         changed = warehouse.append(STATUS_LOG, _new_versions(updates, warehouse), label)
         arrivals = changed.selectExpr("order_status", "1 AS total")
         departures = changed.where("NOT is_new").selectExpr("replaced_status", "-1")
@@ -112,5 +115,4 @@ def stream_order_status(
         warehouse.replace(STATUS_COUNTS, counts.where("total > 0"), label)
 
     updates = table_stream(spark, source, "order_updates", pace)
-    run_stream(updates.writeStream.foreachBatch(apply), "order_status", warehouse, pace)
-    return with_share(warehouse.read(STATUS_COUNTS))
+    return with_share(run_stream(updates, apply, STATUS_COUNTS, warehouse, pace))

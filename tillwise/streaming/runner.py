@@ -1,18 +1,20 @@
 """Reading a source table as a stream of its files, and running a stream on a warehouse."""
 
 import os
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from tillwise.sources.paths import StoragePath
 from tillwise.sources.schemas import SCHEMAS
 from tillwise.sources.tables import file_name
 from tillwise.sources.warehouse import Warehouse
 
+_BATCH = "batch-"
+
 # State that outgrows the heap goes to RocksDB, which then uploads only each batch's changes.
 _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -62,24 +64,46 @@ def _as_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[N
             spark.conf.unset(name)
 
 
+def batch_label(batch_id: int) -> str:
+    """The label under which a micro-batch writes, so that its replay writes nothing twice."""
+    return f"{_BATCH}{batch_id}"
+
+
+def _checkpoint(warehouse: Warehouse, table: str) -> str:
+    """Without its checkpoint a stream would number batches anew, and take them for replays."""
+    path = warehouse.checkpoint_path(table)
+    has_batches = any(label.startswith(_BATCH) for label in warehouse.labels(table))
+    if has_batches and not StoragePath(warehouse.spark, path).names():
+        raise RuntimeError(f"{table} was filled by a stream whose checkpoint {path} is gone")
+    return path
+
+
 def run_stream(
-    writer: DataStreamWriter, name: str, warehouse: Warehouse, pace: Pace, large_state: bool = False
-) -> None:
-    """Run a stream from where it last stopped. ``large_state`` keeps its state off the heap."""
+    rows: DataFrame,
+    apply: Callable[[DataFrame, int], None],
+    table: str,
+    warehouse: Warehouse,
+    pace: Pace,
+    output_mode: str = "append",
+    large_state: bool = False,
+) -> DataFrame:
+    """Apply a stream's batches from where it last stopped, and return the table that they fill.
+
+    ``large_state`` keeps the stream's state off the heap.
+    """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = writer.trigger(**trigger).option("checkpointLocation", warehouse.checkpoint_path(name))
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply).trigger(**trigger)
     # A stream copies the session's settings when it starts, so they can be put back at once.
     with _as_defaults(warehouse.spark, _LARGE_STATE_SETTINGS if large_state else {}):
-        query = writer.start()
+        query = writer.start(checkpointLocation=_checkpoint(warehouse, table))
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def batch_label(batch_id: int) -> str:
-    """The label under which a micro-batch writes, so that its replay writes nothing twice."""
-    return f"batch-{batch_id}"
+    if not warehouse.exists(table):
+        # No file has arrived yet. An empty batch before the first creates the tables.
+        apply(warehouse.spark.createDataFrame([], rows.schema), -1)
+    return warehouse.read(table)
 
 
 def accumulate(
