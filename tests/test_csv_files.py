@@ -106,14 +106,15 @@ def test_a_very_long_comment_survives_a_load(spark):
 def test_files_in_a_folder_go_to_the_table_that_their_name_mentions(spark, tmp_path):
     tables = {
         "shop_order_items_2024.csv": "order_items",
-        "orders.csv": "orders",
+        "Orders.CSV": "orders",
         "category_name_translation.csv": "category_translation",
+        "customers_geolocation.csv": None,
         "notes.csv": None,
     }
     for name in [*tables, "orders.txt"]:
         (tmp_path / name).write_text("header\n")
     files = stage_folder(spark, str(tmp_path)).collect()
-    assert {file.file_name.rpartition("/")[2]: file.target_table for file in files} == tables
+    assert {file.file_name: file.target_table for file in files} == tables
 
 
 def test_a_refused_file_says_why(spark, tmp_path):
@@ -126,7 +127,7 @@ def test_a_refused_file_says_why(spark, tmp_path):
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     files = check_files(stage_folder(spark, str(tmp_path))).where("NOT loadable").collect()
-    reasons = {file.file_name.rpartition("/")[2]: file.refusal for file in files}
+    reasons = {file.file_name: file.refusal for file in files}
     assert reasons == {name: name.partition(".")[0] for name in contents}
 
 

@@ -18,7 +18,7 @@ def folder_with(path, files):
 
 
 def first_column(warehouse, table):
-    return sorted(row[0].rpartition("/")[2] for row in warehouse.read(table).collect())
+    return sorted(row[0] for row in warehouse.read(table).collect())
 
 
 @pytest.mark.parametrize("load", [load_exports, load_large_exports])
@@ -35,6 +35,13 @@ def test_only_the_tables_with_files_are_replaced(warehouse, tmp_path, load):
     assert first_column(warehouse, LOAD_HISTORY) == sorted(["orders.csv", *second])
 
 
+@pytest.mark.parametrize("load", [load_exports, load_large_exports])
+def test_a_file_without_records_does_not_empty_its_table(warehouse, tmp_path, load):
+    load(folder_with(tmp_path / "first", {"sellers.csv": SELLER.format("s1")}), warehouse)
+    load(folder_with(tmp_path / "second", {"sellers.csv": "header\n"}), warehouse)
+    assert first_column(warehouse, "raw.sellers") == ["s1"]
+
+
 def test_a_broken_export_leaves_its_table_as_it_was(warehouse, tmp_path):
     load_exports(folder_with(tmp_path / "sound", {"sellers.csv": SELLER.format("s1")}), warehouse)
     broken = folder_with(tmp_path / "broken", {"sellers.csv": SELLER.format("s2,surplus")})

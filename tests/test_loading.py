@@ -6,7 +6,6 @@ from tests.awkward import awkward_tables
 from tests.support import (
     Stopped,
     StoppingWarehouse,
-    add_file,
     assert_matches_plain_sql,
     run_sql,
     write_tables,
@@ -34,7 +33,7 @@ def test_a_load_that_stopped_can_be_run_again(spark, awkward_folder, warehouse):
 
 def test_a_refresh_resumes_and_rebuilds_only_when_the_files_change(spark, tmp_path, warehouse):
     files = awkward_tables(seed=4)["stage_files"]
-    source = write_tables(tmp_path / "source", stage_files=files[::2])
+    source = write_tables(tmp_path / "source", stage_files=files)
     with pytest.raises(Stopped):
         warehouse_refresh(spark, source, StoppingWarehouse(warehouse, before="staging.orders"))
     finished = {table: warehouse.folders(table) for table in ("raw.orders", "staging.sellers")}
@@ -42,16 +41,19 @@ def test_a_refresh_resumes_and_rebuilds_only_when_the_files_change(spark, tmp_pa
     assert_matches_plain_sql(warehouse_refresh, warehouse_refresh(spark, source, warehouse), source)
     assert all(warehouse.folders(table) == folders for table, folders in finished.items())
 
-    add_file(source, "stage_files", files[1::2])
+    corrected = [{**file, "content": file["content"].replace("10", "99")} for file in files]
+    source = write_tables(tmp_path / "corrected", stage_files=corrected)
     assert_matches_plain_sql(warehouse_refresh, warehouse_refresh(spark, source, warehouse), source)
     assert all(warehouse.folders(table) != folders for table, folders in finished.items())
 
 
 def test_updates_may_come_in_any_batches_and_more_than_once(spark, awkward_folder, warehouse):
     tables = open_tables(spark, awkward_folder)
+    updates = tables["order_updates"]
+    order_upsert(spark, {**tables, "order_updates": updates.limit(0)}, warehouse)
     for day in (11, 9, 10, 9):
-        batch = tables["order_updates"].where(f"day(exported_at) = {day}")
-        merged = order_upsert(spark, {**tables, "order_updates": batch}, warehouse)
+        batch = updates.where(f"day(exported_at) = {day}")
+        merged = order_upsert(spark, {"order_updates": batch}, warehouse)
 
     assert_matches_plain_sql(order_upsert, merged, awkward_folder)
     without_id = "FROM (FROM raw_orders UNION BY NAME FROM order_updates) WHERE order_id IS NULL"

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from tillwise.plans.models.demand import category_demand_forecast, demand_outloo
 from tillwise.plans.models.price_model import price_recommendation_model
 from tillwise.plans.models.price_plan import dynamic_price_plan
 from tillwise.plans.models.risk_model import low_score_risk_model
+from tillwise.session import run_together
 from tillwise.sources.tables import open_tables
 
 # Per model, the columns that are facts rather than predictions, and what a prediction must meet.
@@ -56,23 +58,34 @@ FACTS_AND_LIMITS = {
 }
 
 
+def run_all_models(spark, source):
+    runs = {model.__name__: partial(model, spark, source) for model in FACTS_AND_LIMITS}
+    return run_together(spark, runs)
+
+
+@pytest.fixture(scope="module")
+def odd_results(spark, awkward_folder):
+    return run_all_models(spark, awkward_folder)
+
+
 @pytest.mark.parametrize("model", FACTS_AND_LIMITS)
-def test_odd_rows_get_sound_predictions_whatever_their_order(spark, awkward_folder, model):
+def test_odd_rows_get_sound_predictions(odd_results, awkward_folder, model):
     statement, limits = FACTS_AND_LIMITS[model]
     facts = run_sql(awkward_folder, with_definitions(statement))
-
-    result = model(spark, awkward_folder)
-
+    result = odd_results[model.__name__]
     assert_same_rows(result.select(facts.column_names).toArrow(), facts)
     assert result.where(limits).count() == len(facts) > 0
+
+
+def test_predictions_do_not_depend_on_how_rows_are_split(spark, odd_results, awkward_folder):
     tables = open_tables(spark, awkward_folder)
     shuffled = {name: rows.repartition(3) for name, rows in tables.items()}
-    assert_same_rows(model(spark, shuffled).toArrow(), result.toArrow())
+    for name, result in run_all_models(spark, shuffled).items():
+        assert_same_rows(result.toArrow(), odd_results[name].toArrow())
 
 
-@pytest.mark.parametrize("model", FACTS_AND_LIMITS)
-def test_empty_tables_give_no_rows(spark, empty_folder, model):
-    assert model(spark, empty_folder).isEmpty()
+def test_empty_tables_give_no_rows(spark, empty_folder):
+    assert all(result.isEmpty() for result in run_all_models(spark, empty_folder).values())
 
 
 @pytest.mark.parametrize("size", ["small", "large"])

@@ -50,12 +50,13 @@ def test_a_label_cannot_lead_outside_its_table(spark, warehouse):
         warehouse.append("raw.numbers", spark.range(1), "../elsewhere")
 
 
-def test_stray_files_beside_the_versions_are_ignored(spark, tmp_path):
+def test_stray_files_are_ignored(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     warehouse.replace("raw.numbers", spark.range(1))
     (tmp_path / "raw" / "numbers" / "notes.txt").touch()
+    (tmp_path / "raw" / "notes.txt").touch()
     warehouse.append("raw.numbers", spark.range(1, 2), "more")
-    assert ids(warehouse.read("raw.numbers")) == [0, 1]
+    assert ids(warehouse.layer("raw")["numbers"]) == [0, 1]
 
 
 def test_reading_a_table_that_was_never_written_says_so(warehouse):

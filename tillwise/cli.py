@@ -77,7 +77,7 @@ def _add_job_options(command: ArgumentParser, job: Callable[..., DataFrame]) ->
     if is_stream:
         command.add_argument("--files-per-batch", type=int, default=CATCH_UP.files_per_batch)
         command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    command.set_defaults(run=_run_job, job=job)
+    command.set_defaults(run=_run_job, job=job, writes="warehouse" in parameters)
 
 
 def build_parser() -> ArgumentParser:
@@ -88,12 +88,12 @@ def build_parser() -> ArgumentParser:
     load = commands.add_parser("load", parents=shared, help="Load CSV files into the raw layer.")
     load.add_argument("folder", help="each file's name must mention its table")
     load.add_argument("--large", action="store_true", help="stream files too large to check whole")
-    load.set_defaults(run=_load)
+    load.set_defaults(run=_load, writes=True)
 
     sql = commands.add_parser("sql", parents=shared, help="Run Spark SQL on the warehouse.")
     sql.add_argument("statement")
     sql.add_argument("--layer", choices=LAYERS, default="raw", help="layer of bare table names")
-    sql.set_defaults(run=_sql)
+    sql.set_defaults(run=_sql, writes=False)
 
     for name, job in sorted(all_jobs().items()):
         text = inspect.getdoc(job)
@@ -119,5 +119,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.parquet(options.output, mode="errorifexists")
         result = spark.read.parquet(options.output)
     result.show(options.show, truncate=False)
-    if options.warehouse and options.run is not _sql:
+    if options.warehouse and options.writes:
         catalog.publish(warehouse)

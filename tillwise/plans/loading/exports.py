@@ -18,8 +18,9 @@ def _update_history(warehouse: Warehouse, files: DataFrame, replaced: Collection
         earlier = warehouse.read(LOAD_HISTORY)
     else:
         earlier = constant_rows(warehouse.spark, [], HISTORY_SCHEMA)
-    kept = earlier.where(~F.col("target_table").isin(*replaced)).join(files, "file_name", "anti")
-    return warehouse.replace(LOAD_HISTORY, stack([kept, files]))
+    untouched = earlier.where(~F.col("target_table").isin(*replaced))
+    kept = untouched.join(files, ["file_name", "loadable"], "anti")
+    return warehouse.replace(LOAD_HISTORY, stack([kept, files]).select(earlier.columns))
 
 
 def load_exports(folder: str, warehouse: Warehouse) -> None:
@@ -38,15 +39,17 @@ def load_exports(folder: str, warehouse: Warehouse) -> None:
 
 
 def load_large_exports(folder: str, warehouse: Warehouse) -> None:
-    """Replace the tables that the folder has files for, however large a single file is.
+    """Replace the tables that the folder has records for, however large a single file is.
 
-    Records are streamed instead of checked file by file, so a bad one fails the load of its table,
-    which then stays as it was.
+    Records are streamed instead of checked file by file. One with a wrong number of fields fails
+    the load of its table, which then stays as it was. Quoting is not checked.
     """
     spark = warehouse.spark
-    paths = exports_by_table(spark, folder)
-    warehouse.replace_all(
-        {f"raw.{table}": partial(read_exports, spark, paths[table], table) for table in paths}
-    )
-    files = stage_folder(spark, folder).drop("content").withColumn("loadable", F.lit(True))
-    _update_history(warehouse, files, paths)
+    readers = {
+        table: partial(read_exports, spark, paths, table)
+        for table, paths in exports_by_table(spark, folder).items()
+    }
+    replaced = [table for table, read in readers.items() if not read().isEmpty()]
+    warehouse.replace_all({f"raw.{table}": readers[table] for table in replaced})
+    files = stage_folder(spark, folder).drop("content", "path").withColumn("loadable", F.lit(True))
+    _update_history(warehouse, files, replaced)

@@ -48,22 +48,25 @@ def order_upsert(
     """Merge the order updates into the stored orders, which the first run takes from the raw ones.
 
     ``change`` tells whether an order is only in the updates (inserted), in both (updated) or only
-    in the raw table (unchanged). Rows without an id are kept aside, each distinct one once.
+    in the raw table (unchanged). Rows without an id are kept aside, each distinct one once. Later
+    runs read only the updates, so any further change to an order has to come as one.
     """
     warehouse = or_scratch(spark, warehouse)
     tables = open_tables(spark, source)
     updates = tables["order_updates"]
-    originals = tables["orders"].withColumn("exported_at", F.lit(None).cast("timestamp_ntz"))
+
+    def originals() -> DataFrame:
+        return tables["orders"].withColumn("exported_at", F.lit(None).cast("timestamp_ntz"))
 
     def merged() -> DataFrame:
         if not warehouse.exists(CURRENT_ORDERS):
-            initial = newest_versions(originals).withColumn("change", F.lit("unchanged"))
+            initial = newest_versions(originals()).withColumn("change", F.lit("unchanged"))
             warehouse.replace(CURRENT_ORDERS, initial)
         return merge_updates(warehouse.read(CURRENT_ORDERS), updates)
 
     def unidentified() -> DataFrame:
         known = warehouse.exists(UNIDENTIFIED_ORDERS)
-        earlier = warehouse.read(UNIDENTIFIED_ORDERS) if known else originals
+        earlier = warehouse.read(UNIDENTIFIED_ORDERS) if known else originals()
         return stack([earlier, updates]).where(F.isnull("order_id")).distinct()
 
     stored = warehouse.replace_all({CURRENT_ORDERS: merged, UNIDENTIFIED_ORDERS: unidentified})

@@ -21,8 +21,8 @@ CATEGORY_MART = "marts.category_sales"
 
 
 def _stage_label(files: DataFrame) -> str:
-    """A label that changes when a file is added, removed or sent again. It reads no content."""
-    entry = F.xxhash64("file_name", "target_table", "arrived_at")
+    """A label that changes when a file is added, removed or altered."""
+    entry = F.xxhash64("file_name", "target_table", "arrived_at", "content")
     count, digest = files.agg(F.count("*"), F.hex(F.bit_xor(entry))).first()
     return f"stage-{count}-{digest or 0}"
 

@@ -1,5 +1,6 @@
 """The whole profiling of the raw layer as one job."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tillwise.operators.rows import stack
 from tillwise.plans.profiling import completeness, keys, sales, shares, validity
 from tillwise.plans.profiling.item_totals import category_totals
+from tillwise.plans.thresholds import AS_OF
 from tillwise.sources.tables import Source, open_tables
 from tillwise.sources.warehouse import Warehouse, or_scratch
 
@@ -29,7 +31,6 @@ _REPORTS = (
     shares.payment_type_share,
     validity.cast_failure_profile,
     validity.price_range_profile,
-    validity.order_date_checks,
     validity.geolocation_checks,
     validity.invalid_row_counts,
 )
@@ -57,7 +58,10 @@ def _summary(stored: dict[str, DataFrame]) -> DataFrame:
 
 
 def raw_profile_run(
-    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    source: Source,
+    warehouse: Warehouse | None = None,
+    as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Store every profiling report in the audit layer and sum them up per raw table.
 
@@ -69,6 +73,7 @@ def raw_profile_run(
         {
             _CATEGORY_TOTALS: partial(category_totals, raw, named_only=False),
             **{f"audit.{report.__name__}": partial(report, spark, raw) for report in _REPORTS},
+            "audit.order_date_checks": partial(validity.order_date_checks, spark, raw, as_of),
         }
     )
     categories = stored[_CATEGORY_TOTALS]

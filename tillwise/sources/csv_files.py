@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.joins import lookup_join
 from tillwise.operators.lineage import temporary_table
+from tillwise.sources.paths import StoragePath
 from tillwise.sources.schemas import RAW_COLUMNS, text_schema
 
 # A file up to this size is one piece. A larger one is cut after every so many records.
@@ -173,34 +174,39 @@ def table_columns(table: str) -> list[Column]:
     return [_value(fields[at]).alias(name) for at, name in enumerate(RAW_COLUMNS[table])]
 
 
-def stage_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The ``*.csv`` files under a folder as staged files.
+def stage_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``*.csv`` files under a folder as staged files, named by their path within it.
 
-    A file is meant for the table that its name mentions, as in ``shop_order_items_2024.csv``.
+    A file is meant for the one table that its name mentions, as in ``shop_order_items_2024.csv``.
     """
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    name = F.regexp_replace(F.substring_index("path", "/", -1), "category_name", "category")
-    return files.select(
-        F.col("path").alias("file_name"),
-        F.regexp_substr(name, F.lit("|".join(RAW_COLUMNS))).alias("target_table"),
+    root = StoragePath(spark, folder).absolute()
+    reader = spark.read.options(pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
+    name = F.lower(F.substring_index("path", "/", -1))
+    as_tables_are_named = F.regexp_replace(name, "category_name", "category")
+    mentions = F.regexp_extract_all(as_tables_are_named, F.lit("|".join(RAW_COLUMNS)), 0)
+    return reader.load(root, "binaryFile").select(
+        F.replace("path", F.lit(f"{root}/")).alias("file_name"),
+        F.when(F.size(F.array_distinct(mentions)) == 1, F.get(mentions, 0)).alias("target_table"),
         F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
         F.col("content").cast("string"),
+        "path",
     )
 
 
-def exports_by_table(spark: SparkSession, path: str) -> dict[str, list[str]]:
+def exports_by_table(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     """The paths of the ``*.csv`` files under a folder by their table. No content is read."""
     paths = defaultdict(list)
-    for file, table in stage_folder(spark, path).select("file_name", "target_table").collect():
+    for path, table in stage_folder(spark, folder).select("path", "target_table").collect():
         if table is None:
-            raise ValueError(f"the name of {file} mentions none of {list(RAW_COLUMNS)}")
-        paths[table].append(file)
+            raise ValueError(f"the name of {path} must mention exactly one of {list(RAW_COLUMNS)}")
+        paths[table].append(path)
     return paths
 
 
 def read_exports(spark: SparkSession, paths: list[str], table: str) -> DataFrame:
-    """Read exports too large to be staged with Spark's own reader. A bad record fails the job.
+    """Read exports too large to be staged with Spark's own reader.
 
+    A wrong number of fields fails the job, but stray quotes and empty lines go unnoticed.
     Only reviews may hold line breaks. The files of the other tables can be split among tasks.
     """
     return spark.read.csv(

@@ -69,7 +69,8 @@ class Warehouse:
 
     def tables(self, layer: str) -> list[str]:
         names = StoragePath(self.spark, f"{self.root}/{layer}").names()
-        return [f"{layer}.{name}" for name in names if self.exists(f"{layer}.{name}")]
+        candidates = (f"{layer}.{name}" for name in names if name.isidentifier())
+        return list(filter(self.exists, candidates))
 
     def exists(self, table: str) -> bool:
         return bool(self.folders(table))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwise.plans.loading.raw_layer import LOAD_HISTORY, load_files, load_totals
 from tillwise.sources.warehouse import Warehouse, or_scratch
-from tillwise.streaming.runner import CATCH_UP, Pace, batch_label, run_stream, table_stream
+from tillwise.streaming.runner import CATCH_UP, Pace, run_stream, table_stream
 
 
 def stream_file_ingest(
@@ -23,10 +23,10 @@ def stream_file_ingest(
     """
     warehouse = or_scratch(spark, warehouse)
 
-    def load(files: DataFrame, batch_id: int) -> None:
+    def load(files: DataFrame, label: str) -> None:
         if warehouse.exists(LOAD_HISTORY):
             files = files.join(warehouse.read(LOAD_HISTORY), "file_name", "anti")
-        load_files(files, partial(warehouse.append, label=batch_label(batch_id)))
+        load_files(files, partial(warehouse.append, label=label))
 
     arrivals = table_stream(spark, source, "stage_files", pace)
     history = run_stream(arrivals, load, LOAD_HISTORY, warehouse, pace)

@@ -15,14 +15,7 @@ from tillwise.plans.sold_items import delivered_orders, product_categories, with
 from tillwise.plans.staging.rules import is_accepted
 from tillwise.sources.tables import open_tables, with_amounts
 from tillwise.sources.warehouse import Warehouse, or_scratch
-from tillwise.streaming.runner import (
-    CATCH_UP,
-    Pace,
-    accumulate,
-    batch_label,
-    run_stream,
-    table_stream,
-)
+from tillwise.streaming.runner import CATCH_UP, Pace, accumulate, run_stream, table_stream
 
 MONTHLY_SALES = "marts.monthly_sales"
 ALERT_CATEGORIES = "staging.alert_categories"
@@ -65,7 +58,7 @@ def stream_monthly_sales(
     """
     warehouse = or_scratch(spark, warehouse)
 
-    def apply(sightings: DataFrame, batch_id: int) -> None:
+    def apply(sightings: DataFrame, label: str) -> None:
         by_order = sightings.groupBy("order_id").agg(
             F.count_if(F.isnull("price")).alias("total_orders"),
             F.count("price").alias("total_items"),
@@ -78,7 +71,7 @@ def stream_monthly_sales(
             changes = months.join(additions, "order_id").drop("order_id")
             totals = accumulate(warehouse, MONTHLY_SALES, changes, ["month"])
             with_mean = totals.withColumn("avg_price", ratio("total_revenue", "total_items"))
-            warehouse.replace(MONTHLY_SALES, with_mean, batch_label(batch_id))
+            warehouse.replace(MONTHLY_SALES, with_mean, label)
 
     sightings = _first_sightings(table_stream(spark, source, "order_items", pace))
     return decimals_as_doubles(
@@ -107,7 +100,7 @@ def stream_price_alerts(
         warehouse.replace(ALERT_FENCES, quartile_fences(prices, ["category"], "price"))
     fences = warehouse.read(ALERT_FENCES)
 
-    def alert(items: DataFrame, batch_id: int) -> None:
+    def alert(items: DataFrame, label: str) -> None:
         priced = with_category(with_amounts(items), categories)
         verdicts = lookup_join(priced, fences, "category").select(
             "order_id",
@@ -121,7 +114,7 @@ def stream_price_alerts(
             fence_side("price").alias("direction"),
         )
         alerts = decimals_as_doubles(verdicts.where(F.isnotnull("direction")))
-        warehouse.append(PRICE_ALERTS, alerts, batch_label(batch_id))
+        warehouse.append(PRICE_ALERTS, alerts, label)
 
     items = table_stream(spark, source, "order_items", pace)
     return run_stream(items, alert, PRICE_ALERTS, warehouse, pace)

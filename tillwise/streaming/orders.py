@@ -14,14 +14,7 @@ from tillwise.plans.thresholds import AS_OF
 from tillwise.sources.schemas import DELIVERED
 from tillwise.sources.tables import typed
 from tillwise.sources.warehouse import Warehouse, or_scratch
-from tillwise.streaming.runner import (
-    CATCH_UP,
-    Pace,
-    accumulate,
-    batch_label,
-    run_stream,
-    table_stream,
-)
+from tillwise.streaming.runner import CATCH_UP, Pace, accumulate, run_stream, table_stream
 
 DAILY_QUALITY = "audit.daily_order_quality"
 STATUS_COUNTS = "marts.order_status_counts"
@@ -56,7 +49,7 @@ def stream_order_quality(
         )
     )
 
-    def store(all_days: DataFrame, _batch_id: int) -> None:
+    def store(all_days: DataFrame, _label: str) -> None:
         warehouse.replace(DAILY_QUALITY, all_days)
 
     return run_stream(days, store, DAILY_QUALITY, warehouse, pace, "complete")
@@ -103,11 +96,11 @@ def stream_order_status(
     """
     warehouse = or_scratch(spark, warehouse)
 
-    def apply(updates: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
-        if batch_id > 0 and batch_id % BATCHES_PER_COMPACTION == 0:
-            current = newest_versions(warehouse.read(STATUS_LOG))
-            warehouse.replace(STATUS_LOG, current, f"before-{label}")
+    def apply(updates: DataFrame, label: str) -> None:
+        logged = warehouse.labels(STATUS_LOG)
+        # A replay must still find its own part of the log.
+        if len(logged) >= BATCHES_PER_COMPACTION and label not in logged:
+            warehouse.replace(STATUS_LOG, newest_versions(warehouse.read(STATUS_LOG)))
         changed = warehouse.append(STATUS_LOG, _new_versions(updates, warehouse), label)
         arrivals = changed.selectExpr("order_status", "1 AS total")
         departures = changed.where("NOT is_new").selectExpr("replaced_status", "-1")

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -64,13 +65,8 @@ def _as_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[N
             spark.conf.unset(name)
 
 
-def batch_label(batch_id: int) -> str:
-    """The label under which a micro-batch writes, so that its replay writes nothing twice."""
-    return f"{_BATCH}{batch_id}"
-
-
 def _checkpoint(warehouse: Warehouse, table: str) -> str:
-    """Without its checkpoint a stream would number batches anew, and take them for replays."""
+    """Without its checkpoint a stream would read all its files again and count them twice."""
     path = warehouse.checkpoint_path(table)
     has_batches = any(label.startswith(_BATCH) for label in warehouse.labels(table))
     if has_batches and not StoragePath(warehouse.spark, path).names():
@@ -80,7 +76,7 @@ def _checkpoint(warehouse: Warehouse, table: str) -> str:
 
 def run_stream(
     rows: DataFrame,
-    apply: Callable[[DataFrame, int], None],
+    apply: Callable[[DataFrame, str], None],
     table: str,
     warehouse: Warehouse,
     pace: Pace,
@@ -89,20 +85,27 @@ def run_stream(
 ) -> DataFrame:
     """Apply a stream's batches from where it last stopped, and return the table that they fill.
 
-    ``large_state`` keeps the stream's state off the heap.
+    ``apply`` gets each batch with a label that only a replay of it shares, under which it can write
+    exactly once. ``large_state`` keeps the stream's state off the heap.
     """
+    stream_id: Future[str] = Future()
+
+    def apply_labelled(batch: DataFrame, number: int) -> None:
+        apply(batch, f"{_BATCH}{number}-{stream_id.result()}")
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply).trigger(**trigger)
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply_labelled)
     # A stream copies the session's settings when it starts, so they can be put back at once.
     with _as_defaults(warehouse.spark, _LARGE_STATE_SETTINGS if large_state else {}):
-        query = writer.start(checkpointLocation=_checkpoint(warehouse, table))
+        query = writer.trigger(**trigger).start(checkpointLocation=_checkpoint(warehouse, table))
+    stream_id.set_result(query.id)
     try:
         query.awaitTermination()
     finally:
         query.stop()
     if not warehouse.exists(table):
         # No file has arrived yet. An empty batch before the first creates the tables.
-        apply(warehouse.spark.createDataFrame([], rows.schema), -1)
+        apply(warehouse.spark.createDataFrame([], rows.schema), "empty")
     return warehouse.read(table)
 
 
