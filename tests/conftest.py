@@ -28,18 +28,25 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_folder():
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_folder():
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+def small_folder(samples):
+    return samples / "sf0.001"
 
 
 @pytest.fixture(scope="session")
-def large_folder():
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"
+def medium_folder(samples):
+    return samples / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_folder(samples):
+    return samples / "sf0.1"
 
 
 @pytest.fixture(scope="session")

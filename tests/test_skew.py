@@ -28,8 +28,9 @@ def as_if_large(monkeypatch, settings):
 
 
 @pytest.fixture
-def lopsided(spark):
+def lopsided(spark, monkeypatch):
     """A third of the rows have one key and another third have none."""
+    monkeypatch.setattr(skew, "SMALL_ROWS", 30_000)
     key = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS key"
     return spark.range(0, 60_000, numPartitions=32).selectExpr(key, "id % 2 AS value")
 
@@ -76,11 +77,28 @@ def test_a_lookup_is_broadcast_only_if_its_files_are_small(lopsided, settings, m
     assert "salt" in plan
 
 
-def test_only_files_have_a_known_size(spark, tmp_path):
+def test_a_table_of_unknown_size_is_not_small(spark, tmp_path):
     path = str(tmp_path / "with space and 100%")
     spark.range(10).write.parquet(path)
     assert is_small(spark.read.parquet(path))
-    assert not is_small(spark.range(10))
+    assert not is_small(spark.createDataFrame([(1,)], "id long"))
+
+
+def test_a_hot_key_is_split_however_well_its_rows_compress(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    key = "if(id % 100 = 0, string(id), 'hot') AS key"
+    rows = materialize(spark.range(3_000_000).selectExpr(key, "id div 50 AS value"))
+
+    assert skew.input_bytes(rows) < skew.SMALL_BYTES
+    assert set(hot_keys(rows, "key")) == {"hot"}
+    assert largest_task_share(distinct_by(rows, "key")) < 0.15
+
+
+def test_every_overfull_key_is_listed(spark, settings, monkeypatch):
+    monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
+    settings({"spark.sql.shuffle.partitions": "2000"})
+    rows = spark.range(300_000).selectExpr("id % 1500 AS key")
+    assert len(hot_keys(rows, "key")) == 1500
 
 
 @pytest.fixture(scope="module")

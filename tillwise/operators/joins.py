@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.rows import unused_name
 from tillwise.operators.skew import HotKeys, hot_keys, is_small
 
 # Salts are hashed to partitions. With only one each, chance would put several in the same.
@@ -34,10 +35,10 @@ def salted_join(
     """
     if not hot:
         return left.join(right, key, how)
-    salts = _number_of_salts(key, hot)
-    salted = left.withColumn("salt", F.spark_partition_id() % salts)
-    replicated = right.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(replicated, [key, "salt"], how).drop("salt")
+    salt, salts = unused_name("salt", left, right), _number_of_salts(key, hot)
+    salted = left.withColumn(salt, F.spark_partition_id() % salts)
+    replicated = right.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(replicated, [key, salt], how).drop(salt)
 
 
 def lookup_join(rows: DataFrame, figures: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 COPIES = "copies"
 
 
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables' columns has."""
+    taken = {column.lower() for rows in tables for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def count_copies(rows: DataFrame, *columns: Column | str, name: str = COPIES) -> DataFrame:
     """The distinct values of the columns, each with the number of rows that have it."""
     return rows.groupBy(*columns).agg(F.count("*").alias(name))

@@ -4,24 +4,20 @@ Everything here changes only how rows are spread over tasks, never which rows co
 """
 
 from collections.abc import Mapping
-from itertools import accumulate
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.rows import count_copies, grand_total
 from tillwise.session import shuffle_partitions
-from tillwise.sources.paths import StoragePath
 
-# Files of this size together are little enough for a broadcast or for a single task.
+# A table within both limits is little enough for a broadcast or for a single task. Bytes alone do
+# not tell, since millions of repeated rows compress to almost nothing.
 SMALL_BYTES = 8 * 2**20
+SMALL_ROWS = 250_000
 
 SAMPLE_SHARE = 0.01
 
-# At most this many keys are split. Any further one holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1000
-
 # Fewer hits in the sample are chance, or stand for too few rows to matter.
 _MIN_HITS = 10
 
@@ -29,17 +25,25 @@ _MIN_HITS = 10
 HotKeys = Mapping[str | int | None, float]
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of what the rows are read from, by the plan's statistics; huge if it is unknown."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(i).computeStats().sizeInBytes()) for i in range(inputs.size()))
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether the rows are read from files of at most ``SMALL_BYTES``. Runs no job."""
-    uris = rows.inputFiles()
-    sizes = (StoragePath(rows.sparkSession, unquote(uri)).size() for uri in uris)
-    return bool(uris) and all(total <= SMALL_BYTES for total in accumulate(sizes))
+    """Whether a stored table is within ``SMALL_BYTES`` and ``SMALL_ROWS``.
+
+    Rows are counted only if the bytes are few, so the answer is cheap at any size.
+    """
+    return input_bytes(rows) <= SMALL_BYTES and rows.coalesce(1).count() <= SMALL_ROWS
 
 
 def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """The keys, null among them, that alone would fill more than an average shuffle partition.
 
-    They are estimated from a sample of the one column, so pass a stored table, not a long plan.
+    There are therefore fewer of them than partitions. They are estimated from a sample of the one
+    column, so pass a stored table, not a long plan.
     """
     if is_small(rows):
         return {}
@@ -50,7 +54,7 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
         .select(key, (F.col("hits") / fair_share).alias("partitions"))
         .where("partitions > 1")
     )
-    return dict(overfull.orderBy(F.desc("partitions")).take(MAX_HOT_KEYS))
+    return dict(overfull.collect())
 
 
 def is_hot(key: str, hot: HotKeys) -> Column:

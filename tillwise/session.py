@@ -1,9 +1,10 @@
 """Spark sessions, their shared scratch folder, and running independent Spark jobs side by side."""
 
-import tempfile
+import os
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,9 @@ T = TypeVar("T")
 
 CONCURRENT_JOBS = 8
 
+# Names the scratch folder of a single-machine session that has no ``spark.checkpoint.dir``.
+LOCAL_SCRATCH_VARIABLE = "TILLWISE_LOCAL_SCRATCH"
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -36,6 +40,19 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings until the ``with`` block ends. Other threads see them too."""
+    earlier = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle has before adaptive execution merges the small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
@@ -45,16 +62,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def scratch_root(spark: SparkSession) -> str:
     """The folder that all executors share, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Where that is unset it lies in the session's warehouse, which executors share too, unless the
+    caller of a single-machine session has named another in ``TILLWISE_LOCAL_SCRATCH``.
     """
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwise-"))
-    return context.getCheckpointDir()
+    on_one_machine = context.master.partition("[")[0] == "local"
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or context.getCheckpointDir()
+        or (on_one_machine and os.environ.get(LOCAL_SCRATCH_VARIABLE))
+        or f"{spark.conf.get('spark.sql.warehouse.dir')}/tillwise-scratch"
+    )
 
 
 def scratch_path(spark: SparkSession, kind: str) -> str:

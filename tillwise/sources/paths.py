@@ -28,6 +28,14 @@ class StoragePath:
     def has(self, name: str) -> bool:
         return self._files.exists(self._new_path(self._path, name))
 
+    def create(self, content: bytes) -> None:
+        """Write a small file that must not exist yet."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def remove(self) -> None:
         self._files.delete(self._path, True)
 
