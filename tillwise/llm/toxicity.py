@@ -11,6 +11,7 @@ classes nothing is learned, and every score is near 0.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -28,15 +29,28 @@ THRESHOLD = 0.5
 _SENTENCE_END = byte_class(rb"[.!?\n]")
 
 # Beginnings of this many bytes stand for a word's stem, so that unseen endings are recognised.
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 5, 6)
 
 # A feature gets a weight if this many toxic texts have it, and at this multiple of the others' rate.
 _MIN_TOXIC_TEXTS = 2
 _MIN_LIFT = 3
 
-_L1_PENALTY = 0.2
-_PRIOR_BIAS = -12.0
-_ITERATIONS = 200
+# The log odds of a sentence without any known feature. A million of them stay under the threshold.
+_BIAS = -14.5
+
+# So far below zero a light feature has no slope to grow by, so the bias is lowered in stages.
+_BIAS_SHARES = (0.4, 0.65, 1.0)
+
+# In training, an offending sentence counts only with this probability, as under dropout. Otherwise
+# a few insults would explain all labels, and those that only occur beside them would not be learned.
+_NOTICED_SHARE = 0.02
+
+# A toxic label may also have no cause in the text. That keeps rare words from taking the blame.
+_LEAK = 0.005
+
+_L1_PENALTY = 0.1
+_LEAST_WEIGHT = 0.01
+_ITERATIONS = 50
 _SIEVE_BITS = 22
 
 _SCORES = "score double, offending array<struct<start: long, end: long, score: double>>"
@@ -82,15 +96,14 @@ class _Vocabulary:
 class ToxicityModel(NamedTuple):
     features: np.ndarray
     weights: np.ndarray
-    bias: float
 
 
 def _in_chunks(column: pa.ChunkedArray) -> Iterator[_Sentences]:
     return (_Sentences(column[part]) for part in text_chunks(column))
 
 
-def _telling_features(toxic: pa.ChunkedArray, clean: pa.ChunkedArray) -> np.ndarray:
-    """The features that are commoner in toxic texts. No other would get a positive weight."""
+def _telling_features(toxic: pa.ChunkedArray, clean: pa.ChunkedArray) -> tuple[np.ndarray, ...]:
+    """The features that are commoner in toxic texts, and by what factor. Only they get a weight."""
     once_per_text = []
     for sentences in _in_chunks(toxic):
         features, text = sentences.features(), owners_of(sentences.per_text)[sentences.of_word]
@@ -103,47 +116,48 @@ def _telling_features(toxic: pa.ChunkedArray, clean: pa.ChunkedArray) -> np.ndar
         sentence, number = vocabulary.find(sentences)
         cells, _ = np.unique_counts(number << 32 | owners_of(sentences.per_text)[sentence])
         in_clean += np.bincount(cells >> 32, minlength=len(hashes))
-    return hashes[in_toxic / len(toxic) >= _MIN_LIFT * in_clean / len(clean)]
+    lifts = in_toxic / len(toxic) / ((in_clean + 1) / (len(clean) + 1))
+    return hashes[lifts >= _MIN_LIFT], lifts[lifts >= _MIN_LIFT]
 
 
 def _noisy_or_loss(
     logits: np.ndarray, per_text: np.ndarray, toxic: np.ndarray
 ) -> tuple[float, np.ndarray]:
     """The negative log likelihood of the texts' labels, and its slope by each sentence's logit."""
-    hazards = np.logaddexp(0, logits)
-    total = list_sums(hazards, per_text)
-    chance = np.maximum(-np.expm1(-total), 1e-300)
-    loss = np.where(toxic, -np.log(chance), total).sum()
-    by_total = np.where(toxic, -np.exp(-total) / chance, 1)
-    return loss, np.repeat(by_total, per_text) * -np.expm1(-hazards)
+    in_toxic, offends = np.repeat(toxic, per_text), sigmoid(logits)
+    noticed = _NOTICED_SHARE * offends[in_toxic]
+    log_harmless = list_sums(np.log1p(-noticed), per_text[toxic]) + np.log1p(-_LEAK)
+    chance = -np.expm1(log_harmless)
+    blame = np.repeat(np.exp(log_harmless) / chance, per_text[toxic])
+    slopes = offends.copy()
+    slopes[in_toxic] = -blame * noticed * (1 - offends[in_toxic]) / (1 - noticed)
+    return np.logaddexp(0, logits[~in_toxic]).sum() - np.log(chance).sum(), slopes
 
 
 def _fit(sample: pa.Table) -> ToxicityModel:
     column, toxic = sample["text"], sample["label"].to_numpy().astype(bool)
     if toxic.all() or not toxic.any():
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), _PRIOR_BIAS)
-    vocabulary = _Vocabulary(_telling_features(column.filter(toxic), column.filter(~toxic)))
-    parts, n_sentences = [], 0
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0))
+    features, lifts = _telling_features(column.filter(toxic), column.filter(~toxic))
+    vocabulary, parts, n_sentences = _Vocabulary(features), [], 0
     for sentences in _in_chunks(column):
         sentence, number = vocabulary.find(sentences)
         parts.append((sentence + n_sentences, number, sentences.per_text))
         n_sentences += sentences.per_text.sum()
     sentence, number, per_text = map(np.concatenate, zip(*parts, strict=True))
-    toxic &= per_text > 0
 
-    def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+    def objective(bias: float, roots: np.ndarray) -> tuple[float, np.ndarray]:
         """Weights are squares, which keeps them positive and makes their L1 penalty smooth."""
-        roots, bias = parameters[:-1], parameters[-1]
         logits = bias + np.bincount(sentence, (roots**2)[number], n_sentences)
         loss, slopes = _noisy_or_loss(logits, per_text, toxic)
-        loss += _L1_PENALTY * roots @ roots + (bias - _PRIOR_BIAS) ** 2 / 2
         by_weight = np.bincount(number, slopes[sentence], len(roots)) + _L1_PENALTY
-        return loss, np.append(2 * roots * by_weight, slopes.sum() + bias - _PRIOR_BIAS)
+        return loss + _L1_PENALTY * roots @ roots, 2 * roots * by_weight
 
-    start = np.append(np.full(len(vocabulary.hashes), 0.1), _PRIOR_BIAS)
-    fitted = minimise(objective, start, _ITERATIONS)
-    weights = fitted[:-1] ** 2
-    return ToxicityModel(vocabulary.hashes[weights > 1e-3], weights[weights > 1e-3], fitted[-1])
+    weights = np.log(lifts) / 3
+    for earlier, share in pairwise([_BIAS_SHARES[0], *_BIAS_SHARES]):
+        start = np.sqrt(weights * share / earlier)
+        weights = minimise(partial(objective, share * _BIAS), start, _ITERATIONS) ** 2
+    return ToxicityModel(features[weights > _LEAST_WEIGHT], weights[weights > _LEAST_WEIGHT])
 
 
 def train_toxicity_model(
@@ -157,7 +171,7 @@ def _score(model: ToxicityModel, threshold: float, column: pa.Array) -> Columns:
     sentences = _Sentences(column)
     text = owners_of(sentences.per_text)
     sentence, number = _Vocabulary(model.features).find(sentences)
-    logits = model.bias + np.bincount(sentence, model.weights[number], len(text))
+    logits = _BIAS + np.bincount(sentence, model.weights[number], len(text))
     scores = -np.expm1(-list_sums(np.logaddexp(0, logits), sentences.per_text))
 
     chances, worst = sigmoid(logits), np.zeros(len(scores))
