@@ -47,7 +47,7 @@ VALUES = {
 
 def rewritten(spark, texts, key="key"):
     rows = pseudonymise(table(spark, list(enumerate(texts))), key).collect()
-    return [row for row in sorted(rows, key=lambda row: row.doc_id)]
+    return sorted(rows, key=lambda row: row.doc_id)
 
 
 def shape(value):
@@ -99,13 +99,14 @@ def test_values_that_fail_their_check_stay(spark):
     assert [(row.text, row.pseudonyms) for row in rewritten(spark, texts)] == [(t, []) for t in texts]
 
 
-def test_the_report_leaves_no_value_and_changes_nothing_else(spark, medium_folder):
+def test_the_report_leaves_no_valid_value_and_changes_nothing_else(spark, medium_folder):
     texts = sample_column(medium_folder, "documents", "text")
     personal = re.compile(r"\b\d{16}\b|\(\d{3}\) \d{3}-\d{4}|\b\d+(?:\.\d+){3}|[\w.]+@[\w.]+\w")
     report, kinds = pseudonym_report(spark, medium_folder), Counter()
     assert not re.search("Python|Arrow|Exchange", plan_of(report))
     for row in report.collect():
-        assert not any(value in row.text for value in personal.findall(texts[row.doc_id]))
+        for value in personal.findall(texts[row.doc_id]):
+            assert (value in row.text) == (value.isdigit() and not passes_luhn(value))
         assert personal.split(row.text) == personal.split(texts[row.doc_id])
         kinds.update(entry.kind for entry in row.pseudonyms)
     assert set(kinds) == {"card", "phone", "ip", "email"}

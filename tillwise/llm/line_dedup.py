@@ -65,30 +65,32 @@ class _Partition:
         )
         self._probes = sorted(probes, key=lambda probe: not probe.is_own_segment)
 
-    def _place(self, probe: _Probe) -> tuple[Column, Column]:
-        size = F.col("size").cast("long") - probe.shorter
-        start, end = (F.floor(size * (probe.segment + i) / self.segments) for i in (0, 1))
-        return (start + probe.shift + 1).cast("int"), (end - start).cast("int")
+    def _place(self, shorter: int | str, segment: int | str, shift: int | str) -> tuple[str, str]:
+        """SQL for where a probe's substring starts, from 1, and for its length."""
+        start, end = (f"((size - {shorter}) * ({segment} + {i}L) div {self.segments})" for i in "01")
+        return f"int({start} + {shift} + 1)", f"int({end} - {start})"
 
     def buckets(self) -> Column:
         """One hash per probe, those of the own segments first."""
 
         def bucket(probe: _Probe) -> Column:
-            substring = F.substring("rest", *self._place(probe))
-            return F.xxhash64(F.col("size") - probe.shorter, F.lit(probe.segment), substring)
+            start, length = self._place(*probe)
+            substring = f"substring(rest, {start}, {length})"
+            return F.expr(f"xxhash64(size - {probe.shorter}, {probe.segment}, {substring})")
 
         return F.array(*map(bucket, self._probes))
 
     def remainder(self) -> Column:
         """``rest`` without the substring of the probe whose number is in ``probe``."""
-        starts, lengths = zip(*map(self._place, self._probes), strict=True)
-        start, length = (F.array(*parts)[F.col("probe")] for parts in (starts, lengths))
-        return F.overlay("rest", F.lit(""), start, length)
+        fields = (", ".join(map(str, values)) for values in zip(*self._probes, strict=True))
+        start, length = self._place(*(f"array({values})[probe]" for values in fields))
+        return F.expr(f"overlay(rest, '', {start}, {length})")
 
     def entries(self, rows: DataFrame, *carried: Column | str) -> DataFrame:
         """One row per element of ``buckets``. A line resides in the buckets of its own segments."""
-        exploded = rows.select(*carried, F.posexplode("buckets").alias("probe", "bucket"))
-        return exploded.withColumn("resident", F.col("probe") < self.segments)
+        # Before a plain explode Spark would compute the buckets once more, to see if there are any.
+        exploded = rows.select(*carried, F.posexplode_outer("buckets").alias("probe", "bucket"))
+        return exploded.where("probe >= 0").withColumn("resident", F.col("probe") < self.segments)
 
 
 def _lines(documents: DataFrame) -> DataFrame:
