@@ -14,7 +14,7 @@ from tillwise.sources.schemas import SCHEMAS
 from tillwise.sources.tables import file_name
 from tillwise.sources.warehouse import Warehouse
 
-_ARROW_TYPES = {"string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
+_ARROW_TYPES = {"string": pa.string(), "long": pa.int64(), "timestamp_ntz": pa.timestamp("us")}
 
 
 def add_file(folder: Path, table: str, rows: list[dict]) -> Path:

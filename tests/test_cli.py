@@ -20,17 +20,19 @@ def run(spark, monkeypatch, capsys):
     return printed
 
 
-@pytest.mark.parametrize("how", [[], ["--large"]])
-def test_load_then_report_then_sql(run, tmp_path, how):
+def test_load_then_report_then_sql(run, tmp_path):
     orders = [{"order_id": str(n), "order_status": "delivered" if n else "lost"} for n in range(4)]
     (tmp_path / "orders.csv").write_text(csv_text("orders", orders))
     warehouse = ["--warehouse", tmp_path / "warehouse", "--name", "shop"]
 
-    run("load", tmp_path, *how, *warehouse)
+    run("load", tmp_path, *warehouse)
 
     assert run("order_status_share", *warehouse)[1] == ["delivered", "3", "75.0", "true"]
     assert run("sql", "SELECT count(*) AS Total FROM orders", *warehouse) == [["total"], ["4"]]
 
+    run("load", tmp_path, *warehouse)
+    assert "raw.orders" in dict(run("superseded", *warehouse))
+
 
 def test_a_jobs_parameters_are_options_and_its_result_can_be_written(
     run, spark, small_folder, tmp_path

@@ -4,11 +4,13 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import csv_text
 from tillwise.plans.loading.raw_layer import csv_review_load
-from tillwise.sources import csv_files
-from tillwise.sources.csv_files import check_files, parsed_files, stage_folder, table_columns
+from tillwise.sources import csv_files, csv_splits
+from tillwise.sources.csv_files import check_files, parsed_files, staged_pieces, table_columns
+from tillwise.sources.csv_splits import folder_pieces
 from tillwise.sources.schemas import RAW_COLUMNS, SCHEMAS
 
 TWO_COLUMNS = "category_translation"
@@ -39,11 +41,20 @@ def read_slowly(text):
     return records
 
 
-def staged(spark, table, contents):
+def stage_files(spark, table, contents):
     files = [(str(number), table, None, content) for number, content in enumerate(contents)]
     return spark.createDataFrame(files, SCHEMAS["stage_files"])
 
 
+def staged(spark, table, contents):
+    return staged_pieces(stage_files(spark, table, contents))
+
+
+def verdicts_in(spark, folder):
+    with folder_pieces(spark, str(folder)) as pieces:
+        return check_files(pieces).collect()
+
+
 @pytest.fixture(params=[None, 1, 2])
 def random_files(request, monkeypatch):
     """Files that are parsed whole, or in pieces of one or two records."""
@@ -86,6 +97,26 @@ def test_values_of_random_files(spark, random_files):
     assert Counter(rows) == Counter(expected)
 
 
+@pytest.mark.parametrize("random_files", [None], indirect=True)
+@pytest.mark.parametrize("lines", [1, 3])
+def test_random_files_in_a_folder_are_judged_and_read_as_staged_ones_are(
+    spark, tmp_path, monkeypatch, random_files, lines
+):
+    monkeypatch.setattr(csv_splits, "LINES_PER_CHUNK", lines)
+    marks = ["", "", "\N{BYTE ORDER MARK}"]
+    texts = [marks[at % 3] + text for at, text in enumerate(random_files[::5]) if text]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.{TWO_COLUMNS}.csv").write_bytes(text.encode())
+
+    def outcome(pieces):
+        numbered = pieces.withColumn("file_name", F.substring_index("file_name", ".", 1))
+        with parsed_files(numbered) as tables:
+            return [Counter(map(repr, rows.drop("arrived_at").collect())) for rows in tables]
+
+    with folder_pieces(spark, str(tmp_path)) as pieces:
+        assert outcome(pieces) == outcome(staged(spark, TWO_COLUMNS, texts))
+
+
 def test_the_header_is_compared_but_does_not_decide(spark):
     names = ",".join(RAW_COLUMNS[TWO_COLUMNS])
     contents = [f"\N{BYTE ORDER MARK}{names}\r\na,b", f"{names.upper()}\na,b", "one\na,b", ""]
@@ -98,7 +129,7 @@ def test_a_very_long_comment_survives_a_load(spark):
     comment = 'line, "quoted" \\ \U0001f600\r\n' * 50_000
     text = csv_text("order_reviews", [{"review_id": "r", "review_comment_message": comment}])
     (review,) = csv_review_load(
-        spark, {"stage_files": staged(spark, "order_reviews", [text])}
+        spark, {"stage_files": stage_files(spark, "order_reviews", [text])}
     ).collect()
     assert review.review_comment_message == comment
 
@@ -113,7 +144,7 @@ def test_files_in_a_folder_go_to_the_table_that_their_name_mentions(spark, tmp_p
     }
     for name in [*tables, "orders.txt"]:
         (tmp_path / name).write_text("header\n")
-    files = stage_folder(spark, str(tmp_path)).collect()
+    files = verdicts_in(spark, tmp_path)
     assert {file.file_name: file.target_table for file in files} == tables
 
 
@@ -126,7 +157,7 @@ def test_a_refused_file_says_why(spark, tmp_path):
     }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
-    files = check_files(stage_folder(spark, str(tmp_path))).where("NOT loadable").collect()
+    files = [file for file in verdicts_in(spark, tmp_path) if not file.loadable]
     reasons = {file.file_name: file.refusal for file in files}
     assert reasons == {name: name.partition(".")[0] for name in contents}
 

@@ -1,12 +1,17 @@
 """Loading a folder of CSV exports. All text is made up, and some is broken on purpose."""
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables, csv_text
-from tillwise.plans.loading.exports import load_exports, load_large_exports
+from tillwise.operators.lineage import materialize
+from tillwise.plans.loading.exports import load_exports
 from tillwise.plans.loading.raw_layer import LOAD_HISTORY
+from tillwise.sources import csv_splits
+from tillwise.sources.csv_files import check_files
+from tillwise.sources.csv_splits import folder_lines, folder_pieces
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 SELLER = "header\n{},01234,vila,SP\n"
 
 
@@ -21,24 +26,22 @@ def first_column(warehouse, table):
     return sorted(row[0] for row in warehouse.read(table).collect())
 
 
-@pytest.mark.parametrize("load", [load_exports, load_large_exports])
-def test_only_the_tables_with_files_are_replaced(warehouse, tmp_path, load):
+def test_only_the_tables_with_files_are_replaced(warehouse, tmp_path):
     orders = csv_text("orders", [{"order_id": "o1"}])
     first = {"orders.csv": orders, "sellers.csv": SELLER.format("old")}
     second = {"shop%20sellers.csv": SELLER.format("s1"), "sellers[1].csv": SELLER.format("s2")}
 
-    load(folder_with(tmp_path / "first", first), warehouse)
-    load(folder_with(tmp_path / "the second", second), warehouse)
+    load_exports(folder_with(tmp_path / "first", first), warehouse)
+    load_exports(folder_with(tmp_path / "the second", second), warehouse)
 
     assert first_column(warehouse, "raw.orders") == ["o1"]
     assert first_column(warehouse, "raw.sellers") == ["s1", "s2"]
     assert first_column(warehouse, LOAD_HISTORY) == sorted(["orders.csv", *second])
 
 
-@pytest.mark.parametrize("load", [load_exports, load_large_exports])
-def test_a_file_without_records_does_not_empty_its_table(warehouse, tmp_path, load):
-    load(folder_with(tmp_path / "first", {"sellers.csv": SELLER.format("s1")}), warehouse)
-    load(folder_with(tmp_path / "second", {"sellers.csv": "header\n"}), warehouse)
+def test_a_file_without_records_does_not_empty_its_table(warehouse, tmp_path):
+    load_exports(folder_with(tmp_path / "first", {"sellers.csv": SELLER.format("s1")}), warehouse)
+    load_exports(folder_with(tmp_path / "second", {"sellers.csv": "header\n"}), warehouse)
     assert first_column(warehouse, "raw.sellers") == ["s1"]
 
 
@@ -47,26 +50,51 @@ def test_a_broken_export_leaves_its_table_as_it_was(warehouse, tmp_path):
     broken = folder_with(tmp_path / "broken", {"sellers.csv": SELLER.format("s2,surplus")})
 
     load_exports(broken, warehouse)
-    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
-        load_large_exports(broken, warehouse)
 
     assert first_column(warehouse, "raw.sellers") == ["s1"]
     assert warehouse.read(LOAD_HISTORY).where("refusal = 'wrong_field_count'").count() == 1
 
 
-@pytest.mark.parametrize("table", ["order_reviews", "sellers"])
-def test_large_exports_round_trip(warehouse, tmp_path, table):
-    def is_readable(row):
-        breaks = "\r" if table == "order_reviews" else "\r\n"
-        return not set(breaks) & set("".join(filter(None, row.values())))
+@pytest.fixture
+def tiny_splits(settings, monkeypatch):
+    """Files are read 500 bytes and three lines at a time, so most records cross some edge."""
+    settings({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"})
+    monkeypatch.setattr(csv_splits, "LINES_PER_CHUNK", 3)
 
-    rows = list(filter(is_readable, awkward_tables(seed=3)[table]))
+    def afterwards(lines):
+        stored = materialize(lines)
+        settings({"spark.sql.files.maxPartitionBytes": "128m"})
+        return stored
+
+    read = csv_splits.folder_lines
+    monkeypatch.setattr(csv_splits, "folder_lines", lambda *where: afterwards(read(*where)))
+
+
+def test_a_file_of_many_splits_loads_as_it_does_whole(spark, warehouse, tmp_path, tiny_splits):
+    rows = awkward_tables(seed=3)["order_reviews"]
+    rows[40] = {**rows[40], "review_comment_message": 'line, "quoted" é\r\n\n' * 200}
+    unfinished = csv_text("order_reviews", rows[:2]) + 'r,o,5,,,,"open\nr,o,5,,,,\nr,o,5,,,,\n'
     files = {
-        f"{table}_1.csv": csv_text(table, rows[::2]),
-        f"{table}_2.csv": "\N{BYTE ORDER MARK}" + csv_text(table, rows[1::2], "\r\n"),
+        "order_reviews_1.csv": csv_text("order_reviews", rows[::2]),
+        "order_reviews_2.csv": BYTE_ORDER_MARK + csv_text("order_reviews", rows[1::2], "\r\n")[:-2],
+        "order_reviews_3.csv": unfinished,
     }
+    folder = folder_with(tmp_path / "exports", files)
+    by_task = folder_lines(spark, folder).groupBy(F.spark_partition_id()).count().collect()
+    assert max(lines for _, lines in by_task) < 0.15 * sum(lines for _, lines in by_task)
 
-    load_large_exports(folder_with(tmp_path / "exports", files), warehouse)
+    load_exports(folder, warehouse)
 
-    stored = warehouse.read(f"raw.{table}").toArrow().to_pylist()
+    stored = warehouse.read("raw.order_reviews").toArrow().to_pylist()
     assert sorted(stored, key=repr) == sorted(rows, key=repr)
+    refused = warehouse.read(LOAD_HISTORY).where("NOT loadable").select("file_name", "refusal")
+    assert refused.collect() == [("order_reviews_3.csv", "broken_quoting")]
+
+
+def test_a_record_that_runs_on_is_not_gathered(spark, tmp_path, tiny_splits, monkeypatch):
+    monkeypatch.setattr(csv_splits, "LONGEST_RECORD_BYTES", 500)
+    endless = SELLER.format('"' + "line\n" * 400 + '"')
+    folder = folder_with(tmp_path / "exports", {"sellers.csv": endless})
+    with folder_pieces(spark, folder) as pieces:
+        assert max(len(piece.text) for piece in pieces.collect()) < 500
+        assert check_files(pieces).first().refusal == "record_too_long"

@@ -18,11 +18,18 @@ def apply(spark, expression, kind, values):
     return [result for (result,) in rows.select(expression).collect()]
 
 
-def test_amounts_are_read_only_in_plain_decimal_form(spark):
-    readable = ["129.90", "129.9", "130", "-0.5", "007"]
-    damaged = ["", " 1", "1\n", "1e3", "NaN", "+1", ".5", "5.", "12,90", "١٢", "9" * 16, None]
-    expected = [*map(Decimal, readable), *[None] * len(damaged)]
-    assert apply(spark, parsing.amount("x"), "string", readable + damaged) == expected
+def test_numbers_of_any_length_are_read_but_only_in_plain_decimal_form(spark):
+    readable = ["129.90", "129.9", "130", "-0.5", "007", "9" * 16, "9" * 60, "-0.00000000001"]
+    damaged = ["", " 1", "1\n", "1e3", "NaN", "+1", ".5", "5.", "12,90", "١٢", None]
+    expected = [*map(float, readable), *[None] * len(damaged)]
+    assert apply(spark, parsing.number("x"), "string", readable + damaged) == expected
+
+
+def test_sums_are_exact_and_lose_no_amount(spark):
+    cents = [Decimal(number) / 100 for number in random.Random(0).sample(range(10**9), 5000)]
+    assert apply(spark, exact.exact_sum("x"), "double", map(float, cents)) == [float(sum(cents))]
+    for values, total in [([0.1, 0.2], 0.3), ([1e30, 1.0], 1e30), ([1e-11], 1e-11), ([None], None)]:
+        assert apply(spark, exact.exact_sum("x"), "double", values) == [total]
 
 
 def test_integers_have_one_to_nine_digits(spark):

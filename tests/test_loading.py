@@ -10,7 +10,13 @@ from tests.support import (
     run_sql,
     write_tables,
 )
-from tillwise.plans.loading.order_merge import CURRENT_ORDERS, UNIDENTIFIED_ORDERS, order_upsert
+from tillwise.plans.loading.order_merge import (
+    ORDER_VERSIONS,
+    UNIDENTIFIED_ORDERS,
+    OrderVersions,
+    order_upsert,
+)
+from tillwise.plans.loading.publishing import published_catalog_report
 from tillwise.plans.loading.raw_layer import LOAD_HISTORY, csv_file_validation, raw_layer_load
 from tillwise.plans.loading.refresh import warehouse_refresh
 from tillwise.sources import catalog
@@ -62,9 +68,22 @@ def test_updates_may_come_in_any_batches_and_more_than_once(spark, awkward_folde
 
 def test_a_merge_that_stopped_leaves_a_table_and_is_completed(spark, awkward_folder, warehouse):
     with pytest.raises(Stopped):
-        order_upsert(spark, awkward_folder, StoppingWarehouse(warehouse, after=CURRENT_ORDERS))
-    assert {row.change for row in warehouse.read(CURRENT_ORDERS).collect()} == {"unchanged"}
+        order_upsert(spark, awkward_folder, StoppingWarehouse(warehouse, after=ORDER_VERSIONS))
+    assert {row.change for row in OrderVersions(warehouse).current().collect()} == {"unchanged"}
 
     merged = order_upsert(spark, awkward_folder, warehouse)
 
     assert_matches_plain_sql(order_upsert, merged, awkward_folder)
+
+
+def test_published_tables_answer_to_any_spelling_and_are_not_copied_twice(
+    spark, awkward_folder, warehouse
+):
+    report = published_catalog_report(spark, awkward_folder, warehouse).collect()
+    folders = warehouse.folders("raw.orders")
+
+    assert published_catalog_report(spark, warehouse.layer("raw"), warehouse).collect() == report
+    assert warehouse.folders("raw.orders") == folders
+    assert [table.size_rank for table in report] == list(range(1, 10))
+    (orders,) = (table.total for table in report if table.tabela == "orders")
+    assert spark.table("ORDERS").count() == spark.table("Tillwise_Raw.Orders").count() == orders

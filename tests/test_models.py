@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, run_sql, write_tables
+from tillwise.operators import kmeans
 from tillwise.plain_sql import with_definitions
 from tillwise.plans.models.category_model import product_recategorization
 from tillwise.plans.models.clusters import customer_rfm_clusters
@@ -236,3 +237,79 @@ def test_the_price_plan_follows_season_freight_and_reviews(spark, tmp_path):
     assert price["plain", june] < 100 < price["plain", november]
     assert price["bulky", june] > price["plain", june]
     assert price["disliked", november] < 100
+
+
+def outlook_of(spark, rows):
+    monthly = spark.createDataFrame(rows, "category string, month date, items long")
+    outlook = demand_outlook(monthly, date(2024, 10, 1), 1)
+    return dict(outlook.select("category", "expected_items").collect())
+
+
+def test_every_month_of_history_counts_but_placeholder_dates_fade(spark):
+    recent = [date(2023 + at // 12, at % 12 + 1, 1) for at in range(21)]
+    growing = [("a", month, round(100 * 1.05**at)) for at, month in enumerate(recent)]
+    usual = outlook_of(spark, growing)["a"]
+
+    long_ago = [("a", date(2021, 6, 1), 900), ("b", date(2020, 1, 1), 600)]
+    older = outlook_of(spark, growing + long_ago)
+    assert older["a"] != pytest.approx(usual)
+    assert older["b"] > 0
+    placeholders = [("a", date(1970, 1, 1), 500), ("a", date(1600, 1, 1), 5)]
+    assert outlook_of(spark, growing + placeholders)["a"] == pytest.approx(usual)
+
+
+def plan_from(spark, folder, months):
+    """The first planned month by product, from (product, month of 2024, price, items)."""
+    sales = [
+        {
+            "order_id": f"{product} {month} {item}",
+            "order_status": "delivered",
+            "order_purchase_timestamp": f"2024-{month:02d}-15 12:00:00",
+            "product_id": product,
+            "product_category_name": product.split()[0],
+            "price": str(price),
+            "freight_value": "0",
+        }
+        for product, month, price, items in months
+        for item in range(items)
+    ]
+    source = write_tables(folder, orders=sales, order_items=sales, products=sales)
+    return {row.product_id: row for row in dynamic_price_plan(spark, source, months=1).collect()}
+
+
+def test_an_elastic_category_gets_a_cut_and_an_inelastic_one_a_rise(spark, tmp_path):
+    months = [
+        (f"{category} {number}", month, price, round(20 * (price / 100) ** elasticity))
+        for category, elasticity in {"elastic": -2.0, "inelastic": -0.3}.items()
+        for number in range(6)
+        for month in range(1, 13)
+        for price in [(80, 125)[(month + number) % 2]]
+    ]
+    plan = plan_from(spark, tmp_path, months)
+    elastic, inelastic = plan["elastic 0"], plan["inelastic 0"]
+    assert elastic.response_change == pytest.approx(-inelastic.response_change)
+    assert elastic.planned_price < elastic.base_price
+    assert inelastic.planned_price > inelastic.base_price
+
+
+def test_all_months_bear_on_the_base_price_and_late_ones_most(spark, tmp_path):
+    prices = {
+        "cheap": [10] * 7 + [30, 31, 32, 33, 34],
+        "dear": [90] * 7 + [30, 31, 32, 33, 34],
+    }
+    months = [(name, at, price, 1) for name in prices for at, price in enumerate(prices[name], 1)]
+    plan = plan_from(spark, tmp_path, months)
+    assert (plan["cheap"].base_price, plan["dear"].base_price) == (31, 34)
+
+
+def test_every_product_is_predicted_however_few_are_learned_from(spark, small_folder):
+    products = product_recategorization(spark, small_folder, training_rows=3).collect()
+    guesses = {product.predicted_category for product in products}
+    assert None not in guesses
+    assert len(guesses) <= 3 < len({product.known_category for product in products})
+
+
+def test_clusters_that_have_not_settled_are_reported(spark, small_folder, monkeypatch, caplog):
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
+    customer_rfm_clusters(spark, small_folder)
+    assert "have not settled" in caplog.text

@@ -5,11 +5,17 @@ import re
 import pytest
 
 from tests.support import plan_of
-from tillwise.plans.exploration.sales import monthly_sales
+from tillwise.plans.exploration.prices import price_summary
+from tillwise.plans.exploration.sales import (
+    minor_status_share,
+    monthly_sales,
+    payment_ticket_report,
+)
 from tillwise.plans.marts.facts import payment_reconciliation
 from tillwise.plans.pricing.trends import price_elasticity
 from tillwise.plans.profiling.keys import orphan_keys
 from tillwise.plans.profiling.sales import category_revenue_top20, freight_ratio_top20
+from tillwise.plans.profiling.shares import payment_type_share
 from tillwise.plans.sold_items import categorized_sales, one_star_flags, order_scores
 from tillwise.sources.tables import open_tables
 
@@ -57,3 +63,10 @@ def test_a_report_reads_only_the_columns_it_shows(spark, small_folder):
 
 def test_the_status_filter_reaches_the_scan(spark, small_folder):
     assert "EqualTo(order_status,delivered)" in plan_of(monthly_sales(spark, small_folder))
+
+
+@pytest.mark.parametrize(
+    "job", [payment_type_share, payment_ticket_report, minor_status_share, price_summary]
+)
+def test_totals_come_from_the_stored_groups_and_not_from_a_second_scan(spark, small_folder, job):
+    assert "raw_order" not in plan_of(job(spark, small_folder))

@@ -2,29 +2,32 @@
 
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_plain_sql, assert_same_rows, plan_of, write_tables
+from tests.support import assert_same_rows, plan_of, run_sql, write_tables
 from tillwise.jobs import all_jobs
 from tillwise.operators import skew
 from tillwise.operators.joins import lookup_join, salted_join
 from tillwise.operators.lineage import materialize
 from tillwise.operators.skew import distinct_by, hot_keys, is_small
+from tillwise.plain_sql import plain_sql
+from tillwise.plans.exploration.satisfaction import price_score_rows
+
+LARGE_TABLE_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @pytest.fixture
 def as_if_large(monkeypatch, settings):
     """Plan as for tables of which none can be broadcast and no partitions can be merged."""
     monkeypatch.setattr(skew, "SMALL_BYTES", 0)
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    settings(LARGE_TABLE_SETTINGS)
 
 
 @pytest.fixture
@@ -120,25 +123,46 @@ def lopsided_folder(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("lopsided"), **tables)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "category_revenue_top20",
-        "conflicting_keys",
-        "price_score_rows",
-        "price_score_correlation",
-        "order_fact",
-        "customer_dimension",
-        "customer_rfm_scores",
-        "star_schema_build",
-        "freight_by_distance",
-        "item_price_outlier_flags",
-        "seller_price_position",
-    ],
-)
-def test_jobs_give_the_same_rows_when_they_salt(
-    spark, lopsided_folder, as_if_large, monkeypatch, name
+def test_an_order_that_is_hot_only_in_reviews_is_written_out_by_many_tasks(spark, tmp_path):
+    def rows(*orders):
+        return [{"order_id": order, "product_id": "p", "review_score": "5"} for order in orders]
+
+    source = write_tables(
+        tmp_path,
+        order_items=rows("hot", *map(str, range(100))),
+        order_reviews=rows(*["hot"] * 80_500, *map(str, range(100))),
+        products=[{"product_id": "p", "product_category_name": "kites"}] * 2,
+    )
+    pairs = price_score_rows(spark, source)
+    assert pairs.count() == 2 * 80_600
+    assert largest_task_share(pairs) < 0.15
+
+
+@pytest.fixture(scope="module")
+def results_as_if_large(spark, request, lopsided_folder):
+    """The selected jobs, side by side, in a session of their own that plans as for large tables."""
+    tests = (test for test in request.session.items if "results_as_if_large" in test.fixturenames)
+    session = spark.newSession()
+    for name, value in LARGE_TABLE_SETTINGS.items():
+        session.conf.set(name, value)
+
+    def run(name):
+        return all_jobs()[name](session, lopsided_folder).toArrow()
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
+        patch.setattr(skew, "SMALL_BYTES", 0)
+        patch.setattr(skew, "SAMPLE_SHARE", 1.0)
+        names = (test.callspec.params["name"] for test in tests)
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.mark.parametrize("name", all_jobs())
+def test_every_job_gives_the_same_rows_when_it_salts(
+    spark, results_as_if_large, lopsided_folder, name
 ):
-    monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
     job = all_jobs()[name]
-    assert_matches_plain_sql(job, job(spark, lopsided_folder), lopsided_folder)
+    if statement := plain_sql(job):
+        expected = run_sql(lopsided_folder, statement)
+    else:
+        expected = job(spark, lopsided_folder).toArrow()
+    assert_same_rows(results_as_if_large[name].result(), expected)

@@ -1,7 +1,5 @@
 """What the larger jobs leave in the warehouse, beyond the rows that they return."""
 
-from decimal import Decimal
-
 import pytest
 
 from tests.support import assert_same_rows, run_sql, write_tables
@@ -46,6 +44,8 @@ def test_the_exploration_run_stores_every_chart(spark, awkward_folder, warehouse
     assert check_tables_named_like_jobs(warehouse, "marts", "chart_", awkward_folder) == 15
     sample = warehouse.read("marts.chart_price_score_sample").drop("price_p95")
     assert_same_rows(sample.toArrow(), stated(awkward_folder, "price_score_rows"))
+    sizes = [bar.total_registros for bar in warehouse.read("marts.chart_record_counts").collect()]
+    assert sizes == sorted(sizes, reverse=True)
     for bar in warehouse.read("marts.chart_category_revenue").collect():
         assert bar.total_revenue_label == f"R$ {bar.total_revenue:,.2f}"
 
@@ -78,7 +78,7 @@ def test_rejected_items_are_quarantined_with_their_text_and_reason(spark, tmp_pa
     staged_order_items(spark, write_tables(tmp_path / "source", order_items=items), warehouse)
 
     staged = warehouse.read("staging.order_items").select("price", "copies")
-    assert staged.collect() == [(Decimal("9.9"), 2)]
+    assert staged.collect() == [(9.9, 2)]
     quarantine = warehouse.read("audit.rejected_order_items")
     assert sorted(quarantine.select("reject_reason", "price", "copies").collect()) == [
         ("bad_freight", "9.90", 1),

@@ -8,12 +8,13 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward import awkward_tables
 from tests.support import StoppingWarehouse, add_file, assert_matches_plain_sql, write_tables
 from tillwise.plans.loading.raw_layer import LOAD_HISTORY
+from tillwise.sources import keyed_table
 from tillwise.sources.tables import file_name
-from tillwise.streaming import orders
 from tillwise.streaming.files import stream_file_ingest
 from tillwise.streaming.items import (
     MONTHLY_SALES,
     PRICE_ALERTS,
+    UNFENCED_ITEMS,
     stream_monthly_sales,
     stream_price_alerts,
 )
@@ -23,7 +24,7 @@ from tillwise.streaming.orders import (
     stream_order_quality,
     stream_order_status,
 )
-from tillwise.streaming.runner import Pace
+from tillwise.streaming.runner import CATCH_UP, Pace
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -43,7 +44,7 @@ each_stream = pytest.mark.parametrize(
 def test_a_stream_survives_stops_on_either_side_of_its_last_write(
     spark, tmp_path, warehouse, monkeypatch, job, table, last_written
 ):
-    monkeypatch.setattr(orders, "BATCHES_PER_COMPACTION", 1)
+    monkeypatch.setattr(keyed_table, "PARTS_PER_MERGE", 1)
     tables = awkward_tables(seed=5)
     rows = tables[table]
     source = write_tables(tmp_path / "source", **{**tables, table: rows[0::3]})
@@ -99,12 +100,13 @@ def test_items_count_once_however_late_they_come_again(spark, tmp_path, warehous
     assert_matches_plain_sql(stream_monthly_sales, result, source)
 
 
-def test_a_file_that_is_offered_again_is_not_loaded_again(spark, tmp_path, warehouse):
+@pytest.mark.parametrize("pace", [FILE_BY_FILE, CATCH_UP])
+def test_a_file_that_is_offered_again_is_not_loaded_again(spark, tmp_path, warehouse, pace):
     files = awkward_tables(seed=6)["stage_files"]
     source = write_tables(tmp_path / "source", stage_files=files[::2])
     add_file(source, "stage_files", files)
 
-    result = stream_file_ingest(spark, source, warehouse, FILE_BY_FILE)
+    result = stream_file_ingest(spark, source, warehouse, pace)
 
     each_once = write_tables(tmp_path / "once", stage_files=files)
     assert_matches_plain_sql(stream_file_ingest, result, each_once)
@@ -118,6 +120,10 @@ def test_later_items_are_judged_by_the_fences_of_the_first_run(spark, tmp_path,
     assert stream_price_alerts(spark, source, warehouse).isEmpty()
 
     add_file(source, "order_items", [{"price": "16"}, {"price": "7.99"}, *[{"price": "99"}] * 20])
+    novelty = {"product_id": "p", "product_category_name": "new", "price": "500"}
+    for table in ("products", "order_items"):
+        add_file(source, table, [novelty])
 
     alerts = stream_price_alerts(spark, source, warehouse).groupBy("direction", "upper_fence")
     assert sorted(alerts.count().collect()) == [("above", 16, 20), ("below", 16, 1)]
+    assert warehouse.read(UNFENCED_ITEMS).select("category", "price").collect() == [("new", 500)]

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from tillwise.session import scratch_root
+from tillwise.session import LOCAL_SCRATCH_VARIABLE, scratch_root
 from tillwise.sources import catalog
 from tillwise.sources.warehouse import Warehouse
 
@@ -73,6 +73,7 @@ def test_sql_sees_the_tables_as_last_published(spark, tmp_path):
 
     catalog.publish(warehouse)
 
+    spark.catalog.setCurrentDatabase("default")
     assert ids(catalog.query(warehouse, "SELECT id AS ID FROM numbers")) == [0, 1, 2]
     assert spark.catalog.currentDatabase() == "default"
     assert catalog.listing(warehouse) == {
@@ -101,3 +102,12 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_single_machine_session_uses_the_folder_that_its_caller_names(monkeypatch):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "/tables"}, sparkContext=context)
+    monkeypatch.delenv(LOCAL_SCRATCH_VARIABLE, raising=False)
+    assert scratch_root(session) == "/tables/tillwise-scratch"
+    monkeypatch.setenv(LOCAL_SCRATCH_VARIABLE, "/named")
+    assert scratch_root(session) == "/named"

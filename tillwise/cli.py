@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame
 
 import tillwise
 from tillwise.jobs import all_jobs
-from tillwise.operators.rows import stack
-from tillwise.plans.loading.exports import load_exports, load_large_exports
+from tillwise.plans.loading.exports import load_exports
 from tillwise.session import build_session
 from tillwise.sources import catalog
-from tillwise.sources.csv_files import stage_folder
+from tillwise.sources.csv_splits import folder_lines
 from tillwise.sources.warehouse import DEFAULT_NAME, LAYERS, Warehouse
 from tillwise.streaming.runner import CATCH_UP, Pace
 
@@ -39,14 +38,16 @@ def _run_job(options: Namespace, warehouse: Warehouse) -> DataFrame:
 
 
 def _load(options: Namespace, warehouse: Warehouse) -> DataFrame:
-    if not stage_folder(warehouse.spark, options.folder).inputFiles():
+    if folder_lines(warehouse.spark, options.folder).isEmpty():
         raise SystemExit(f"there is no *.csv file under {options.folder}")
-    load = load_large_exports if options.large else load_exports
-    load(options.folder, warehouse)
-    return stack(
-        rows.selectExpr(f"'{table}' AS table_name", "count(*) AS row_count")
-        for table, rows in warehouse.layer("raw").items()
-    )
+    summary = load_exports(options.folder, warehouse)
+    return summary.select("table_name", "row_count", "files_loaded", "files_refused")
+
+
+def _superseded(_options: Namespace, warehouse: Warehouse) -> DataFrame:
+    tables = (table for layer in LAYERS for table in warehouse.tables(layer))
+    folders = [(table, folder) for table in tables for folder in warehouse.superseded(table)]
+    return warehouse.spark.createDataFrame(folders, "table_name string, folder string")
 
 
 def _sql(options: Namespace, warehouse: Warehouse) -> DataFrame:
@@ -87,7 +88,6 @@ def build_parser() -> ArgumentParser:
 
     load = commands.add_parser("load", parents=shared, help="Load CSV files into the raw layer.")
     load.add_argument("folder", help="each file's name must mention its table")
-    load.add_argument("--large", action="store_true", help="stream files too large to check whole")
     load.set_defaults(run=_load, writes=True)
 
     sql = commands.add_parser("sql", parents=shared, help="Run Spark SQL on the warehouse.")
@@ -95,6 +95,10 @@ def build_parser() -> ArgumentParser:
     sql.add_argument("--layer", choices=LAYERS, default="raw", help="layer of bare table names")
     sql.set_defaults(run=_sql, writes=False)
 
+    note = "List the folders of old table versions, which a retention job may delete."
+    superseded = commands.add_parser("superseded", parents=shared, help=note)
+    superseded.set_defaults(run=_superseded, writes=False)
+
     for name, job in sorted(all_jobs().items()):
         text = inspect.getdoc(job)
         summary = text.partition("\n")[0].replace("%", "%%")

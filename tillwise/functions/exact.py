@@ -1,65 +1,109 @@
-"""Arithmetic on decimals and counts whose rounding does not suffer from binary fractions."""
+"""Arithmetic on amounts and counts that does not suffer from binary fractions.
 
+An amount is the double nearest to the number that was written, however long that is, so amounts
+compare as their numbers do. For arithmetic they are counted in whole millionths and the result is
+rounded once: 0.1 and 0.2 make 0.3, equal means are equal, and no sum depends on the order of its
+rows. What is finer or larger than such a count is carried in floating point, and is never lost.
+"""
+
+import operator
+from collections.abc import Callable
 from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+_UNITS = 10**6
+
+# Doubles hold every whole number below this.
+_WHOLE_LIMIT = 2**53
+
+
+def _double(value: Column | str) -> Column:
+    return (F.col(value) if isinstance(value, str) else value).cast("double")
+
+
+def _in_units(values: list[Column]) -> tuple[list[Column], Column]:
+    """The values in whole millionths, and whether nothing was lost by that."""
+    units = [F.rint(value * _UNITS) for value in values]
+    pairs = zip(units, values, strict=True)
+    fits = ((count / _UNITS == value) & (F.abs(count) < _WHOLE_LIMIT) for count, value in pairs)
+    return units, reduce(operator.and_, fits)
+
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def exactly(formula: Callable[..., Column], *amounts: Column | str) -> Column:
+    """A formula that adds and subtracts multiples of some amounts."""
+    values = list(map(_double, amounts))
+    units, all_fit = _in_units(values)
+    return F.when(all_fit, formula(*units) / _UNITS).otherwise(formula(*values))
 
 
-def double(value: Column | str) -> Column:
-    """An exact value as the double that reports show."""
-    return _column(value).cast("double")
+def times(value: Column | str, copies: Column | str) -> Column:
+    """The sum of ``copies`` equal amounts."""
+    return exactly(lambda amount: amount * _double(copies), value)
+
+
+def difference(value: Column | str, deducted: Column | str) -> Column:
+    return exactly(operator.sub, value, deducted)
+
+
+def exact_sum(
+    value: Column | str, copies: str | None = None, over: WindowSpec | None = None
+) -> Column:
+    """The sum of an amount that may stand for ``copies``, in a group or ``over`` a window.
+
+    Whole millionths are added up as decimals, and whatever is left of an amount as doubles.
+    """
+
+    def summed(terms: Column) -> Column:
+        return F.sum(terms) if over is None else F.sum(terms).over(over)
+
+    value = _double(value)
+    count = F.coalesce(F.rint(value * _UNITS).try_cast("long"), F.lit(0))
+    units, rest = count.cast("decimal(19,0)"), value - count / _UNITS
+    if copies:
+        units, rest = units * F.col(copies).cast("decimal(18,0)"), rest * F.col(copies)
+    return (summed(units) * (Decimal(1) / _UNITS)).cast("double") + summed(rest)
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """An unrounded quotient; null if the denominator is zero."""
-    return F.try_divide(double(numerator), double(denominator))
+    return F.try_divide(_double(numerator), _double(denominator))
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:
     """An unrounded percentage; null if the whole is zero."""
-    return ratio(_column(part) * 100, whole)
+    return ratio(_double(part) * 100, whole)
+
+
+def exact_ratio(numerator: Column | str, denominator: Column | str, factor: int = 1) -> Column:
+    """The double nearest to a true quotient times a factor, for comparing and for rounding."""
+    values = [_double(numerator), _double(denominator)]
+    units, both_fit = _in_units(values)
+    whole, plain = (F.try_divide(above * factor, below) for above, below in (units, values))
+    return F.when(both_fit, whole).otherwise(plain)
 
 
 def rounded(value: Column | str) -> Column:
-    """A decimal rounded to two places, halves away from zero."""
-    return F.round(value, 2).cast("double")
+    """An amount rounded to two places, halves away from zero."""
+    return F.round(_double(value), 2)
 
 
 def rounded_ratio(numerator: Column | str, denominator: Column | str) -> Column:
-    """The true quotient rounded to two places; null if the denominator is zero.
-
-    Division would round once before the rounding that is asked for. Cutting the quotient off after
-    the third place keeps exactly the digit that decides.
-    """
-    scaled, denominator = _column(numerator) * Decimal(1000), _column(denominator)
-    thousandths = F.try_divide(scaled - F.try_mod(scaled, denominator), denominator)
-    return rounded(thousandths / 1000)
+    """The true quotient rounded to two places; null if the denominator is zero."""
+    return rounded(exact_ratio(numerator, denominator))
 
 
 def rounded_percent(part: Column | str, whole: Column | str) -> Column:
     """The true percentage rounded to two places; null if the whole is zero."""
-    return rounded_ratio(_column(part) * 100, whole)
-
-
-def times(value: Column | str, copies: Column | str) -> Column:
-    """The sum of ``copies`` equal amounts."""
-    return _column(value) * _column(copies).cast("decimal(13,0)")
-
-
-def comparable_mean(total: Column | str, count: Column | str) -> Column:
-    """A mean as a long decimal, so that equal means are equal and different ones differ."""
-    return _column(total).cast("decimal(30,10)") / _column(count)
+    return rounded(exact_ratio(part, whole, 100))
 
 
 def settled(value: Column) -> Column:
-    """A computed double as a decimal of ten places, without the noise in its last bits.
+    """A computed double rounded to ten places, without the noise in its last bits.
 
     Square roots cannot be kept exact. Settling one puts a bound that is truly 10.005 back on that
     value, so that a price on it is not beyond it and it rounds up.
     """
-    return value.cast("decimal(29,10)")
+    return F.round(value, 10)

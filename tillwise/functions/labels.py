@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwise.functions.exact import exact_ratio, rounded
+
 CURRENCY = "R$ "
 
 
@@ -21,7 +23,7 @@ def _money(value: Column, digits: Column) -> Column:
 
 
 def _magnitude(value: Column) -> Column:
-    return F.abs(value).cast("decimal(27,2)")
+    return rounded(F.abs(value))
 
 
 def price_label(value: Column) -> Column:
@@ -31,13 +33,14 @@ def price_label(value: Column) -> Column:
 
 def whole_money_label(value: Column) -> Column:
     """An amount like ``R$ 1.234``: no cents, halves to even, dots between thousands."""
-    digits = F.bround(_magnitude(value), 0).cast("string")
-    return _money(value, F.regexp_replace(digits, r"\B(?=(?:[0-9]{3})+\z)", "."))
+    digits = F.format_number(F.bround(_magnitude(value), 0), 0)
+    return _money(value, F.translate(digits, ",", "."))
 
 
 def millions_label(value: Column) -> Column:
     """An amount like ``R$ 12.5M``: millions with one decimal, halves to even."""
-    digits = F.bround(_magnitude(value) / 1_000_000, 1).cast("string")
+    millions = F.bround(exact_ratio(_magnitude(value), F.lit(1_000_000)), 1)
+    digits = F.translate(F.format_number(millions, 1), ",", "")
     return _money(value, F.concat(digits, F.lit("M")))
 
 

@@ -9,8 +9,6 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-AMOUNT_TYPE = "decimal(25,10)"
-
 NUMBER_FORM = r"-?[0-9]+(?:\.[0-9]+)?"
 INTEGER_FORM = r"[0-9]{1,9}"
 TIME_FORM = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -22,16 +20,8 @@ def _read(column: str, form: str, sql_type: str) -> Column:
     )
 
 
-def amount(column: str) -> Column:
-    """A number as an exact decimal, for sums and comparisons that must not depend on row order.
-
-    It holds 15 digits before the point, beyond which the text is unreadable, and 10 after it.
-    """
-    return _read(column, NUMBER_FORM, AMOUNT_TYPE)
-
-
 def number(column: str) -> Column:
-    """A number as the nearest double."""
+    """A number of any length as the nearest double. ``functions.exact`` has the arithmetic."""
     return _read(column, NUMBER_FORM, "double")
 
 

@@ -7,7 +7,7 @@ their unweighted namesakes would give on the rows written out.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwise.functions.exact import settled, times
+from tillwise.functions.exact import settled
 
 OUTLIER_DEVIATIONS = 2
 
@@ -22,11 +22,6 @@ def weighted_count(value: Column | str, weight: str) -> Column:
     return F.coalesce(F.sum(F.when(F.isnotnull(value), F.col(weight))), F.lit(0))
 
 
-def weighted_sum(value: Column | str, weight: str) -> Column:
-    """The exact sum of an amount."""
-    return F.sum(times(value, weight))
-
-
 def weighted_mean(value: str, weight: str) -> Column:
     """The mean, in floating point."""
     total = F.sum(F.col(value).cast("double") * F.col(weight))
@@ -58,7 +53,7 @@ def weighted_stddev(value: str, weight: str) -> Column:
 
 
 def deviation_bounds(value: str, weight: str) -> list[Column]:
-    """Decimal ``stddev``, and ``lower_bound`` and ``upper_bound`` two of them from the mean."""
+    """The ``stddev``, and ``lower_bound`` and ``upper_bound`` two of them from the mean."""
     mean, stddev = weighted_mean(value, weight), weighted_stddev(value, weight)
 
     def bound(deviations: int) -> Column:

@@ -1,6 +1,7 @@
 """Inner, left and anti joins that stay balanced when one key holds much of the left side."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,3 +50,12 @@ def lookup_join(rows: DataFrame, figures: DataFrame, key: str, how: str = "inner
     if is_small(figures):
         return rows.join(F.broadcast(figures), key, how)
     return salted_join(rows, figures, key, hot_keys(rows, key), how)
+
+
+def null_safe_lookup(
+    rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``lookup_join`` on any number of keys, of which null is a value as any other."""
+    joint, packed = unused_name("joint_key", rows, figures), F.to_json(F.struct(*keys))
+    right = figures.withColumn(joint, packed).drop(*keys)
+    return lookup_join(rows.withColumn(joint, packed), right, joint, how).drop(joint)

@@ -6,12 +6,15 @@ continues from the best on all the rows. MLlib cannot do this: it takes no start
 seeding ignores weights, which on a grid favours the outlying cells.
 """
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # The passes end once no more than this share of the rows would change their cluster.
 SETTLED_SHARE = 0.002
 MAX_PASSES = 100
@@ -87,6 +90,9 @@ def _settle(points: DataFrame, axes: Sequence[str], proposed: Column) -> Column:
         if sum(row.moved for row in groups) <= SETTLED_SHARE * sum(row.size for row in groups):
             break
         assignment, proposed = proposed, _nearest(axes, [row.center for row in sorted(groups)])
+    else:
+        moved = sum(row.moved for row in groups)
+        log.warning("clusters have not settled: %d rows moved in pass %d", moved, MAX_PASSES)
     return assignment
 
 

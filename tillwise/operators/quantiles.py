@@ -2,7 +2,7 @@
 
 Spark's ``percentile`` keeps all of a group's distinct values in one task's memory and interpolates
 in floating point. Here counts per block of values tell which blocks hold the wanted positions, only
-those blocks are sorted, and the interpolation is done in decimals.
+those blocks are sorted, and the interpolation is exact.
 
 The input is counted values: rows of the group's keys, an amount and its ``copies``. An amount may
 come in several rows, and null amounts are skipped.
@@ -16,20 +16,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.parsing import amount
+from tillwise.functions.exact import exactly
+from tillwise.functions.parsing import number
 from tillwise.operators.lineage import materialize
 from tillwise.operators.ranking import block_offsets, join_offsets, magnitude_blocks, running_sum
 from tillwise.operators.rows import COPIES, count_copies
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-FENCE_REACH = Decimal("1.5")
-
-_QUANTILE_TYPE = "decimal(29,14)"
+FENCE_REACH = 1.5
 
 
 def count_amounts(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
     """Counted values of a raw text column. Counting first parses each distinct text only once."""
-    return count_copies(rows, *keys, text).withColumn(text, amount(text))
+    return count_copies(rows, *keys, text).withColumn(text, number(text))
 
 
 def count_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -57,10 +56,6 @@ def values_at(
     needed = block_offsets(blocked, keys, [COPIES]).where(
         reduce(operator.or_, ((block_start <= at) & (at < block_end) for at in wanted.values()))
     )
-    candidates = join_offsets(blocked, needed, keys)
-    if keys:
-        # At most one block per position is left, so one shuffle can serve the sort and the pick.
-        candidates = candidates.repartition(*keys)
     end = F.col("end")
     start = end - F.col(COPIES)
     picks = (
@@ -68,7 +63,8 @@ def values_at(
         for name, at in wanted.items()
     )
     return (
-        candidates.withColumn("end", running_sum(COPIES, keys, [value]))
+        join_offsets(blocked, needed, keys)
+        .withColumn("end", running_sum(COPIES, keys, [value]))
         .groupBy(*keys)
         .agg(F.max(size).alias("size"), *picks)
     )
@@ -92,9 +88,12 @@ def quantiles(
         }
 
     def interpolated(name: str) -> Column:
-        below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
-        weight = position_of(fractions[name], F.col("size")) % 1
-        return (below + (above - below) * weight).cast(_QUANTILE_TYPE).alias(name)
+        per_mille = position_of(fractions[name], F.col("size")) % 1 * 1000
+
+        def between(below: Column, above: Column) -> Column:
+            return below + (above - below) * per_mille / 1000
+
+        return exactly(between, f"{name}_below", f"{name}_above").alias(name)
 
     return values_at(counted, keys, value, neighbours).select(*keys, *map(interpolated, fractions))
 
@@ -111,9 +110,9 @@ def quantile(counted: DataFrame, value: str, fraction: float) -> Column:
 
 def with_fences(quartiles: DataFrame) -> DataFrame:
     """Add Tukey's ``lower_fence`` and ``upper_fence`` to rows with ``q1`` and ``q3``."""
-    q1, q3 = F.col("q1"), F.col("q3")
-    reach = (q3 - q1) * FENCE_REACH
-    return quartiles.withColumns({"lower_fence": q1 - reach, "upper_fence": q3 + reach})
+    lower = exactly(lambda q1, q3: q1 - (q3 - q1) * FENCE_REACH, "q1", "q3")
+    upper = exactly(lambda q1, q3: q3 + (q3 - q1) * FENCE_REACH, "q1", "q3")
+    return quartiles.withColumns({"lower_fence": lower, "upper_fence": upper})
 
 
 def quartile_fences(counted: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

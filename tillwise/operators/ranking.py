@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.operators.joins import null_safe_lookup
 from tillwise.operators.lineage import materialize
 from tillwise.operators.rows import count_copies
 from tillwise.operators.skew import HotKeys, is_hot
@@ -107,7 +108,7 @@ def _rank_in_blocks(rows: DataFrame, key: str, value: str) -> DataFrame:
         key, value, "tied_running - tied + 1 AS rank", "tied_total AS group_size"
     )
     minima = rows.groupBy(key).agg(F.min(value).alias("group_min"))
-    return _join_null_safe(rows, materialize(_join_null_safe(ranks, minima, [key])), [key, value])
+    return null_safe_lookup(rows, materialize(_join_null_safe(ranks, minima, [key])), [key, value])
 
 
 def rank_within(rows: DataFrame, key: str, value: str, hot: HotKeys) -> DataFrame:

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.exact import exact_sum
+
 COPIES = "copies"
 
 
@@ -23,6 +25,11 @@ def count_copies(rows: DataFrame, *columns: Column | str, name: str = COPIES) ->
     return rows.groupBy(*columns).agg(F.count("*").alias(name))
 
 
+def row_digest(*columns: str) -> Column:
+    """Sixteen bytes that stand for some text columns when only their equality matters."""
+    return F.unhex(F.substring(F.sha2(F.to_json(F.array(*columns)), 256), 1, 32))
+
+
 def greatest_row(rows: DataFrame, key: str, first: Sequence[str] = ()) -> DataFrame:
     """One row per non-null key, and in ``copies`` the number of rows it was chosen from.
 
@@ -53,9 +60,14 @@ def leader(name: str, measure: str, *carried: str) -> Column:
     return F.min(F.when(F.isnotnull(name) & F.isnotnull(measure), entry))
 
 
+def sum_of(rows: DataFrame, column: str) -> Column:
+    """The aggregate that adds up a column of counts or of amounts exactly."""
+    return exact_sum(column) if dict(rows.dtypes)[column] == "double" else F.sum(column)
+
+
 def grand_total(rows: DataFrame, column: str) -> Column:
     """A column's sum as a scalar subquery; a window over all rows would put them in one task."""
-    return rows.agg(F.sum(column)).scalar()
+    return rows.agg(sum_of(rows, column)).scalar()
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -63,12 +75,6 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def decimals_as_doubles(rows: DataFrame) -> DataFrame:
-    """The rows with their exact amounts as the doubles that reports show."""
-    decimals = [name for name, kind in rows.dtypes if kind.startswith("decimal")]
-    return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
-
-
 def constant_rows(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """The lines that a report must show even without data, built without a Python worker."""
     values = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.rows import count_copies, grand_total
+from tillwise.operators.rows import COPIES, count_copies, grand_total, unused_name
 from tillwise.session import shuffle_partitions
 
 # A table within both limits is little enough for a broadcast or for a single task. Bytes alone do
@@ -21,6 +21,9 @@ SAMPLE_SHARE = 0.01
 # Fewer hits in the sample are chance, or stand for too few rows to matter.
 _MIN_HITS = 10
 
+# Copies are written out in steps, so that no list of portions grows long.
+_PORTIONS = (10**8, 1000)
+
 # Each hot key with the number of average shuffle partitions that its rows would fill.
 HotKeys = Mapping[str | int | None, float]
 
@@ -76,3 +79,22 @@ def distinct_by(rows: DataFrame, key: str, hot: HotKeys | None = None) -> DataFr
     others = (name for name in rows.columns if name != key)
     copy = F.row_number().over(Window.partitionBy(key, *others).orderBy(key))
     return rows.repartition(key).withColumn("copy", copy).where("copy = 1").drop("copy")
+
+
+def expand_copies(counted: DataFrame) -> DataFrame:
+    """Each row of a stored table as often as its ``copies`` say.
+
+    A row with many is first cut into portions, and these are dealt out over all tasks.
+    """
+    copies, portion = F.col(COPIES), unused_name("portion", counted)
+    many = counted.where(copies > _PORTIONS[-1])
+    for size in _PORTIONS:
+        many = (
+            many.withColumn(portion, F.explode(F.sequence(F.lit(0), copies - 1, F.lit(size))))
+            .withColumn(COPIES, F.least(copies - F.col(portion), F.lit(size)))
+            .drop(portion)
+            .repartition(shuffle_partitions(counted.sparkSession))
+        )
+    portions = counted.where(copies <= _PORTIONS[-1]).union(many)
+    repeated = portions.withColumn(COPIES, F.explode(F.array_repeat(copies, copies.cast("int"))))
+    return repeated.drop(COPIES)

@@ -1,13 +1,11 @@
 """The distribution of item prices: summary, histogram and box plot."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.exact import double, ratio
-from tillwise.functions.parsing import amount, number
-from tillwise.functions.statistics import weighted_count, weighted_stddev, weighted_sum
+from tillwise.functions.exact import difference, exact_ratio, exact_sum, exactly, ratio
+from tillwise.functions.parsing import number
+from tillwise.functions.statistics import weighted_count, weighted_stddev
 from tillwise.operators.lineage import materialize
 from tillwise.operators.quantiles import (
     count_amounts,
@@ -36,28 +34,31 @@ def price_cutoff(prices: DataFrame) -> Column:
     return quantile(prices, "price", CHART_CUTOFF)
 
 
-def _mean(value: str) -> Column:
-    return ratio(weighted_sum(value, COPIES), weighted_count(value, COPIES))
+def prices_with_freight(items: DataFrame) -> DataFrame:
+    """``count_prices`` with the sum and the number of the freight charges at each price."""
+    freight = number("freight_value")
+    figures = exact_sum(freight).alias("freight"), F.count(freight).alias("freights")
+    counted = items.groupBy("price").agg(F.count("*").alias(COPIES), *figures)
+    return materialize(counted.withColumn("price", number("price")))
 
 
-def describe_prices(items: DataFrame, prices: DataFrame) -> DataFrame:
-    """One row of statistics on raw items and their counted prices."""
-    freight_mean = count_amounts(items, [], "freight_value").agg(_mean("freight_value")).scalar()
+def describe_prices(prices: DataFrame) -> DataFrame:
+    """One row of statistics on ``prices_with_freight``."""
     return prices.agg(
         F.coalesce(F.sum(COPIES), F.lit(0)).alias("total_items"),
-        double(F.min("price")).alias("price_min"),
-        double(F.max("price")).alias("price_max"),
-        _mean("price").alias("price_mean"),
-        double(quantile(prices, "price", 0.5)).alias("price_median"),
+        F.min("price").alias("price_min"),
+        F.max("price").alias("price_max"),
+        ratio(exact_sum("price", COPIES), weighted_count("price", COPIES)).alias("price_mean"),
+        quantile(prices, "price", 0.5).alias("price_median"),
         weighted_stddev("price", COPIES).alias("price_std"),
-        freight_mean.alias("freight_mean"),
+        ratio(exact_sum("freight"), F.sum("freights")).alias("freight_mean"),
     )
 
 
 def bin_prices(prices: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """The histogram of the counted prices up to the cutoff.
 
-    Bins are found by integer division, so a price on an edge always falls in the upper bin.
+    Bins are found by exact division, so a price on an edge always falls in the upper bin.
     """
     if bins < 1:
         raise ValueError("bins must be at least 1")
@@ -66,17 +67,19 @@ def bin_prices(prices: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
         return {"least": F.lit(0), "greatest": F.floor(position_of(CHART_CUTOFF, size))}
 
     _, least, greatest = values_at(prices, [], "price", ends).first()
-    margin = Decimal("0.5") if least == greatest else 0
-    low, high = F.lit(least) - margin, F.lit(greatest) + margin
+    margin = 0.5 if least == greatest else 0.0
+    low = difference(F.lit(least), F.lit(margin))
+    span = F.lit(2 * margin) if margin else difference(F.lit(greatest), low)
 
-    whole_widths = F.call_function("div", (F.col("price") - low) * bins, high - low)
+    above_low = exactly(lambda price, start: (price - start) * bins, "price", low)
+    whole_widths = F.floor(exact_ratio(above_low, span))
     binned = prices.where(F.col("price") <= greatest).select(
         F.least(whole_widths + 1, F.lit(bins)).alias("bin"), COPIES
     )
     every_bin = prices.sparkSession.range(1, bins + 1, numPartitions=1).withColumn(COPIES, F.lit(0))
 
     def edge(number_of_widths: Column) -> Column:
-        return ratio(low * bins + (high - low) * number_of_widths, F.lit(bins))
+        return exactly(lambda start, whole: start + whole * number_of_widths / bins, low, span)
 
     return (
         binned.union(every_bin.where(low.isNotNull()))
@@ -94,7 +97,7 @@ def bin_prices(prices: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
 
 def box_statistics(items: DataFrame, prices: DataFrame) -> DataFrame:
     """One box for the price and one for the freight of the raw items up to the cutoff."""
-    kept = items.where(amount("price") <= price_cutoff(prices))
+    kept = items.where(number("price") <= price_cutoff(prices))
     values = kept.unpivot([], list(ITEM_AMOUNTS), "tipo", "value")
     counts = materialize(count_amounts(values, ["tipo"], "value"))
     two_boxes = F.broadcast(quartile_fences(counts, ["tipo"], "value"))
@@ -106,9 +109,9 @@ def box_statistics(items: DataFrame, prices: DataFrame) -> DataFrame:
         .groupBy("tipo")
         .agg(
             weighted_count(value, COPIES).alias("total"),
-            *(double(F.max(name)).alias(name) for name in ("q1", "median", "q3")),
-            double(F.least(lowest_inside, F.max("q1"))).alias("whisker_low"),
-            double(F.greatest(highest_inside, F.max("q3"))).alias("whisker_high"),
+            *(F.max(name).alias(name) for name in ("q1", "median", "q3")),
+            F.least(lowest_inside, F.max("q1")).alias("whisker_low"),
+            F.greatest(highest_inside, F.max("q3")).alias("whisker_high"),
             weighted_count(fence_side("value"), COPIES).alias("outliers"),
         )
     )
@@ -122,8 +125,7 @@ def price_summary(spark: SparkSession, source: Source) -> DataFrame:
 
     One row. Zero and negative prices count, and ``total_items`` includes rows without a price.
     """
-    items = open_tables(spark, source)["order_items"]
-    return describe_prices(items, count_prices(items))
+    return describe_prices(prices_with_freight(open_tables(spark, source)["order_items"]))
 
 
 def price_p95_trim(spark: SparkSession, source: Source) -> DataFrame:
@@ -133,12 +135,12 @@ def price_p95_trim(spark: SparkSession, source: Source) -> DataFrame:
     """
     items = open_tables(spark, source)["order_items"]
     cutoff = price_cutoff(count_prices(items))
-    return items.where(amount("price") <= cutoff).select(
+    return items.where(number("price") <= cutoff).select(
         "order_id",
         "order_item_id",
         number("price").alias("price"),
         number("freight_value").alias("freight_value"),
-        double(cutoff).alias("price_p95"),
+        cutoff.alias("price_p95"),
     )
 
 

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.exact import double, percent
+from tillwise.functions.exact import percent
 from tillwise.functions.labels import count_label, percent_label, price_label
 from tillwise.operators.lineage import materialize
 from tillwise.operators.rows import leader
@@ -25,7 +25,6 @@ _STANDALONE_CHARTS = (
     sales.minor_status_share,
     sales.payment_ticket_report,
     shares.order_status_share,
-    completeness.record_counts,
 )
 
 # The figures that charts print beside their bars, and how.
@@ -48,7 +47,7 @@ def _shared_results(spark: SparkSession, raw: Tables) -> dict[str, DataFrame]:
         "scored": lambda: materialize(satisfaction.scored_items(raw)),
         "categories": lambda: materialize(category_totals(raw, named_only=True)),
         "months": lambda: materialize(sales.month_totals(raw)),
-        "prices": lambda: materialize(prices.count_prices(raw["order_items"])),
+        "prices": lambda: prices.prices_with_freight(raw["order_items"]),
     }
     shared = run_together(spark, builders)
     return {**shared, "sample": materialize(satisfaction.draw_sample(shared["scored"]))}
@@ -60,10 +59,15 @@ def _chart_builders(
     items, counted, scored = raw["order_items"], shared["prices"], shared["scored"]
 
     def price_figures() -> DataFrame:
-        cutoff = double(prices.price_cutoff(counted))
-        return prices.describe_prices(items, counted).withColumn("price_p95", cutoff)
+        cutoff = prices.price_cutoff(counted)
+        return prices.describe_prices(counted).withColumn("price_p95", cutoff)
+
+    def largest_first() -> DataFrame:
+        counts = completeness.record_counts(spark, raw).repartition(1)
+        return counts.sortWithinPartitions(F.desc("total_registros"), "tabela")
 
     return {
+        "record_counts": largest_first,
         "price_freight_boxplot": partial(prices.box_statistics, items, counted),
         "price_histogram": partial(prices.bin_prices, counted),
         "price_summary": price_figures,

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.exact import ratio, rounded, rounded_ratio, settled
+from tillwise.functions.exact import difference, exact_ratio, exact_sum, rounded, rounded_ratio
 from tillwise.functions.labels import millions_label, month_label, title_case, whole_money_label
 from tillwise.functions.parsing import month_of, timestamp
-from tillwise.functions.statistics import weighted_sum
 from tillwise.operators.lineage import materialize
 from tillwise.operators.quantiles import quartile_fences
 from tillwise.operators.rows import COPIES, count_copies
@@ -67,21 +66,17 @@ def month_totals(raw: Tables) -> DataFrame:
             F.count("order_id").alias("total_orders"),
             F.coalesce(F.sum(copies * F.col("total_items")), F.lit(0)).alias("total_items"),
             F.sum(copies * F.col("prices")).alias("prices"),
-            weighted_sum("revenue", COPIES).alias("revenue"),
+            exact_sum("revenue", COPIES).alias("revenue"),
         )
     )
 
 
 def _with_mean_avg_price(chart: DataFrame) -> DataFrame:
     """Add the plain mean of a short chart's rounded ``avg_price``, and who is ``above_mean``."""
-    price, whole_chart = settled(F.col("avg_price")), Window.partitionBy()
-    total, count = F.sum(price).over(whole_chart), F.count(price).over(whole_chart)
-    return chart.withColumns(
-        {
-            "mean_avg_price": ratio(total, count),
-            "above_mean": F.coalesce(price * count > total, F.lit(False)),
-        }
-    )
+    price, chart_rows = F.col("avg_price"), Window.partitionBy()
+    mean = exact_ratio(exact_sum(price, over=chart_rows), F.count(price).over(chart_rows))
+    is_above = F.coalesce(price > F.col("mean_avg_price"), F.lit(False))
+    return chart.withColumn("mean_avg_price", mean).withColumn("above_mean", is_above)
 
 
 def month_chart(totals: DataFrame) -> DataFrame:
@@ -131,8 +126,10 @@ def minor_status_share(spark: SparkSession, source: Source) -> DataFrame:
     orders and ``slice_pct`` that of the orders shown.
     """
     is_minor = F.isnull("order_status") | ~F.col("order_status").isin(*HIDDEN_STATUSES)
-    shown = order_status_share(spark, source).where(is_minor)
-    return with_share(shown.drop("is_delivered"), "slice_pct")
+    shown = materialize(order_status_share(spark, source).where(is_minor))
+    return with_share(shown.drop("is_delivered"), "slice_pct").orderBy(
+        F.desc("total"), "order_status"
+    )
 
 
 def payment_ticket_report(spark: SparkSession, source: Source) -> DataFrame:
@@ -175,7 +172,7 @@ def price_outliers_iqr(
         CATEGORY,
         "q1",
         "q3",
-        (F.col("q3") - F.col("q1")).alias("iqr"),
+        difference("q3", "q1").alias("iqr"),
         F.col("lower_fence").alias("lower_bound"),
         F.col("upper_fence").alias("upper_bound"),
     )

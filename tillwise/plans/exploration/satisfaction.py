@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.exact import double, ratio
-from tillwise.functions.parsing import amount, number
+from tillwise.functions.exact import exact_sum, ratio
+from tillwise.functions.parsing import number
 from tillwise.functions.statistics import (
     weighted_correlation,
     weighted_count,
     weighted_mean,
     weighted_slope,
-    weighted_sum,
 )
 from tillwise.operators.joins import salted_join
-from tillwise.operators.rows import COPIES, count_copies, decimals_as_doubles
+from tillwise.operators.lineage import materialize
+from tillwise.operators.rows import COPIES, count_copies
 from tillwise.operators.sampling import repeatable_sample
-from tillwise.operators.skew import hot_keys
+from tillwise.operators.skew import expand_copies, hot_keys
 from tillwise.plans.exploration.prices import CHART_CUTOFF
 from tillwise.plans.profiling.item_totals import CATEGORY, items_with_category
 from tillwise.plans.thresholds import FAIR_SCORE, GOOD_SCORE
@@ -47,27 +47,24 @@ def _chart_columns(rows: DataFrame, *others: str) -> DataFrame:
 
 
 def _scores(raw: Tables) -> DataFrame:
-    scores = raw["order_reviews"].select("order_id", amount("review_score").alias("review_score"))
+    scores = raw["order_reviews"].select("order_id", number("review_score").alias("review_score"))
     return scores.dropna()
 
 
-def _join_items(items: DataFrame, raw: Tables, others: DataFrame, key: str) -> DataFrame:
-    return salted_join(items, others, key, hot_keys(raw["order_items"], key))
-
-
 def scored_items(raw: Tables) -> DataFrame:
     """The rows of ``price_score_rows``, with ``copies`` for the repeats of reviews and products.
 
     An order with many items and many reviews thus gives one row per item and distinct score.
     """
     scores = count_copies(_scores(raw), "order_id", "review_score", name="reviews")
-    joined = _join_items(items_with_category(raw, named_only=True), raw, scores, "order_id")
+    hot = hot_keys(raw["order_items"], "order_id")
+    joined = salted_join(items_with_category(raw, named_only=True), scores, "order_id", hot)
     return _chart_columns(joined.withColumn(COPIES, F.col(COPIES) * F.col("reviews")), COPIES)
 
 
 def _pairs(scored: DataFrame) -> DataFrame:
     """Price and score, both null where the price is."""
-    score = F.when(F.isnotnull("price"), double("review_score"))
+    score = F.when(F.isnotnull("price"), F.col("review_score"))
     return scored.select("price", score.alias("score"), COPIES)
 
 
@@ -89,7 +86,7 @@ def grade_bands(scored: DataFrame) -> DataFrame:
     return (
         scored.where((price > 0) & (price <= max(PRICE_BANDS.values())))
         .groupBy(band_no.alias("band_no"))
-        .agg(F.sum(COPIES).alias("total"), weighted_sum("review_score", COPIES).alias("points"))
+        .agg(F.sum(COPIES).alias("total"), exact_sum("review_score", COPIES).alias("points"))
         .select(
             "band_no",
             F.element_at(F.lit(list(PRICE_BANDS)), F.col("band_no")).alias("price_range"),
@@ -103,7 +100,7 @@ def grade_bands(scored: DataFrame) -> DataFrame:
 
 def draw_sample(scored: DataFrame, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
     """A sample of the scored items, with its own 95th percentile of price for the axis."""
-    sample = repeatable_sample(decimals_as_doubles(scored), size, seed)
+    sample = repeatable_sample(scored, size, seed)
     axis_limit = F.percentile("price", CHART_CUTOFF).over(Window.partitionBy())
     return sample.withColumn("price_p95", axis_limit)
 
@@ -145,10 +142,7 @@ def price_score_rows(spark: SparkSession, source: Source) -> DataFrame:
     Two reviews of an order with three items give six rows. The other jobs on price and score
     summarize these rows.
     """
-    raw = open_tables(spark, source)
-    products = raw["products"].select("product_id", CATEGORY).dropna()
-    items = _join_items(raw["order_items"], raw, products, "product_id")
-    return _chart_columns(_join_items(items, raw, decimals_as_doubles(_scores(raw)), "order_id"))
+    return expand_copies(materialize(scored_items(open_tables(spark, source))))
 
 
 def price_score_correlation(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,14 +1,13 @@
-"""Replacing raw tables with the CSV exports in a folder. The other tables keep their rows."""
+"""Replacing raw tables with the CSV exports in a folder, however large a file is."""
 
 from collections.abc import Collection
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.rows import constant_rows, stack
-from tillwise.plans.loading.raw_layer import HISTORY_SCHEMA, LOAD_HISTORY, load_files
-from tillwise.sources.csv_files import exports_by_table, read_exports, stage_folder
+from tillwise.plans.loading.raw_layer import HISTORY_SCHEMA, LOAD_HISTORY, load_files, verify_load
+from tillwise.sources.csv_splits import folder_pieces
 from tillwise.sources.warehouse import Warehouse
 
 
@@ -23,33 +22,40 @@ def _update_history(warehouse: Warehouse, files: DataFrame, replaced: Collection
     return warehouse.replace(LOAD_HISTORY, stack([kept, files]).select(earlier.columns))
 
 
-def load_exports(folder: str, warehouse: Warehouse) -> None:
-    """Check each file whole, and replace the tables for which the sound files have records."""
+def load_exports(folder: str, warehouse: Warehouse, keep_others: bool = True) -> DataFrame:
+    """Load the sound files, refuse the others whole, and return the summary of ``verify_load``.
+
+    A table for which the sound files have no record keeps its rows, unless ``keep_others`` is off.
+    """
     replaced = []
 
     def write(table: str, rows: DataFrame) -> DataFrame:
         if table == LOAD_HISTORY:
             return _update_history(warehouse, rows, replaced)
-        if warehouse.exists(table) and rows.isEmpty():
+        if keep_others and warehouse.exists(table) and rows.isEmpty():
             return warehouse.read(table)
         replaced.append(table.removeprefix("raw."))
         return warehouse.replace(table, rows)
 
-    load_files(stage_folder(warehouse.spark, folder), write)
+    with folder_pieces(warehouse.spark, folder) as pieces:
+        return verify_load(warehouse, load_files(pieces, write))
 
 
-def load_large_exports(folder: str, warehouse: Warehouse) -> None:
-    """Replace the tables that the folder has records for, however large a single file is.
+def load_whole_tables(folder: str, warehouse: Warehouse) -> DataFrame:
+    """Replace all raw tables from a folder with one sound file for each, and describe every file.
 
-    Records are streamed instead of checked file by file. One with a wrong number of fields fails
-    the load of its table, which then stays as it was. Quoting is not checked.
+    A loaded file has the rows, distinct rows, null cells and characters of its table as read back.
+    A refused one has none, and the load history says why.
     """
-    spark = warehouse.spark
-    readers = {
-        table: partial(read_exports, spark, paths, table)
-        for table, paths in exports_by_table(spark, folder).items()
-    }
-    replaced = [table for table, read in readers.items() if not read().isEmpty()]
-    warehouse.replace_all({f"raw.{table}": readers[table] for table in replaced})
-    files = stage_folder(spark, folder).drop("content", "path").withColumn("loadable", F.lit(True))
-    _update_history(warehouse, files, replaced)
+    summary = load_exports(folder, warehouse, keep_others=False)
+    distinct = stack(
+        rows.distinct().selectExpr(f"'{table}' AS table_name", "count(*) AS distinct_rows")
+        for table, rows in warehouse.layer("raw").items()
+    )
+    tables = summary.join(distinct, "table_name").withColumn("loaded", F.lit(True))
+    files = warehouse.read(LOAD_HISTORY).selectExpr(
+        "file_name", "target_table AS table_name", "loadable AS loaded"
+    )
+    described = files.join(tables, ["table_name", "loaded"], "left").fillna(0)
+    figures = ("row_count", "distinct_rows", "null_cells", "total_chars")
+    return described.select(*files.columns, *figures)

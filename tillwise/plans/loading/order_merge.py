@@ -1,45 +1,73 @@
 """Keeping the order table current with later exports."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators.rows import COPIES, greatest_row, stack
+from tillwise.operators.lineage import temporary_table
+from tillwise.operators.rows import stack
+from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.schemas import RAW_COLUMNS
 from tillwise.sources.tables import Source, open_tables
 from tillwise.sources.warehouse import Warehouse, or_scratch
 
-CURRENT_ORDERS = "staging.current_orders"
+ORDER_VERSIONS = "staging.order_versions"
 UNIDENTIFIED_ORDERS = "audit.unidentified_orders"
 
 # The latest export wins. Between equal ones the later steps of an order decide first.
 VERSION_ORDER = ("exported_at", *reversed(RAW_COLUMNS["orders"][1:]))
 
+_EXPORT_COLUMNS = (*RAW_COLUMNS["orders"], "exported_at")
+_REPLACED = "struct<order_status: string, order_purchase_timestamp: string>"
+
 
-def newest_versions(versions: DataFrame) -> DataFrame:
-    """The winning version of each order."""
-    return greatest_row(versions, "order_id", VERSION_ORDER).drop(COPIES)
+def _as_exports(orders: DataFrame) -> DataFrame:
+    """Raw orders have no time of export, so any update beats them."""
+    return orders.withColumn("exported_at", F.lit(None).cast("timestamp_ntz"))
 
 
-def merge_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """The current orders after a batch of updates.
+class OrderVersions(KeyedTable):
+    """The versions that became current for each order.
 
-    The winner is a maximum, so neither the order of batches nor a repeated batch matters. Both
-    sides of the join have one row per order, however often one order was exported.
+    ``change`` tells where an order came from, and ``replaced`` holds the status and purchase time
+    of the version before, so that totals can take that one back.
     """
-    version = F.struct(*VERSION_ORDER)
-    held = current.select("order_id", version.alias("held"), "change")
-    offered = newest_versions(updates).select("order_id", version.alias("offered"))
-    change = (
-        F.when(F.isnull("held"), "inserted")
-        .when(F.isnotnull("offered") & (F.col("change") == "unchanged"), "updated")
-        .otherwise(F.col("change"))
-    )
-    return (
-        held.join(offered, "order_id", "full")
-        .select("order_id", F.greatest("held", "offered").alias("winner"), change.alias("change"))
-        .select("order_id", "winner.*", "change")
-        .select(current.columns)
-    )
+
+    def __init__(self, warehouse: Warehouse, table: str = ORDER_VERSIONS) -> None:
+        super().__init__(warehouse, table, "order_id", VERSION_ORDER)
+
+    def start_from(self, orders: DataFrame) -> None:
+        """Make the winning rows of a raw order table the whole content."""
+        unchanged = {"change": F.lit("unchanged"), "replaced": F.lit(None).cast(_REPLACED)}
+        self.reset(self.newest(_as_exports(orders)).withColumns(unchanged))
+
+    def merge(self, updates: DataFrame, label: str) -> DataFrame:
+        """Append the updates that beat their order's current version, and return these.
+
+        The winner is a maximum, so neither the order of batches nor a repeated batch matters.
+        """
+        if label in self.warehouse.labels(self.table):
+            return self.warehouse.read_part(self.table, label)
+        self.compact_if_due()
+        version = F.struct(*VERSION_ORDER)
+        change = F.when(F.col("change") != "inserted", "updated").otherwise("inserted")
+        replaced = F.struct("order_status", "order_purchase_timestamp").alias("replaced")
+        with temporary_table(self.newest(updates)) as offers, self.current_for(offers) as current:
+            held = current.select("order_id", version.alias("held"), "change", replaced)
+            winners = offers.join(held, "order_id", "left").where(
+                F.isnull("held") | (version > F.col("held"))
+            )
+            changed = winners.select(*_EXPORT_COLUMNS, change.alias("change"), "replaced")
+            return self.append(changed, label)
+
+
+def _quarantine(warehouse: Warehouse, exports: DataFrame, label: str) -> None:
+    """Add the rows without an id that the quarantine does not hold yet."""
+    fresh = exports.where(F.isnull("order_id")).distinct()
+    if warehouse.exists(UNIDENTIFIED_ORDERS):
+        fresh = fresh.subtract(warehouse.read(UNIDENTIFIED_ORDERS))
+    warehouse.append(UNIDENTIFIED_ORDERS, fresh, label)
 
 
 def order_upsert(
@@ -49,25 +77,15 @@ def order_upsert(
 
     ``change`` tells whether an order is only in the updates (inserted), in both (updated) or only
     in the raw table (unchanged). Rows without an id are kept aside, each distinct one once. Later
-    runs read only the updates, so any further change to an order has to come as one.
+    runs read only the updates and write only the orders that these change.
     """
     warehouse = or_scratch(spark, warehouse)
-    tables = open_tables(spark, source)
-    updates = tables["order_updates"]
-
-    def originals() -> DataFrame:
-        return tables["orders"].withColumn("exported_at", F.lit(None).cast("timestamp_ntz"))
-
-    def merged() -> DataFrame:
-        if not warehouse.exists(CURRENT_ORDERS):
-            initial = newest_versions(originals()).withColumn("change", F.lit("unchanged"))
-            warehouse.replace(CURRENT_ORDERS, initial)
-        return merge_updates(warehouse.read(CURRENT_ORDERS), updates)
-
-    def unidentified() -> DataFrame:
-        known = warehouse.exists(UNIDENTIFIED_ORDERS)
-        earlier = warehouse.read(UNIDENTIFIED_ORDERS) if known else originals()
-        return stack([earlier, updates]).where(F.isnull("order_id")).distinct()
-
-    stored = warehouse.replace_all({CURRENT_ORDERS: merged, UNIDENTIFIED_ORDERS: unidentified})
-    return stored[CURRENT_ORDERS]
+    tables, label = open_tables(spark, source), uuid.uuid4().hex
+    versions, updates = OrderVersions(warehouse), tables["order_updates"]
+    if versions.exists():
+        _quarantine(warehouse, updates, label)
+    else:
+        _quarantine(warehouse, stack([_as_exports(tables["orders"]), updates]), label)
+        versions.start_from(tables["orders"])
+    versions.merge(updates, label)
+    return versions.current().drop("replaced")

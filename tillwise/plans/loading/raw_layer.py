@@ -7,10 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators.rows import stack
 from tillwise.session import run_together
 from tillwise.sources import catalog
-from tillwise.sources.csv_files import VERDICT_COLUMNS, check_files, parsed_files, table_columns
+from tillwise.sources.csv_files import (
+    VERDICT_COLUMNS,
+    check_files,
+    parsed_files,
+    staged_pieces,
+    table_columns,
+)
 from tillwise.sources.schemas import RAW_COLUMNS
 from tillwise.sources.tables import Source, open_tables
 from tillwise.sources.warehouse import Warehouse, or_scratch
@@ -26,19 +31,19 @@ HISTORY_SCHEMA = """
 """
 
 
-def load_files(files: DataFrame, write: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
+def load_files(pieces: DataFrame, write: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
     """Write the records of all loadable files to their raw tables and return the load history.
 
     ``write`` is a warehouse's ``replace`` or ``append``. The history is written last, so a file
     that is in the history is in its table.
     """
-    with parsed_files(files) as (records, verdicts):
+    with parsed_files(pieces) as (records, verdicts):
 
         def load(table: str) -> DataFrame:
             rows = records.where(F.col("target_table") == table).select(table_columns(table))
             return write(f"raw.{table}", rows)
 
-        run_together(files.sparkSession, {table: partial(load, table) for table in RAW_COLUMNS})
+        run_together(pieces.sparkSession, {table: partial(load, table) for table in RAW_COLUMNS})
         history = write(LOAD_HISTORY, verdicts)
     if refused := dict(history.where("NOT loadable").groupBy("refusal").count().collect()):
         log.warning("refused files, which %s lists: %s", LOAD_HISTORY, refused)
@@ -55,16 +60,31 @@ def load_totals(history: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _contents(warehouse: Warehouse, table: str) -> DataFrame:
-    columns = RAW_COLUMNS[table]
-    nulls = " + ".join(f"count_if({name} IS NULL)" for name in columns)
-    lengths = " + ".join(f"ifnull(sum(length({name})), 0)" for name in columns)
-    return warehouse.read(f"raw.{table}").selectExpr(
-        f"'{table}' AS table_name",
-        "count(*) AS row_count",
-        f"{nulls} AS null_cells",
-        f"{lengths} AS total_chars",
-    )
+def published_contents(warehouse: Warehouse) -> DataFrame:
+    """The rows, null cells and characters of each raw table, as SQL finds them in the catalog."""
+
+    def figures(table: str) -> str:
+        nulls = " + ".join(f"count_if({name} IS NULL)" for name in RAW_COLUMNS[table])
+        lengths = " + ".join(f"ifnull(sum(length({name})), 0)" for name in RAW_COLUMNS[table])
+        return f"""
+            SELECT '{table}' AS TABLE_NAME, count(*) AS ROW_COUNT, {nulls} AS NULL_CELLS,
+                {lengths} AS TOTAL_CHARS
+            FROM {table}
+        """
+
+    return catalog.query(warehouse, "UNION ALL".join(map(figures, RAW_COLUMNS)))
+
+
+def verify_load(warehouse: Warehouse, history: DataFrame) -> DataFrame:
+    """Publish the tables and store their summary. Fails if one lacks a record of its files."""
+    catalog.publish(warehouse)
+    log.info("tables by namespace: %s", catalog.listing(warehouse))
+    offered = load_totals(history, "target_table").withColumnRenamed("target_table", "table_name")
+    compared = published_contents(warehouse).join(offered.drop("null_cells"), "table_name", "left")
+    summary = warehouse.replace("audit.load_summary", compared.fillna(0))
+    if mismatches := summary.where("rows_loaded NOT IN (0, row_count)").collect():
+        raise RuntimeError(f"raw tables do not hold the records of their files: {mismatches}")
+    return summary
 
 
 def csv_file_validation(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,7 +95,7 @@ def csv_file_validation(spark: SparkSession, source: Source) -> DataFrame:
     their figures are null.
     """
     files = open_tables(spark, source)["stage_files"]
-    return check_files(files).select("file_name", "target_table", *VERDICT_COLUMNS)
+    return check_files(staged_pieces(files)).select("file_name", "target_table", *VERDICT_COLUMNS)
 
 
 def raw_layer_load(
@@ -89,18 +109,9 @@ def raw_layer_load(
     back, does not have as many rows as its files had records.
     """
     warehouse = or_scratch(spark, warehouse)
-    catalog.create_layers(warehouse)
-    history = load_files(open_tables(spark, source)["stage_files"], warehouse.replace)
-    catalog.publish(warehouse)
-    log.info("tables by namespace: %s", catalog.listing(warehouse))
-
-    offered = load_totals(history, "target_table").withColumnRenamed("target_table", "table_name")
-    stored = stack(_contents(warehouse, table) for table in RAW_COLUMNS)
-    compared = stored.join(offered.drop("null_cells"), "table_name", "left").fillna(0)
-    summary = warehouse.replace("audit.load_summary", compared)
-    if mismatches := summary.where("row_count != rows_loaded").collect():
-        raise RuntimeError(f"raw tables do not hold the records of their files: {mismatches}")
-    return summary.select(
+    files = open_tables(spark, source)["stage_files"]
+    history = load_files(staged_pieces(files), warehouse.replace)
+    return verify_load(warehouse, history).select(
         "table_name", "files_loaded", "files_refused", "row_count", "null_cells", "total_chars"
     )
 
@@ -115,7 +126,7 @@ def csv_review_load(
     """
     warehouse = or_scratch(spark, warehouse)
     files = open_tables(spark, source)["stage_files"].where("target_table = 'order_reviews'")
-    with parsed_files(files) as (records, verdicts):
+    with parsed_files(staged_pieces(files)) as (records, verdicts):
         warehouse.replace("audit.refused_review_files", verdicts.where("NOT loadable"))
         reviews = records.select("file_name", *table_columns("order_reviews"))
         return warehouse.replace("raw.reviews_by_file", reviews)

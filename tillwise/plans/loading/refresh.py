@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.exact import double, percent
+from tillwise.functions.exact import exact_sum, percent
 from tillwise.operators.joins import salted_join
 from tillwise.operators.skew import hot_keys
 from tillwise.plans.loading.raw_layer import LOAD_HISTORY, load_files
@@ -13,6 +13,7 @@ from tillwise.plans.profiling.run import LOAD_CHECKS
 from tillwise.plans.sold_items import with_category
 from tillwise.plans.staging.build import staging_builders
 from tillwise.sources import catalog
+from tillwise.sources.csv_files import staged_pieces
 from tillwise.sources.schemas import RAW_COLUMNS
 from tillwise.sources.tables import Source, Tables, open_tables
 from tillwise.sources.warehouse import Warehouse, or_scratch
@@ -38,8 +39,8 @@ def _category_sales(staged: Tables) -> DataFrame:
         .agg(
             F.count_distinct("order_id").alias("total_orders"),
             F.count("*").alias("total_items"),
-            double(F.sum("price")).alias("total_revenue"),
-            percent(F.sum("freight_value"), F.sum("price")).alias("freight_ratio_pct"),
+            exact_sum("price").alias("total_revenue"),
+            percent(exact_sum("freight_value"), exact_sum("price")).alias("freight_ratio_pct"),
         )
     )
 
@@ -62,7 +63,7 @@ def warehouse_refresh(
     catalog.create_layers(warehouse)
     loaded = [LOAD_HISTORY, *(f"raw.{table}" for table in RAW_COLUMNS)]
     if not all(label in warehouse.labels(table) for table in loaded):
-        load_files(files, partial(warehouse.replace, label=label))
+        load_files(staged_pieces(files), partial(warehouse.replace, label=label))
     raw = warehouse.layer("raw")
     checks = {f"audit.{check.__name__}": partial(check, spark, raw) for check in LOAD_CHECKS}
     warehouse.replace_all(checks, label)

@@ -3,8 +3,8 @@ loaded_items AS (
     SELECT
         fields[1] AS order_id,
         fields[3] AS product_id,
-        try_cast(regexp_extract(fields[6], '^-?[0-9]+(\.[0-9]+)?$') AS DECIMAL(25, 10)) AS price,
-        try_cast(regexp_extract(fields[7], '^-?[0-9]+(\.[0-9]+)?$') AS DECIMAL(25, 10)) AS freight
+        try_cast(regexp_extract(fields[6], '^-?[0-9]+(\.[0-9]+)?$') AS DECIMAL(32, 12)) AS price,
+        try_cast(regexp_extract(fields[7], '^-?[0-9]+(\.[0-9]+)?$') AS DECIMAL(32, 12)) AS freight
     FROM (SELECT DISTINCT fields FROM loaded WHERE table_name = 'order_items')
 ),
 loaded_products AS (

@@ -1,19 +1,18 @@
 """Totals per order, and sales totals for every combination of BI's main filters."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.exact import double
-from tillwise.functions.parsing import amount, month_of
-from tillwise.operators.rows import decimals_as_doubles, greatest_value
+from tillwise.functions.exact import difference, exact_sum, exactly
+from tillwise.functions.parsing import month_of, number
+from tillwise.operators.rows import greatest_value
 from tillwise.operators.skew import distinct_by
 from tillwise.plans.sold_items import (
     categorized_sales,
     delivered_orders,
     order_totals,
     sales_totals,
+    summed_totals,
     with_seller,
 )
 from tillwise.plans.staging.cleaning import clean_rows_by_order
@@ -21,7 +20,7 @@ from tillwise.sources.tables import Source, open_tables
 from tillwise.sources.warehouse import Warehouse, or_scratch
 
 # Payments may miss the amount due by this much, which splitting into installments can cause.
-PAYMENT_TOLERANCE = Decimal("0.01")
+PAYMENT_TOLERANCE = 0.01
 
 
 def order_fact(
@@ -36,13 +35,13 @@ def order_fact(
     items = order_totals(raw).select(
         "order_id",
         "items",
-        double("revenue").alias("item_total"),
-        double("freight").alias("freight_total"),
+        F.col("revenue").alias("item_total"),
+        F.col("freight").alias("freight_total"),
     )
     payments = (
         clean_rows_by_order(raw, "order_payments")
         .groupBy("order_id")
-        .agg(F.count("*").alias("payments"), double(F.sum("payment_value")).alias("paid_total"))
+        .agg(F.count("*").alias("payments"), exact_sum("payment_value").alias("paid_total"))
     )
     reviews = (
         clean_rows_by_order(raw, "order_reviews")
@@ -63,10 +62,11 @@ def _order_sum(rows: DataFrame, name: str, *columns: str) -> DataFrame:
     """Per order, the sum of some amounts over its distinct rows. Unreadable ones add nothing."""
 
     def total(column: str) -> Column:
-        return F.coalesce(F.sum(amount(column)), F.lit(0))
+        return F.coalesce(exact_sum(number(column)), F.lit(0))
 
     distinct = distinct_by(rows, "order_id").where(F.isnotnull("order_id"))
-    return distinct.groupBy("order_id").agg(sum(map(total, columns)).alias(name))
+    together = exactly(lambda *totals: sum(totals), *map(total, columns))
+    return distinct.groupBy("order_id").agg(together.alias(name))
 
 
 def payment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
@@ -78,16 +78,16 @@ def payment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     raw = open_tables(spark, source)
     due = _order_sum(raw["order_items"], "due", "price", "freight_value")
     paid = _order_sum(raw["order_payments"], "paid", "payment_value")
-    difference = F.col("paid") - F.col("due")
+    gap = difference("paid", "due")
     issue = (
         F.when(F.isnull("due"), "no_items")
         .when(F.isnull("paid"), "no_payment")
-        .when(difference > PAYMENT_TOLERANCE, "overpaid")
-        .when(difference < -PAYMENT_TOLERANCE, "underpaid")
+        .when(gap > PAYMENT_TOLERANCE, "overpaid")
+        .when(gap < -PAYMENT_TOLERANCE, "underpaid")
     )
-    return decimals_as_doubles(
+    return (
         due.join(paid, "order_id", "full")
-        .withColumns({"difference": difference, "issue": issue})
+        .withColumns({"difference": gap, "issue": issue})
         .where(F.isnotnull("issue"))
     )
 
@@ -119,8 +119,9 @@ def sales_cube(
         monthly.groupingSets([["month", "subset", *by], ["subset", *by]], "month", "subset", *by)
         .agg(
             (F.grouping("month") * 4 + F.col("subset")).cast("int").alias("rolled_up"),
-            *(F.sum(name).alias(name) for name in measures),
+            F.sum("orders").alias("orders"),
+            *summed_totals(),
         )
         .select("rolled_up", "month", *by, *measures)
     )
-    return or_scratch(spark, warehouse).replace("marts.sales_cube", decimals_as_doubles(cube))
+    return or_scratch(spark, warehouse).replace("marts.sales_cube", cube)

@@ -5,12 +5,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.exact import double, percent, ratio
+from tillwise.functions.exact import exact_sum, percent, ratio
 from tillwise.functions.parsing import local_time
 from tillwise.operators.joins import salted_join
 from tillwise.operators.lineage import temporary_table
 from tillwise.operators.quantiles import values_at
-from tillwise.operators.rows import count_copies, decimals_as_doubles, greatest_value
+from tillwise.operators.rows import count_copies, greatest_value
 from tillwise.operators.skew import hot_keys
 from tillwise.plans.sold_items import order_buyers, order_totals
 from tillwise.plans.thresholds import AS_OF
@@ -36,7 +36,7 @@ def customer_rfm(raw: Tables, as_of: datetime) -> DataFrame:
         .agg(
             F.datediff(now, F.max("purchased_at")).alias("recency_days"),
             F.count("*").alias("frequency"),
-            F.sum("revenue").alias("monetary"),
+            exact_sum("revenue").alias("monetary"),
         )
     )
 
@@ -82,7 +82,7 @@ def customer_rfm_scores(
     A score of 5 means beating at least four fifths of all people, and 1 fewer than one fifth.
     """
     with temporary_table(customer_rfm(open_tables(spark, source), as_of)) as people:
-        scores = decimals_as_doubles(_with_scores(people))
+        scores = _with_scores(people)
         return or_scratch(spark, warehouse).replace("marts.customer_rfm_scores", scores)
 
 
@@ -113,14 +113,15 @@ def customer_segment_summary(
             .groupBy(_segment().alias("segment"))
             .agg(
                 F.count("*").alias("people"),
-                *(F.sum(name).alias(name) for name in ("recency_days", "frequency", "monetary")),
+                *(F.sum(name).alias(name) for name in ("recency_days", "frequency")),
+                exact_sum("monetary").alias("monetary"),
             )
             .select(
                 "segment",
                 "people",
                 percent("people", F.sum("people").over(six_segments)).alias("people_pct"),
-                double("monetary").alias("revenue"),
-                percent("monetary", F.sum("monetary").over(six_segments)).alias("revenue_pct"),
+                F.col("monetary").alias("revenue"),
+                percent("monetary", exact_sum("monetary", over=six_segments)).alias("revenue_pct"),
                 ratio("recency_days", "people").alias("avg_recency_days"),
                 ratio("frequency", "people").alias("avg_frequency"),
                 ratio("monetary", "frequency").alias("avg_order_value"),

@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.exact import double
 from tillwise.functions.labels import month_label
 from tillwise.functions.parsing import month_of, timestamp
 from tillwise.operators.joins import salted_join
@@ -133,6 +132,6 @@ def star_schema_build(
         "seller_state",
         "category",
         F.coalesce("category_english", stand_in_english).alias("category_english"),
-        double("price").alias("price"),
-        double("freight_value").alias("freight_value"),
+        "price",
+        "freight_value",
     ).fillna(UNCATEGORIZED, ["category", "category_english"])

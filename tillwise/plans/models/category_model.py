@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.parsing import amount
+from tillwise.functions.parsing import number
 from tillwise.operators.joins import lookup_join
 from tillwise.operators.lineage import materialize
 from tillwise.operators.rows import COPIES, count_copies, leader
@@ -22,8 +22,8 @@ from tillwise.sources.warehouse import Warehouse, or_scratch
 
 FEATURES = (*PRODUCT_MEASURES, "log_price", "log_freight")
 
-# The model goes to every executor. More categories than this mean that the column is damaged.
-MAX_CATEGORIES = 50_000
+# The most labelled products to learn from. It also bounds the model, which goes to every executor.
+TRAINING_ROWS = 500_000
 
 # The least variance in any direction, so that a constant feature cannot decide alone.
 _MIN_VARIANCE = 1e-3
@@ -35,8 +35,8 @@ def _products(raw: Tables) -> DataFrame:
         raw["order_items"]
         .groupBy("product_id")
         .agg(
-            F.avg(F.log(amount("price"))).alias("log_price"),
-            F.avg(F.log(amount("freight_value"))).alias("log_freight"),
+            F.avg(F.log(number("price"))).alias("log_price"),
+            F.avg(F.log(number("freight_value"))).alias("log_freight"),
         )
     )
     products = product_attributes(raw).join(charges, "product_id", "left")
@@ -61,7 +61,7 @@ def _classifier(classes: pd.DataFrame, covariance: np.ndarray) -> Callable[[Colu
     log_priors = np.log(classes["members"].to_numpy(float))
     known_means = classes[[f"mean_{name}" for name in FEATURES]].astype(float)
     means = known_means.fillna(known_means.mean()).fillna(0).to_numpy()
-    step = _SCORES_AT_ONCE // len(names)
+    step = max(1, _SCORES_AT_ONCE // len(names))
 
     @F.pandas_udf("category string, confidence double")
     def classify(features: pd.DataFrame) -> pd.DataFrame:
@@ -81,16 +81,16 @@ def _classifier(classes: pd.DataFrame, covariance: np.ndarray) -> Callable[[Colu
     return classify
 
 
-def _fit(training: DataFrame) -> Column:
+def _fit(labelled: DataFrame, training_rows: int) -> Column:
     """The prediction as a struct of ``category`` and ``confidence``; null without training rows."""
+    by_chance = F.xxhash64("product_id", F.lit("training"))
+    training = materialize(labelled.orderBy(by_chance, "product_id").limit(training_rows))
     classes = materialize(
         training.groupBy("category").agg(
             F.count("*").alias("members"), *(F.avg(name).alias(f"mean_{name}") for name in FEATURES)
         )
     )
-    rows = classes.take(MAX_CATEGORIES + 1)
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"cannot learn more than {MAX_CATEGORIES} categories")
+    rows = classes.collect()
     if not rows:
         return F.lit(None).cast("struct<category string, confidence double>")
     table = pd.DataFrame(sorted(rows), columns=classes.columns)
@@ -117,20 +117,25 @@ def _held_out_accuracy(predictions: DataFrame) -> DataFrame:
 
 
 def product_recategorization(
-    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    source: Source,
+    warehouse: Warehouse | None = None,
+    training_rows: int = TRAINING_ROWS,
 ) -> DataFrame:
     """Predict every product's category from its weight, dimensions, prices and freight.
 
-    The products without a category go to ``marts.category_suggestions``, and the accuracy on the
+    The model learns from a random ``training_rows`` of the labelled products, or all if fewer. The
+    products without a category go to ``marts.category_suggestions``, and the accuracy on the
     held-out ones to ``audit.category_model_quality``.
     """
     warehouse = or_scratch(spark, warehouse)
     labelled = F.isnotnull("category")
     described = materialize(_products(open_tables(spark, source)))
     products = with_held_out(described, "product_id", labelled)
+    guess = _fit(products.where(labelled & ~F.col("held_out")), training_rows)
     predictions = warehouse.replace(
         "marts.category_predictions",
-        products.withColumn("guess", _fit(products.where(labelled & ~F.col("held_out")))).select(
+        products.withColumn("guess", guess).select(
             "product_id",
             F.col("category").alias("known_category"),
             "held_out",

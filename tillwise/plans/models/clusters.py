@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillwise.functions.statistics import varies
 from tillwise.operators.kmeans import cluster_of
 from tillwise.operators.lineage import temporary_table
-from tillwise.operators.rows import decimals_as_doubles
 from tillwise.plans.marts.rfm import customer_rfm
 from tillwise.plans.thresholds import AS_OF
 from tillwise.sources.tables import Source, open_tables
@@ -50,7 +49,7 @@ def customer_rfm_clusters(
     ``marts.customer_cluster_centers``.
     """
     warehouse = or_scratch(spark, warehouse)
-    rfm = decimals_as_doubles(customer_rfm(open_tables(spark, source), as_of))
+    rfm = customer_rfm(open_tables(spark, source), as_of)
     with temporary_table(rfm) as people:
         points = _standardized(people)
         cluster = _numbered_by_spending(points, cluster_of(points, AXES, clusters))

@@ -1,8 +1,10 @@
 """Each category's demand as a level, a seasonal pattern and the marketplace's growth."""
 
+from collections.abc import Callable
 from datetime import date, datetime
-from statistics import fmean, median
+from statistics import median
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,10 @@ from tillwise.sources.tables import Source, open_tables
 from tillwise.sources.warehouse import Warehouse, or_scratch
 
 FORECAST_MONTHS = 3
-HISTORY_MONTHS = 36
+
+# All months count, each with this share of the weight of the same month a year later. It is below
+# the lowest growth, so a placeholder date of long ago fades away instead of being blown up.
+YEARLY_DECAY = 0.45
 
 # A category's own pattern outweighs the marketplace's once a month should have this many items.
 SEASON_PRIOR_ITEMS = 20
@@ -26,6 +31,9 @@ YEARLY_GROWTH_LIMITS = (0.5, 2.0)
 
 _YEAR = 12
 
+# A season that the marketplace has seen for less than this, in weighted months, is nearly average.
+_MARKET_PRIOR_MONTHS = 0.001
+
 
 def _age(start: date) -> Column:
     """How many months before ``start`` a row's month lies: 1 for the last month of history."""
@@ -48,51 +56,65 @@ def _season(age: Column) -> Column:
     return F.pmod(-age, F.lit(_YEAR))
 
 
+def _weight(age: int | Column) -> float | Column:
+    return YEARLY_DECAY ** (age / _YEAR)
+
+
+def _exposure(age: int | Column, growth: float) -> float | Column:
+    """A month's weight times the size that the marketplace then had against its present one."""
+    return (YEARLY_DECAY / growth) ** (age / _YEAR)
+
+
 def _market_indexes(market: dict[int, int], growth: float) -> list[float]:
     """Per season, the marketplace's sales against an average month; 1 if it has not seen any."""
-    seasons = [[] for _ in range(_YEAR)]
+    sold, exposure = np.zeros((2, _YEAR))
     for age, items in sorted(market.items()):
-        seasons[-age % _YEAR].append(items * growth ** (age / _YEAR))
-    usual = fmean([fmean(years) for years in seasons if years] or [1.0])
-    return [fmean(years) / usual if years else 1.0 for years in seasons]
+        sold[-age % _YEAR] += items * _weight(age)
+        exposure[-age % _YEAR] += _exposure(age, growth)
+    if not sold.any():
+        return [1.0] * _YEAR
+    usual = sold.sum() / exposure.sum()
+    rates = (sold / usual + _MARKET_PRIOR_MONTHS) / (exposure + _MARKET_PRIOR_MONTHS)
+    return (rates / rates.mean()).tolist()
 
 
 def demand_outlook(monthly: DataFrame, start: date, months: int) -> DataFrame:
     """``season_index`` and ``expected_items`` per category for some months from ``start`` on.
 
-    Only the rows of ``monthly`` (category, month, items) before ``start`` are used. Growth is taken
-    out of them first, so that late months of a year do not pass for a season. A category is judged
-    by the months since its first sale, and with few sales it leans on the marketplace's pattern.
+    All rows of ``monthly`` (category, month, items) before ``start`` are used, later ones with more
+    weight. Growth is allowed for, so that late months of a year do not pass for a season. A
+    category is judged by the months since its first sale, and with few sales leans on the market.
     """
     history = monthly.withColumn("age", _age(start)).where("age > 0")
     age = F.col("age")
-    market = dict(history.where(age <= HISTORY_MONTHS).groupBy("age").sum("items").collect())
+    market = dict(history.groupBy("age").sum("items").collect())
     growth = _yearly_growth(market)
     market_index = F.lit(_market_indexes(market, growth))
     market_ages = F.lit(sorted(market)).cast("array<int>")
 
-    at_present_size = F.col("items") * F.pow(F.lit(growth), age / _YEAR)
-    sized = F.when(age <= HISTORY_MONTHS, at_present_size).otherwise(0)
-    by_season = (F.expr(f"sum(if(season = {at}, sized, 0))") for at in range(_YEAR))
-    seasons_open = F.transform(F.filter(market_ages, lambda at: at <= F.col("launch")), _season)
-    exposure = F.aggregate("seasons_open", F.lit(0.0), lambda total, at: total + market_index[at])
+    def exposure(share: Callable[[Column], Column]) -> Column:
+        """Summed over the months in which a category was open, each by a share for its season."""
+        terms = F.transform("ages_open", lambda at: _exposure(at, growth) * share(_season(at)))
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+    by_season = (F.expr(f"sum(if(season = {at}, weighted, 0))") for at in range(_YEAR))
+    level = F.try_divide("sold", exposure(lambda at: market_index[at]))
     categories = (
-        history.withColumns({"season": _season(age), "sized": sized})
+        history.withColumns({"season": _season(age), "weighted": F.col("items") * _weight(age)})
         .groupBy("category")
         .agg(
             F.max(age).alias("launch"),
-            F.sum("sized").alias("sold"),
+            F.sum("weighted").alias("sold"),
             F.array(*by_season).alias("sold_by_season"),
         )
-        .withColumn("seasons_open", seasons_open)
-        .withColumn("level", F.coalesce(F.try_divide("sold", exposure), F.lit(0.0)))
+        .withColumn("ages_open", F.filter(market_ages, lambda at: at <= F.col("launch")))
+        .withColumn("level", F.coalesce(level, F.lit(0.0)))
     )
 
     ahead, level = F.col("ahead"), F.col("level")
     season = ahead % _YEAR
-    years_open = F.size(F.filter("seasons_open", lambda at: at == season))
     seen = F.col("sold_by_season")[season] + SEASON_PRIOR_ITEMS * market_index[season]
-    index = seen / (level * years_open + SEASON_PRIOR_ITEMS)
+    index = seen / (level * exposure(lambda at: (at == season).cast("int")) + SEASON_PRIOR_ITEMS)
     return categories.withColumn("ahead", F.explode(F.lit(list(range(months))))).select(
         "category",
         F.add_months(F.lit(start), ahead).alias("month"),

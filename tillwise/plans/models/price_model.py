@@ -5,7 +5,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.exact import double
 from tillwise.functions.statistics import clamp
 from tillwise.operators.joins import lookup_join
 from tillwise.operators.lineage import materialize
@@ -35,7 +34,7 @@ def _products(raw: Tables) -> DataFrame:
         .fillna({"category": UNCATEGORIZED})
         .join(medians(sales, ["product_id"], "price"), "product_id")
         .join(sales.groupBy("product_id").agg(F.avg("score").alias("score")), "product_id")
-        .withColumns({"actual_price": double("median"), "log_price": F.log("median")})
+        .withColumns({"actual_price": F.col("median"), "log_price": F.log("median")})
     )
 
 
@@ -78,7 +77,7 @@ def _fit_deviation(training: DataFrame) -> Column:
 def _held_out_errors(recommendations: DataFrame) -> DataFrame:
     """The mean absolute log error of the model and of always asking the category's median."""
     training = _and_overall(recommendations.where("NOT held_out"))
-    usual = medians(training, ["category"], "actual_price").withColumn("median", double("median"))
+    usual = medians(training, ["category"], "actual_price")
 
     def error(price: str) -> Column:
         return F.avg(F.abs(F.log(F.col(price) / F.col("actual_price"))))

@@ -6,8 +6,8 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.exact import percent, ratio
-from tillwise.functions.statistics import clamp
+from tillwise.functions.exact import exact_sum, percent, ratio
+from tillwise.functions.statistics import clamp, weighted_mean
 from tillwise.operators.joins import lookup_join
 from tillwise.operators.lineage import materialize, temporary_table
 from tillwise.plans.models.demand import demand_outlook
@@ -20,8 +20,8 @@ from tillwise.sources.warehouse import Warehouse, or_scratch
 
 PLAN_MONTHS = 12
 
-# The base price is the median of this many of the product's latest months with sales.
-BASE_MONTHS = 5
+# The base price is a median of monthly prices, whose weight halves with this many months of age.
+BASE_HALF_LIFE = 4
 
 # At this elasticity a price change leaves revenue as it is, so it is what thin evidence assumes.
 NEUTRAL_ELASTICITY = -1.0
@@ -30,6 +30,7 @@ NEUTRAL_ELASTICITY = -1.0
 _ELASTICITY_PRIOR_CELLS = 200
 _SCORE_PRIOR_ITEMS = 3
 
+_WEIGHTED_PRICE = "struct<price: double, weight: double>"
 _SIGNALS = ("season_index", "elasticity", "freight_ratio_pct", "review_score")
 _CHANGES = ("season_change", "response_change", "freight_change", "review_change")
 
@@ -60,17 +61,33 @@ def _with_changes(signals: DataFrame, policy: PricingPolicy, **changes: Column)
     )
 
 
+def _weighted_median(entries: Column) -> Column:
+    """The ``price`` at half of the ``weight`` of a sorted array.
+
+    Of two middle prices the lower counts, since mistyped prices are mostly too high.
+    """
+    half = F.aggregate(entries["weight"], F.lit(0.0), lambda total, weight: total + weight) / 2
+
+    def advance(state: Column, entry: Column) -> Column:
+        reached = F.struct(entry["price"], state["weight"] - entry["weight"]).cast(_WEIGHTED_PRICE)
+        return F.when(state["weight"] > 0, reached).otherwise(state)
+
+    return F.aggregate(entries, F.struct(F.lit(None), half).cast(_WEIGHTED_PRICE), advance)["price"]
+
+
 def _product_signals(cells: DataFrame, policy: PricingPolicy) -> DataFrame:
     """Per product: base price, freight ratio and score, and the changes that these call for.
 
     A product has one cell per month, so the list of its prices is short.
     """
-    monthly_price = F.struct("month", ratio("revenue", "items").alias("price"))
-    latest = F.slice(F.sort_array(F.collect_list(monthly_price), asc=False), 1, BASE_MONTHS)
-    prices = F.sort_array(latest["price"])
-    # Of two middle prices the lower counts, since mistyped prices are mostly too high.
-    base_price = F.get(prices, ((F.size(prices) - 1) / 2).cast("int"))
-    freight_ratio = percent(F.sum("freight"), F.sum("revenue"))
+
+    def weighted(cell: Column) -> Column:
+        age = F.months_between(F.max("month"), cell["month"])
+        return F.struct(cell["price"], 0.5 ** (age / BASE_HALF_LIFE)).cast(_WEIGHTED_PRICE)
+
+    monthly_prices = F.collect_list(F.struct("month", ratio("revenue", "items").alias("price")))
+    base_price = _weighted_median(F.sort_array(F.transform(monthly_prices, weighted)))
+    freight_ratio = percent(exact_sum("freight"), exact_sum("revenue"))
     points = F.coalesce(F.sum("score_points"), F.lit(0)) + _SCORE_PRIOR_ITEMS * GOOD_SCORE
     score = points / (F.sum("scored_items") + _SCORE_PRIOR_ITEMS)
     signals = (
@@ -95,14 +112,20 @@ def _product_signals(cells: DataFrame, policy: PricingPolicy) -> DataFrame:
 def _category_signals(
     cells: DataFrame, policy: PricingPolicy, start: date, months: int
 ) -> DataFrame:
-    """Per category and planned month: season index and elasticity, and their changes."""
+    """Per category and planned month: season index and elasticity, and their changes.
+
+    Elasticities from months with sales all lie too near zero. A category is therefore measured only
+    against the pooled estimate, which shares that bias and is taken to be neutral.
+    """
     monthly = materialize(cells.groupBy("category", "month").agg(F.sum("items").alias("items")))
+    measured = materialize(category_elasticities(cells))
+    pooled = measured.agg(weighted_mean("elasticity", "cells")).scalar()
     trust = F.col("cells") / (F.col("cells") + _ELASTICITY_PRIOR_CELLS)
-    shift = F.coalesce(trust * (F.col("elasticity") - NEUTRAL_ELASTICITY), F.lit(0.0))
+    shift = F.coalesce(trust * (F.col("elasticity") - pooled), F.lit(0.0))
     elasticity = F.least(NEUTRAL_ELASTICITY + shift, F.lit(0.0))
     signals = (
         demand_outlook(monthly, start, months)
-        .join(category_elasticities(cells), "category", "left")
+        .join(measured, "category", "left")
         .select(
             "category",
             "month",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.exact import double, percent, ratio
+from tillwise.functions.exact import difference, exact_ratio, percent, ratio
 from tillwise.functions.geo import great_circle_km
 from tillwise.operators.joins import lookup_join, salted_join
 from tillwise.operators.lineage import materialize
@@ -25,8 +25,9 @@ DISTANCE_BAND_KM = 250
 
 
 def freight_margins(sales: DataFrame) -> DataFrame:
-    """Freight against revenue per category. The flags compare exact sums, not the ratio shown."""
+    """Freight against revenue per category. A ratio exactly on a limit is not flagged."""
     revenue, freight = F.col("revenue"), F.col("freight")
+    share = exact_ratio(freight, revenue, 100)
     dearer_to_ship = F.count_if(F.col("freight_value") > F.col("price"))
     return (
         sales.groupBy("category")
@@ -34,13 +35,13 @@ def freight_margins(sales: DataFrame) -> DataFrame:
         .select(
             "category",
             "items",
-            double(revenue).alias("revenue"),
-            double(freight).alias("freight"),
-            double(revenue - freight).alias("net_of_freight"),
-            percent(freight, revenue).alias("freight_ratio_pct"),
+            "revenue",
+            "freight",
+            difference(revenue, freight).alias("net_of_freight"),
+            share.alias("freight_ratio_pct"),
             "items_freight_over_price",
-            (freight * 100 > revenue * FREIGHT_FLAG_PCT).alias("flagged"),
-            (freight * 100 > revenue * FREIGHT_ADJUST_PCT).alias("adjust_price"),
+            (share > FREIGHT_FLAG_PCT).alias("flagged"),
+            (share > FREIGHT_ADJUST_PCT).alias("adjust_price"),
         )
     )
 

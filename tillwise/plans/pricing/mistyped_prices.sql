@@ -12,6 +12,7 @@ SELECT
     price::DOUBLE AS price,
     usual::DOUBLE AS median_price,
     price::DOUBLE / usual AS price_factor,
-    if(price > usual, 'above', 'below') AS direction
+    if(price > usual, 'above', 'below') AS direction,
+    items AS product_items
 FROM compared
-WHERE items >= 3 AND greatest(price, usual) >= 5 * least(price, usual)
+WHERE greatest(price, usual) >= 5 * least(price, usual)

@@ -1,9 +1,9 @@
 """Prices that are out of line with their category or with their own product."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.exact import double, ratio
+from tillwise.functions.exact import ratio, times
 from tillwise.functions.parsing import number
 from tillwise.operators.joins import lookup_join
 from tillwise.operators.lineage import materialize, temporary_table
@@ -15,7 +15,6 @@ from tillwise.operators.quantiles import (
     quartile_fences,
     with_fences,
 )
-from tillwise.operators.rows import decimals_as_doubles
 from tillwise.plans.sold_items import (
     categorized_sales,
     product_categories,
@@ -31,9 +30,6 @@ SKETCH_ACCURACY = 2000
 # No promotion or markup moves a price this far from what the product usually sells for.
 MISTYPED_FACTOR = 5
 
-# With fewer sales than this, a product has no usual price to compare with.
-MIN_COMPARABLE_ITEMS = 3
-
 _FLAGGED_COLUMNS = ["order_id", "order_item_id", "product_id", "category", "price"]
 _MISTYPED_COLUMNS = ["order_id", "order_item_id", "product_id", "seller_id", "price"]
 
@@ -47,7 +43,7 @@ def price_flags(sales: DataFrame, fences: DataFrame) -> DataFrame:
     """The sold items with their category's stored fences and their side of these."""
     flag = F.coalesce(fence_side("price"), F.lit("within")).alias("flag")
     fenced = lookup_join(sales, fences, "category")
-    return decimals_as_doubles(fenced.select(*_FLAGGED_COLUMNS, "lower_fence", "upper_fence", flag))
+    return fenced.select(*_FLAGGED_COLUMNS, "lower_fence", "upper_fence", flag)
 
 
 def item_price_outlier_flags(
@@ -93,27 +89,34 @@ def far_from_usual(sales: DataFrame, factor: int = MISTYPED_FACTOR) -> DataFrame
     Only a product whose prices span that factor can have any, so few need an exact median.
     """
     price, median = F.col("price"), F.col("median")
+
+    def is_far_above(high: Column, low: Column) -> Column:
+        return high >= times(low, F.lit(factor))
+
     suspect_products = materialize(
         sales.groupBy("product_id")
-        .agg(F.count("*").alias("items"), (F.max(price) >= F.min(price) * factor).alias("spans"))
-        .where(F.col("spans") & (F.col("items") >= MIN_COMPARABLE_ITEMS))
-        .select("product_id")
+        .agg(
+            F.count("*").alias("product_items"),
+            is_far_above(F.max(price), F.min(price)).alias("spans"),
+        )
+        .where("spans")
+        .drop("spans")
     )
     suspects = materialize(
         lookup_join(sales.select(_MISTYPED_COLUMNS), suspect_products, "product_id")
     )
     usual = materialize(medians(suspects, ["product_id"], "price"))
-    direction = F.when(price >= median * factor, "above").when(price * factor <= median, "below")
+    too_high, too_low = is_far_above(price, median), is_far_above(median, price)
     return (
         lookup_join(suspects, usual, "product_id")
         .select(
             *_MISTYPED_COLUMNS,
-            double(median).alias("median_price"),
+            median.alias("median_price"),
             ratio(price, median).alias("price_factor"),
-            direction.alias("direction"),
+            F.when(too_high, "above").when(too_low, "below").alias("direction"),
+            "product_items",
         )
         .where(F.isnotnull("direction"))
-        .withColumn("price", double(price))
     )
 
 
@@ -123,6 +126,7 @@ def mistyped_prices(
     """List the sold items priced far above or below what the same product usually sells for.
 
     A category's lower fence is mostly negative, so only this view finds underpriced items.
+    ``product_items`` tells how many sales the median rests on.
     """
     items = sold_items(open_tables(spark, source)).select(_MISTYPED_COLUMNS)
     with temporary_table(items) as sales:

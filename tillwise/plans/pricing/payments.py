@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.exact import double, percent, ratio
+from tillwise.functions.exact import exact_sum, percent, ratio
 from tillwise.operators.lineage import materialize
 from tillwise.operators.quantiles import medians
 from tillwise.operators.rows import leader
@@ -26,11 +26,11 @@ def payment_mix(raw: Tables) -> DataFrame:
     return (
         clean_rows_by_order(raw, "order_payments")
         .groupBy("order_id", "payment_type")
-        .agg(F.sum("payment_value").alias("paid"))
+        .agg(exact_sum("payment_value").alias("paid"))
         .groupBy("order_id")
         .agg(
             leader("payment_type", "paid")["payment_type"].alias("segment"),
-            ratio(F.sum(by_voucher), F.sum(received)).alias("voucher_share"),
+            ratio(exact_sum(by_voucher), exact_sum(received)).alias("voucher_share"),
         )
     )
 
@@ -42,16 +42,16 @@ def segment_prices(sales: DataFrame) -> DataFrame:
     totals = sales.groupBy(*keys).agg(
         F.count_distinct("order_id").alias("orders"),
         F.count("*").alias("items"),
-        F.sum("price").alias("revenue"),
+        exact_sum("price").alias("revenue"),
     )
-    category_revenue = F.sum("revenue").over(Window.partitionBy("category"))
+    category_revenue = exact_sum("revenue", over=Window.partitionBy("category"))
     return totals.join(medians(sales, keys, "price"), keys).select(
         *keys,
         "orders",
         "items",
-        double("revenue").alias("revenue"),
+        "revenue",
         ratio("revenue", "items").alias("avg_price"),
-        double("median").alias("median_price"),
+        F.col("median").alias("median_price"),
         percent("revenue", category_revenue).alias("revenue_share_pct"),
     )
 
@@ -70,15 +70,15 @@ def payment_segment_pricing(spark: SparkSession, source: Source) -> DataFrame:
 def voucher_impact(sales: DataFrame) -> DataFrame:
     """Per category, the part of the revenue that vouchers paid, by the sales' ``voucher_share``."""
     price, share = F.col("price"), F.coalesce("voucher_share", F.lit(0.0))
-    revenue, by_voucher = F.sum(price), F.sum(price * share)
+    revenue, by_voucher = exact_sum(price), F.sum(price * share)
     return sales.groupBy("category").agg(
         F.count("*").alias("items"),
         F.count_if(share > 0).alias("voucher_items"),
-        double(revenue).alias("revenue"),
+        revenue.alias("revenue"),
         by_voucher.alias("voucher_revenue"),
         percent(by_voucher, revenue).alias("voucher_revenue_pct"),
-        F.avg(F.when(share > 0, double(price))).alias("avg_price_with_voucher"),
-        F.avg(F.when(share == 0, double(price))).alias("avg_price_without_voucher"),
+        F.avg(F.when(share > 0, price)).alias("avg_price_with_voucher"),
+        F.avg(F.when(share == 0, price)).alias("avg_price_without_voucher"),
     )
 
 

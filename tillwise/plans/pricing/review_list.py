@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.exact import double, ratio
+from tillwise.functions.exact import exact_sum, ratio
 from tillwise.operators.joins import lookup_join
 from tillwise.operators.lineage import temporary_table
 from tillwise.plans.pricing.freight import freight_margins
@@ -33,9 +33,9 @@ def review_products(sales: DataFrame, limits: DataFrame) -> DataFrame:
         .groupBy("product_id", "category")
         .agg(
             F.count("*").alias("items"),
-            double(F.sum("price")).alias("revenue"),
-            ratio(F.sum("price"), F.count("*")).alias("avg_price"),
-            F.first(double("upper_fence")).alias("upper_fence"),
+            exact_sum("price").alias("revenue"),
+            ratio(exact_sum("price"), F.count("*")).alias("avg_price"),
+            F.first("upper_fence").alias("upper_fence"),
             F.count_if(overpriced).alias("overpriced_items"),
             F.count_if(overpriced & F.col("one_star")).alias("overpriced_score1_items"),
             F.first("freight_ratio_pct").alias("freight_ratio_pct"),
@@ -51,12 +51,12 @@ def resented_products(sales: DataFrame, fences: DataFrame) -> DataFrame:
     return (
         lookup_join(sales, fences, "category")
         .where(F.isnotnull("product_id"))
-        .groupBy("product_id", "category", double("upper_fence").alias("upper_fence"))
+        .groupBy("product_id", "category", "upper_fence")
         .agg(
             F.count("*").alias("sold_items"),
             F.count_if(flagged).alias("flagged_items"),
             F.count_distinct(F.when(flagged, F.col("order_id"))).alias("flagged_orders"),
-            F.max(F.when(flagged, double("price"))).alias("max_flagged_price"),
+            F.max(F.when(flagged, F.col("price"))).alias("max_flagged_price"),
         )
         .where("flagged_items > 0")
     )

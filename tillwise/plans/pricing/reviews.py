@@ -3,17 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.exact import double, percent, ratio
-from tillwise.functions.statistics import correlation, weighted_count, weighted_sum
+from tillwise.functions.exact import exact_ratio, exact_sum, percent, ratio
+from tillwise.functions.statistics import correlation, weighted_count
 from tillwise.operators.rows import COPIES, count_copies
 from tillwise.operators.skew import distinct_by
 from tillwise.plans.sold_items import categorized_sales, order_scores, order_totals
 from tillwise.sources.schemas import REVIEW_SCORES
 from tillwise.sources.tables import Source, open_tables
 
-# Amounts times this are whole numbers. Dividing those gives equal doubles for equal ratios.
-_TO_WHOLE = 10**10
-
 
 def review_grain_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Show the five scores with each review counted once per order, beside the mean order value.
@@ -31,8 +28,8 @@ def review_grain_scores(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             F.sum(COPIES).alias("reviews"),
             weighted_count("items", COPIES).alias("reviews_with_items"),
-            weighted_sum("revenue", COPIES).alias("revenue"),
-            weighted_sum("freight", COPIES).alias("freight"),
+            exact_sum("revenue", COPIES).alias("revenue"),
+            exact_sum("freight", COPIES).alias("freight"),
         )
         .select(
             F.col("review_score").cast("int"),
@@ -47,11 +44,10 @@ def review_grain_scores(spark: SparkSession, source: Source) -> DataFrame:
 
 def score_correlations(sales: DataFrame) -> DataFrame:
     """Per category, how the sales' ``score`` correlates with price, freight and their ratio."""
-    price, freight = F.col("price"), F.col("freight_value")
     factors = {
-        "price": double(price),
-        "freight": double(freight),
-        "freight_ratio": ratio(freight * _TO_WHOLE, price * _TO_WHOLE),
+        "price": F.col("price"),
+        "freight": F.col("freight_value"),
+        "freight_ratio": exact_ratio("freight_value", "price"),
     }
     return (
         sales.where(F.isnotnull("score"))

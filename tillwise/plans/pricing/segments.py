@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.exact import ratio
+from tillwise.functions.exact import exact_sum, ratio
 from tillwise.functions.statistics import varies
 from tillwise.operators.lineage import materialize
 from tillwise.operators.quantiles import QUARTILES
-from tillwise.operators.rows import decimals_as_doubles
 from tillwise.plans.pricing.outliers import category_fences
 from tillwise.plans.sold_items import categorized_sales, with_english_name
 from tillwise.sources.tables import Source, Tables, open_tables
@@ -21,13 +20,11 @@ def price_levels(sales: DataFrame, quartiles: DataFrame, raw: Tables) -> DataFra
         F.count_distinct("product_id").alias("products"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        ratio(F.sum("price"), items).alias("avg_price"),
+        ratio(exact_sum("price"), items).alias("avg_price"),
         F.when(varies("price"), F.stddev_samp("price")).when(items > 1, 0.0).alias("stddev_price"),
     )
     levels = with_english_name(figures.join(quartiles, "category"), raw)
-    return decimals_as_doubles(
-        levels.select("category", "category_english", *figures.columns[1:], *QUARTILES)
-    )
+    return levels.select("category", "category_english", *figures.columns[1:], *QUARTILES)
 
 
 def category_price_segments(spark: SparkSession, source: Source) -> DataFrame:

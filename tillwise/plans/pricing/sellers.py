@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.exact import comparable_mean, double, percent, ratio
+from tillwise.functions.exact import difference, exact_ratio, exact_sum, percent, ratio
 from tillwise.operators.lineage import materialize
 from tillwise.operators.ranking import range_blocks, rank_within, running_totals
 from tillwise.operators.rows import grand_total, greatest_value, leader
 from tillwise.operators.skew import hot_keys
-from tillwise.plans.sold_items import categorized_sales, sales_totals, sold_items
+from tillwise.plans.sold_items import categorized_sales, sales_totals, sold_items, summed_totals
 from tillwise.sources.tables import Source, Tables, open_tables
 
 
@@ -25,7 +25,7 @@ def rank_sellers(sales: DataFrame) -> DataFrame:
     return running_totals(counted, [], order, ["seller", "revenue"]).select(
         "seller_id",
         "items",
-        double("revenue").alias("revenue"),
+        "revenue",
         ratio("revenue", "items").alias("avg_price"),
         F.col("seller_running").alias("revenue_rank"),
         percent("revenue", "revenue_total").alias("share_pct"),
@@ -44,21 +44,21 @@ def seller_concentration(spark: SparkSession, source: Source) -> DataFrame:
 def concentration_by_category(sales: DataFrame) -> DataFrame:
     """Each category's Herfindahl-Hirschman index, and its top seller against the rest."""
     revenue, top = F.col("revenue"), F.col("top")
-    others_mean = ratio(revenue - top["revenue"], F.col("items") - top["items"])
+    others_mean = ratio(difference(revenue, top["revenue"]), F.col("items") - top["items"])
     return (
         _seller_totals(sales, "category")
         .groupBy("category")
         .agg(
             F.count("*").alias("sellers"),
             F.sum("items").alias("items"),
-            F.sum(revenue).alias("revenue"),
+            exact_sum(revenue).alias("revenue"),
             F.sum(F.pow(revenue, 2)).alias("squares"),
             leader("seller_id", "revenue", "items").alias("top"),
         )
         .select(
             "category",
             "sellers",
-            double(revenue).alias("revenue"),
+            "revenue",
             (F.col("squares") / F.pow(revenue, 2) * 100**2).alias("hhi"),
             top["seller_id"].alias("top_seller_id"),
             percent(top["revenue"], revenue).alias("top_share_pct"),
@@ -85,14 +85,14 @@ def concentration_by_state(sales: DataFrame, raw: Tables) -> DataFrame:
         .groupBy("seller_state")
         .agg(
             F.count("*").alias("sellers"),
-            *(F.sum(name).alias(name) for name in ("items", "revenue", "freight")),
+            *summed_totals(),
         )
     )
     return states.select(
         "seller_state",
         "sellers",
         "items",
-        double("revenue").alias("revenue"),
+        "revenue",
         percent("revenue", grand_total(states, "revenue")).alias("revenue_share_pct"),
         ratio("revenue", "items").alias("avg_price"),
         percent("freight", "revenue").alias("freight_ratio_pct"),
@@ -109,7 +109,7 @@ def rank_offers(sales: DataFrame) -> DataFrame:
     """The sellers of each product that has several, ranked by the mean price that they charged."""
     offers = materialize(
         _seller_totals(sales, "product_id").select(
-            "product_id", "seller_id", "items", comparable_mean("revenue", "items").alias("mean")
+            "product_id", "seller_id", "items", exact_ratio("revenue", "items").alias("mean")
         )
     )
     return (
@@ -119,9 +119,9 @@ def rank_offers(sales: DataFrame) -> DataFrame:
             "product_id",
             "seller_id",
             "items",
-            double("mean").alias("avg_price"),
+            F.col("mean").alias("avg_price"),
             F.col("group_size").alias("sellers"),
-            double("group_min").alias("lowest_avg_price"),
+            F.col("group_min").alias("lowest_avg_price"),
             ratio("mean", "group_min").alias("price_index"),
             F.col("rank").alias("price_rank"),
         )

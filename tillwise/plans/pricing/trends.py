@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.exact import comparable_mean, double, ratio
+from tillwise.functions.exact import exact_ratio, exact_sum, ratio
 from tillwise.functions.statistics import varies
 from tillwise.plans.sold_items import categorized_sales, product_months, sales_totals
 from tillwise.sources.tables import Source, open_tables
@@ -27,7 +27,7 @@ def price_changes(cells: DataFrame) -> DataFrame:
         .groupBy("category", "month")
         .agg(
             F.sum("items").alias("items"),
-            F.sum("revenue").alias("revenue"),
+            exact_sum("revenue").alias("revenue"),
             F.count("change").alias("matched_products"),
             F.exp(F.avg(F.log("change"))).alias("like_for_like_ratio"),
         )
@@ -62,7 +62,7 @@ def season_indexes(sales: DataFrame) -> DataFrame:
         .groupBy("category")
         .agg(
             F.map_from_entries(F.collect_list(entry)).alias("months"),
-            F.sum("revenue").alias("yearly"),
+            exact_sum("revenue").alias("yearly"),
             F.max_by("month_of_year", F.struct("revenue", -F.col("month_of_year"))).alias("peak"),
         )
     )
@@ -73,7 +73,7 @@ def season_indexes(sales: DataFrame) -> DataFrame:
         "category",
         "month_of_year",
         F.coalesce(month["items"], F.lit(0)).alias("items"),
-        double(revenue).alias("revenue"),
+        revenue.alias("revenue"),
         ratio(revenue, month["items"]).alias("avg_price"),
         ratio(revenue * MONTHS_PER_YEAR, "yearly").alias("season_index"),
         (F.col("month_of_year") == F.col("peak")).alias("is_peak"),
@@ -100,7 +100,7 @@ def category_elasticities(cells: DataFrame) -> DataFrame:
     slope = F.try_divide(F.sum(weight * F.col("covariance")), F.sum(weight * F.col("variance")))
     return (
         cells.where(F.isnotnull("product_id"))
-        .withColumn("mean", comparable_mean("revenue", "items"))
+        .withColumn("mean", exact_ratio("revenue", "items"))
         .groupBy("category", "product_id")
         .agg(
             F.count("*").alias("cells"),

@@ -8,9 +8,9 @@ count is used as a weight: the figures are the same, but repeats on both sides n
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.exact import times
-from tillwise.functions.parsing import amount
-from tillwise.functions.statistics import weighted_count, weighted_sum
+from tillwise.functions.exact import exact_sum, times
+from tillwise.functions.parsing import number
+from tillwise.functions.statistics import weighted_count
 from tillwise.operators.joins import salted_join
 from tillwise.operators.rows import COPIES, count_copies
 from tillwise.operators.skew import hot_keys
@@ -29,21 +29,22 @@ def item_totals(items: DataFrame, key: str) -> DataFrame:
             F.count("*").alias("item_rows"),
             F.count("order_item_id").alias("total_items"),
             F.count("price").alias("prices"),
-            F.sum("price").alias("revenue"),
+            exact_sum("price").alias("revenue"),
             F.count("freight_value").alias("freights"),
-            F.sum("freight_value").alias("freight"),
+            exact_sum("freight_value").alias("freight"),
         )
     )
 
 
-def items_with_category(raw: Tables, named_only: bool) -> DataFrame:
-    """Raw items, once for each category that their product is listed under, with ``copies``.
+def items_with_category(raw: Tables, named_only: bool, items: DataFrame | None = None) -> DataFrame:
+    """Raw items, or counts of them, once for each category of their product, with ``copies``.
 
     Unless ``named_only``, items of unknown or uncategorized products stay, with a null category.
     """
-    items = raw["order_items"]
+    items = raw["order_items"] if items is None else items
     listings = count_copies(raw["products"], "product_id", CATEGORY)
-    joined = salted_join(items, listings, "product_id", hot_keys(items, "product_id"), "left")
+    hot = hot_keys(raw["order_items"], "product_id")
+    joined = salted_join(items, listings, "product_id", hot, "left")
     return joined.where(F.isnotnull(CATEGORY)) if named_only else joined.fillna({COPIES: 1})
 
 
@@ -56,22 +57,26 @@ def category_totals(raw: Tables, named_only: bool) -> DataFrame:
             F.count_distinct("order_id").alias("total_orders"),
             weighted_count("order_item_id", COPIES).alias("total_items"),
             weighted_count("price", COPIES).alias("prices"),
-            weighted_sum("price", COPIES).alias("revenue"),
+            exact_sum("price", COPIES).alias("revenue"),
             F.min("price").alias("min_price"),
             F.max("price").alias("max_price"),
             weighted_count("freight_value", COPIES).alias("freights"),
-            weighted_sum("freight_value", COPIES).alias("freight"),
+            exact_sum("freight_value", COPIES).alias("freight"),
         )
     )
 
 
 def category_price_counts(raw: Tables, named_only: bool) -> DataFrame:
     """Per category and price: the rows (``copies``) and those with a line number (``numbered``)."""
+    counts = {"item_rows": F.count("*"), "numbered": F.count("order_item_id")}
+    by_price = raw["order_items"].groupBy("product_id", "price")
+    counted = by_price.agg(*(count.alias(name) for name, count in counts.items()))
+    item_rows, numbered = (F.sum(F.col(name) * F.col(COPIES)) for name in counts)
     return (
-        items_with_category(raw, named_only)
+        items_with_category(raw, named_only, counted)
         .groupBy(CATEGORY, "price")
-        .agg(F.sum(COPIES).alias(COPIES), weighted_count("order_item_id", COPIES).alias("numbered"))
-        .withColumn("price", amount("price"))
+        .agg(item_rows.alias(COPIES), numbered.alias("numbered"))
+        .withColumn("price", number("price"))
     )
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.exact import rounded, rounded_percent, rounded_ratio, times
-from tillwise.functions.statistics import deviation_bounds, weighted_count, weighted_sum
+from tillwise.functions.exact import exact_sum, rounded, rounded_percent, rounded_ratio, times
+from tillwise.functions.statistics import deviation_bounds, weighted_count
+from tillwise.operators.joins import null_safe_lookup
 from tillwise.operators.lineage import materialize
 from tillwise.operators.rows import COPIES, count_copies, grand_total
-from tillwise.operators.skew import is_small
 from tillwise.plans.profiling.item_totals import (
     CATEGORY,
     SELLER,
@@ -59,17 +59,14 @@ def outliers_beyond(price_counts: DataFrame, bounds: DataFrame) -> DataFrame:
     compared with the exact bounds; the result shows them rounded.
     """
     figures = [name for name in bounds.columns if name != CATEGORY]
-    bounds = materialize(bounds).withColumnRenamed(CATEGORY, "bounded")
-    if is_small(bounds):
-        bounds = F.broadcast(bounds)
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col(COPIES)).otherwise(0))
 
     price = F.col("price")
-    mean = rounded_ratio(weighted_sum(price, COPIES), weighted_count(price, COPIES))
+    mean = rounded_ratio(exact_sum(price, COPIES), weighted_count(price, COPIES))
     return (
-        price_counts.join(bounds, F.col(CATEGORY).eqNullSafe(F.col("bounded")), "left")
+        null_safe_lookup(price_counts, materialize(bounds), [CATEGORY], "left")
         .groupBy(CATEGORY)
         .agg(
             F.sum(COPIES).alias("item_rows"),
@@ -162,10 +159,12 @@ def uncategorized_impact(spark: SparkSession, source: Source) -> DataFrame:
         return F.sum(F.when(condition, F.col(name)))
 
     def mean_price(condition: Column) -> Column:
-        return rounded_ratio(total("revenue", condition), total("prices", condition))
+        revenue = exact_sum(F.when(condition, F.col("revenue")))
+        return rounded_ratio(revenue, total("prices", condition))
 
     all_rows = F.coalesce(F.sum("item_rows"), F.lit(0))
     unnamed_rows = F.coalesce(total("item_rows", unnamed), F.lit(0))
+    unnamed_revenue = exact_sum(F.when(unnamed, F.col("revenue")).otherwise(0))
     return products.agg(
         all_rows.alias("total_products"),
         unnamed_rows.alias("no_category"),
@@ -173,7 +172,7 @@ def uncategorized_impact(spark: SparkSession, source: Source) -> DataFrame:
         mean_price(unnamed).alias("avg_price_no_category"),
         mean_price(~unnamed).alias("avg_price_with_category"),
         unnamed_rows.alias("total_items_no_category"),
-        rounded(F.sum(F.when(unnamed, F.col("revenue")).otherwise(0))).alias("revenue_no_category"),
+        rounded(unnamed_revenue).alias("revenue_no_category"),
     )
 
 

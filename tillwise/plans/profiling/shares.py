@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.exact import rounded, rounded_percent, rounded_ratio
-from tillwise.functions.statistics import weighted_sum
+from tillwise.functions.exact import exact_sum, rounded, rounded_percent, rounded_ratio
 from tillwise.operators.lineage import materialize
 from tillwise.operators.rows import COPIES, count_copies, grand_total
 from tillwise.plans.profiling.item_totals import item_totals
@@ -19,13 +18,13 @@ def with_share(groups: DataFrame, name: str = "percentual") -> DataFrame:
 
 def payment_shares(payments: DataFrame) -> DataFrame:
     """Per payment type of the given raw rows: count, share, mean value and revenue."""
-    by_type = (
+    by_type = materialize(
         typed(payments)
         .groupBy("payment_type")
         .agg(
             F.count("*").alias("total"),
-            rounded_ratio(F.sum("payment_value"), F.count("payment_value")).alias("mean"),
-            rounded(F.sum("payment_value")).alias("total_revenue"),
+            rounded_ratio(exact_sum("payment_value"), F.count("payment_value")).alias("mean"),
+            rounded(exact_sum("payment_value")).alias("total_revenue"),
         )
     )
     return with_share(by_type).select(
@@ -74,9 +73,9 @@ def review_score_prices(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("review_score")
         .agg(
             F.sum(copies * F.coalesce("item_rows", F.lit(1))).alias("total"),
-            weighted_sum("revenue", COPIES).alias("revenue"),
+            exact_sum("revenue", COPIES).alias("revenue"),
             F.sum(copies * F.col("prices")).alias("prices"),
-            weighted_sum("freight", COPIES).alias("freight"),
+            exact_sum("freight", COPIES).alias("freight"),
             F.sum(copies * F.col("freights")).alias("freights"),
         )
     )

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.exact import double, rounded, rounded_ratio, settled
+from tillwise.functions.exact import exact_sum, rounded, rounded_ratio, settled
 from tillwise.functions.geo import LATITUDE_LIMITS, LONGITUDE_LIMITS, STATE_CODES
 from tillwise.functions.parsing import integer, local_time, number, timestamp
 from tillwise.functions.statistics import weighted_count
@@ -62,13 +62,13 @@ def price_range_profile(spark: SparkSession, source: Source) -> DataFrame:
     """
     return typed(open_tables(spark, source)["order_items"]).agg(
         F.count("*").alias("total"),
-        double(F.min("price")).alias("price_min"),
-        double(F.max("price")).alias("price_max"),
-        rounded_ratio(F.sum("price"), F.count("price")).alias("price_avg"),
+        F.min("price").alias("price_min"),
+        F.max("price").alias("price_max"),
+        rounded_ratio(exact_sum("price"), F.count("price")).alias("price_avg"),
         rounded(settled(F.stddev_samp("price"))).alias("price_stddev"),
-        double(F.min("freight_value")).alias("freight_min"),
-        double(F.max("freight_value")).alias("freight_max"),
-        rounded_ratio(F.sum("freight_value"), F.count("freight_value")).alias("freight_avg"),
+        F.min("freight_value").alias("freight_min"),
+        F.max("freight_value").alias("freight_max"),
+        rounded_ratio(exact_sum("freight_value"), F.count("freight_value")).alias("freight_avg"),
         F.count_if(F.col("price") <= 0).alias("price_zero_negativo"),
         F.count_if(F.col("freight_value") < 0).alias("freight_negativo"),
     )

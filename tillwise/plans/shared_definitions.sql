@@ -6,8 +6,8 @@ WITH
 items AS (
     SELECT
         * REPLACE (
-            try_cast(regexp_extract(price, '^-?[0-9]+(\.[0-9]+)?$') AS DECIMAL(25, 10)) AS price,
-            try_cast(regexp_extract(freight_value, '^-?[0-9]+(\.[0-9]+)?$') AS DECIMAL(25, 10))
+            try_cast(regexp_extract(price, '^-?[0-9]+(\.[0-9]+)?$') AS DECIMAL(32, 12)) AS price,
+            try_cast(regexp_extract(freight_value, '^-?[0-9]+(\.[0-9]+)?$') AS DECIMAL(32, 12))
                 AS freight_value
         ),
         price AS price_text,
@@ -17,7 +17,7 @@ items AS (
 payments AS (
     SELECT
         * REPLACE (
-            try_cast(regexp_extract(payment_value, '^-?[0-9]+(\.[0-9]+)?$') AS DECIMAL(25, 10))
+            try_cast(regexp_extract(payment_value, '^-?[0-9]+(\.[0-9]+)?$') AS DECIMAL(32, 12))
                 AS payment_value
         ),
         payment_value AS value_text

@@ -8,9 +8,10 @@ repeated or conflicting parent rows never multiply a sale.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.parsing import AMOUNT_TYPE, month_of, timestamp
+from tillwise.functions.exact import exact_sum
+from tillwise.functions.parsing import month_of, timestamp
 from tillwise.operators.joins import lookup_join, salted_join
-from tillwise.operators.rows import COPIES, greatest_row, greatest_value
+from tillwise.operators.rows import COPIES, greatest_row, greatest_value, row_digest
 from tillwise.operators.skew import HotKeys, distinct_by, hot_keys
 from tillwise.plans.staging.rules import is_accepted
 from tillwise.sources.schemas import ITEM_AMOUNTS, REVIEW_SCORES, UNCATEGORIZED
@@ -55,20 +56,21 @@ def one_star_flags(raw: Tables) -> DataFrame:
 
 def order_scores(raw: Tables) -> DataFrame:
     """One row per order with a valid review: the mean ``score`` of its distinct reviews."""
+    reviews = raw["order_reviews"].where(F.col("review_score").isin(*REVIEW_SCORES))
+    digested = reviews.select("order_id", "review_score", row_digest(*reviews.columns).alias("row"))
     return (
-        distinct_by(raw["order_reviews"], "order_id")
-        .where(F.col("review_score").isin(*REVIEW_SCORES))
+        distinct_by(digested, "order_id")
         .groupBy("order_id")
         .agg(F.avg(F.col("review_score").cast("int")).alias("score"))
     )
 
 
-def _usable_items(raw: Tables, hot_orders: HotKeys | None = None) -> DataFrame:
+def usable_items(raw: Tables, hot_orders: HotKeys | None = None) -> DataFrame:
     """The distinct usable items. The filter has checked the form of their amounts."""
     return (
         distinct_by(raw["order_items"], "order_id", hot_orders)
         .where(is_accepted("order_items"))
-        .withColumns({name: F.col(name).try_cast(AMOUNT_TYPE) for name in ITEM_AMOUNTS})
+        .withColumns({name: F.col(name).try_cast("double") for name in ITEM_AMOUNTS})
     )
 
 
@@ -76,21 +78,27 @@ def sales_totals() -> list[Column]:
     """Aggregates over items: ``items``, and the exact sums ``revenue`` and ``freight``."""
     return [
         F.count("*").alias("items"),
-        F.sum("price").alias("revenue"),
-        F.sum("freight_value").alias("freight"),
+        exact_sum("price").alias("revenue"),
+        exact_sum("freight_value").alias("freight"),
     ]
 
 
+def summed_totals() -> list[Column]:
+    """Aggregates that add up ``sales_totals`` to those of larger groups."""
+    amounts = (exact_sum(name).alias(name) for name in ("revenue", "freight"))
+    return [F.sum("items").alias("items"), *amounts]
+
+
 def order_totals(raw: Tables) -> DataFrame:
     """The sales totals of each order with usable items, whatever became of the order."""
-    return _usable_items(raw).groupBy("order_id").agg(*sales_totals())
+    return usable_items(raw).groupBy("order_id").agg(*sales_totals())
 
 
 def sold_items(raw: Tables, orders: DataFrame | None = None) -> DataFrame:
-    """The sold items with exact amounts and the columns of their row in the delivered orders."""
+    """The sold items with their amounts and the columns of their row in the delivered orders."""
     orders = delivered_orders(raw) if orders is None else orders
     hot = hot_keys(raw["order_items"], "order_id")
-    return salted_join(_usable_items(raw, hot), orders, "order_id", hot)
+    return salted_join(usable_items(raw, hot), orders, "order_id", hot)
 
 
 def with_seller(sales: DataFrame, raw: Tables, sellers: DataFrame) -> DataFrame:

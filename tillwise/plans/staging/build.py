@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators.rows import COPIES, constant_rows, decimals_as_doubles, stack
+from tillwise.operators.rows import COPIES, constant_rows, stack
 from tillwise.plans.staging.cleaning import clean_rows, rejected_rows
 from tillwise.plans.staging.rules import in_scope, reject_reason
 from tillwise.sources.schemas import RAW_COLUMNS
@@ -62,7 +62,7 @@ def _stage_one(
 ) -> DataFrame:
     builders = staging_builders(open_tables(spark, source), [table])
     stored = or_scratch(spark, warehouse).replace_all(builders)
-    return decimals_as_doubles(stored[f"staging.{table}"].drop(COPIES))
+    return stored[f"staging.{table}"].drop(COPIES)
 
 
 def staged_delivered_orders(
@@ -120,4 +120,4 @@ def staged_order_items(
     builders = staging_builders(open_tables(spark, source), ["order_items"])
     stored = or_scratch(spark, warehouse).replace_all(builders)
     both = stack([stored["staging.order_items"], typed(stored["audit.rejected_order_items"])])
-    return decimals_as_doubles(both.drop(COPIES))
+    return both.drop(COPIES)

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillwise.functions.geo import LATITUDE_LIMITS, LONGITUDE_LIMITS
-from tillwise.functions.parsing import amount, number
+from tillwise.functions.parsing import number
 from tillwise.sources.schemas import DELIVERED, REVIEW_SCORES, UNDEFINED_PAYMENT, first_column
 
 
@@ -21,10 +21,10 @@ def _requirements(table: str) -> dict[str, Column]:
     requirements = {f"no_{key}": F.isnotnull(key)}
     match table:
         case "order_items":
-            requirements["bad_price"] = amount("price") > 0
-            requirements["bad_freight"] = amount("freight_value") >= 0
+            requirements["bad_price"] = number("price") > 0
+            requirements["bad_freight"] = number("freight_value") >= 0
         case "order_payments":
-            requirements["bad_value"] = amount("payment_value").isNotNull()
+            requirements["bad_value"] = number("payment_value").isNotNull()
         case "order_reviews":
             requirements["bad_score"] = F.col("review_score").isin(*REVIEW_SCORES)
         case "geolocation":

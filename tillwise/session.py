@@ -62,17 +62,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def scratch_root(spark: SparkSession) -> str:
     """The folder that all executors share, as named by ``spark.checkpoint.dir``.
 
-    Where that is unset it lies in the session's warehouse, which executors share too, unless the
-    caller of a single-machine session has named another in ``TILLWISE_LOCAL_SCRATCH``.
+    Only a single-machine session may leave it unset. The folder is then the one that the caller
+    names in ``TILLWISE_LOCAL_SCRATCH``, or else lies in the session's warehouse.
     """
     context = spark.sparkContext
-    on_one_machine = context.master.partition("[")[0] == "local"
-    return (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or context.getCheckpointDir()
-        or (on_one_machine and os.environ.get(LOCAL_SCRATCH_VARIABLE))
-        or f"{spark.conf.get('spark.sql.warehouse.dir')}/tillwise-scratch"
-    )
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return root
+    if context.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/tillwise-scratch"
+    return os.environ.get(LOCAL_SCRATCH_VARIABLE, in_warehouse)
 
 
 def scratch_path(spark: SparkSession, kind: str) -> str:

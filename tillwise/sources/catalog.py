@@ -1,12 +1,16 @@
 """A warehouse in Spark's catalog, for SQL and BI tools: one namespace per layer."""
 
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
 from tillwise.session import run_together
 from tillwise.sources.warehouse import LAYERS, Warehouse
 
+# The default namespace belongs to the session, and so is shared by all its threads.
+_default_namespace = Lock()
+
 
 def namespace(warehouse: Warehouse, layer: str) -> str:
     return f"{warehouse.name}_{layer}"
@@ -61,16 +65,23 @@ def listing(warehouse: Warehouse) -> dict[str, list[str]]:
     }
 
 
+def use(warehouse: Warehouse, layer: str) -> None:
+    """Let bare table names mean those of a layer for the rest of the session."""
+    with _default_namespace:
+        warehouse.spark.catalog.setCurrentDatabase(namespace(warehouse, layer))
+
+
 def query(warehouse: Warehouse, statement: str, layer: str = "raw") -> DataFrame:
     """Run SQL on the published tables. Bare table names mean those of the layer.
 
     Column names come back in lower case, however the statement spells them.
     """
     catalog = warehouse.spark.catalog
-    previous = catalog.currentDatabase()
-    catalog.setCurrentDatabase(namespace(warehouse, layer))
-    try:
-        rows = warehouse.spark.sql(statement)
-    finally:
-        catalog.setCurrentDatabase(previous)
+    with _default_namespace:
+        previous = catalog.currentDatabase()
+        catalog.setCurrentDatabase(namespace(warehouse, layer))
+        try:
+            rows = warehouse.spark.sql(statement)
+        finally:
+            catalog.setCurrentDatabase(previous)
     return rows.toDF(*map(str.lower, rows.columns))

@@ -1,29 +1,31 @@
 """CSV exports (RFC 4180): checking whole files and reading their records without altering a value.
 
 Spark's CSV reader cannot refuse one file and go on with the rest, accepts stray quotes, and
-rewrites line breaks inside quoted text. Staged files are therefore split by patterns, evaluated in
-the JVM. Files are cut into pieces of whole records and these are shuffled, so that one large file
-is parsed by many tasks.
+rewrites line breaks inside quoted text. Files are therefore split by patterns, in the JVM.
+
+They come as pieces of whole records, so that one large file is parsed by many tasks. A piece has
+its file's columns, its ``text``, the number of its ``first_record`` (0 is the header), and any
+``defect`` that was seen while cutting.
 """
 
 import json
-import re
-from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import lookup_join
 from tillwise.operators.lineage import temporary_table
-from tillwise.sources.paths import StoragePath
-from tillwise.sources.schemas import RAW_COLUMNS, text_schema
+from tillwise.sources.schemas import RAW_COLUMNS
 
 # A file up to this size is one piece. A larger one is cut after every so many records.
 WHOLE_FILE_BYTES = 2**18
 RECORDS_PER_PIECE = 1000
 
+BROKEN_QUOTING = "broken_quoting"
+
+FILE_COLUMNS = ("file_name", "target_table", "arrived_at")
 VERDICT_COLUMNS = (
     "quoting_ok",
     "header_matches",
@@ -45,9 +47,7 @@ _NEXT_FIELD = rf"\G,({_FIELD})"
 # Any text up to a line end outside quotes. Where the quoting is sound, that is one record.
 _UNCHECKED_RECORD = r'(?:[^"\n]++|"[^"]*+"?+)*+\n?+'
 
-_FILE_COLUMNS = ("file_name", "target_table", "arrived_at")
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_GLOB_CHARACTER = re.compile(r"[\\*?{}\[\]]")
 
 
 def _fields(record: Column) -> Column:
@@ -66,44 +66,43 @@ def _layout() -> Column:
     return F.try_element_at(layouts, "target_table")
 
 
-def _pieces(files: DataFrame) -> DataFrame:
-    """Each file as at least one numbered piece of ``text``, with any ``defect`` of the whole."""
+def staged_pieces(files: DataFrame) -> DataFrame:
+    """Each file whose ``content`` is in a table as at least one piece."""
     content = F.col("content")
-    defect = (
-        F.when(_layout().isNull(), "unknown_table")
-        .when(content.isNull(), "no_content")
-        .when(~F.is_valid_utf8(content), "not_utf8")
-    )
+    defect = F.when(content.isNull(), "no_content").when(~F.is_valid_utf8(content), "not_utf8")
     next_piece = rf"\G(?!\z)(?:{_UNCHECKED_RECORD}){{1,{RECORDS_PER_PIECE}}}+"
     cut = F.regexp_extract_all(content, F.lit(next_piece), 0)
     texts = F.when(F.octet_length(content) > WHOLE_FILE_BYTES, cut).otherwise(F.array(content))
     return (
         files.withColumn("defect", defect)
-        .select(*_FILE_COLUMNS, "defect", F.posexplode(texts).alias("piece", "text"))
+        .select(*FILE_COLUMNS, "defect", F.posexplode(texts).alias("piece", "text"))
         .repartition("file_name", "piece")
+        .withColumn("first_record", F.col("piece").cast("long") * RECORDS_PER_PIECE)
+        .drop("piece")
     )
 
 
-def _inspected_pieces(files: DataFrame) -> DataFrame:
+def _inspected(pieces: DataFrame) -> DataFrame:
     """Figures on each piece, and in ``data`` its split data records if nothing is wrong with it."""
     text, lines, misfits = F.col("text"), F.col("lines"), F.col("misfits")
-    has_header = F.col("piece") == 0
+    has_header = F.col("first_record") == 0
     skipped = has_header.cast("int")
     unmarked = F.when(has_header & text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2)))
     header = F.transform(_fields(F.get(lines, 0)), _value)
-    records_before = F.col("piece").cast("long") * RECORDS_PER_PIECE + skipped - 1
+    records_before = F.col("first_record") + skipped - 1
     first_misfit = F.nullif(F.array_position(misfits, True), F.lit(0))
     cells = F.flatten("data")
+    is_misquoted = F.array_contains(lines, "") | F.col("defect").eqNullSafe(BROKEN_QUOTING)
     is_sound = F.isnull("defect") & F.col("quoting_ok") & (F.col("bad_records") == 0)
     return (
-        _pieces(files)
+        pieces.withColumn("defect", F.nvl2(_layout(), "defect", F.lit("unknown_table")))
         .withColumn("lines", F.regexp_extract_all(unmarked.otherwise(text), F.lit(_NEXT_RECORD), 1))
         .withColumn("width", F.array_size(_layout()))
         .withColumn("data", F.transform(F.slice(lines, 1 + skipped, F.size(lines)), _fields))
         .withColumn("misfits", F.transform("data", lambda fields: F.size(fields) != F.col("width")))
         .withColumns(
             {
-                "quoting_ok": ~F.array_contains(lines, ""),
+                "quoting_ok": ~is_misquoted,
                 "header_matches": has_header & header.eqNullSafe(_layout()),
                 "records": F.array_size("data"),
                 "bad_records": F.array_size(F.array_remove(misfits, False)),
@@ -118,7 +117,7 @@ def _inspected_pieces(files: DataFrame) -> DataFrame:
 
 def _verdicts(pieces: DataFrame) -> DataFrame:
     defect, quoting_ok = F.max("defect"), F.bool_and("quoting_ok")
-    broken = F.when(~quoting_ok, "broken_quoting")
+    broken = F.when(~quoting_ok, BROKEN_QUOTING)
     refusal = F.coalesce(defect, broken.when(F.sum("bad_records") > 0, "wrong_field_count"))
     figures = {
         "header_matches": F.bool_or("header_matches"),
@@ -127,95 +126,50 @@ def _verdicts(pieces: DataFrame) -> DataFrame:
         "first_bad_record": F.min("first_bad_record"),
     }
     is_legible, loadable = defect.isNull() & quoting_ok, refusal.isNull()
-    return pieces.groupBy(*_FILE_COLUMNS).agg(
+    return pieces.groupBy(*FILE_COLUMNS).agg(
         quoting_ok.alias("quoting_ok"),
         *(F.when(is_legible, figure).alias(name) for name, figure in figures.items()),
         loadable.alias("loadable"),
         refusal.alias("refusal"),
         F.when(loadable, F.sum("records")).otherwise(0).alias("rows_loaded"),
         F.when(loadable, F.sum("null_cells")).otherwise(0).alias("null_cells"),
+        (F.count("*") > 1).alias("was_cut"),
     )
 
 
-def check_files(files: DataFrame) -> DataFrame:
-    """The verdict on each staged file.
+def check_files(pieces: DataFrame) -> DataFrame:
+    """The verdict on each file.
 
     A file is ``loadable`` if it is UTF-8, its quoting is sound and all its data records have as
     many fields as its target table has columns; otherwise ``refusal`` says why not. Fields bind by
     position, so the header may say anything.
     """
-    return _verdicts(_inspected_pieces(files))
+    return _verdicts(_inspected(pieces)).drop("was_cut")
 
 
 @contextmanager
-def parsed_files(files: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Parse staged files once, and give the records of the loadable ones and the verdicts on all.
+def parsed_files(pieces: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Parse files once, and give the records of the loadable ones and the verdicts on all.
 
     A record has its ``file_name``, ``target_table`` and ``fields``. The records lie in a scratch
     table, of which a filter on the target table reads only its own partition.
     """
     # A piece without records keeps one row, so that the verdicts can be read from the same table.
     numbered = F.posexplode_outer("data").alias("position", "fields")
-    exploded = _inspected_pieces(files).select("*", numbered).drop("data")
-    with temporary_table(exploded, "target_table") as rows:
-        pieces = rows.where("position IS NULL OR position = 0")
-        verdicts = _verdicts(pieces)
+    exploded = _inspected(pieces).select("*", numbered).drop("data")
+    with (
+        temporary_table(exploded, "target_table") as rows,
+        temporary_table(_verdicts(rows.where("position IS NULL OR position = 0"))) as verdicts,
+    ):
+        records = rows.where(F.isnotnull("position")).select("file_name", "target_table", "fields")
         # Only a refused file that was cut can have sound pieces, whose records must go as well.
-        cut_files = pieces.where("piece = 1").select("file_name")
-        spoiled = cut_files.join(verdicts.where("NOT loadable"), "file_name", "semi")
-        with temporary_table(spoiled) as refused:
-            records = lookup_join(rows.where(F.isnotnull("position")), refused, "file_name", "anti")
-            yield records.select("file_name", "target_table", "fields"), verdicts
+        spoiled = verdicts.where("was_cut AND NOT loadable").select("file_name")
+        if not spoiled.isEmpty():
+            records = lookup_join(records, spoiled, "file_name", "anti")
+        yield records, verdicts.drop("was_cut")
 
 
 def table_columns(table: str) -> list[Column]:
     """The ``fields`` of a record as the text columns of a raw table."""
     fields = F.col("fields")
     return [_value(fields[at]).alias(name) for at, name in enumerate(RAW_COLUMNS[table])]
-
-
-def stage_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.csv`` files under a folder as staged files, named by their path within it.
-
-    A file is meant for the one table that its name mentions, as in ``shop_order_items_2024.csv``.
-    """
-    root = StoragePath(spark, folder).absolute()
-    reader = spark.read.options(pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
-    name = F.lower(F.substring_index("path", "/", -1))
-    as_tables_are_named = F.regexp_replace(name, "category_name", "category")
-    mentions = F.regexp_extract_all(as_tables_are_named, F.lit("|".join(RAW_COLUMNS)), 0)
-    return reader.load(root, "binaryFile").select(
-        F.replace("path", F.lit(f"{root}/")).alias("file_name"),
-        F.when(F.size(F.array_distinct(mentions)) == 1, F.get(mentions, 0)).alias("target_table"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
-        F.col("content").cast("string"),
-        "path",
-    )
-
-
-def exports_by_table(spark: SparkSession, folder: str) -> dict[str, list[str]]:
-    """The paths of the ``*.csv`` files under a folder by their table. No content is read."""
-    paths = defaultdict(list)
-    for path, table in stage_folder(spark, folder).select("path", "target_table").collect():
-        if table is None:
-            raise ValueError(f"the name of {path} must mention exactly one of {list(RAW_COLUMNS)}")
-        paths[table].append(path)
-    return paths
-
-
-def read_exports(spark: SparkSession, paths: list[str], table: str) -> DataFrame:
-    """Read exports too large to be staged with Spark's own reader.
-
-    A wrong number of fields fails the job, but stray quotes and empty lines go unnoticed.
-    Only reviews may hold line breaks. The files of the other tables can be split among tasks.
-    """
-    return spark.read.csv(
-        [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths],
-        schema=text_schema(table),
-        header=True,
-        escape='"',
-        multiLine=table == "order_reviews",
-        # Any marker but the empty text keeps a quoted empty field apart from a missing one.
-        nullValue="\0",
-        mode="FAILFAST",
-    )

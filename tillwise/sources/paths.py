@@ -36,6 +36,9 @@ class StoragePath:
         finally:
             stream.close()
 
+    def create_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def remove(self) -> None:
         self._files.delete(self._path, True)
 

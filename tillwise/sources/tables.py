@@ -5,7 +5,7 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.functions.parsing import amount, integer, number, timestamp
+from tillwise.functions.parsing import integer, number, timestamp
 from tillwise.sources.schemas import (
     AMOUNT_COLUMNS,
     COORDINATE_COLUMNS,
@@ -20,8 +20,7 @@ Tables = Mapping[str, DataFrame]
 Source = str | os.PathLike | Tables
 
 _READERS = {
-    **dict.fromkeys(COORDINATE_COLUMNS, number),
-    **dict.fromkeys(AMOUNT_COLUMNS, amount),
+    **dict.fromkeys((*COORDINATE_COLUMNS, *AMOUNT_COLUMNS), number),
     **dict.fromkeys(INTEGER_COLUMNS, integer),
     **dict.fromkeys(TIME_COLUMNS, timestamp),
 }
@@ -62,4 +61,4 @@ def typed(rows: DataFrame) -> DataFrame:
 
 def with_amounts(items: DataFrame) -> DataFrame:
     """Read the price and freight of raw items and leave their other columns as they are."""
-    return items.withColumns({name: amount(name) for name in ITEM_AMOUNTS})
+    return items.withColumns({name: number(name) for name in ITEM_AMOUNTS})

@@ -1,19 +1,20 @@
 """Parquet tables in layers, written so that a stop at any moment leaves them readable.
 
-Every write goes to a new folder, ``<root>/<layer>/<table>/<number>.<full|more>.<label>``, and
-counts only once Spark has put its ``_SUCCESS`` file there. A table is its newest complete ``full``
-folder plus the complete ``more`` folders after it. Nothing is overwritten or removed. One job at a
-time may write to a table.
+Every write goes to a new folder, ``<root>/<layer>/<table>/<number>.<kind>.<label>``, and counts
+only once Spark has put its ``_SUCCESS`` file there. A table is its newest complete ``full`` folder
+plus the complete ``more`` folders after it; a ``merged`` folder stands for all of those before it.
+Nothing is overwritten. One job at a time may write to a table.
 """
 
 import os
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillwise.operators.rows import sum_of
 from tillwise.session import run_together, scratch_path
 from tillwise.sources.paths import StoragePath
 
@@ -25,10 +26,10 @@ LAYERS = {
 }
 
 DEFAULT_NAME = "tillwise"
+NO_LABEL = "data"
 
-_FULL, _MORE = "full", "more"
-_NO_LABEL = "data"
-_VERSION = re.compile(rf"(?P<number>\d+)\.(?P<kind>{_FULL}|{_MORE})\.[\w-]+")
+_FULL, _MORE, _MERGED = "full", "more", "merged"
+_VERSION = re.compile(rf"(?P<number>\d+)\.(?P<kind>{_FULL}|{_MORE}|{_MERGED})\.[\w-]+")
 
 
 class Warehouse:
@@ -49,11 +50,15 @@ class Warehouse:
         # A complete folder never changes, so what is known about it stays true.
         self._complete: set[str] = set()
         self._schemas: dict[str, StructType] = {}
+        self._written_here: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the session's shared scratch folder."""
+        """A new, empty warehouse in the shared scratch folder, kept until the application ends."""
         root = scratch_path(spark, "warehouse")
+        own_folder = StoragePath(spark, root)
+        own_folder.create_folder()
+        own_folder.remove_on_exit()
         return cls(spark, root, name=root.rpartition("/")[2])
 
     def read(self, table: str) -> DataFrame:
@@ -63,6 +68,16 @@ class Warehouse:
             raise LookupError(f"{table} has not been written to {self.root}")
         return self._open(folders)
 
+    def read_part(self, table: str, label: str) -> DataFrame:
+        """The rows that were written to a table under one of its labels."""
+        return self._open(self._labelled(table, label))
+
+    def base_and_appended(self, table: str) -> tuple[DataFrame, DataFrame]:
+        """The rows of a table's oldest folder, and those of all the others."""
+        first, *later = self.folders(table)
+        base = self._open([first])
+        return base, self._open(later) if later else self.spark.read.schema(base.schema).parquet()
+
     def layer(self, layer: str) -> dict[str, DataFrame]:
         """The tables of a layer by their short names. The raw layer is a source for any job."""
         return {table.partition(".")[2]: self.read(table) for table in self.tables(layer)}
@@ -80,17 +95,38 @@ class Warehouse:
         return [folder.rpartition(".")[2] for folder in self.folders(table)]
 
     def folders(self, table: str) -> list[str]:
-        """The folders that make up the table now. Any other under its path may be expired."""
-        live = []
+        """The folders that make up the table now, oldest first."""
+        live, is_merged = [], False
         for version in reversed(self._versions(table)):
             folder = f"{self._path(table)}/{version[0]}"
+            if is_merged and version["kind"] != _FULL:
+                continue
             if folder in self._complete or StoragePath(self.spark, folder).has("_SUCCESS"):
                 self._complete.add(folder)
                 live.append(folder)
+                is_merged = version["kind"] == _MERGED
                 if version["kind"] == _FULL:
                     break
         return live[::-1]
 
+    def superseded(self, table: str) -> list[str]:
+        """The folders that were replaced or left unfinished, and that no new reader will open."""
+        live = self.folders(table)
+        folders = (f"{self._path(table)}/{version[0]}" for version in self._versions(table))
+        return [folder for folder in folders if live and folder < live[-1] and folder not in live]
+
+    def expire(self, table: str) -> None:
+        """Remove the superseded folders that were written through this object.
+
+        Call it just before the next write, so that readers of the last version have had time. The
+        folders of earlier runs may have readers unknown here, and are left to a retention job.
+        """
+        for own_folder in self._written_here.intersection(self.superseded(table)):
+            StoragePath(self.spark, own_folder).remove()
+            self._written_here.remove(own_folder)
+            self._complete.discard(own_folder)
+            del self._schemas[own_folder]
+
     def replace(self, table: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
         return self._write(table, rows, _FULL, label)
@@ -99,6 +135,10 @@ class Warehouse:
         """Add the rows once per label, and return the rows stored under that label."""
         return self._write(table, rows, _MORE, label)
 
+    def replace_appended(self, table: str, rows: DataFrame) -> None:
+        """Put the rows in the place of all that was appended since the table was last replaced."""
+        self._write(table, rows, _MERGED, None)
+
     def replace_all(
         self, builders: Mapping[str, Callable[[], DataFrame]], label: str | None = None
     ) -> dict[str, DataFrame]:
@@ -138,16 +178,28 @@ class Warehouse:
         if label and (written := self._labelled(table, label)):
             return self._open(written)
         latest = max((int(version["number"]) for version in self._versions(table)), default=0)
-        name = f"{latest + 1:010d}.{kind}.{label or _NO_LABEL}"
+        name = f"{latest + 1:010d}.{kind}.{label or NO_LABEL}"
         if not _VERSION.fullmatch(name):
             raise ValueError(f"the label {label!r} cannot be part of a folder's name")
         folder = f"{self._path(table)}/{name}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(folder, mode="errorifexists")
         self._schemas[folder] = rows.schema
+        self._written_here.add(folder)
         return self._open([folder])
 
 
 def or_scratch(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
     """The warehouse that a job was given, or a new one if it was given none."""
     return warehouse or Warehouse.scratch(spark)
+
+
+def accumulate(
+    warehouse: Warehouse, table: str, changes: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """The next version of a small table of sums. All columns of the changes but the keys add up."""
+    if warehouse.exists(table):
+        warehouse.expire(table)
+        changes = changes.unionByName(warehouse.read(table).select(changes.columns))
+    sums = (sum_of(changes, name).alias(name) for name in changes.columns if name not in keys)
+    return changes.groupBy(*keys).agg(*sums)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.plans.loading.raw_layer import LOAD_HISTORY, load_files, load_totals
+from tillwise.sources.csv_files import staged_pieces
 from tillwise.sources.warehouse import Warehouse, or_scratch
 from tillwise.streaming.runner import CATCH_UP, Pace, run_stream, table_stream
 
@@ -19,14 +20,17 @@ def stream_file_ingest(
 ) -> DataFrame:
     """Append staged files to the raw tables, each name once, and total them by table and day.
 
-    A name that the load history already has is skipped, whichever job loaded or refused it.
+    A name that the load history already has is skipped, whichever job loaded or refused it. Of
+    several files of one name in a batch, the one that arrived first counts.
     """
     warehouse = or_scratch(spark, warehouse)
 
     def load(files: DataFrame, label: str) -> None:
+        first = F.min(F.struct("arrived_at", "target_table", "content")).alias("first")
+        files = files.groupBy("file_name").agg(first).select("file_name", "first.*")
         if warehouse.exists(LOAD_HISTORY):
             files = files.join(warehouse.read(LOAD_HISTORY), "file_name", "anti")
-        load_files(files, partial(warehouse.append, label=label))
+        load_files(staged_pieces(files), partial(warehouse.append, label=label))
 
     arrivals = table_stream(spark, source, "stage_files", pace)
     history = run_stream(arrivals, load, LOAD_HISTORY, warehouse, pace)

@@ -5,22 +5,27 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.exact import ratio
-from tillwise.functions.parsing import amount, month_of
+from tillwise.functions.exact import exact_sum, ratio
+from tillwise.functions.parsing import month_of, number
 from tillwise.operators.joins import lookup_join
 from tillwise.operators.lineage import temporary_table
+from tillwise.operators.lookup import clustered, rows_for
 from tillwise.operators.quantiles import count_amounts, fence_side, quartile_fences
-from tillwise.operators.rows import decimals_as_doubles
+from tillwise.operators.rows import row_digest
 from tillwise.plans.sold_items import delivered_orders, product_categories, with_category
 from tillwise.plans.staging.rules import is_accepted
 from tillwise.sources.tables import open_tables, with_amounts
-from tillwise.sources.warehouse import Warehouse, or_scratch
-from tillwise.streaming.runner import CATCH_UP, Pace, accumulate, run_stream, table_stream
+from tillwise.sources.warehouse import Warehouse, accumulate, or_scratch
+from tillwise.streaming.runner import CATCH_UP, Pace, run_stream, table_stream
 
 MONTHLY_SALES = "marts.monthly_sales"
+ORDER_MONTHS = "staging.order_months"
 ALERT_CATEGORIES = "staging.alert_categories"
 ALERT_FENCES = "marts.alert_fences"
 PRICE_ALERTS = "marts.price_alerts"
+UNFENCED_ITEMS = "audit.unfenced_items"
+
+_ALERT_COLUMNS = ("order_id", "order_item_id", "product_id", "seller_id", "category", "price")
 
 
 def _first_sightings(items: DataFrame) -> DataFrame:
@@ -30,8 +35,7 @@ def _first_sightings(items: DataFrame) -> DataFrame:
     is an aggregation rather than ``dropDuplicates`` because that combines the copies of a hot row
     or order before the shuffle. Whatever was last seen in the batch that first saw it is new.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.array(*items.columns)), 224))
-    as_item = F.struct(digest.alias("digest"), "price")
+    as_item = F.struct(row_digest(*items.columns).alias("digest"), number("price").alias("price"))
     return (
         items.where(is_accepted("order_items"))
         .select("order_id", F.inline(F.array(as_item, F.lit(None))))
@@ -39,7 +43,7 @@ def _first_sightings(items: DataFrame) -> DataFrame:
         .groupBy("order_id", "digest", "price")
         .agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
         .where("first_seen = last_seen")
-        .select("order_id", amount("price").alias("price"))
+        .select("order_id", "price")
     )
 
 
@@ -53,30 +57,32 @@ def stream_monthly_sales(
 
     One row per month, stored in ``marts.monthly_sales``. Identical rows count once.
 
-    Orders are taken as settled. One that turns delivered after its first item has arrived is not
-    counted, nor are those earlier items.
+    The orders' months are stored at every start, and a batch looks up only its own. An order that
+    turns delivered after its first item has arrived is not counted, nor are those earlier items.
     """
     warehouse = or_scratch(spark, warehouse)
+    orders = delivered_orders(open_tables(spark, source)).dropna()
+    dated = orders.select("order_id", month_of(F.col("purchased_at")).alias("month"))
+    order_months = warehouse.replace(ORDER_MONTHS, clustered(dated, "order_id"))
 
     def apply(sightings: DataFrame, label: str) -> None:
         by_order = sightings.groupBy("order_id").agg(
             F.count_if(F.isnull("price")).alias("total_orders"),
             F.count("price").alias("total_items"),
-            F.sum("price").alias("total_revenue"),
+            exact_sum("price").alias("total_revenue"),
         )
-        orders = delivered_orders(open_tables(spark, source)).dropna()
-        months = orders.select("order_id", month_of(F.col("purchased_at")).alias("month"))
         # Writing the batch out commits the stream's state, also when the batch is a replay.
-        with temporary_table(by_order) as additions:
+        with (
+            temporary_table(by_order) as additions,
+            rows_for(order_months, additions, "order_id") as months,
+        ):
             changes = months.join(additions, "order_id").drop("order_id")
             totals = accumulate(warehouse, MONTHLY_SALES, changes, ["month"])
             with_mean = totals.withColumn("avg_price", ratio("total_revenue", "total_items"))
             warehouse.replace(MONTHLY_SALES, with_mean, label)
 
     sightings = _first_sightings(table_stream(spark, source, "order_items", pace))
-    return decimals_as_doubles(
-        run_stream(sightings, apply, MONTHLY_SALES, warehouse, pace, "update", large_state=True)
-    )
+    return run_stream(sightings, apply, MONTHLY_SALES, warehouse, pace, "update", large_state=True)
 
 
 def stream_price_alerts(
@@ -87,34 +93,34 @@ def stream_price_alerts(
 ) -> DataFrame:
     """Raise an alert for each incoming item priced beyond its category's quartile fences.
 
-    One row per alert, appended to ``marts.price_alerts``. A category without fences raises none.
+    One row per alert, appended to ``marts.price_alerts``. Items of a category that has no fences
+    cannot be judged, and go to ``audit.unfenced_items``.
 
     The first run that finds any prices fixes the fences from them, and later runs keep these. The
-    products' categories are read anew at every start.
+    products' categories are stored anew at every start, and a batch looks up only its own.
     """
     warehouse = or_scratch(spark, warehouse)
     raw = open_tables(spark, source)
-    categories = warehouse.replace(ALERT_CATEGORIES, product_categories(raw))
+    listed = clustered(product_categories(raw), "product_id")
+    categories = warehouse.replace(ALERT_CATEGORIES, listed)
     if not warehouse.exists(ALERT_FENCES) or warehouse.read(ALERT_FENCES).isEmpty():
         prices = count_amounts(with_category(raw["order_items"], categories), ["category"], "price")
         warehouse.replace(ALERT_FENCES, quartile_fences(prices, ["category"], "price"))
     fences = warehouse.read(ALERT_FENCES)
 
     def alert(items: DataFrame, label: str) -> None:
-        priced = with_category(with_amounts(items), categories)
-        verdicts = lookup_join(priced, fences, "category").select(
-            "order_id",
-            "order_item_id",
-            "product_id",
-            "seller_id",
-            "category",
-            "price",
-            "lower_fence",
-            "upper_fence",
-            fence_side("price").alias("direction"),
-        )
-        alerts = decimals_as_doubles(verdicts.where(F.isnotnull("direction")))
-        warehouse.append(PRICE_ALERTS, alerts, label)
+        with (
+            temporary_table(items.select("product_id").distinct()) as products,
+            rows_for(categories, products, "product_id") as own_categories,
+        ):
+            priced = with_category(with_amounts(items).dropna(subset="price"), own_categories)
+            direction = fence_side("price").alias("direction")
+            judged = lookup_join(priced, fences, "category", "left").select(
+                *_ALERT_COLUMNS, "lower_fence", "upper_fence", direction
+            )
+            unfenced = judged.where(F.isnull("lower_fence")).select(*_ALERT_COLUMNS)
+            warehouse.append(UNFENCED_ITEMS, unfenced, label)
+            warehouse.append(PRICE_ALERTS, judged.where(F.isnotnull("direction")), label)
 
     items = table_stream(spark, source, "order_items", pace)
     return run_stream(items, alert, PRICE_ALERTS, warehouse, pace)

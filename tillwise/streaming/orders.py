@@ -6,23 +6,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators.rows import stack
-from tillwise.plans.loading.order_merge import VERSION_ORDER, newest_versions
+from tillwise.operators.rows import constant_rows
+from tillwise.plans.loading.order_merge import OrderVersions
 from tillwise.plans.profiling.shares import with_share
 from tillwise.plans.profiling.validity import impossible_time_counts
 from tillwise.plans.thresholds import AS_OF
-from tillwise.sources.schemas import DELIVERED
+from tillwise.sources.schemas import DELIVERED, SCHEMAS
 from tillwise.sources.tables import typed
-from tillwise.sources.warehouse import Warehouse, or_scratch
-from tillwise.streaming.runner import CATCH_UP, Pace, accumulate, run_stream, table_stream
+from tillwise.sources.warehouse import Warehouse, accumulate, or_scratch
+from tillwise.streaming.runner import CATCH_UP, Pace, run_stream, table_stream
 
 DAILY_QUALITY = "audit.daily_order_quality"
 STATUS_COUNTS = "marts.order_status_counts"
-
-# The versions that became current for an order, each with the status that it replaced. After every
-# so many batches, those that are no longer current are dropped.
-STATUS_LOG = "staging.order_status_log"
-BATCHES_PER_COMPACTION = 100
+STATUS_VERSIONS = "staging.order_status_versions"
 
 
 def stream_order_quality(
@@ -55,34 +51,6 @@ def stream_order_quality(
     return run_stream(days, store, DAILY_QUALITY, warehouse, pace, "complete")
 
 
-def current_statuses(warehouse: Warehouse, orders: DataFrame | None = None) -> DataFrame:
-    """The current version of every order in the status log, or only of those given."""
-    log = warehouse.read(STATUS_LOG).select("order_id", *VERSION_ORDER)
-    return newest_versions(log if orders is None else log.join(orders, "order_id", "semi"))
-
-
-def _new_versions(updates: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The updates that beat their order's stored version, with the status that they replace."""
-    version = F.struct(*VERSION_ORDER)
-    offers = updates.where(F.isnotnull("order_id")).select(
-        "order_id", version.alias("offered"), F.when(F.lit(False), version).alias("held")
-    )
-    if warehouse.exists(STATUS_LOG):
-        held = current_statuses(warehouse, offers.select("order_id").distinct())
-        offers = stack([offers, held.select("order_id", version.alias("held"))])
-    return (
-        offers.groupBy("order_id")
-        .agg(F.max("offered").alias("offered"), F.max("held").alias("held"))
-        .where("held IS NULL OR offered > held")
-        .selectExpr(
-            "order_id",
-            "offered.*",
-            "held IS NULL AS is_new",
-            "held.order_status AS replaced_status",
-        )
-    )
-
-
 def stream_order_status(
     spark: SparkSession,
     source: str | os.PathLike,
@@ -91,19 +59,18 @@ def stream_order_status(
 ) -> DataFrame:
     """Keep the count of orders per status current while updates move them between statuses.
 
-    A batch writes only the orders that it changes, and moves each from its old status's count to
-    the new one's. A late or repeated version changes nothing.
+    A batch looks up and writes only the orders that it names, and moves each from its old status's
+    count to the new one's. A late or repeated version changes nothing.
     """
     warehouse = or_scratch(spark, warehouse)
+    versions = OrderVersions(warehouse, STATUS_VERSIONS)
+    if not versions.exists():
+        versions.start_from(constant_rows(spark, [], SCHEMAS["orders"]))
 
     def apply(updates: DataFrame, label: str) -> None:
-        logged = warehouse.labels(STATUS_LOG)
-        # A replay must still find its own part of the log.
-        if len(logged) >= BATCHES_PER_COMPACTION and label not in logged:
-            warehouse.replace(STATUS_LOG, newest_versions(warehouse.read(STATUS_LOG)))
-        changed = warehouse.append(STATUS_LOG, _new_versions(updates, warehouse), label)
+        changed = versions.merge(updates, label)
         arrivals = changed.selectExpr("order_status", "1 AS total")
-        departures = changed.where("NOT is_new").selectExpr("replaced_status", "-1")
+        departures = changed.where("replaced IS NOT NULL").selectExpr("replaced.order_status", "-1")
         counts = accumulate(warehouse, STATUS_COUNTS, arrivals.union(departures), ["order_status"])
         warehouse.replace(STATUS_COUNTS, counts.where("total > 0"), label)
 
