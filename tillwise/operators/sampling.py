@@ -5,6 +5,19 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.rows import COPIES
 
+_SPARE_CANDIDATES = 100
+
+
+def first_by_hash(rows: DataFrame, size: int) -> DataFrame:
+    """Up to ``size`` rows of a stored table: those with the lowest hash, in that order.
+
+    Rows that have next to no chance are dropped first. Otherwise each task would send its own
+    ``size`` best to the one that chooses, and that one's input would grow with the table.
+    """
+    chance = F.shiftrightunsigned(F.xxhash64(*rows.columns), 12) / 2**52
+    likely = rows.where(chance * rows.count() < 2 * size + _SPARE_CANDIDATES)
+    return likely.orderBy(chance).limit(size)
+
 
 def _waiting_time(copy: Column, seed: int) -> Column:
     """How long after the previous copy of a row the next one arrives."""

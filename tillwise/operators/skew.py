@@ -4,6 +4,8 @@ Everything here changes only how rows are spread over tasks, never which rows co
 """
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,12 +36,27 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(inputs.apply(i).computeStats().sizeInBytes()) for i in range(inputs.size()))
 
 
+@dataclass(frozen=True)
+class _Table:
+    """Tables with the same plan over files of the same size are taken to have as many rows."""
+
+    plan_hash: int
+    size: int
+    rows: DataFrame = field(compare=False)
+
+
+@lru_cache(maxsize=64)
+def _row_count(table: _Table) -> int:
+    return table.rows.coalesce(1).count()
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether a stored table is within ``SMALL_BYTES`` and ``SMALL_ROWS``.
 
-    Rows are counted only if the bytes are few, so the answer is cheap at any size.
+    Rows are counted only if the bytes are few, and only once, so the answer is cheap at any size.
     """
-    return input_bytes(rows) <= SMALL_BYTES and rows.coalesce(1).count() <= SMALL_ROWS
+    size = input_bytes(rows)
+    return size <= SMALL_BYTES and _row_count(_Table(rows.semanticHash(), size, rows)) <= SMALL_ROWS
 
 
 def hot_keys(rows: DataFrame, key: str) -> HotKeys:

@@ -15,6 +15,7 @@ from tillwise.functions.parsing import number
 from tillwise.operators.joins import lookup_join
 from tillwise.operators.lineage import materialize
 from tillwise.operators.rows import COPIES, count_copies, leader
+from tillwise.operators.sampling import first_by_hash
 from tillwise.plans.models.training import PREDICTION_DECIMALS, product_attributes, with_held_out
 from tillwise.sources.schemas import PRODUCT_MEASURES
 from tillwise.sources.tables import Source, Tables, open_tables
@@ -83,8 +84,8 @@ def _classifier(classes: pd.DataFrame, covariance: np.ndarray) -> Callable[[Colu
 
 def _fit(labelled: DataFrame, training_rows: int) -> Column:
     """The prediction as a struct of ``category`` and ``confidence``; null without training rows."""
-    by_chance = F.xxhash64("product_id", F.lit("training"))
-    training = materialize(labelled.orderBy(by_chance, "product_id").limit(training_rows))
+    chosen = materialize(first_by_hash(labelled.select("product_id", "category"), training_rows))
+    training = materialize(lookup_join(labelled, chosen.drop("category"), "product_id", "semi"))
     classes = materialize(
         training.groupBy("category").agg(
             F.count("*").alias("members"), *(F.avg(name).alias(f"mean_{name}") for name in FEATURES)
