@@ -2,12 +2,9 @@
 
 import pytest
 
-from tests.llm.corpora import odd_rows
+from tests.llm.corpora import CLASHING, odd_rows
 from tillwise.llm.tokenizer import Tokenizer
 
-# Names that the operators use for their own working and result columns.
-CLASHING = "doc_key line node root bucket salt removed score ids start length part rank kept".split()
-
 
 @pytest.fixture(scope="session")
 def odd_documents(spark, tmp_path_factory):

@@ -11,6 +11,9 @@ import tokenizers
 
 from tillwise.llm.corpus import store
 
+# Names that the operators use for their own working and result columns.
+CLASHING = "doc_key line node root bucket salt removed score ids start length part kept".split()
+
 _SYLLABLES = "ba ké lo mi nu pra st ü ze ño th er".split()
 
 

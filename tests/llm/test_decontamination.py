@@ -43,7 +43,8 @@ def test_search_equals_a_scan_over_many_segments_and_blocks(spark, window, slop)
     dice = random.Random(slop)
 
     def texts(count, longest):
-        return [dice.choices("abcdé", [9, 4, 2, 1, 1], k=dice.randint(0, longest)) for _ in range(count)]
+        lengths = (dice.randint(0, longest) for _ in range(count))
+        return [dice.choices("abcdé", [9, 4, 2, 1, 1], k=length) for length in lengths]
 
     documents, items = texts(40, 30), texts(25, 7)
     expected = Counter(

@@ -63,7 +63,9 @@ def test_opposite_demands_are_paired_where_size_alone_would_not_pair_them():
     assert offset.tolist() == [0] * 4 + [50] * 4
 
 
-@pytest.mark.parametrize("limits", [Limits(500, 99, 500), Limits(500, 3, 500), Limits(500, 99, 200)])
+@pytest.mark.parametrize(
+    "limits", [Limits(500, 99, 500), Limits(500, 3, 500), Limits(500, 99, 200)]
+)
 def test_whichever_limit_is_scarce_is_nearly_used_up(limits):
     dice = np.random.default_rng(0)
     lengths = dice.integers(1, 200, 1500)

@@ -3,8 +3,7 @@
 import pytest
 
 import corpus_pipeline
-from tests.llm.conftest import CLASHING
-from tests.llm.corpora import library_ids, odd_rows, prose
+from tests.llm.corpora import CLASHING, library_ids, odd_rows, prose
 from tillwise.llm.corpus import read_table, store
 
 NOTICE = "This page may be copied for any purpose."

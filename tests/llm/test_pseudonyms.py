@@ -96,7 +96,8 @@ def test_values_that_fail_their_check_stay(spark):
         "256.1.1.1, 1.2.3.4.5, 666-12-3456, 000-12-3456, DE00370400440532013000",
         "2023-02-29, 31/31/2020, 1899-12-31, version 3.0, a@b",
     ]
-    assert [(row.text, row.pseudonyms) for row in rewritten(spark, texts)] == [(t, []) for t in texts]
+    found = [(row.text, row.pseudonyms) for row in rewritten(spark, texts)]
+    assert found == [(text, []) for text in texts]
 
 
 def test_the_report_leaves_no_valid_value_and_changes_nothing_else(spark, medium_folder):

@@ -53,7 +53,8 @@ def test_the_report_counts_every_document(spark, small_folder):
 
 def test_unseen_texts_are_judged_rightly_with_honest_probabilities(spark, large_folder):
     documents, labels = (read_table(spark, large_folder, name) for name in ("documents", "labels"))
-    judged = judge_quality(documents, train_quality_model(documents, labels.where("doc_id % 4 = 0")))
+    model = train_quality_model(documents, labels.where("doc_id % 4 = 0"))
+    judged = judge_quality(documents, model)
     assert "Exchange" not in plan_of(judged)
     unseen = judged.join(labels.where("doc_id % 4 > 0"), "doc_id")
     probability, good = np.array(unseen.select("probability", "quality").collect()).T
@@ -66,7 +67,8 @@ def test_the_rules_hold_at_their_limits(spark, indifferent_model):
     def text(repeats, others):
         return " ".join(["again"] * repeats + [f"w{i}" for i in range(others)])
 
-    documents = table(spark, list(enumerate([text(0, 49), text(0, 50), text(30, 30), text(31, 30)])))
+    texts = [text(0, 49), text(0, 50), text(30, 30), text(31, 30)]
+    documents = table(spark, list(enumerate(texts)))
     judged = judge_quality(documents, indifferent_model).orderBy("doc_id").collect()
     assert [row.base_failed for row in judged] == [True, False, False, True]
     assert [row.kept for row in judged] == [False, True, True, False]

@@ -49,11 +49,11 @@ def test_the_field_agrees_with_enumerating_all_labellings(lead_of_zero):
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        ("é🙂 PassWord' : \"abc-12\"", [("assign", 16, 22)]),
+        ("é🙂 PassWord' : \"abc-12\"", [("assign", 3, 22, 16)]),
         ("apikey=short token\t=abcdefgh ſecret=abcdefgh", []),
         ("secret=token:abcdefgh", []),
-        ("AKIA" + "A1" * 8 + " AKIA" + "B" * 15, [("access", 0, 20)]),
-        ("token=" + "0f" * 12 + " " + "a" * 23, [("assign", 6, 30), ("hex", 6, 30)]),
+        ("AKIA" + "A1" * 8 + " AKIA" + "B" * 15, [("access", 0, 20, 0)]),
+        ("token=" + "0f" * 12 + " " + "a" * 23, [("assign", 0, 30, 6), ("hex", 6, 30, 6)]),
         (None, []),
     ],
 )
@@ -75,7 +75,7 @@ def test_unseen_secrets_are_found_to_the_character(documents, tagger):
     unseen = planted_examples(documents.where("doc_id % 2 = 1"), 500, seed=1)
     rows = list(enumerate(find_secrets(unseen, tagger).collect()))
     planted = {(number, *span) for number, row in rows for span in row.secrets}
-    found = {(number, *finding[1:]) for number, row in rows for finding in row.findings}
+    found = {(number, f.secret_start, f.end) for number, row in rows for f in row.findings}
     assert len(found & planted) > 0.95 * max(len(planted), len(found))
 
 
@@ -96,7 +96,7 @@ def test_the_report_has_all_matches_and_few_false_alarms(spark, medium_folder):
     rows = secret_report(spark, medium_folder).collect()
     for row in rows:
         matches = sorted(
-            (match.start(1), place, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
             for place, (kind, pattern, least) in enumerate([*rules, ("hex", "([0-9a-f]+)", 24)])
             for match in re.finditer(pattern, texts[row.doc_id])
             if len(match[1]) >= least

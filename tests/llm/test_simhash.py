@@ -36,7 +36,8 @@ def test_the_report_equals_brute_force(spark, medium_folder):
 
 
 @pytest.mark.parametrize(
-    ("distance", "tile"), [(4, Tile(2048, 4096)), (4, Tile(2, 4)), (1, Tile(9, 9)), (5, Tile(9, 99))]
+    ("distance", "tile"),
+    [(4, Tile(2048, 4096)), (4, Tile(2, 4)), (1, Tile(9, 9)), (5, Tile(9, 99))],
 )
 def test_anchors_miss_no_link_and_add_none(spark, distance, tile):
     dice, prints = random.Random(distance), set()

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import library_ids, odd_rows, sample_column, tokenizer_file
 from tillwise.llm.tokenizer import Tokenizer
 
-TRICKY = [*" \n\t\r\x01\x02\x1c\x85\xa0 　aZ9é日🙂.<", "  ", "'s", "'ll", "<|endoftext|>"]
+TRICKY = [*" \n\t\r\x01\x02\x1c\x85\xa0\u2003\u3000aZ9é日🙂.<", "  ", "'s", "'ll", "<|endoftext|>"]
 
 
 def encoded(tokenizer, texts):

@@ -34,7 +34,7 @@ def list_sums(values: np.ndarray, lengths: np.ndarray, dtype: type = np.float64)
 
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cut into consecutive slices whose sizes add up to the limit at most, or that hold just one."""
+    """Consecutive slices whose sizes add up to the limit at most, or that hold just one."""
     offsets = offsets_of(sizes)
     start = 0
     while start < len(sizes):

@@ -67,7 +67,8 @@ class _Partition:
 
     def _place(self, shorter: int | str, segment: int | str, shift: int | str) -> tuple[str, str]:
         """SQL for where a probe's substring starts, from 1, and for its length."""
-        start, end = (f"((size - {shorter}) * ({segment} + {i}L) div {self.segments})" for i in "01")
+        size = f"bigint(size - {shorter})"
+        start, end = (f"({size} * ({segment} + {step}) div {self.segments})" for step in (0, 1))
         return f"int({start} + {shift} + 1)", f"int({end} - {start})"
 
     def buckets(self) -> Column:

@@ -126,7 +126,7 @@ def _fillings(
 
 
 def place(demands: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence and the offset there of each row of demands, given in the order of the limits."""
+    """The sequence and offset of each row of demands, which follow the order of the limits."""
     if (demands > limits).any():
         raise ValueError(f"a piece exceeds {limits}; cut the examples to fit first")
     negated, kind_of, counts = np.unique(-demands, axis=0, return_inverse=True, return_counts=True)
@@ -189,7 +189,7 @@ def assemble(placed: DataFrame) -> DataFrame:
 def plan_documents(
     documents: DataFrame, tokenizer: Tokenizer, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """The place of each piece of each document. A checksum stands for its ids, which stay behind."""
+    """The place of each piece of each document. Only a checksum of its ids is shuffled."""
     pieces = cut_to_fit(document_examples(documents, tokenizer), limits)
     described = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
     digests = {"ids_crc32": F.crc32("ids"), "doc_tokens": F.col("example_tokens")}

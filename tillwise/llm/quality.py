@@ -134,7 +134,7 @@ def _fit(sample: pa.Table) -> QualityModel:
 def train_quality_model(
     documents: DataFrame, labels: DataFrame, bound: SampleBound = SAMPLE
 ) -> QualityModel:
-    """Learn ``labels.quality``, where 1 is good, from as many labelled texts as the bound allows."""
+    """Learn ``labels.quality``, where 1 is good, from the labelled texts within the bound."""
     return fit_on_sample(labelled_texts(documents, labels, "quality", bound.rows), bound, _fit)
 
 

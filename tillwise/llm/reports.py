@@ -42,7 +42,7 @@ def _texts(spark: SparkSession, corpus: Folder) -> DataFrame:
 
 
 def contamination_report(spark: SparkSession, corpus: Folder) -> DataFrame:
-    """How many words of each document lie in 13-word passages of the benchmark, and of which items."""
+    """How many of each document's words lie in 13-word passages of benchmark items."""
     found = contamination(_texts(spark, corpus), read_table(spark, corpus, "benchmark"))
     return found.select(
         "doc_id",

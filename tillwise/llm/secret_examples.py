@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from tillwise.llm.batches import Columns, map_batches
 from tillwise.llm.secret_patterns import pattern_findings
-from tillwise.llm.training import first_by_hash
+from tillwise.operators.sampling import first_by_hash
 
 EXAMPLES = "text string, secrets array<struct<start: long, end: long>>"
 
@@ -70,7 +70,7 @@ class _Author:
             if not is_prose:
                 pieces += self._setting()
             else:
-                inserted = self._dice.choice([self._setting, self._bare_value, self._bare_value, list])
+                (inserted,) = self._dice.choices([self._setting, self._bare_value, list], [1, 2, 1])
                 pieces += [self._passage(), *inserted(), (" ", False), self._passage()]
             pieces.append(("\n", False))
         return pieces
@@ -154,7 +154,7 @@ def planted_examples(documents: DataFrame, count: int, seed: int = 0) -> DataFra
         authors = (_Author(sources[i % len(sources)].split(), f"{seed}:{i}") for i in range(count))
         texts, planted = zip(*(_labelled(author.example()) for author in authors), strict=True)
         for secrets, found in zip(planted, pattern_findings(pa.array(texts)), strict=True):
-            secrets.update((finding.start, finding.end) for finding in found)
+            secrets.update((finding.secret_start, finding.end) for finding in found)
         yield {"text": texts, "secrets": list(map(sorted, planted))}
 
     return map_batches(hosts, write, EXAMPLES)

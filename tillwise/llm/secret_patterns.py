@@ -18,11 +18,12 @@ PATTERNS = {
 
 
 class Finding(NamedTuple):
-    """A stretch of a text, in code points. The end is exclusive."""
+    """A stretch of a text, in code points, with an exclusive end. A name may precede the secret."""
 
     kind: str
     start: int
     end: int
+    secret_start: int
 
 
 def pattern_findings(column: pa.Array) -> list[list[Finding]]:
@@ -36,6 +37,6 @@ def pattern_findings(column: pa.Array) -> list[list[Finding]]:
         has_any = pc.match_substring_regex(contents, pattern).fill_null(False)
         for row in np.flatnonzero(has_any.to_numpy(zero_copy_only=False)):
             text = contents[row].as_py().decode(errors="replace")
-            matches = re.finditer(pattern, text, re.ASCII)
-            findings[row] += [Finding(kind, *m.span(1)) for m in matches if len(m[1]) >= shortest]
+            matches = (m for m in re.finditer(pattern, text, re.ASCII) if len(m[1]) >= shortest)
+            findings[row] += [Finding(kind, *match.span(), match.start(1)) for match in matches]
     return findings

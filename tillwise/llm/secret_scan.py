@@ -47,7 +47,7 @@ _BITS = 18
 _L2_PENALTY = 0.3
 _ITERATIONS = 50
 
-_FINDINGS = "findings array<struct<kind: string, start: long, end: long>>"
+_FINDINGS = "findings array<struct<kind: string, start: long, end: long, secret_start: long>>"
 
 
 def _shapes(classes: np.ndarray, spans: Spans) -> np.ndarray:
@@ -106,7 +106,8 @@ class _Chains:
         labels = np.full(len(starts), OUTSIDE)
         for row, spans in enumerate(secrets):
             for span in spans or ():
-                first, stop = np.searchsorted(places, [row << 32 | span[e] for e in ("start", "end")])
+                edges = [row << 32 | span["start"], row << 32 | span["end"]]
+                first, stop = np.searchsorted(places, edges)
                 labels[first:stop] = np.maximum(labels[first:stop], BEGIN)
                 labels[first + 1 : stop] = INSIDE
         return labels
@@ -134,17 +135,17 @@ def _scan(tagger: Field, column: pa.Array) -> Columns:
     findings, chains = pattern_findings(column), _Chains(column)
     spans = chains.spans_of(tagger.decode(chains.features, chains.lengths))
     starts, ends = (chains.texts.character_offsets(edges).tolist() for edges in spans)
-    known = {(row, *finding[1:]) for row, found in enumerate(findings) for finding in found}
+    known = {(row, f.secret_start, f.end) for row, found in enumerate(findings) for f in found}
     for row, start, end in zip(chains.texts.owners(spans.starts), starts, ends, strict=True):
         if (row, start, end) not in known:
-            findings[row].append(Finding(TAGGED, start, end))
+            findings[row].append(Finding(TAGGED, start, end, start))
     return {"findings": [sorted(found, key=lambda f: f.start) for found in findings]}
 
 
 def find_secrets(documents: DataFrame, tagger: Field) -> DataFrame:
-    """Add each text's ``findings``: kind, start and end, in code points. Nothing is shuffled.
+    """Add each text's ``findings``, with the fields of a ``Finding``. Nothing is shuffled.
 
-    They are all matches of the patterns and every other span that the tagger marks, ordered by
+    They are all matches of the patterns and every other secret that the tagger marks, ordered by
     start, then by the order of the patterns, with the tagger's last.
     """
     return documents.withColumns(measure_texts(documents, partial(_scan, tagger), _FINDINGS))

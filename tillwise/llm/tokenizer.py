@@ -24,7 +24,7 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 END_ID = 0
 
 # How byte-level BPE splits a text before it merges.
-_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # ASCII white space, and the first bytes of all other white space.
 _MAY_BEGIN_SPACE = byte_class(rb"[\x09-\x0D\x20\xC2\xE1-\xE3]")

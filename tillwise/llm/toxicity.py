@@ -31,7 +31,7 @@ _SENTENCE_END = byte_class(rb"[.!?\n]")
 # Beginnings of this many bytes stand for a word's stem, so that unseen endings are recognised.
 _STEM_BYTES = (4, 5, 6)
 
-# A feature gets a weight if this many toxic texts have it, and at this multiple of the others' rate.
+# A feature gets a weight if this many toxic texts have it, at this multiple of the others' rate.
 _MIN_TOXIC_TEXTS = 2
 _MIN_LIFT = 3
 
@@ -42,7 +42,7 @@ _BIAS = -14.5
 _BIAS_SHARES = (0.4, 0.65, 1.0)
 
 # In training, an offending sentence counts only with this probability, as under dropout. Otherwise
-# a few insults would explain all labels, and those that only occur beside them would not be learned.
+# a few insults would explain all labels, and those that only occur beside them go unlearned.
 _NOTICED_SHARE = 0.02
 
 # A toxic label may also have no cause in the text. That keeps rare words from taking the blame.
@@ -77,7 +77,7 @@ class _Sentences:
 
 
 class _Vocabulary:
-    """Ascending feature hashes. They are compared whole: in buckets, harmless words would collide."""
+    """Ascending feature hashes, compared whole. In buckets, harmless words would collide."""
 
     def __init__(self, hashes: np.ndarray) -> None:
         self.hashes = hashes

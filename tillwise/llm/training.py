@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillwise.llm.batches import Columns, byte_lengths, map_batches
+from tillwise.operators.sampling import first_by_hash
 
 Model = TypeVar("Model")
 
@@ -30,11 +31,6 @@ class SampleBound(NamedTuple):
     text_bytes: int
 
 
-def first_by_hash(rows: DataFrame, count: int) -> DataFrame:
-    """A sample, in an order, that does not depend on how the rows are stored."""
-    return rows.orderBy(F.xxhash64(*rows.columns)).limit(count)
-
-
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, count: int) -> DataFrame:
     """``text`` and boolean ``label`` of up to ``count`` labelled ids.
 
@@ -48,7 +44,10 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, count: i
 
 
 def fit_on_sample(rows: DataFrame, bound: SampleBound, fit: Callable[[pa.Table], Model]) -> Model:
-    """Fit in one task on whole texts within the bound. Only the model comes back from there."""
+    """Fit in one task on rows that are already few, taking whole texts while the bound allows.
+
+    Only the model comes back from there.
+    """
     schema = to_arrow_schema(rows.schema)
 
     def fit_task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -61,7 +60,7 @@ def fit_on_sample(rows: DataFrame, bound: SampleBound, fit: Callable[[pa.Table],
         yield {"model": [pickle.dumps(fit(pa.Table.from_batches(taken, schema)))]}
 
     fitting = rows.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= bound.text_bytes)
-    sample = first_by_hash(fitting, bound.rows).coalesce(1)
+    sample = fitting.orderBy(F.xxhash64(*rows.columns)).limit(bound.rows).coalesce(1)
     fitted = map_batches(sample, fit_task, "model binary").collect()
     return pickle.loads(fitted[0].model) if fitted else fit(schema.empty_table())
 
