@@ -33,7 +33,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which passages of the benchmark make up a twentieth of the words or more."""
+    """Drop documents in which benchmark passages make up a twentieth of the words or more."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
