@@ -128,7 +128,7 @@ def _stage_files(tables: dict[str, list[dict]], dice: random.Random) -> list[dic
     return files
 
 
-def _costs(dice: random.Random) -> list[dict]:
+def _amount_history(column: str, dice: random.Random) -> list[dict]:
     products, odd_products = _VALUES["product_id"]
     moments = [datetime.fromisoformat(time) for time in _TIMES]
     return [
@@ -136,7 +136,7 @@ def _costs(dice: random.Random) -> list[dict]:
             "entry_id": number,
             "product_id": dice.choice([*products[:12], *odd_products, None]),
             "valid_from": dice.choice(moments) + timedelta(seconds=dice.randint(-1, 1)),
-            "unit_cost": dice.choice([*_AMOUNTS * 3, *_ODD_AMOUNTS, None]),
+            column: dice.choice([*_AMOUNTS * 3, *_ODD_AMOUNTS, None]),
         }
         for number in dice.sample(range(150), 150)
     ]
@@ -154,5 +154,10 @@ def awkward_tables(seed: int, scale: float = 1) -> dict[str, list[dict]]:
         {**row, "exported_at": datetime(2024, 3, dice.randint(9, 11), 2, 30)}
         for row in _rows("orders", round(60 * scale), dice)
     ]
-    files = _stage_files(tables, dice)
-    return {**tables, "order_updates": updates, "stage_files": files, "product_costs": _costs(dice)}
+    return {
+        **tables,
+        "order_updates": updates,
+        "stage_files": _stage_files(tables, dice),
+        "product_costs": _amount_history("unit_cost", dice),
+        "list_prices": _amount_history("list_price", dice),
+    }

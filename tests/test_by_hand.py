@@ -1,5 +1,6 @@
 """Ties, limits and nulls, with results worked out by hand rather than by the plain SQL."""
 
+import math
 from datetime import date, datetime
 from itertools import count
 
@@ -220,3 +221,19 @@ def test_addresses_are_standardized_and_outvoted_by_distinct_points(run, warehou
     ]
     doubtful = warehouse.read("audit.doubtful_addresses").collect()
     assert {row.raw_city for row in doubtful} == {"VILA", "Øst", "한", " "}
+
+
+def test_a_busy_month_is_not_taken_for_a_response_to_price(run):
+    """Two products swap prices a tenth apart, the dearer sells a fifth less, and May is busier."""
+    months = [("a", 4, "100", 10), ("b", 4, "110", 8), ("a", 5, "110", 24), ("b", 5, "100", 30)]
+    listed = [
+        {"entry_id": at, "product_id": key, "valid_from": datetime(2024, month, 1), "list_price": v}
+        for at, (key, month, v, _) in enumerate(months)
+    ]
+    sales = [
+        sale(price, product_id=key, order_purchase_timestamp=f"2024-0{month}-15 12:00:00")
+        for key, month, price, items in months
+        for _ in range(items)
+    ]
+    found = run("list_price_elasticity", "products items elasticity", sales, list_prices=listed)
+    assert found == [(2, 72, pytest.approx(math.log(0.8) / math.log(1.1), rel=0.01))]

@@ -135,6 +135,7 @@ def text_schema(table: str) -> str:
 SCHEMAS = {
     **{table: text_schema(table) for table in RAW_COLUMNS},
     "order_updates": text_schema("orders") + ", exported_at timestamp_ntz",
+    "list_prices": "entry_id long, product_id string, valid_from timestamp_ntz, list_price string",
     "product_costs": "entry_id long, product_id string, valid_from timestamp_ntz, unit_cost string",
     "stage_files": (
         "file_name string, target_table string, arrived_at timestamp_ntz, content string"
