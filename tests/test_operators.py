@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillwise.operators.kmeans import cluster_of
-from tillwise.operators.lineage import temporary_table
+from tillwise.operators.lineage import materialize, materialize_result, temporary_table
 from tillwise.operators.quantiles import quantiles
 from tillwise.operators.ranking import range_blocks, rank_within, running_totals
 from tillwise.operators.rows import greatest_row, leader
@@ -122,3 +122,14 @@ def test_temporary_table_lives_in_the_shared_folder_until_its_block_ends(spark):
         assert file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
         assert stored.count() == 3
     assert not file.parent.exists()
+
+
+def test_a_result_outlives_the_tables_that_it_was_built_from(spark):
+    steps = []
+
+    def build():
+        steps.append(materialize(spark.range(5)))
+        return steps[0].agg(F.sum("id"))
+
+    assert materialize_result(build).collect() == [(10,)]
+    assert not any(Path(urlparse(file).path).exists() for file in steps[0].inputFiles())

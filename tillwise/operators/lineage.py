@@ -5,14 +5,18 @@ It also has a true size, so a broadcast can be decided on before the other side
 shuffled, which is not possible from the estimate of a long plan.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame
 
 from tillwise.session import scratch_path
 from tillwise.sources.paths import StoragePath
 
+# The tables that were materialized for the result that this thread is building.
+_steps: ContextVar[list[StoragePath]] = ContextVar("steps")
+
 
 def _write_scratch(rows: DataFrame, *partition_by: str) -> tuple[DataFrame, StoragePath]:
     spark = rows.sparkSession
@@ -22,12 +26,27 @@ def _write_scratch(rows: DataFrame, *partition_by: str) -> tuple[DataFrame, Stor
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them until the application ends."""
+    """Compute the rows now, and keep them until ``materialize_result`` or the application ends."""
     written, own_folder = _write_scratch(rows)
     own_folder.remove_on_exit()
+    _steps.get([]).append(own_folder)
     return written
 
 
+def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what a function builds, and remove the tables that it materialized on the way."""
+    own_folders = []
+    outer = _steps.set(own_folders)
+    try:
+        rows = build()
+    finally:
+        _steps.reset(outer)
+    result = materialize(rows)
+    for own_folder in own_folders:
+        own_folder.remove()
+    return result
+
+
 @contextmanager
 def temporary_table(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Compute the rows now and keep them until the ``with`` block ends."""

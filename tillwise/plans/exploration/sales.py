@@ -126,10 +126,8 @@ def minor_status_share(spark: SparkSession, source: Source) -> DataFrame:
     orders and ``slice_pct`` that of the orders shown.
     """
     is_minor = F.isnull("order_status") | ~F.col("order_status").isin(*HIDDEN_STATUSES)
-    shown = materialize(order_status_share(spark, source).where(is_minor))
-    return with_share(shown.drop("is_delivered"), "slice_pct").orderBy(
-        F.desc("total"), "order_status"
-    )
+    shown = materialize(order_status_share(spark, source).where(is_minor).drop("is_delivered"))
+    return with_share(shown, "slice_pct").orderBy(F.desc("total"), "order_status")
 
 
 def payment_ticket_report(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,5 +1,7 @@
 """A recommended price for each product, from what similar products sell for."""
 
+from functools import partial
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.statistics import clamp
 from tillwise.operators.joins import lookup_join
-from tillwise.operators.lineage import materialize
+from tillwise.operators.lineage import materialize, materialize_result
 from tillwise.operators.quantiles import medians
 from tillwise.plans.models.training import linear_score, product_attributes, with_held_out
 from tillwise.plans.sold_items import delivered_orders, order_scores, sold_items
@@ -99,7 +101,7 @@ def price_recommendation_model(
     held-out products go to ``audit.price_model_quality``.
     """
     warehouse = or_scratch(spark, warehouse)
-    products = materialize(_products(open_tables(spark, source)))
+    products = materialize_result(partial(_products, open_tables(spark, source)))
     centered = _centered(with_held_out(products, "product_id", F.lit(True)))
     price = F.exp(F.col("usual_log_price") + _fit_deviation(centered.where("NOT held_out")))
     recommendations = centered.select(

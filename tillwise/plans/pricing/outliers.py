@@ -1,12 +1,14 @@
 """Prices that are out of line with their category or with their own product."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.exact import ratio, times
 from tillwise.functions.parsing import number
 from tillwise.operators.joins import lookup_join
-from tillwise.operators.lineage import materialize, temporary_table
+from tillwise.operators.lineage import materialize, materialize_result, temporary_table
 from tillwise.operators.quantiles import (
     QUARTILES,
     count_values,
@@ -59,15 +61,7 @@ def item_price_outlier_flags(
         return or_scratch(spark, warehouse).replace("marts.item_price_outlier_flags", flags)
 
 
-def approx_category_fences(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate each category's fences over all raw prices from a sketch, and count what is beyond.
-
-    Only the quartiles are estimates. The counts are exact for the fences that are shown.
-    """
-    raw = open_tables(spark, source)
-    items = raw["order_items"].select("product_id", number("price").alias("price"))
-    categorized = with_category(items, product_categories(raw))
-    prices = materialize(categorized.drop("product_id")).dropna()
+def _sketched_fences(prices: DataFrame) -> DataFrame:
     estimates = F.percentile_approx("price", list(QUARTILES.values()), SKETCH_ACCURACY)
     quartiles = (estimates[at].alias(name) for at, name in enumerate(QUARTILES))
     fences = materialize(
@@ -83,6 +77,18 @@ def approx_category_fences(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def approx_category_fences(spark: SparkSession, source: Source) -> DataFrame:
+    """Estimate each category's fences over all raw prices from a sketch, and count what is beyond.
+
+    Only the quartiles are estimates. The counts are exact for the fences that are shown.
+    """
+    raw = open_tables(spark, source)
+    items = raw["order_items"].select("product_id", number("price").alias("price"))
+    categorized = with_category(items, product_categories(raw))
+    with temporary_table(categorized.drop("product_id").dropna()) as prices:
+        return materialize_result(partial(_sketched_fences, prices))
+
+
 def far_from_usual(sales: DataFrame, factor: int = MISTYPED_FACTOR) -> DataFrame:
     """The stored sales priced at least ``factor`` times above or below their product's median.
 
@@ -130,4 +136,4 @@ def mistyped_prices(
     """
     items = sold_items(open_tables(spark, source)).select(_MISTYPED_COLUMNS)
     with temporary_table(items) as sales:
-        return far_from_usual(sales, factor)
+        return materialize_result(partial(far_from_usual, sales, factor))

@@ -1,10 +1,12 @@
 """Prices and revenue by the way that orders are paid."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.exact import exact_sum, percent, ratio
-from tillwise.operators.lineage import materialize
+from tillwise.operators.lineage import materialize_result, temporary_table
 from tillwise.operators.quantiles import medians
 from tillwise.operators.rows import leader
 from tillwise.plans.sold_items import categorized_sales
@@ -64,7 +66,8 @@ def payment_segment_pricing(spark: SparkSession, source: Source) -> DataFrame:
     """
     raw = open_tables(spark, source)
     sales = categorized_sales(raw, payment_mix(raw))
-    return segment_prices(materialize(sales.select("category", "segment", "order_id", "price")))
+    with temporary_table(sales.select("category", "segment", "order_id", "price")) as stored:
+        return materialize_result(partial(segment_prices, stored))
 
 
 def voucher_impact(sales: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.exact import exact_sum, ratio
 from tillwise.functions.statistics import varies
-from tillwise.operators.lineage import materialize
+from tillwise.operators.lineage import materialize_result, temporary_table
 from tillwise.operators.quantiles import QUARTILES
 from tillwise.plans.pricing.outliers import category_fences
 from tillwise.plans.sold_items import categorized_sales, with_english_name
@@ -33,5 +33,5 @@ def category_price_segments(spark: SparkSession, source: Source) -> DataFrame:
     Prices vary too much between categories to be judged together, so this is their yardstick.
     """
     raw = open_tables(spark, source)
-    sales = materialize(categorized_sales(raw).select("category", "product_id", "price"))
-    return price_levels(sales, category_fences(sales), raw)
+    with temporary_table(categorized_sales(raw).select("category", "product_id", "price")) as sales:
+        return materialize_result(lambda: price_levels(sales, category_fences(sales), raw))

@@ -1,5 +1,8 @@
 -- Definitions that every plain statement may use.
 --
+-- Amounts are decimals of 20 digits before the point and 12 after it. That bounds what these
+-- statements can check, not the jobs: longer amounts are tested against results worked out by hand.
+--
 -- Where a statement rounds, it goes through DECIMAL(38, 9) first. That drops the binary noise of a
 -- quotient, so that a true half rounds away from zero.
 WITH

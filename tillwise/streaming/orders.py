@@ -46,6 +46,7 @@ def stream_order_quality(
     )
 
     def store(all_days: DataFrame, _label: str) -> None:
+        warehouse.expire(DAILY_QUALITY)
         warehouse.replace(DAILY_QUALITY, all_days)
 
     return run_stream(days, store, DAILY_QUALITY, warehouse, pace, "complete")
