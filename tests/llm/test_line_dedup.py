@@ -79,7 +79,7 @@ def test_later_lines_go_and_blank_and_short_different_ones_stay(spark):
         (1, f"{notice}\n\nYes.\nNo!"),
         (3, notice.replace("rights", "rites")),
     ]
-    documents = table(spark, rows)
+    documents = table(spark, rows).selectExpr("*", "0 AS removed")
     cleaned = remove_lines(documents, repeated_lines(documents))
     assert bag(cleaned, "doc_id", "text") == Counter([(2, "own\n\n\nNo."), *rows[1:]])
 

@@ -5,6 +5,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpora import CLASHING, library_ids, odd_rows, prose
 from tillwise.llm.corpus import read_table, store
+from tillwise.operators import skew
 
 NOTICE = "This page may be copied for any purpose."
 
@@ -24,7 +25,16 @@ def write_corpus(spark, folder, documents, labels=(), benchmark=()):
     return str(folder)
 
 
-def test_each_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path):
+@pytest.fixture(params=["broadcast", "salted"])
+def join_plan(request, monkeypatch, settings):
+    """Verdicts reach the documents as they do in a small corpus, or as in one of any size."""
+    if request.param == "salted":
+        monkeypatch.setattr(skew, "SMALL_BYTES", 0)
+        monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
+        settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+def test_each_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path, join_plan):
     clean = {doc_id: prose(doc_id, 100) for doc_id in range(100, 130)}
     # The junk is made up for the test.
     junk = {doc_id: prose(doc_id, 100).replace(" ", "### ") for doc_id in range(200, 210)}
@@ -36,7 +46,8 @@ def test_each_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path):
         304: prose(304, 100),
     }
     labels = [(doc_id, int(doc_id < 200)) for doc_id in [*clean, *junk] if doc_id % 5]
-    documents = [*(clean | junk | planted).items(), *odd_rows()]
+    copies = dict.fromkeys(range(400, 460), clean[102])
+    documents = [*(clean | junk | planted | copies).items(), *odd_rows(), *[(103, clean[103])] * 60]
     corpus = write_corpus(spark, tmp_path, documents, labels, [(0, prose(304, 20))])
 
     docs, gone = read_table(spark, corpus, "documents"), {}
@@ -48,8 +59,8 @@ def test_each_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path):
         docs = kept
     assert gone == {
         "quality_rules": {*junk, 2, 3, 4, -9, 11, None},
-        "line_dedup": {302, 5, None},
-        "near_dedup": {303, 6},
+        "line_dedup": {302, 5, None, *copies},
+        "near_dedup": {303, 6, 103},
         "decontamination": {304},
     }
 

@@ -36,6 +36,11 @@ def test_sample_and_odd_texts_get_the_same_ids(tokenizer, small_folder):
     assert encoded(tokenizer, texts) == list(map(library_ids, texts))
 
 
+def test_endless_words_and_gaps_get_the_same_ids(tokenizer):
+    texts = ["ab" * 600_000, "one" + " " * 1_100_000 + "two " + "9" * 5000, "x"]
+    assert encoded(tokenizer, texts) == list(map(library_ids, texts))
+
+
 def test_a_tokenizer_of_another_kind_is_left_to_the_library():
     name, texts = "word_bpe_49k.json", ["Hello,  World", None, ""]
     tokenizer = Tokenizer(tokenizer_file(name))

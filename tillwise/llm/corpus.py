@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import lookup_join
-from tillwise.operators.lineage import materialize, temporary_table
+from tillwise.operators.lineage import materialize, materialize_result, temporary_table
 from tillwise.operators.rows import unused_name
 from tillwise.session import changed_settings
 
@@ -33,6 +33,12 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def store_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what a function builds, and remove all that it stored on the way."""
+    with changed_settings(spark, SPARING_DISK):
+        return materialize_result(build)
+
+
 @contextmanager
 def stored_for_now(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``store``, for a large table that is needed only until the ``with`` block ends."""

@@ -215,7 +215,7 @@ def remove_lines(documents: DataFrame, repeats: DataFrame, report: str = "remove
     by_document = repeats.groupBy("doc_key").agg(F.sort_array(F.collect_set(details)).alias(report))
     removed = F.col(report)
     text = F.when(removed.isNull(), F.col("text")).otherwise(_text_without(removed["line_no"]))
-    joined = join_verdicts(documents, store(by_document), "left")
+    joined = join_verdicts(documents.drop(report), store(by_document), "left")
     return joined.withColumns({"text": text, report: F.coalesce(removed, F.array())})
 
 

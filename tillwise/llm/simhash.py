@@ -24,6 +24,8 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
 
+_VOTES_AT_ONCE = 2**16 - 1
+
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     """Each bit is set if it is set in over half of the shingles' hashes."""
@@ -31,7 +33,10 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     shifted = (islice(words, first, None) for first in range(min(shingle_words, len(words))))
     shingles = map(b" ".join, zip(*shifted, strict=False))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(64, np.uint32)
+    for first in range(0, len(hashes), _VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[first : first + _VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return np.packbits(votes > len(hashes) // 2).view(np.int64)[0]
 
 

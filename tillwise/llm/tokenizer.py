@@ -7,7 +7,7 @@ word of a batch is encoded once, and by ``tiktoken``.
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +17,7 @@ import tokenizers
 from pyspark.sql import Column, DataFrame
 
 from tillwise.llm.arrays import offsets_of, ranges
-from tillwise.llm.batches import Columns, measure_texts, text_chunks
+from tillwise.llm.batches import Columns, byte_lengths, measure_texts, text_chunks
 from tillwise.llm.texts import binary_array, byte_class, flat_bytes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
@@ -32,6 +32,9 @@ _MAY_BEGIN_SPACE = byte_class(rb"[\x09-\x0D\x20\xC2\xE1-\xE3]")
 # No word can hold this, since a new word begins at its space.
 _WORD_SEPARATOR = "\x01 \x02"
 
+# On a word of more bytes, ``tiktoken`` may take quadratic time or run out of stack.
+_LONGEST_FAST_WORD = 4096
+
 # The more text at once, the more of its words are repeats.
 _CHUNK_BYTES = 6 * 2**20
 
@@ -59,8 +62,30 @@ def _bytes_by_symbol() -> dict[int, int]:
     return dict(enumerate(hidden, start=0x100))
 
 
-class _ByteLevelEncoder:
-    def __init__(self, spec: dict) -> None:
+class _LibraryEncoder:
+    def __init__(self, definition: str) -> None:
+        self._definition = definition
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts end to end, and their offsets."""
+        ids = [self._library_ids(text or "") for text in texts.to_pylist()]
+        return np.concatenate(ids), offsets_of(np.array([len(part) for part in ids]))
+
+    def _library_ids(self, text: str) -> np.ndarray:
+        return np.array(self._library.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    @cached_property
+    def _library(self) -> tokenizers.Tokenizer:
+        library = tokenizers.Tokenizer.from_str(self._definition)
+        library.no_truncation()
+        library.no_padding()
+        return library
+
+
+class _ByteLevelEncoder(_LibraryEncoder):
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
+        spec = json.loads(definition)
         added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         to_bytes = _bytes_by_symbol()
         ranks = {
@@ -88,33 +113,31 @@ class _ByteLevelEncoder:
         cuts = np.flatnonzero(is_cut)
 
         words = binary_array(data, cuts).dictionary_encode()
-        listed = _WORD_SEPARATOR.encode().join([*words.dictionary.to_numpy(False), b""])
-        known = self._encoding.encode_to_numpy(
-            listed.decode(errors="replace"), allowed_special="all"
-        )
+        known = self._separated_ids(words.dictionary)
         ends = np.flatnonzero(known == self._separator)
         numbers = words.indices.to_numpy()
         lengths = (np.diff(ends, prepend=-1) - 1)[numbers]
         ids = known[ranges(ends[numbers] - lengths, lengths)]
         return ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
 
-
-class _LibraryEncoder:
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = tokenizers.Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encode = partial(self._tokenizer.encode, add_special_tokens=False)
-        ids = [np.array(encode(text or "").ids, np.uint32) for text in texts.to_pylist()]
-        return np.concatenate(ids), offsets_of(np.array([len(part) for part in ids]))
+    def _separated_ids(self, words: pa.Array) -> np.ndarray:
+        """The ids of each word, followed by the separator's."""
+        contents, parts, first = words.to_numpy(zero_copy_only=False), [], 0
+        for stop in [*np.flatnonzero(byte_lengths(words) > _LONGEST_FAST_WORD), len(words)]:
+            listed = _WORD_SEPARATOR.encode().join([*contents[first:stop], b""])
+            ordinary = listed.decode(errors="replace")
+            parts.append(self._encoding.encode_to_numpy(ordinary, allowed_special="all"))
+            if stop < len(words):
+                ids = self._library_ids(contents[stop].decode(errors="replace"))
+                parts.append(np.append(ids, np.uint32(self._separator)))
+            first = stop + 1
+        return np.concatenate(parts)
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> _ByteLevelEncoder | _LibraryEncoder:
-    spec = json.loads(definition)
-    return _ByteLevelEncoder(spec) if _is_plain_byte_level(spec) else _LibraryEncoder(definition)
+def _encoder(definition: str) -> _LibraryEncoder:
+    is_plain = _is_plain_byte_level(json.loads(definition))
+    return _ByteLevelEncoder(definition) if is_plain else _LibraryEncoder(definition)
 
 
 class Tokenizer:

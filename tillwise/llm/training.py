@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillwise.llm.batches import Columns, byte_lengths, map_batches
+from tillwise.llm.corpus import keyed_texts
 from tillwise.operators.sampling import first_by_hash
 
 Model = TypeVar("Model")
@@ -40,7 +41,7 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, count: i
     known = labels.where(F.isnotnull("doc_id") & F.isnotnull(label))
     per_id = known.groupBy("doc_id").agg((F.max(label).cast("int") > 0).alias("label"))
     chosen = F.broadcast(first_by_hash(per_id, count))
-    return documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "label")
+    return keyed_texts(documents).join(chosen, "doc_id").select("text", "label")
 
 
 def fit_on_sample(rows: DataFrame, bound: SampleBound, fit: Callable[[pa.Table], Model]) -> Model:
