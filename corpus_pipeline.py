@@ -7,7 +7,7 @@ the last return the columns of ``documents``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm.corpus import read_table, store
+from tillwise.llm.corpus import read_table, store_result
 from tillwise.llm.decontamination import drop_contaminated
 from tillwise.llm.line_dedup import drop_repeated_lines
 from tillwise.llm.packing import plan_documents
@@ -52,8 +52,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to all documents. Each one's result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to all documents.
+
+    Each one's result is written as Parquet, read by the next, and removed when that one is done.
+    """
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (_, stage) = stages
+        return store_result(spark, lambda: stage(spark, result_of(earlier), sf_dir))
+
+    return result_of(STAGES)
