@@ -1,6 +1,7 @@
 """Estimates and samples stay within their error of the exact figures."""
 
 from collections import Counter
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -65,7 +66,8 @@ def test_estimated_quartiles_are_close_in_rank_and_their_outliers_exact(spark, f
         for fraction, estimate in [(0.25, row.q1), (0.5, row.median), (0.75, row.q3)]:
             assert (prices < estimate).sum() <= (fraction + 0.001) * len(prices) + 1
             assert (prices <= estimate).sum() >= (fraction - 0.001) * len(prices) - 1
-        assert row.upper_fence == row.q3 + 1.5 * (row.q3 - row.q1)
+        q1, q3 = Decimal(str(row.q1)), Decimal(str(row.q3))
+        assert row.upper_fence == float(q3 + Decimal("1.5") * (q3 - q1))
         assert row.outliers_below == (prices < row.lower_fence).sum()
         assert row.outliers_above == (prices > row.upper_fence).sum()
 
