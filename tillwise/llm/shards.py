@@ -260,4 +260,6 @@ def read_sequences(spark: SparkSession, folder: str) -> DataFrame:
                 }
                 slot += len(ids)
 
-    return map_batches(spark.range(layout.n_shards), read, "slot long, sequence_id long, ids binary")
+    # Spark would take the sequences to be as small as the list of shards, and broadcast them.
+    shards = spark.range(layout.n_shards)
+    return map_batches(shards, read, "slot long, sequence_id long, ids binary").hint("merge")
