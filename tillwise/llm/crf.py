@@ -4,12 +4,14 @@ The tokens of all chains lie end to end. Features are a matrix of numbers with a
 and a column per token. Every chain is taken to begin after, and to end before, a token of label 0.
 """
 
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from tillwise.llm.arrays import list_sums, offsets_of
+from tillwise.llm.arrays import offsets_of
+from tillwise.llm.texts import preceding
 from tillwise.llm.training import minimise
 
 
@@ -34,8 +36,7 @@ class Field(NamedTuple):
     def decode(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The likeliest labels of every chain, by Viterbi's algorithm."""
         scores = self.emissions(features)
-        open_ = list_sums(self._could_gain(scores), lengths) > 0
-        steps = _steps(offsets_of(lengths)[:-1][open_], lengths[open_])
+        steps = _steps(*self._undecided(scores, lengths))
         labels = np.zeros(len(scores), np.int8)
         if not steps:
             return labels
@@ -49,15 +50,20 @@ class Field(NamedTuple):
             labels[tokens] = following[: len(tokens)] = (scores[tokens] + onward).argmax(axis=1)
         return labels
 
-    def _could_gain(self, emissions: np.ndarray) -> np.ndarray:
-        """Whether another label could beat 0 at a token, given the best way into and out of it.
+    def _undecided(self, emissions: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The starts and lengths of the stretches that could have labels other than 0.
 
-        A chain without such a token is labelled 0 throughout, which saves decoding most text.
+        A run of such labels must gain on zeros. If none through a token does, even with the best
+        transitions, the token is 0 and its chain falls apart there. That leaves little to decode.
         """
         relative = self.transitions - self.transitions[0, 0]
-        bonus = relative.max(axis=0) + np.maximum(relative[:, 0], 0)
-        others = range(1, len(bonus))
-        return np.any([emissions[:, i] + bonus[i] > emissions[:, 0] for i in others], axis=0)
+        entering, leaving = relative.max(axis=0), relative[1:, 0].max()
+        others = (emissions[:, label] + entering[label] for label in range(1, len(entering)))
+        gains = np.append(0.0, reduce(np.maximum, others) - emissions[:, 0]).cumsum()
+        best_run = np.maximum.accumulate(gains[:0:-1])[::-1] - np.minimum.accumulate(gains[:-1])
+        is_open = best_run + leaving > 0
+        begins = is_open & ~preceding(is_open, lengths)
+        return np.flatnonzero(begins), np.diff(np.flatnonzero(np.append(begins[is_open], True)))
 
     def expectations(
         self, features: np.ndarray, lengths: np.ndarray
