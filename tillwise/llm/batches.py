@@ -1,6 +1,8 @@
 """Running vectorised Python over the Arrow batches of a task, in pieces of bounded size."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
@@ -22,12 +24,15 @@ from tillwise.sources.paths import StoragePath
 # Working arrays take some tens of bytes per byte of text, so texts are handled this many at a time.
 CHUNK_BYTES = 2**19
 
+# Spark's default of 64 MB is held several times over, in the JVM and in Python, outside the heap.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 12_000_000
+
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 _supplied_contexts = WeakSet()
 
 
-def supply_workers(spark: SparkSession) -> None:
+def _send_package(spark: SparkSession) -> None:
     """Send this package to the executors' Python workers, once per application.
 
     A package that was itself given as an archive, with ``--py-files``, is there already.
@@ -46,6 +51,20 @@ def supply_workers(spark: SparkSession) -> None:
     _supplied_contexts.add(context)
 
 
+def supply_workers(spark: SparkSession) -> None:
+    """Give Python workers this package, and small batches unless the session has chosen a size."""
+    _send_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back. Workers are reused, and each would otherwise stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
@@ -89,7 +108,9 @@ def measure_texts(
     @F.arrow_udf(schema)
     def measures(texts: pa.Array) -> pa.Array:
         parts = (as_batch(measure(texts[part]), fields) for part in text_chunks(texts, chunk_bytes))
-        return pa.concat_arrays([part.to_struct_array() for part in parts])
+        measured = pa.concat_arrays([part.to_struct_array() for part in parts])
+        _release_memory()
+        return measured
 
     together = measures(F.col("text").cast("string"))
     return {name: together[name] for name in fields.names}
@@ -101,7 +122,12 @@ def map_batches(
     """``mapInArrow`` for a function that yields its columns by name."""
     supply_workers(rows.sparkSession)
     fields = arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (as_batch(out, fields) for out in work(batches)), schema)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (as_batch(columns, fields) for columns in work(batches))
+        _release_memory()
+
+    return rows.mapInArrow(task, schema)
 
 
 def group_starts(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:

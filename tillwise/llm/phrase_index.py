@@ -38,7 +38,7 @@ INDEX = "segment long, term binary, n long, gaps binary, doc_key string, doc_id
 # Words are counted from 0 within the document, and the end is exclusive.
 MATCHES = "doc_key string, doc_id long, item_id string, item_start long, start long, end long"
 
-SEGMENT_BYTES = 4 * 2**20
+SEGMENT_BYTES = 3 * 2**20
 
 # Phrases are broadcast in blocks of this much text, or of one item if that is longer.
 PHRASE_BLOCK_BYTES = 8 * 2**20

@@ -36,7 +36,7 @@ _WORD_SEPARATOR = "\x01 \x02"
 _LONGEST_FAST_WORD = 4096
 
 # The more text at once, the more of its words are repeats.
-_CHUNK_BYTES = 6 * 2**20
+_CHUNK_BYTES = 3 * 2**20
 
 
 def _is_plain_byte_level(spec: dict) -> bool:
