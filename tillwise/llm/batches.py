@@ -6,7 +6,7 @@ import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
-from weakref import WeakSet
+from weakref import WeakKeyDictionary, WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -29,17 +29,14 @@ _BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
-_supplied_contexts = WeakSet()
+_ISOLATION_SETTING = "spark.sql.artifact.isolation.enabled"
 
+_archives = WeakKeyDictionary()
+_supplied_sessions = WeakSet()
 
-def _send_package(spark: SparkSession) -> None:
-    """Send this package to the executors' Python workers, once per application.
 
-    A package that was itself given as an archive, with ``--py-files``, is there already.
-    """
-    context, package = spark.sparkContext, Path(tillwise.__file__).parent
-    if context in _supplied_contexts or not package.is_dir():
-        return
+def _write_archive(spark: SparkSession, package: Path) -> str:
+    """Zip the modules of a package into the shared scratch folder."""
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
@@ -47,8 +44,25 @@ def _send_package(spark: SparkSession) -> None:
     own_file = StoragePath(spark, f"{scratch_path(spark, 'package')}.zip")
     own_file.create(content.getvalue())
     own_file.remove_on_exit()
-    context.addPyFile(own_file.absolute())
-    _supplied_contexts.add(context)
+    return own_file.absolute()
+
+
+def _send_package(spark: SparkSession) -> None:
+    """Send this package to the executors' Python workers, once per application.
+
+    A package that was itself given as an archive, with ``--py-files``, is there already. A session
+    with isolated artifacts sees only the files that it added itself, so it adds the archive again.
+    """
+    context, package = spark.sparkContext, Path(tillwise.__file__).parent
+    if spark in _supplied_sessions or not package.is_dir():
+        return
+    if context not in _archives:
+        archive = _write_archive(spark, package)
+        context.addPyFile(archive)
+        _archives[context] = archive
+    if spark.conf.get(_ISOLATION_SETTING).lower() == "true":
+        spark.sql(f'ADD FILE "{_archives[context]}"')
+    _supplied_sessions.add(spark)
 
 
 def supply_workers(spark: SparkSession) -> None:
