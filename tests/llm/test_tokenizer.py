@@ -2,6 +2,7 @@
 
 import sys
 import unicodedata
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,20 @@ def test_endless_words_and_gaps_get_the_same_ids(tokenizer):
     assert encoded(tokenizer, texts) == list(map(library_ids, texts))
 
 
+def test_every_short_run_of_white_space_is_split_alike(tokenizer):
+    symbols = [*" \n\t\x01\x02\x1c\xa0a«", "<|endoftext|>"]
+    texts = ["".join(run) for run in product(symbols, repeat=4)]
+    assert encoded(tokenizer, texts) == list(map(library_ids, texts))
+
+
+def test_bytes_that_are_not_text_count_as_the_replacement_character(tokenizer):
+    # The damaged texts are made up for the test.
+    contents = [b"cut off \xc3", b"\xa9 and \xff\xfe more", b"sound words"]
+    texts = pa.array(contents).view(pa.string())
+    found = [tuple(np.frombuffer(ids, "<u4")) for ids in tokenizer.encode(texts).to_pylist()]
+    assert found == [library_ids(content.decode(errors="replace")) for content in contents]
+
+
 def test_a_tokenizer_of_another_kind_is_left_to_the_library():
     name, texts = "word_bpe_49k.json", ["Hello,  World", None, ""]
     tokenizer = Tokenizer(tokenizer_file(name))

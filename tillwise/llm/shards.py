@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import offsets_of, owners_of, ranges
-from tillwise.llm.batches import Columns, group_starts, map_batches
+from tillwise.llm.batches import Columns, group_starts, map_batches, text_chunks
 from tillwise.llm.corpus import keyed_texts, store, stored_for_now
 from tillwise.llm.permutation import FeistelPermutation
 from tillwise.llm.texts import binary_array, flat_bytes
@@ -134,7 +134,7 @@ def _stream_partition(
     """The ids of each document, and how many of its partition's ids come before them."""
     before = 0
     for batch in batches:
-        for part in tokenizer.chunks(batch["text"]):
+        for part in text_chunks(batch["text"]):
             ids = tokenizer.encode(batch["text"][part], id_type)
             offsets = flat_bytes(ids)[1] // np.dtype(id_type).itemsize
             yield {

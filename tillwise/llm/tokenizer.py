@@ -1,13 +1,14 @@
 """Token ids of a tokenizer in the JSON format of the ``tokenizers`` library.
 
 Any such tokenizer works. A plain byte-level BPE gives the same ids many times faster: each distinct
-word of a batch is encoded once, and by ``tiktoken``.
+word of a batch is looked up once, and encoded by ``tiktoken`` unless it was seen recently.
 """
 
 import json
 import os
-from collections.abc import Iterator
+import re
 from functools import cached_property, lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,14 +18,17 @@ import tokenizers
 from pyspark.sql import Column, DataFrame
 
 from tillwise.llm.arrays import offsets_of, ranges
-from tillwise.llm.batches import Columns, byte_lengths, measure_texts, text_chunks
+from tillwise.llm.batches import Columns, measure_texts
 from tillwise.llm.texts import binary_array, byte_class, flat_bytes
+from tillwise.llm.word_cache import WordCache, WordIds
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 END_ID = 0
 
-# How byte-level BPE splits a text before it merges.
-_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How byte-level BPE splits a text before it merges. It also splits off the last white space before
+# a visible character. That takes a look-ahead, which slows the whole pattern, so it is done apart.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+_SPACE, _VISIBLE = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 
 # ASCII white space, and the first bytes of all other white space.
 _MAY_BEGIN_SPACE = byte_class(rb"[\x09-\x0D\x20\xC2\xE1-\xE3]")
@@ -35,9 +39,6 @@ _WORD_SEPARATOR = "\x01 \x02"
 # On a word of more bytes, ``tiktoken`` may take quadratic time or run out of stack.
 _LONGEST_FAST_WORD = 4096
 
-# The more text at once, the more of its words are repeats.
-_CHUNK_BYTES = 3 * 2**20
-
 
 def _is_plain_byte_level(spec: dict) -> bool:
     """Whether nothing but the standard split and merges in the order of their ids is involved."""
@@ -62,6 +63,18 @@ def _bytes_by_symbol() -> dict[int, int]:
     return dict(enumerate(hidden, start=0x100))
 
 
+def _is_space_or_line_end(data: np.ndarray) -> np.ndarray:
+    return (data == ord(" ")) | (data == ord("\n"))
+
+
+def _well_formed(words: pa.Array) -> pa.Array:
+    """The words as text, with the replacement character for bytes that are not UTF-8."""
+    try:
+        return words.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        return pa.array([word.decode(errors="replace") for word in words.to_pylist()])
+
+
 class _LibraryEncoder:
     def __init__(self, definition: str) -> None:
         self._definition = definition
@@ -94,44 +107,63 @@ class _ByteLevelEncoder(_LibraryEncoder):
             if token not in added
         }
         self._separator = max(*ranks.values(), *added.values()) + 1
+        special = {**added, _WORD_SEPARATOR: self._separator}
         self._encoding = tiktoken.Encoding(
-            "words",
-            pat_str=_BYTE_LEVEL_SPLIT,
-            mergeable_ranks=ranks,
-            special_tokens={**added, _WORD_SEPARATOR: self._separator},
+            "words", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special
         )
+        any_special = "|".join(map(re.escape, special))
+        self._space_before_last = re.compile(f"{_SPACE}(?={_SPACE}(?!{any_special}){_VISIBLE})")
+        self._token_bytes = np.zeros(self._separator, np.int32)
+        self._token_bytes[list(ranks.values())] = [len(token) for token in ranks]
+        self._token_bytes[list(added.values())] = [len(token.encode()) for token in added]
         self._begins_word = ~_MAY_BEGIN_SPACE
         self._begins_word[[token.encode()[0] for token in added]] = False
+        self._cached_ids = WordCache(self._word_ids)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Cut before each space or line end that a visible character follows, as the split does."""
         data, text_offsets = flat_bytes(texts)
-        spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        spaces = np.flatnonzero(_is_space_or_line_end(data[:-1]))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_offsets] = True
         is_cut[spaces[self._begins_word[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
         cuts = np.flatnonzero(is_cut)
 
         words = binary_array(data, cuts).dictionary_encode()
-        known = self._separated_ids(words.dictionary)
-        ends = np.flatnonzero(known == self._separator)
-        numbers = words.indices.to_numpy()
-        lengths = (np.diff(ends, prepend=-1) - 1)[numbers]
-        ids = known[ranges(ends[numbers] - lengths, lengths)]
+        known, numbers = self._cached_ids(words.dictionary), words.indices.to_numpy()
+        lengths = known.counts.take(numbers)
+        ids = known.ids.take(ranges(known.starts.take(numbers), lengths))
         return ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
 
-    def _separated_ids(self, words: pa.Array) -> np.ndarray:
-        """The ids of each word, followed by the separator's."""
-        contents, parts, first = words.to_numpy(zero_copy_only=False), [], 0
-        for stop in [*np.flatnonzero(byte_lengths(words) > _LONGEST_FAST_WORD), len(words)]:
-            listed = _WORD_SEPARATOR.encode().join([*contents[first:stop], b""])
-            ordinary = listed.decode(errors="replace")
-            parts.append(self._encoding.encode_to_numpy(ordinary, allowed_special="all"))
+    def _word_ids(self, words: pa.Array) -> WordIds:
+        """Encode the words as one text, and tell their ids apart by the bytes that they stand for.
+
+        Most words begin where the split cuts anyway. Only the others get a separator before them.
+        """
+        data, offsets = flat_bytes(_well_formed(words))
+        starts, lengths = offsets[:-1], np.diff(offsets)
+        second = data.take(starts + 1, mode="clip")
+        is_cut = _is_space_or_line_end(data[starts]) & (lengths > 1) & self._begins_word[second]
+        needs_separator = ~is_cut | (second == ord(_WORD_SEPARATOR[-1]))
+
+        content, parts, first = data.tobytes(), [], 0
+        for stop in [*np.flatnonzero(lengths > _LONGEST_FAST_WORD), len(words)]:
+            separated = starts[first:stop][needs_separator[first:stop]]
+            edges = pairwise([offsets[first], *separated, offsets[stop]])
+            parts.append(self._fast_ids([content[start:end].decode() for start, end in edges]))
             if stop < len(words):
-                ids = self._library_ids(contents[stop].decode(errors="replace"))
-                parts.append(np.append(ids, np.uint32(self._separator)))
+                parts.append(self._library_ids(content[offsets[stop] : offsets[stop + 1]].decode()))
             first = stop + 1
-        return np.concatenate(parts)
+        ids = np.concatenate(parts)
+        edges = np.searchsorted(offsets_of(self._token_bytes.take(ids)), offsets)
+        return WordIds(ids, edges[:-1], np.diff(edges))
+
+    def _fast_ids(self, texts: list[str]) -> np.ndarray:
+        """The ids of texts without very long words, end to end."""
+        listed = _WORD_SEPARATOR.join(texts)
+        listed = self._space_before_last.sub(rf"\g<0>{_WORD_SEPARATOR}", listed)
+        ids = self._encoding.encode_to_numpy(listed, allowed_special="all")
+        return ids[ids != self._separator]
 
 
 @lru_cache(maxsize=1)
@@ -157,11 +189,6 @@ class Tokenizer:
         ids = tokenizers.Tokenizer.from_str(self._definition).get_vocab().values()
         return "<u2" if max(*ids, self.end_id) < 2**16 else "<u4"
 
-    @staticmethod
-    def chunks(texts: pa.Array) -> Iterator[slice]:
-        """The portions in which a batch is best encoded."""
-        return text_chunks(texts, _CHUNK_BYTES)
-
     def encode(self, texts: pa.Array, id_type: str = "<u4") -> pa.Array:
         """The ids of each text, as the bytes of an array of that type."""
         ids, offsets = _encoder(self._definition)(texts)
@@ -174,4 +201,4 @@ class Tokenizer:
         def encoded(texts: pa.Array) -> Columns:
             return {"ids": self.encode(texts, id_type)}
 
-        return measure_texts(rows, encoded, "ids binary", _CHUNK_BYTES)["ids"]
+        return measure_texts(rows, encoded, "ids binary")["ids"]
