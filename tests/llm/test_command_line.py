@@ -1,5 +1,10 @@
 """The commands write what their operators return."""
 
+from collections import Counter
+
+import numpy as np
+
+from tests.llm.corpora import library_ids, sample_column
 from tillwise.llm.__main__ import main
 from tillwise.llm.shards import ShardFolder
 
@@ -26,3 +31,17 @@ def test_sample_conversations_are_packed_within_the_limits(spark, small_folder,
     assert all(len(row.ids) == 4 * len(row.loss_mask) <= 4096 for row in rows)
     assert max(row.loss_mask.count(b"1") for row in rows) == 600
     assert max(len(row.segment_lengths) for row in rows) <= 4
+
+
+def test_packed_documents_give_every_piece_back(spark, small_folder, tmp_path):
+    rows = result_of(spark, "document_sequences", small_folder, tmp_path, "--tokens", 512)
+    texts = sample_column(small_folder, "documents", "text").values()
+    segments = Counter(
+        tuple(segment)
+        for row in rows
+        for segment in np.split(np.frombuffer(row.ids, "<u4"), np.cumsum(row.segment_lengths)[:-1])
+    )
+    assert all(sum(row.segment_lengths) <= 512 for row in rows)
+    assert segments == Counter(
+        ids[at : at + 512] for ids in map(library_ids, texts) for at in range(0, len(ids), 512)
+    )

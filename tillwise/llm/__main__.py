@@ -1,4 +1,4 @@
-"""The command line: one command per report, ``shards`` and ``instruction_sequences``."""
+"""The command line: one command per report, and three that write token ids for training."""
 
 import inspect
 from argparse import ArgumentParser, Namespace
@@ -21,13 +21,21 @@ def _shards(spark: SparkSession, options: Namespace) -> DataFrame:
     return shards.write_shards(documents, options.folder, Tokenizer(tokenizer), options.key)
 
 
-def _instruction_sequences(spark: SparkSession, options: Namespace) -> DataFrame:
+def _packed(examples: DataFrame, options: Namespace) -> DataFrame:
     limits = packing.Limits(*(vars(options)[name] for name in packing.Limits._fields))
-    turns = read_table(spark, options.corpus, "conversations")
-    examples = packing.conversation_examples(turns, Tokenizer(options.tokenizer))
     return packing.assemble(packing.pack(packing.cut_to_fit(examples, limits), limits))
 
 
+def _document_sequences(spark: SparkSession, options: Namespace) -> DataFrame:
+    documents = read_table(spark, options.corpus, "documents")
+    return _packed(packing.document_examples(documents, Tokenizer(options.tokenizer)), options)
+
+
+def _instruction_sequences(spark: SparkSession, options: Namespace) -> DataFrame:
+    turns = read_table(spark, options.corpus, "conversations")
+    return _packed(packing.conversation_examples(turns, Tokenizer(options.tokenizer)), options)
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillwise.llm", description="Prepare text for training.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -49,9 +57,11 @@ def build_parser() -> ArgumentParser:
 
     summary = "Pack conversations, with loss on the answers."
     chats = command("instruction_sequences", summary, run=_instruction_sequences)
-    for name, limit in packing.DEFAULT_LIMITS._asdict().items():
-        chats.add_argument(f"--{name.replace('_', '-')}", type=int, default=limit)
-    for tokenizing in (sharding, chats):
+    texts = command("document_sequences", "Pack documents into sequences.", run=_document_sequences)
+    for limited in (chats, texts):
+        for name, limit in packing.DEFAULT_LIMITS._asdict().items():
+            limited.add_argument(f"--{name.replace('_', '-')}", type=int, default=limit)
+    for tokenizing in (sharding, chats, texts):
         tokenizing.add_argument("--tokenizer", help="JSON file; default: in TOKENIZER_DIR")
     return parser
 
