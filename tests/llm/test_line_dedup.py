@@ -72,6 +72,55 @@ def test_the_join_finds_exactly_the_classes_of_brute_force(spark, max_edits, til
     )
 
 
+def test_a_long_line_goes_if_one_word_is_replaced(spark):
+    # The lines and the words put into them are made up for the test.
+    rows = []
+    for size in (80, 99, 200, 572, 5000):
+        line = prose(size, size, line_words=size)[:size]
+        for number, word in enumerate(["", "X" * 10, "Y" * 11]):
+            rows.append((10 * size + number, line[:30] + word + line[30 + len(word) :]))
+    kept = drop_repeated_lines(table(spark, rows))
+    assert bag(kept, "doc_id", "text") == Counter(row for row in rows if "X" not in row[1])
+
+
+@pytest.mark.parametrize("tile", [LINE_TILE, Tile(1, 64)])
+def test_the_limit_follows_the_length_of_the_shorter_line(spark, tile):
+    dice, pairs, letters = random.Random(0), [], "abcdefghijklmnopqrstuvwxyzé"
+
+    def limit(size):
+        return 10 if size >= 80 else 7 if size >= 60 else 5 if size >= 40 else 2 * (size >= 20)
+
+    for size in [20, 25, 39, 40, 50, 59, 60, 79, 80, 82, 85, 99, 100, 125] * 20:
+        stock = "a stock phrase " if size >= 80 else ""
+        line = stock + "".join(dice.choices(letters, k=size - len(stock)))
+        pairs.append((line, edited(line, limit(size) + dice.randint(0, 3), dice)))
+    near = [i for i, pair in enumerate(pairs) if distance(*pair) <= limit(min(map(len, pair)))]
+
+    found = repeated_lines(table(spark, list(enumerate(map("\n".join, pairs)))), tile=tile)
+    assert bag(found, "doc_id", "line_no", "first_doc_id") == Counter((i, 1, i) for i in near)
+    assert 0 < len(near) < len(pairs)
+
+
+def test_lines_meet_however_far_the_edits_move_their_segments(spark):
+    dice, rows = random.Random(0), []
+    for doc_id in range(3000):
+        # Made up for the test: ten edits far apart, first insertions and then deletions.
+        line = "".join(dice.choices("abcdefghijklmnopqrstuvwxyz", k=dice.choice([80, 99, 100])))
+        other, insertions = list(line), dice.randint(5, 10)
+        for number, part in reversed(list(enumerate(sorted(dice.sample(range(11), 10))))):
+            place = part * len(line) // 11 + dice.randrange(7)
+            other[place] = f"#{line[place]}" if number < insertions else ""
+        rows.append((doc_id, f"{line}\n{''.join(other)}"))
+    found = repeated_lines(table(spark, rows))
+    assert bag(found, "doc_id", "line_no") == Counter((doc_id, 1) for doc_id, _ in rows)
+
+
+@pytest.mark.parametrize("max_edits", [-1, 10, {0: 2, 100: 32}, {0: 3, 40: 2}])
+def test_unusable_limits_are_refused(no_documents, max_edits):
+    with pytest.raises(ValueError, match="max_edits"):
+        repeated_lines(no_documents, max_edits)
+
+
 def test_later_lines_go_and_blank_and_short_different_ones_stay(spark):
     notice = "All rights reserved by the authors."
     rows = [

@@ -3,31 +3,39 @@
 from collections.abc import Sequence
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from tillwise.llm.arrays import offsets_of, to_buckets
+from tillwise.llm.arrays import offsets_of, owners_of
 
 # The band of 2 * limit + 1 diagonals has to fit one 64-bit word.
 GREATEST_LIMIT = 31
 
 _CHARACTERS_AT_ONCE = 2**18
 
+# Characters are counted by the last bits of their code, which tell the Latin letters apart.
+_KINDS = 32
+
 
 class EditTest:
-    """Tests the Levenshtein distance, in code points, between numbered lines against a limit."""
+    """Tests the Levenshtein distance, in code points, between numbered lines against a limit.
+
+    The limit is one for all lines or one for each. A pair is held to the lower of its two.
+    """
 
-    def __init__(self, lines: Sequence[str], limit: int) -> None:
-        self._limit = limit
+    def __init__(self, lines: Sequence[str], limit: int | np.ndarray) -> None:
+        self._limits = np.broadcast_to(limit, len(lines))
+        self._widest = int(self._limits.max(initial=0))
         self._lengths = np.fromiter(map(len, lines), np.int64, len(lines))
         self._starts = offsets_of(self._lengths + 1)[:-1]
         self._codes = np.frombuffer("\n".join([*lines, ""]).encode("utf-32-le"), "<u4")
-        characters = self._codes.astype(np.uint64)
-        self._character_parities = self._parities(characters)
-        self._pair_parities = self._parities(np.roll(characters, 1) << 32 | characters)
+        self._around = sliding_window_view(np.pad(self._codes, self._widest), 2 * self._widest + 1)
+        self._counts = self._character_counts()
 
     def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For each pair of line numbers, whether the lines are within the limit."""
         near = np.zeros(len(left), bool)
-        possible = np.flatnonzero(self._may_be_near(left, right))
+        limits = np.minimum(self._limits[left], self._limits[right])
+        possible = self._possible(left, right, limits)
         left, right = left[possible], right[possible]
         swap = self._lengths[left] < self._lengths[right]
         longer, shorter = np.where(swap, right, left), np.where(swap, left, right)
@@ -38,22 +46,23 @@ class EditTest:
         head = self._common(long_at, short_at, length, step=1)
         tail = self._common(long_at + length + excess - 1, short_at + length - 1, length - head, -1)
         distances = self._banded(long_at + head, short_at + head, length - head - tail, excess)
-        near[possible] = distances <= self._limit
+        near[possible] = distances <= limits[possible]
         return near
 
-    def _parities(self, grams: np.ndarray) -> np.ndarray:
-        """For each line and each of 64 buckets, whether an odd number of its grams fall there."""
-        return np.bitwise_xor.reduceat(1 << to_buckets(grams, 6).view(np.uint64), self._starts)
-
-    def _may_be_near(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """An edit changes the counts of two characters and of four pairs of neighbours at most."""
-        characters = self._character_parities[left] ^ self._character_parities[right]
-        pairs = self._pair_parities[left] ^ self._pair_parities[right]
-        return (
-            (np.abs(self._lengths[left] - self._lengths[right]) <= self._limit)
-            & (np.bitwise_count(characters) <= 2 * self._limit)
-            & (np.bitwise_count(pairs) <= 4 * self._limit)
-        )
+    def _character_counts(self) -> np.ndarray:
+        """Each line's characters of each kind. Counts wrap, which only lessens differences."""
+        cells = owners_of(self._lengths + 1)
+        cells *= _KINDS
+        cells += self._codes & _KINDS - 1
+        counts = np.bincount(cells, minlength=len(self._lengths) * _KINDS)
+        return counts.astype(np.int8).reshape(-1, _KINDS)
+
+    def _possible(self, left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """The pairs that may be near. An edit changes two counts, or one count and the length."""
+        excess = np.abs(self._lengths[left] - self._lengths[right])
+        changes = self._counts.take(left, axis=0) - self._counts.take(right, axis=0)
+        changed = np.einsum("ij->i", np.abs(changes).view(np.uint8), dtype=np.uint16)
+        return np.flatnonzero((excess <= limits) & (changed + excess <= 2 * limits))
 
     def _at(self, positions: np.ndarray) -> np.ndarray:
         return self._codes.take(positions, mode="clip")
@@ -81,7 +90,8 @@ class EditTest:
         The distance is read along the diagonal that ends in the last cell. It never falls there, so
         a pair is given up once it passes the limit.
         """
-        limit = self._limit
+        limit = self._widest
+        bits = 1 << np.arange(2 * limit + 1, dtype=np.uint64)
         band, above_table = (1 << 2 * limit + 1) - 1, (1 << limit) - 1
         distances = excess.copy()
         last_diagonal = 1 << (limit + excess).astype(np.uint64)
@@ -91,10 +101,9 @@ class EditTest:
         column = 0
         while len(going):
             character = self._at(short_at[going] + column)
-            top = long_at[going] + column - limit
-            matches = np.zeros(len(going), np.uint64)
-            for bit in range(max(0, limit - column), 2 * limit + 1):
-                matches |= (self._at(top + bit) == character).astype(np.uint64) << bit
+            top = max(0, limit - column)
+            equal = self._around[long_at[going] + column, top:] == character[:, None]
+            matches = np.einsum("ij,j->i", equal, bits[top:])
             free = ((((matches & rises) + rises) ^ rises) | matches | falls) & band
             rises_across, falls_across = falls | ~(free | rises), free & rises
             rises, falls = falls_across | ~(free >> 1 | rises_across), free >> 1 & rises_across

@@ -2,18 +2,20 @@
 
 Near lines are found by the partition join of Li et al., "Pass-Join" (2011). A line is cut into one
 segment more than there may be edits, so a near line holds one of them unchanged, close to the same
-place. Segments are indexed with their number and the line's length, and every line probes that
-index with the few substrings that could be a segment of a line no longer than itself.
+place. Longer lines may differ by more edits. Lines of a band of lengths are all cut at the same
+places, counted from the nearer end, so a line probes the index with few substrings: 4 for two edits
+and 36 for ten. A line just above a band takes part in that band too.
 
 Odd input: blank lines always stay, and null and empty texts stay as they are. Rows with the same id
 and text are one document and get the same result. A null id ranks after all others. Other columns
 are returned untouched, unless they are named like a result column.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
-from typing import NamedTuple
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +27,11 @@ from tillwise.llm.edit_distance import GREATEST_LIMIT, EditTest
 from tillwise.operators.joins import lookup_join
 from tillwise.operators.rows import unused_name
 
-MAX_EDITS = 2
+# One limit for all lines, or the limit from each length on.
+EditLimits = int | Mapping[int, int]
+
+# Replacing a word takes up to about ten edits, which are allowed once they are an eighth of a line.
+MAX_EDITS = {0: 2, 40: 5, 60: 7, 80: 10}
 
 # Two edits turn one short line into an unrelated one, so shorter lines match only their equals.
 MIN_NEAR_CHARS = 20
@@ -34,64 +40,90 @@ LINE_TILE = Tile(residents=1024, members=4096)
 
 _VISIBLE = r"[^\x20\x09-\x0D]"
 
+_BEYOND_ANY_LENGTH = 2**31
 
-class _Probe(NamedTuple):
-    """A substring that may be a ``segment`` of a ``shorter`` line, moved by ``shift``."""
-
-    shorter: int
-    segment: int
-    shift: int
 
-    @property
-    def is_own_segment(self) -> bool:
-        return self.shorter == self.shift == 0
+def _steps(max_edits: EditLimits, min_near_chars: int) -> dict[int, int]:
+    """The limit from each length on, in ascending order and starting at ``min_near_chars``."""
+    given = sorted(max_edits.items()) if isinstance(max_edits, Mapping) else [(0, max_edits)]
+    steps = {min_near_chars: 0} | {max(size, min_near_chars): edits for size, edits in given}
+    if any(not 0 <= edits <= GREATEST_LIMIT or size <= 2 * edits for size, edits in steps.items()):
+        raise ValueError(f"max_edits must be 0 to {GREATEST_LIMIT} and under half a line's length")
+    if any(earlier > later for earlier, later in pairwise(steps.values())):
+        raise ValueError("max_edits must not fall as lines get longer")
+    return steps
 
 
 class _Partition:
-    """The substrings of a column ``rest``, of ``size`` characters, that are indexed or probed.
+    """The substrings of a column ``rest`` that are indexed or probed.
 
-    Some unchanged segment has at most as many edits before and after it as it has segments there,
-    which limits how far it can have moved. Two edits take twelve substrings, whatever the length.
+    A band holds lines of ``span`` characters or more, and has ``edits + 1`` segments. The even ones
+    are counted from a line's start and the odd ones from its end. Of two near lines, one has some
+    segment in its place and the other has it moved inwards, by no more characters than there are
+    segments further out. A gap in the middle keeps one edit from spoiling a segment of each end.
     """
 
-    def __init__(self, max_edits: int) -> None:
-        self.segments = max_edits + 1
-        probes = (
-            _Probe(shorter, segment, shift)
-            for shorter in range(self.segments)
-            for segment in range(self.segments)
-            for shift in range(-segment, segment + 1)
-            if abs(shorter - shift) <= max_edits - segment
-        )
-        self._probes = sorted(probes, key=lambda probe: not probe.is_own_segment)
+    # How many substrings a line has in one band.
+    PROBES = "(edits + 2) * (edits + 2) div 4"
+
+    def __init__(self, steps: dict[int, int]) -> None:
+        self.steps = steps
+
+    def _bands(self) -> Iterator[str]:
+        """SQL for each band. No line beyond its ``reach`` is near one of the band's own."""
+        for span, end in pairwise([*self.steps, _BEYOND_ANY_LENGTH]):
+            edits = self.steps[span]
+            while span < end:
+                above = min(end, span + max(span // 4, 2 * edits, 1))
+                yield f"struct({span}L AS span, {edits} AS edits, {above - 1 + edits}L AS reach)"
+                span = above
+
+    def _probes(self) -> Iterator[str]:
+        """SQL for the segments and shifts of each number of edits, from none."""
+        for edits in range(max(self.steps.values()) + 1):
+            probes = (
+                f"struct({segment} AS segment, {shift} AS shift)"
+                for segment in range(edits + 1)
+                for shift in range(segment // 2 + 1)
+            )
+            yield f"array({', '.join(probes)})"
 
-    def _place(self, shorter: int | str, segment: int | str, shift: int | str) -> tuple[str, str]:
+    def _place(self) -> tuple[str, str]:
         """SQL for where a probe's substring starts, from 1, and for its length."""
-        size = f"bigint(size - {shorter})"
-        start, end = (f"({size} * ({segment} + {step}) div {self.segments})" for step in (0, 1))
-        return f"int({start} + {shift} + 1)", f"int({end} - {start})"
-
-    def buckets(self) -> Column:
-        """One hash per probe, those of the own segments first."""
-
-        def bucket(probe: _Probe) -> Column:
-            start, length = self._place(*probe)
-            substring = f"substring(rest, {start}, {length})"
-            return F.expr(f"xxhash64(size - {probe.shorter}, {probe.segment}, {substring})")
 
-        return F.array(*map(bucket, self._probes))
-
-    def remainder(self) -> Column:
-        """``rest`` without the substring of the probe whose number is in ``probe``."""
-        fields = (", ".join(map(str, values)) for values in zip(*self._probes, strict=True))
-        start, length = self._place(*(f"array({values})[probe]" for values in fields))
-        return F.expr(f"overlay(rest, '', {start}, {length})")
+        def cut(number: str) -> str:
+            return f"((span - edits div 2) * ({number}) div (edits + 1))"
+
+        outer, inner = cut("segment div 2"), cut("segment div 2 + 1")
+        start = f"if(segment % 2 = 0, {outer} + shift, size - {inner} - shift)"
+        return f"int({start} + 1)", f"int({inner} - {outer})"
+
+    def banded(self, lines: DataFrame) -> DataFrame:
+        """One row per line and band that it takes part in, with all of the line as ``rest``."""
+        bands = f"array({', '.join(self._bands())})"
+        sized = lines.selectExpr("node", "line AS rest", "length(line) AS size")
+        holds = "band -> band.span <= size AND size <= band.reach"
+        long_enough = sized.where(F.col("size") >= min(self.steps))
+        # Before a plain inline Spark would find the bands once more, to see if there are any.
+        return long_enough.selectExpr("*", f"inline_outer(filter({bands}, {holds}))")
+
+    def remainders(self, members: DataFrame) -> DataFrame:
+        """Entries with a ``line``, whose ``rest`` is that line without the entry's substring."""
+        start, length = self._place()
+        return members.withColumn("size", F.length("line")).withColumns(
+            {
+                "rest": F.expr(f"overlay(line, '', {start}, {length})"),
+                "size": F.expr(f"size - {length}"),
+                "span": F.expr(f"span - {length}"),
+            }
+        )
 
-    def entries(self, rows: DataFrame, *carried: Column | str) -> DataFrame:
-        """One row per element of ``buckets``. A line resides in the buckets of its own segments."""
-        # Before a plain explode Spark would compute the buckets once more, to see if there are any.
-        exploded = rows.select(*carried, F.posexplode_outer("buckets").alias("probe", "bucket"))
-        return exploded.where("probe >= 0").withColumn("resident", F.col("probe") < self.segments)
+    def entries(self, rows: DataFrame, *carried: str) -> DataFrame:
+        """One row per probe. A line resides in the buckets of the segments in their own places."""
+        start, length = self._place()
+        probed = rows.selectExpr("*", f"inline_outer(array({', '.join(self._probes())})[edits])")
+        bucket = f"xxhash64(span, segment, substring(rest, {start}, {length})) AS bucket"
+        return probed.selectExpr(*carried, bucket, "shift = 0 AS resident")
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -114,73 +146,59 @@ def _split_crowds(members: DataFrame, partition: _Partition, tile: Tile) -> Data
     """Partition the lines of a crowded bucket once more, by what is left without its segment.
 
     Near lines are as near without a segment that they share. Lines that have no more in common than
-    a stock phrase part here, and are never compared.
+    a stock phrase part here, and are never compared. A bucket stays whole if tiling it takes fewer
+    copies of its lines.
     """
     columns = ["bucket", "node", "resident", "line"]
-    crowded = crowded_buckets(members, tile).select("bucket")
+    crowded = crowded_buckets(members, tile).select("bucket", "height")
     if crowded.isEmpty():
         return members.select(columns)
-    remainders = (
-        lookup_join(members, crowded, "bucket", "semi")
-        .withColumns({"rest": F.col("line"), "size": F.length("line")})
-        .withColumn("rest", partition.remainder())
-        .withColumn("size", F.length("rest"))
-        .withColumn("buckets", partition.buckets())
-    )
-    parent = F.struct("bucket", "resident").alias("parent")
-    finer = partition.entries(remainders, "node", "line", parent).withColumns(
-        {
-            "bucket": F.xxhash64("parent.bucket", "bucket"),
-            "resident": F.col("parent.resident") & F.col("resident"),
-        }
-    )
-    others = lookup_join(members, crowded, "bucket", "anti")
-    return others.select(columns).union(finer.select(columns))
+    sized = lookup_join(members, crowded, "bucket", "left")
+    splits = F.expr(f"coalesce(height, 1) > {partition.PROBES}")
+    remainders = partition.remainders(sized.where(splits)).drop("segment", "shift")
+    finer = partition.entries(remainders, "node", "line", "bucket AS parent")
+    finer = finer.withColumn("bucket", F.xxhash64("parent", "bucket"))
+    return sized.where(~splits).select(columns).union(finer.select(columns))
 
 
-def _within_edits(limit: int, members: pa.Table) -> Callable:
+def _within_edits(steps: dict[int, int], members: pa.Table) -> Callable:
     lines = members["line"].cast(pa.large_binary()).combine_chunks().dictionary_encode()
     distinct = [line.decode(errors="replace") for line in lines.dictionary.to_pylist()]
-    test, numbers = EditTest(distinct, limit), lines.indices.to_numpy()
+    step = np.searchsorted(list(steps), list(map(len, distinct)), "right") - 1
+    limits = np.array(list(steps.values())).take(step, mode="clip")
+    test, numbers = EditTest(distinct, limits), lines.indices.to_numpy()
     return lambda left, right: test(numbers[left], numbers[right])
 
 
-def _near_classes(
-    index: DataFrame, lines: DataFrame, partition: _Partition, tile: Tile
-) -> DataFrame:
+def _near_classes(lines: DataFrame, partition: _Partition, tile: Tile) -> DataFrame:
     """The ``root`` of every line that is near another. Only candidates' texts are fetched."""
-    candidates = _in_company(partition.entries(index, "node"))
+    probe = ("span", "edits", "segment", "shift")
+    candidates = _in_company(partition.entries(partition.banded(lines), "node", *probe))
     wanted = store(candidates.select("node").distinct())
     texts = lookup_join(lines.select("node", "line"), wanted, "node", "semi").distinct()
     with stored_for_now(candidates.join(texts, "node")) as members:
-        compare = partial(_within_edits, partition.segments - 1)
+        compare = partial(_within_edits, partition.steps)
         links = link_within_buckets(_split_crowds(members, partition, tile), compare, tile)
     return connected_components(links)
 
 
 def repeated_lines(
     documents: DataFrame,
-    max_edits: int = MAX_EDITS,
+    max_edits: EditLimits = MAX_EDITS,
     min_near_chars: int = MIN_NEAR_CHARS,
     tile: Tile = LINE_TILE,
 ) -> DataFrame:
     """One row per line that is not the first of its class, by document id and line number.
 
     Lines are linked if they are equal, or if both have ``min_near_chars`` characters and are within
-    ``max_edits`` insertions, deletions and substitutions. A class is all that links reach. The rows
-    have ``doc_key``, ``doc_id``, ``line_no`` (from 0), ``class_id``, ``first_doc_id``,
-    ``first_line_no``, and ``exact``: whether the line equals that first one.
+    the insertions, deletions and substitutions that ``max_edits`` allows the shorter one. A class
+    is all that links reach. The rows have ``doc_key``, ``doc_id``, ``line_no`` (from 0),
+    ``class_id``, ``first_doc_id``, ``first_line_no``, and ``exact``: whether the line equals that
+    first one.
     """
-    if not 0 <= max_edits <= GREATEST_LIMIT or min_near_chars <= 2 * max_edits:
-        raise ValueError(f"max_edits must be 0 to {GREATEST_LIMIT} and under half min_near_chars")
-    partition, lines = _Partition(max_edits), _lines(documents)
-    index = (
-        lines.withColumns({"rest": F.col("line"), "size": F.length("line")})
-        .withColumn("buckets", F.when(F.col("size") >= min_near_chars, partition.buckets()))
-        .drop("line", "rest", "size")
-    )
-    with stored_for_now(index) as index:
-        classes = _near_classes(index, lines, partition, tile)
+    partition, lines = _Partition(_steps(max_edits, min_near_chars)), _lines(documents)
+    classes = _near_classes(lines, partition, tile)
+    with stored_for_now(lines.drop("line")) as index:
         classed = lookup_join(index, classes, "node", "left").select(
             F.coalesce("root", "node").alias("class_id"), seniority("line_no", "node").alias("own")
         )
@@ -220,7 +238,7 @@ def remove_lines(documents: DataFrame, repeats: DataFrame, report: str = "remove
 
 
 def drop_repeated_lines(
-    documents: DataFrame, max_edits: int = MAX_EDITS, min_near_chars: int = MIN_NEAR_CHARS
+    documents: DataFrame, max_edits: EditLimits = MAX_EDITS, min_near_chars: int = MIN_NEAR_CHARS
 ) -> DataFrame:
     """The documents without their repeated lines. One that loses all its lines goes too."""
     report = unused_name("removed", documents)
