@@ -9,9 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import bag, odd_rows, prose, smallest_reachable, table
+from tillwise.llm import line_candidates, line_dedup
 from tillwise.llm.buckets import Tile
 from tillwise.llm.edit_distance import EditTest
 from tillwise.llm.line_dedup import LINE_TILE, drop_repeated_lines, remove_lines, repeated_lines
+from tillwise.llm.line_sketches import SketchTest, sketch_lines
 
 
 def distance(one, other):
@@ -115,6 +117,56 @@ def test_lines_meet_however_far_the_edits_move_their_segments(spark):
     assert bag(found, "doc_id", "line_no") == Counter((doc_id, 1) for doc_id, _ in rows)
 
 
+@settings(deadline=None, max_examples=200)
+@given(st.integers(1, 300), st.integers(0, 31), st.integers(0, 10**6))
+def test_sketches_never_part_lines_within_the_limit(size, edits, seed):
+    dice = random.Random(seed)
+    line = "".join(dice.choices("abcdefgh é🙂", k=size))
+    lines = [line, edited(line, edits, dice)]
+    codes = np.frombuffer("\n".join([*lines, ""]).encode("utf-32-le"), "<u4")
+    sketches = sketch_lines(codes, np.array([0, size + 1]), np.array(list(map(len, lines))))
+    test = SketchTest(sketches, np.full(2, distance(*lines)))
+    left, _ = test.by_outlines(*test.by_counts(np.array([0, 1]), np.array([1, 0])))
+    assert left.tolist() == [0, 1]
+
+
+def test_only_near_lines_are_compared_by_text_and_just_once(spark, monkeypatch):
+    # Made up for the test: all lines share their first segments, and only the last two are near.
+    dice, compared, link = random.Random(0), [], line_dedup.link_within_buckets
+    lines = ["a stock phrase " + "".join(dice.choices("abcdefghijklmnop", k=95)) for _ in range(50)]
+    lines.append(lines[-1][:-1] + "!")
+
+    def noting(members, *how):
+        compared.extend(row.line for row in members.collect())
+        return link(members, *how)
+
+    monkeypatch.setattr(line_dedup, "link_within_buckets", noting)
+    found = repeated_lines(table(spark, list(enumerate(lines))))
+    assert bag(found, "doc_id", "first_doc_id") == Counter([(50, 49)])
+    assert sorted(compared) == sorted(lines[-2:])
+
+
+def test_no_link_is_lost_between_passes_or_in_a_spread_bucket(spark, monkeypatch):
+    dice, rows, plans, plan = random.Random(0), [], [], line_candidates._plan
+    for doc_id in range(1100):
+        # Made up for the test: one edit in every segment but one, and a first segment in common.
+        line = "a stock" + "".join(dice.choices("abcdefghijklmnopqrstuvwxyz", k=73))
+        places = dice.sample([3, 9, 16, 23, 30, 37, 49, 56, 63, 70, 77], 10)
+        other = "".join("#" if place in places else kept for place, kept in enumerate(line))
+        rows.append((doc_id, f"{line}\n{other}"))
+
+    def noting(*inputs):
+        plans.append(plan(*inputs))
+        return plans[-1]
+
+    monkeypatch.setattr(line_candidates, "SMALL_PASS_BYTES", 2**20)
+    monkeypatch.setattr(line_candidates, "_plan", noting)
+    found = repeated_lines(table(spark, rows), tile=Tile(16, 256))
+    assert bag(found, "doc_id", "line_no", "first_doc_id") == Counter((i, 1, i) for i, _ in rows)
+    assert len(plans[0].passes) > 1
+    assert len(plans[0].spread) > 0
+
+
 @pytest.mark.parametrize("max_edits", [-1, 10, {0: 2, 100: 32}, {0: 3, 40: 2}])
 def test_unusable_limits_are_refused(no_documents, max_edits):
     with pytest.raises(ValueError, match="max_edits"):

@@ -6,6 +6,7 @@ needs. Each resident is compared with every other member of its bucket.
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -82,6 +83,20 @@ def _later_members(members: pa.Table) -> np.ndarray:
     return following * members["resident"].to_numpy()
 
 
+def _pairs(partners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each row with so many rows after it, the closest first.
+
+    Neighbours alone connect most of a group of near copies, whose other pairs then need no test.
+    """
+    rows = np.arange(len(partners))
+    for skipped, farthest in pairwise([0, 1, 8, None]):
+        counts = partners.clip(skipped, farthest) - skipped
+        for part in bounded_slices(counts, _PAIRS_AT_ONCE):
+            if counts[part].any():
+                left = np.repeat(rows[part], counts[part])
+                yield left, ranges(rows[part] + skipped + 1, counts[part])
+
+
 def _spanning_links(compare: Comparison, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for members in whole_groups(batches, _TILE_KEYS):
         starts = group_starts(members, _TILE_KEYS)
@@ -91,10 +106,8 @@ def _spanning_links(compare: Comparison, batches: Iterator[pa.RecordBatch]) -> I
         members = members.filter(np.repeat(has_pairs, np.diff(starts, append=len(members))))
         are_near, partners = compare(members), _later_members(members)
         nodes, numbers = np.unique(members["node"].to_numpy(), return_inverse=True)
-        roots, rows = np.arange(len(nodes)), np.arange(len(members))
-        for part in bounded_slices(partners, _PAIRS_AT_ONCE):
-            left = np.repeat(rows[part], partners[part])
-            right = ranges(rows[part] + 1, partners[part])
+        roots = np.arange(len(nodes))
+        for left, right in _pairs(partners):
             root_of_row = roots[numbers]
             unsettled = root_of_row[left] != root_of_row[right]
             left, right = left[unsettled], right[unsettled]

@@ -4,7 +4,8 @@ Near lines are found by the partition join of Li et al., "Pass-Join" (2011). A l
 segment more than there may be edits, so a near line holds one of them unchanged, close to the same
 place. Longer lines may differ by more edits. Lines of a band of lengths are all cut at the same
 places, counted from the nearer end, so a line probes the index with few substrings: 4 for two edits
-and 36 for ten. A line just above a band takes part in that band too.
+and 36 for ten. A line just above a band takes part in that band too. Lines that share a segment are
+compared by small sketches first, and by their texts only if those cannot tell them apart.
 
 Odd input: blank lines always stay, and null and empty texts stay as they are. Rows with the same id
 and text are one document and get the same result. A null id ranks after all others. Other columns
@@ -24,8 +25,10 @@ from tillwise.llm.buckets import Tile, crowded_buckets, link_within_buckets
 from tillwise.llm.components import connected_components
 from tillwise.llm.corpus import join_verdicts, keyed_texts, let, seniority, store, stored_for_now
 from tillwise.llm.edit_distance import GREATEST_LIMIT, EditTest
+from tillwise.llm.line_candidates import Band, candidate_entries, segment_shifts
 from tillwise.operators.joins import lookup_join
 from tillwise.operators.rows import unused_name
+from tillwise.operators.skew import SAMPLE_SHARE
 
 # One limit for all lines, or the limit from each length on.
 EditLimits = int | Mapping[int, int]
@@ -69,13 +72,13 @@ class _Partition:
     def __init__(self, steps: dict[int, int]) -> None:
         self.steps = steps
 
-    def _bands(self) -> Iterator[str]:
-        """SQL for each band. No line beyond its ``reach`` is near one of the band's own."""
+    def bands(self) -> Iterator[Band]:
+        """Each band of lengths. No line beyond its ``reach`` is near one of the band's own."""
         for span, end in pairwise([*self.steps, _BEYOND_ANY_LENGTH]):
             edits = self.steps[span]
             while span < end:
                 above = min(end, span + max(span // 4, 2 * edits, 1))
-                yield f"struct({span}L AS span, {edits} AS edits, {above - 1 + edits}L AS reach)"
+                yield Band(span, edits, above - 1 + edits)
                 span = above
 
     def _probes(self) -> Iterator[str]:
@@ -83,8 +86,7 @@ class _Partition:
         for edits in range(max(self.steps.values()) + 1):
             probes = (
                 f"struct({segment} AS segment, {shift} AS shift)"
-                for segment in range(edits + 1)
-                for shift in range(segment // 2 + 1)
+                for segment, shift in segment_shifts(edits)
             )
             yield f"array({', '.join(probes)})"
 
@@ -98,15 +100,6 @@ class _Partition:
         start = f"if(segment % 2 = 0, {outer} + shift, size - {inner} - shift)"
         return f"int({start} + 1)", f"int({inner} - {outer})"
 
-    def banded(self, lines: DataFrame) -> DataFrame:
-        """One row per line and band that it takes part in, with all of the line as ``rest``."""
-        bands = f"array({', '.join(self._bands())})"
-        sized = lines.selectExpr("node", "line AS rest", "length(line) AS size")
-        holds = "band -> band.span <= size AND size <= band.reach"
-        long_enough = sized.where(F.col("size") >= min(self.steps))
-        # Before a plain inline Spark would find the bands once more, to see if there are any.
-        return long_enough.selectExpr("*", f"inline_outer(filter({bands}, {holds}))")
-
     def remainders(self, members: DataFrame) -> DataFrame:
         """Entries with a ``line``, whose ``rest`` is that line without the entry's substring."""
         start, length = self._place()
@@ -133,15 +126,6 @@ def _lines(documents: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(_VISIBLE)).withColumn("node", F.xxhash64("line"))
 
 
-def _in_company(entries: DataFrame) -> DataFrame:
-    """The distinct entries of the few buckets in which a segment meets another line."""
-    buckets = entries.groupBy("bucket").agg(
-        (F.max("resident") & (F.min("node") < F.max("node"))).alias("shared")
-    )
-    shared = store(buckets.where("shared").select("bucket"))
-    return store(lookup_join(entries, shared, "bucket", "semi").distinct())
-
-
 def _split_crowds(members: DataFrame, partition: _Partition, tile: Tile) -> DataFrame:
     """Partition the lines of a crowded bucket once more, by what is left without its segment.
 
@@ -154,7 +138,7 @@ def _split_crowds(members: DataFrame, partition: _Partition, tile: Tile) -> Data
     if crowded.isEmpty():
         return members.select(columns)
     sized = lookup_join(members, crowded, "bucket", "left")
-    splits = F.expr(f"coalesce(height, 1) > {partition.PROBES}")
+    splits = F.expr(f"ifnull(height > {partition.PROBES}, false)")
     remainders = partition.remainders(sized.where(splits)).drop("segment", "shift")
     finer = partition.entries(remainders, "node", "line", "bucket AS parent")
     finer = finer.withColumn("bucket", F.xxhash64("parent", "bucket"))
@@ -170,12 +154,13 @@ def _within_edits(steps: dict[int, int], members: pa.Table) -> Callable:
     return lambda left, right: test(numbers[left], numbers[right])
 
 
-def _near_classes(lines: DataFrame, partition: _Partition, tile: Tile) -> DataFrame:
+def _near_classes(documents: DataFrame, partition: _Partition, tile: Tile) -> DataFrame:
     """The ``root`` of every line that is near another. Only candidates' texts are fetched."""
-    probe = ("span", "edits", "segment", "shift")
-    candidates = _in_company(partition.entries(partition.banded(lines), "node", *probe))
+    sampled = documents.sample(SAMPLE_SHARE, seed=0)
+    lines, sample = (_lines(rows).select("node", "line") for rows in (documents, sampled))
+    candidates = candidate_entries(lines, sample, list(partition.bands()), tile.members)
     wanted = store(candidates.select("node").distinct())
-    texts = lookup_join(lines.select("node", "line"), wanted, "node", "semi").distinct()
+    texts = lookup_join(lines, wanted, "node", "semi").distinct()
     with stored_for_now(candidates.join(texts, "node")) as members:
         compare = partial(_within_edits, partition.steps)
         links = link_within_buckets(_split_crowds(members, partition, tile), compare, tile)
@@ -197,7 +182,7 @@ def repeated_lines(
     first one.
     """
     partition, lines = _Partition(_steps(max_edits, min_near_chars)), _lines(documents)
-    classes = _near_classes(lines, partition, tile)
+    classes = _near_classes(documents, partition, tile)
     with stored_for_now(lines.drop("line")) as index:
         classed = lookup_join(index, classes, "node", "left").select(
             F.coalesce("root", "node").alias("class_id"), seniority("line_no", "node").alias("own")
