@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables, csv_text
 from tillwise.operators.lineage import materialize
-from tillwise.plans.loading.exports import load_exports
+from tillwise.plans.loading.exports import load_exports, load_whole_tables
 from tillwise.plans.loading.raw_layer import LOAD_HISTORY
 from tillwise.sources import csv_splits
 from tillwise.sources.csv_files import check_files
@@ -98,3 +98,21 @@ def test_a_record_that_runs_on_is_not_gathered(spark, tmp_path, tiny_splits, mon
     with folder_pieces(spark, folder) as pieces:
         assert max(len(piece.text) for piece in pieces.collect()) < 500
         assert check_files(pieces).first().refusal == "record_too_long"
+
+
+def test_lines_are_joined_into_chunks_without_a_shuffle(spark, tmp_path):
+    text = SELLER.format("s1") * 1300
+    folder = folder_with(tmp_path / "exports", {"sellers.csv": text})
+    chunks = csv_splits._chunks(folder_lines(spark, folder))
+    assert "Exchange" not in chunks._jdf.queryExecution().executedPlan().toString()
+    texts = [chunk.text for chunk in chunks.orderBy("chunk").collect()]
+    assert [part.count("\n") for part in texts] == [1000, 1000, 600]
+    assert "".join(texts) == text
+
+
+def test_different_rows_with_one_hash_are_counted_apart(warehouse, tmp_path):
+    # Spark's hash skips nulls, so the first three records have the same one.
+    sellers = 'header\na,,,\n,a,,\n,a,,\n"",,,\nb,,,\nc,,,\n,,,\n,,,\n'
+    folder = folder_with(tmp_path / "exports", {"sellers.csv": sellers})
+    described = load_whole_tables(folder, warehouse).first()
+    assert (described.row_count, described.distinct_rows) == (8, 6)

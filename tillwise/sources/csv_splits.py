@@ -9,6 +9,9 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +27,7 @@ LINES_PER_CHUNK = 1000
 # A record has to fit a row. One that runs on for longer has its file refused, and is not gathered.
 LONGEST_RECORD_BYTES = 2**28
 
-_CHUNK_KEYS = ("file_name", BLOCK, "chunk")
+_SPLIT_KEYS = ("file_name", BLOCK)
 _CLOSED_RECORD = r'\G(?:[^"\n]++|"[^"]*+")*+\n'
 _FILE_SYSTEM = r"^[^/]*:(//[^/]*)?"
 _BYTE_ORDER_MARK_BYTES = 3
@@ -67,12 +70,32 @@ def _record_ends(opened: str) -> Column:
     )
 
 
+def _joined_lines(lines: DataFrame) -> DataFrame:
+    """Runs of a split's lines as one ``value``, joined by the task that reads them."""
+    length = LINES_PER_CHUNK
+
+    # Nested, so that it is sent by value: executors need not have this package.
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            line, values = batch["line"].to_numpy(), batch["value"]
+            begins = (np.diff(line) != 1) | (line[1:] % length == 0)
+            for key in _SPLIT_KEYS:
+                begins |= np.asarray(pc.not_equal(batch[key][1:], batch[key][:-1]))
+            starts = np.flatnonzero(np.append(True, begins))
+            runs = pa.ListArray.from_arrays(np.append(starts, len(line)), values)
+            joined = pc.binary_join(runs, pa.scalar(b"\n", values.type))
+            yield batch.drop_columns("value").take(starts).append_column("value", joined)
+
+    as_bytes = lines.withColumn("value", F.col("value").cast("binary"))
+    return as_bytes.mapInArrow(join, as_bytes.schema)
+
+
 def _chunks(lines: DataFrame) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
-    chunk = F.expr(f"line div {LINES_PER_CHUNK}").alias("chunk")
     return (
-        lines.groupBy("file_name", "arrived_at", "file_bytes", BLOCK, chunk)
-        .agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text"))
+        _joined_lines(lines)
+        .withColumnRenamed("line", "chunk")
+        .withColumn("text", F.concat(F.col("value").cast("string"), F.lit("\n")))
+        .drop("value")
         .withColumns(
             {
                 "bytes": F.octet_length("text"),
@@ -110,7 +133,8 @@ def _boundaries(chunks: DataFrame) -> DataFrame:
         with_running(counted, "records")
         .withColumn("record", F.col("records_running") - F.col("records"))
         .select(
-            *_CHUNK_KEYS,
+            *_SPLIT_KEYS,
+            "chunk",
             "ends",
             "record",
             defect.alias("defect"),
@@ -119,6 +143,13 @@ def _boundaries(chunks: DataFrame) -> DataFrame:
     )
 
 
+def _by_split(boundaries: DataFrame) -> DataFrame:
+    """One row per split, with ``notes`` by chunk. So few rows join the text without a shuffle."""
+    note = F.struct("chunk", F.struct("ends", "record", "defect", "is_padded"))
+    notes = F.map_from_entries(F.sort_array(F.collect_list(note)))
+    return boundaries.groupBy(*_SPLIT_KEYS).agg(notes.alias("notes"))
+
+
 def _pieces(chunks: DataFrame) -> DataFrame:
     """The records within each chunk as one piece, and each that touches an edge as another."""
     text = F.left("text", F.length("text") - F.col("is_padded").cast("int"))
@@ -151,6 +182,8 @@ def folder_pieces(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
     """The files under a folder as the pieces that ``csv_files`` checks. No task holds a file."""
     with (
         temporary_table(_chunks(folder_lines(spark, folder))) as chunks,
-        temporary_table(_boundaries(chunks)) as boundaries,
+        temporary_table(_by_split(_boundaries(chunks))) as splits,
     ):
-        yield _pieces(null_safe_lookup(chunks, boundaries, _CHUNK_KEYS))
+        noted = null_safe_lookup(chunks, splits, _SPLIT_KEYS)
+        own = noted.withColumn("note", F.col("notes")[F.col("chunk")])
+        yield _pieces(own.select(*chunks.columns, "note.*"))
