@@ -1,5 +1,7 @@
 """The edit join against the textbook table of distances, tried on every pair."""
 
+import cProfile
+import pstats
 import random
 from collections import Counter
 
@@ -50,6 +52,31 @@ def test_the_widest_band_fits_its_word():
     assert not all(expected)
 
 
+@pytest.mark.parametrize("letters", [2, 300, 70_000])
+def test_each_pair_is_held_to_its_own_limit_in_an_alphabet_of_any_size(letters):
+    dice, alphabet = random.Random(letters), [chr(0x10000 + code) for code in range(letters)]
+    line = "".join(dice.choices(alphabet, k=170))
+    lines = [edited(line, edits, dice) for edits in range(10)]
+    lines += [line + letter * 11 for letter in alphabet[:: 2**8 if letters < 2**16 else 2**16]]
+    limits = [dice.randint(0, 10) for _ in lines]
+    left, right = np.triu_indices(len(lines))
+    expected = [
+        distance(lines[i], lines[j]) <= min(limits[i], limits[j])
+        for i, j in zip(left, right, strict=True)
+    ]
+    test = EditTest([*lines, "".join(alphabet)], np.array([*limits, 0]))
+    assert test(left, right).tolist() == expected
+
+
+def test_the_text_between_edits_is_passed_in_strides():
+    between = prose(0, 20_000, line_words=20_000)[:20_000]
+    test = EditTest([f"a{between}a", f"b{between}b", f"{'b' * 6}{between}{'b' * 6}"], 10)
+    with cProfile.Profile() as profile:
+        near = test(np.array([0, 0, 1]), np.array([1, 2, 2]))
+    assert near.tolist() == [True, False, True]
+    assert pstats.Stats(profile).total_calls < len(between) / 4
+
+
 @pytest.mark.parametrize(("max_edits", "tile"), [(2, LINE_TILE), (2, Tile(2, 3)), (3, Tile(4, 9))])
 def test_the_join_finds_exactly_the_classes_of_brute_force(spark, max_edits, tile):
     dice, lines = random.Random(max_edits), []
@@ -146,6 +173,33 @@ def test_only_near_lines_are_compared_by_text_and_just_once(spark, monkeypatch):
     assert sorted(compared) == sorted(lines[-2:])
 
 
+def test_near_copies_do_not_meet_again_for_every_segment_that_they_share(spark, monkeypatch):
+    # Made up for the test: ten lines, each in 110 copies with a different character replaced.
+    dice, compared, link = random.Random(0), [], line_dedup.link_within_buckets
+    originals = ["".join(dice.choices("abcdefghijklmnop", k=110)) for _ in range(10)]
+    lines = [f"{line[:place]}#{line[place + 1 :]}" for line in originals for place in range(110)]
+
+    def noting(members, *how):
+        compared.append(members.count())
+        return link(members, *how)
+
+    monkeypatch.setattr(line_dedup, "link_within_buckets", noting)
+    found = repeated_lines(table(spark, list(enumerate(lines))))
+    later = Counter((i, i - i % 110) for i in range(len(lines)) if i % 110)
+    assert bag(found, "doc_id", "first_doc_id") == later
+    assert compared[0] < 4 * len(lines)
+
+
+def test_lengths_count_characters_and_only_ascii_whitespace_is_blank(spark):
+    rows = [
+        (1, f"{'🙂' * 19}\n{'🙂' * 18}é"),
+        (2, f"{'🙂' * 20}\n{'🙂' * 19}é"),
+        (3, " \t\v\f\r\n \t\v\f\r\n\N{NO-BREAK SPACE}\n\N{NO-BREAK SPACE}"),
+    ]
+    found = repeated_lines(table(spark, rows).repartitionByRange(3, "doc_id"))
+    assert bag(found, "doc_id", "line_no") == Counter([(2, 1), (3, 3)])
+
+
 def test_no_link_is_lost_between_passes_or_in_a_spread_bucket(spark, monkeypatch):
     dice, rows, plans, plan = random.Random(0), [], [], line_candidates._plan
     for doc_id in range(1100):

@@ -3,19 +3,39 @@
 from collections.abc import Sequence
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from tillwise.llm.arrays import offsets_of, owners_of
 
-# The band of 2 * limit + 1 diagonals has to fit one 64-bit word.
+# The work for a pair grows with the square of its limit.
 GREATEST_LIMIT = 31
 
-_CHARACTERS_AT_ONCE = 2**18
+_DIAGONALS_AT_ONCE = 2**15
+_CHARACTERS_AT_ONCE = 2**20
+
+# Most agreements are chance and end soon, so characters are compared in strides that grow.
+_FIRST_STRIDE, _STRIDE_GROWTH, _LONGEST_STRIDE = 32, 4, 2**13
 
 # Characters are counted by the last bits of their code, which tell the Latin letters apart.
 _KINDS = 32
 
 
+def _narrowed(codes: np.ndarray) -> np.ndarray:
+    """The characters numbered one to one, in the smallest type that holds all that occur."""
+    occurs = np.zeros(codes.max(initial=0) + 1, bool)
+    occurs[codes] = True
+    numbers = np.cumsum(occurs)
+    return numbers.astype(np.min_scalar_type(numbers[-1]))[codes]
+
+
+def _character_counts(codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each line's characters of each kind. Counts wrap, which only lessens differences."""
+    cells = owners_of(lengths + 1)
+    cells *= _KINDS
+    cells += codes & _KINDS - 1
+    counts = np.bincount(cells, minlength=len(lengths) * _KINDS)
+    return counts.astype(np.int8).reshape(-1, _KINDS)
+
+
 class EditTest:
     """Tests the Levenshtein distance, in code points, between numbered lines against a limit.
 
@@ -23,92 +43,83 @@ class EditTest:
     """
 
     def __init__(self, lines: Sequence[str], limit: int | np.ndarray) -> None:
-        self._limits = np.broadcast_to(limit, len(lines))
-        self._widest = int(self._limits.max(initial=0))
+        self._limits = np.broadcast_to(limit, len(lines)).astype(np.int64)
         self._lengths = np.fromiter(map(len, lines), np.int64, len(lines))
         self._starts = offsets_of(self._lengths + 1)[:-1]
-        self._codes = np.frombuffer("\n".join([*lines, ""]).encode("utf-32-le"), "<u4")
-        self._around = sliding_window_view(np.pad(self._codes, self._widest), 2 * self._widest + 1)
-        self._counts = self._character_counts()
+        codes = np.frombuffer("\n".join([*lines, ""]).encode("utf-32-le"), "<u4")
+        self._counts = _character_counts(codes, self._lengths)
+        self._text = np.pad(_narrowed(codes), (0, _LONGEST_STRIDE))
 
     def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For each pair of line numbers, whether the lines are within the limit."""
         near = np.zeros(len(left), bool)
         limits = np.minimum(self._limits[left], self._limits[right])
-        possible = self._possible(left, right, limits)
-        left, right = left[possible], right[possible]
         swap = self._lengths[left] < self._lengths[right]
         longer, shorter = np.where(swap, right, left), np.where(swap, left, right)
-        long_at, short_at = self._starts[longer], self._starts[shorter]
-        length = self._lengths[shorter]
-        excess = self._lengths[longer] - length
-
-        head = self._common(long_at, short_at, length, step=1)
-        tail = self._common(long_at + length + excess - 1, short_at + length - 1, length - head, -1)
-        distances = self._banded(long_at + head, short_at + head, length - head - tail, excess)
-        near[possible] = distances <= limits[possible]
+        excesses = self._lengths[longer] - self._lengths[shorter]
+        possible = self._possible(left, right, limits, excesses)
+        shapes = limits[possible] * (GREATEST_LIMIT + 1) + excesses[possible]
+        for shape in np.flatnonzero(np.bincount(shapes)).tolist():
+            limit, excess = divmod(shape, GREATEST_LIMIT + 1)
+            alike, step = possible[shapes == shape], _DIAGONALS_AT_ONCE // (limit + 1)
+            for pairs in np.split(alike, range(step, len(alike), step)):
+                near[pairs] = self._within(longer[pairs], shorter[pairs], limit, excess)
         return near
 
-    def _character_counts(self) -> np.ndarray:
-        """Each line's characters of each kind. Counts wrap, which only lessens differences."""
-        cells = owners_of(self._lengths + 1)
-        cells *= _KINDS
-        cells += self._codes & _KINDS - 1
-        counts = np.bincount(cells, minlength=len(self._lengths) * _KINDS)
-        return counts.astype(np.int8).reshape(-1, _KINDS)
-
-    def _possible(self, left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    def _possible(
+        self, left: np.ndarray, right: np.ndarray, limits: np.ndarray, excesses: np.ndarray
+    ) -> np.ndarray:
         """The pairs that may be near. An edit changes two counts, or one count and the length."""
-        excess = np.abs(self._lengths[left] - self._lengths[right])
         changes = self._counts.take(left, axis=0) - self._counts.take(right, axis=0)
         changed = np.einsum("ij->i", np.abs(changes).view(np.uint8), dtype=np.uint16)
-        return np.flatnonzero((excess <= limits) & (changed + excess <= 2 * limits))
+        return np.flatnonzero((excesses <= limits) & (changed + excesses <= 2 * limits))
 
-    def _at(self, positions: np.ndarray) -> np.ndarray:
-        return self._codes.take(positions, mode="clip")
+    def _stretches(self, starts: np.ndarray, width: int) -> np.ndarray:
+        """One row of characters from each start. Viewed as a single item, a row is copied fast."""
+        text, size = self._text, self._text.itemsize
+        rows = np.ndarray(len(text) - width + 1, f"V{width * size}", text, strides=size)
+        return rows[starts].view(text.dtype).reshape(-1, width)
 
-    def _common(self, one: np.ndarray, two: np.ndarray, most: np.ndarray, step: int) -> np.ndarray:
-        """How many characters agree from two positions on, forwards or backwards."""
+    def _common(self, one: np.ndarray, two: np.ndarray, most: np.ndarray) -> np.ndarray:
+        """How many characters agree from two positions on."""
         agreed = np.zeros(len(one), np.int64)
-        going = np.flatnonzero(most)
+        going, stride = np.flatnonzero(most), _FIRST_STRIDE
         while len(going):
-            width = min(max(8, _CHARACTERS_AT_ONCE // len(going)), most[going].max())
-            ahead = step * (agreed[going, None] + np.arange(width))
-            differs = self._at(one[going, None] + ahead) != self._at(two[going, None] + ahead)
-            stopped = differs.any(axis=1)
-            agreed[going] += np.where(stopped, differs.argmax(axis=1), width)
-            going = going[~stopped & (agreed[going] < most[going])]
+            stride = min(stride, _LONGEST_STRIDE, _CHARACTERS_AT_ONCE // len(going))
+            so_far = agreed[going]
+            first, second = (self._stretches(at[going] + so_far, stride) for at in (one, two))
+            differs = first != second
+            differs[:, -1] = True
+            gained = differs.argmax(axis=1)
+            agreed[going] = so_far = so_far + gained
+            going = going[(gained == stride - 1) & (so_far < most[going])]
+            stride *= _STRIDE_GROWTH
         return np.minimum(agreed, most)
 
-    def _banded(
-        self, long_at: np.ndarray, short_at: np.ndarray, columns: np.ndarray, excess: np.ndarray
+    def _within(
+        self, longer: np.ndarray, shorter: np.ndarray, limit: int, excess: int
     ) -> np.ndarray:
-        """Distances that are exact up to the limit, by the diagonal band of Hyyrö (2003).
+        """The test of Ukkonen (1985), for pairs with the same limit and difference in length.
 
-        The longer line runs down the table and the shorter across. One word holds the band's part
-        of a column: ``rises`` and ``falls`` mark the cells one above or below the cell over them.
-        The distance is read along the diagonal that ends in the last cell. It never falls there, so
-        a pair is given up once it passes the limit.
+        On diagonal d of the table of distances, the longer line is d characters ahead. ``reach``
+        holds how far into the shorter line the edits so far lead on each diagonal, so text that
+        agrees is passed in strides. Only diagonals from which the remaining edits can still lead
+        to the last cell are followed.
         """
-        limit = self._widest
-        bits = 1 << np.arange(2 * limit + 1, dtype=np.uint64)
-        band, above_table = (1 << 2 * limit + 1) - 1, (1 << limit) - 1
-        distances = excess.copy()
-        last_diagonal = 1 << (limit + excess).astype(np.uint64)
-        going = np.flatnonzero(columns)
-        rises = np.full(len(going), band ^ above_table, np.uint64)
-        falls = np.full(len(going), above_table, np.uint64)
-        column = 0
-        while len(going):
-            character = self._at(short_at[going] + column)
-            top = max(0, limit - column)
-            equal = self._around[long_at[going] + column, top:] == character[:, None]
-            matches = np.einsum("ij,j->i", equal, bits[top:])
-            free = ((((matches & rises) + rises) ^ rises) | matches | falls) & band
-            rises_across, falls_across = falls | ~(free | rises), free & rises
-            rises, falls = falls_across | ~(free >> 1 | rises_across), free >> 1 & rises_across
-            distances[going] += free & last_diagonal[going] == 0
-            column += 1
-            open_ = (distances[going] <= limit) & (columns[going] > column)
-            going, rises, falls = going[open_], rises[open_], falls[open_]
-        return distances
+        start, ahead = self._starts[shorter], self._starts[longer] - self._starts[shorter]
+        end, main = start + self._lengths[shorter], (limit - excess) // 2 + 1
+        reach = np.tile(start - 1, (limit + 3, 1))
+        for edits in range(limit + 1):
+            low, high = max(-edits, excess - limit + edits), min(edits, excess + limit - edits)
+            diagonals = np.arange(low, high + 1)[:, None]
+            below, here, above = (reach[main + low + d : main + high + 1 + d] for d in (-1, 0, 1))
+            short_at = np.maximum(here, above)
+            short_at += 1
+            np.maximum(short_at, below, out=short_at)
+            last = end - np.maximum(diagonals - excess, 0)
+            np.minimum(short_at, last, out=here)
+            short_at, long_at = here.ravel(), (here + ahead + diagonals).ravel()
+            going = np.flatnonzero(self._text.take(short_at) == self._text.take(long_at))
+            at = short_at[going]
+            short_at[going] = at + self._common(at, long_at[going], last.ravel()[going] - at)
+        return reach[main + excess] == end

@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import bounded_slices, mix, owners_of, ranges
@@ -38,6 +38,7 @@ _PROBES_PER_GROUP = 2**17
 _GROUPS_PER_PARTITION = 8
 _PAIRS_AT_ONCE = 2**18
 _FEW_ENTRIES = 64
+_WIDEST_CHARACTER_BYTES = 4
 
 # Only the largest crowds need to be spread over tasks, so the list of them is bounded.
 _SPREAD_BUCKETS = 2**16
@@ -220,9 +221,14 @@ def _has_partner(
 
 
 def _named_by_lines(buckets: np.ndarray, nodes: np.ndarray) -> Columns:
-    """Near lines share many segments. Named by their lines, all those buckets become one."""
+    """Near lines share many segments, and would be compared in the bucket of each.
+
+    Nodes are hashes, so buckets of mostly the same lines tend to have the same least and greatest
+    one. Named by these two they become one bucket, which keeps every pair that they held.
+    """
     starts, sizes = _runs(buckets)
-    names = np.repeat(np.add.reduceat(mix(nodes), starts), sizes).view(np.int64)
+    least, greatest = (extreme.reduceat(nodes, starts) for extreme in (np.minimum, np.maximum))
+    names = np.repeat(mix(least).view(np.int64) ^ greatest, sizes)
     return {"bucket": names, "node": nodes} | dict.fromkeys(_PLACE, pa.nulls(len(nodes)))
 
 
@@ -254,6 +260,16 @@ def _sifted(
         yield _named_by_lines(buckets[kept], entries["node"][kept])
 
 
+def _may_have_length(shortest: int, longest: int) -> Column:
+    """True for every line of so many characters, and for some shorter ones, which get no probes.
+
+    Counting characters takes a walk over the line, so its size in bytes decides where it can.
+    """
+    size = F.octet_length("line")
+    fits = (size <= longest) | (F.length("line") <= longest)
+    return size.between(shortest, _WIDEST_CHARACTER_BYTES * longest) & fits
+
+
 def candidate_entries(
     lines: DataFrame, sample: DataFrame, bands: Sequence[Band], crowd: int
 ) -> DataFrame:
@@ -268,7 +284,7 @@ def candidate_entries(
 
     def of_pass(stretch: slice) -> DataFrame:
         probes = _Probes(bands, stretch)
-        own = lines.where(F.length("line").between(int(probes.span[0]), int(probes.reach[-1])))
+        own = lines.where(_may_have_length(int(probes.span[0]), int(probes.reach[-1])))
         packs = map_batches(own, partial(_packed, probes, plan), "group long, entries binary")
         grouped = packs.repartition("group").sortWithinPartitions("group")
         return store(map_batches(grouped, partial(_sifted, probes, plan, crowd), _CANDIDATES))

@@ -41,7 +41,7 @@ MIN_NEAR_CHARS = 20
 
 LINE_TILE = Tile(residents=1024, members=4096)
 
-_VISIBLE = r"[^\x20\x09-\x0D]"
+_WHITESPACE = " \t\n\v\f\r"
 
 _BEYOND_ANY_LENGTH = 2**31
 
@@ -119,11 +119,15 @@ class _Partition:
         return probed.selectExpr(*carried, bucket, "shift = 0 AS resident")
 
 
+def _is_visible(text: str) -> Column:
+    return F.ltrim(text, F.lit(_WHITESPACE)) != ""
+
+
 def _lines(documents: DataFrame) -> DataFrame:
     """The lines that are not blank. A line's ``node`` is the 64-bit hash of its text."""
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     lines = keyed_texts(documents).select("doc_key", "doc_id", numbered)
-    return lines.where(F.col("line").rlike(_VISIBLE)).withColumn("node", F.xxhash64("line"))
+    return lines.where(_is_visible("line")).withColumn("node", F.xxhash64("line"))
 
 
 def _split_crowds(members: DataFrame, partition: _Partition, tile: Tile) -> DataFrame:
@@ -228,4 +232,4 @@ def drop_repeated_lines(
     """The documents without their repeated lines. One that loses all its lines goes too."""
     report = unused_name("removed", documents)
     cleaned = remove_lines(documents, repeated_lines(documents, max_edits, min_near_chars), report)
-    return cleaned.where((F.size(report) == 0) | F.col("text").rlike(_VISIBLE)).drop(report)
+    return cleaned.where((F.size(report) == 0) | _is_visible("text")).drop(report)
